@@ -10,6 +10,15 @@ from haulhouse.operators.ordered import Grouping, max_before, next_row, previous
 from haulhouse.sources import inputs
 from haulhouse.sources.schemas import TIME_FIELDS, TRIP_ATTRIBUTES
 
+_COMPARED_FIELDS = sorted(TRIP_ATTRIBUTES)
+
+
+def _differing_fields(one: str, other: str) -> Column:
+    """The fields in which two states of a trip differ, in alphabetical order; null without both."""
+    names = [f"if({one}.{name} <=> {other}.{name}, NULL, '{name}')" for name in _COMPARED_FIELDS]
+    has_both = F.isnotnull(one) & F.isnotnull(other)
+    return F.when(has_both, F.concat_ws(",", *map(F.expr, names)))
+
 
 def export_conflicts(export: DataFrame, changes: DataFrame) -> DataFrame:
     """Trips whose first logged change does not fit the export: a sign of changes lost between."""
@@ -21,11 +30,7 @@ def export_conflicts(export: DataFrame, changes: DataFrame) -> DataFrame:
     exported = export.withColumns({name: F.unix_micros(name) for name in TIME_FIELDS}).select(
         "trip_id", F.struct(*TRIP_ATTRIBUTES).alias("exported")
     )
-    differing = [
-        F.expr(f"CASE WHEN NOT before.{name} <=> exported.{name} THEN '{name}' END")
-        for name in sorted(TRIP_ATTRIBUTES)
-    ]
-    is_comparable = F.expr("op = 'u' AND before IS NOT NULL AND exported IS NOT NULL")
+    differing = F.when(F.col("op") == "u", _differing_fields("before", "exported"))
     problem = F.expr(
         """CASE WHEN op = 'c' AND exported IS NOT NULL THEN 'already_exported'
                 WHEN op IN ('u', 'd') AND exported IS NULL THEN 'not_exported'
@@ -33,12 +38,35 @@ def export_conflicts(export: DataFrame, changes: DataFrame) -> DataFrame:
     )
     return (
         first_changes.join(exported, "trip_id", "left")
-        .withColumn("differing_fields", F.when(is_comparable, F.concat_ws(",", *differing)))
+        .withColumn("differing_fields", differing)
         .select("trip_id", "log_position", "op", problem.alias("problem"), "differing_fields")
         .dropna(subset="problem")
     )
 
 
+def broken_links(changes: DataFrame) -> DataFrame:
+    """Changes that do not follow from their trip's change before: a sign of changes lost between."""
+    records = changes.select("trip_id", "log_position", "op", "before", "after")
+    trips = Grouping.measure(records, "trip_id")
+    differing = F.when(F.col("op") == "u", _differing_fields("before", "earlier.after"))
+    problem = F.expr(
+        """CASE WHEN op = 'c' AND earlier.op != 'd' THEN 'inserted_again'
+                WHEN op IN ('u', 'd') AND earlier.op = 'd' THEN 'changed_after_delete'
+                WHEN differing_fields != '' THEN 'differs' END"""
+    )
+    return (
+        trips.scan(
+            trips.gather(records).distinct(),
+            ["log_position"],
+            earlier=previous_row("log_position", "op", "after"),
+        )
+        .withColumn("differing_fields", differing)
+        .withColumns({"previous_position": F.col("earlier.log_position"), "problem": problem})
+        .select("trip_id", "log_position", "previous_position", "op", "problem", "differing_fields")
+        .dropna(subset="problem")
+    )
+
+
 def field_edits(changes: DataFrame) -> DataFrame:
     """One row per update and field that it changed, with the old and new value as text."""
     fields = [
@@ -108,6 +136,11 @@ def export_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_conflicts(inputs.EXPORT.read(spark, data_dir), read_trip_changes(spark, data_dir))
 
 
+def change_log_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the places inside the change log where a trip's changes have gone missing."""
+    return broken_links(read_trip_changes(spark, data_dir))
+
+
 def changed_fields_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give a field-level audit trail of updates, marking edits made after completion."""
     return field_edits(read_trip_changes(spark, data_dir))

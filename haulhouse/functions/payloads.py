@@ -70,8 +70,9 @@ def json_type(part: Column) -> Column:
     return F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))
 
 
-def json_number(part: Column) -> Column:
-    """A JSON number as a double; null for anything else, quoted numbers included."""
+def document_number(document: Column, path: str) -> Column:
+    """The JSON number at a dotted path; null for anything else, quoted numbers included."""
+    part = F.try_variant_get(document, f"$.payload.{path}", "variant")
     return F.to_json(part).try_cast("double")
 
 

@@ -1,5 +1,8 @@
 """Business rules that look at one trip or one change at a time."""
 
+from collections.abc import Mapping
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,7 +29,8 @@ def clean_code(code: Column | str, default: str | None = None) -> Column:
     return F.coalesce(cleaned, F.lit(default)) if default else cleaned
 
 
-def cleaned_codes(default: str | None = None) -> dict[str, Column]:
+@cache
+def cleaned_codes(default: str | None = None) -> Mapping[str, Column]:
     """The four standardised codes of a trip, by column name."""
     return {name: clean_code(field, default) for name, field in CLEANED_FIELDS.items()}
 

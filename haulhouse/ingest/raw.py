@@ -56,6 +56,13 @@ def start_loading(
     return runner.start(writer, f"{table.location}/checkpoint", every)
 
 
+def load_available(area: LandingArea, table: Table, load_time: Column | None = None) -> None:
+    """Load the files that have landed so far. The table exists afterwards even if there are none."""
+    start_loading(area, table, load_time).awaitTermination()
+    if not table.snapshot().exists:
+        table.overwrite(raw_rows(area.read().limit(0), F.current_timestamp()))
+
+
 def compact_by_day(raw: DataFrame, location: str) -> DataFrame:
     """Write the first load of each record to few, large files in a folder per day of loading.
 
@@ -92,7 +99,7 @@ def load_raw_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic, load the files into the raw table and read key fields back from the JSON."""
     area = land_available(inputs.read_topic_stream(spark, data_dir))
     table = Warehouse.fresh(spark).raw
-    start_loading(area, table).awaitTermination()
+    load_available(area, table)
     return parse_payloads(table.read()).select(
         "topic_partition",
         "record_offset",

@@ -6,6 +6,7 @@ trip's earlier rows stay in every later layer.
 """
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,16 +40,29 @@ def recency(changes: DataFrame) -> list[str]:
     return [name for name in _RECENCY if name in changes.columns]
 
 
+@cache
+def _typed_fields() -> tuple[Column, ...]:
+    value = payloads.frame_value(F.col("_frame"))
+    fields = {name: value[name] for name in CHANGE_FIELDS}
+    fields["trip_id"] = payloads.whole_number(fields["trip_id"])
+    for name in TIME_FIELDS:
+        fields[name] = F.timestamp_micros(payloads.whole_number(fields[name]))
+    return tuple(field.alias(name) for name, field in fields.items())
+
+
 def parse_payloads(raw: DataFrame) -> DataFrame:
     """Every raw row with its payload's typed fields beside it, null where they are unreadable."""
     frame = payloads.evaluated_once(payloads.parse_frame("raw_payload", CHANGE_FIELDS))
-    times = {name: F.timestamp_micros(payloads.whole_number(F.col(name))) for name in TIME_FIELDS}
-    return (
-        raw.withColumn("_frame", frame)
-        .withColumn("_frame", payloads.frame_value(F.col("_frame")))
-        .select(*raw.columns, "_frame.*")
-        .withColumns({"trip_id": payloads.whole_number(F.col("trip_id")), **times})
-    )
+    return raw.withColumn("_frame", frame).select("*", *_typed_fields()).drop("_frame")
+
+
+def apparent_trip_ids(raw: DataFrame) -> DataFrame:
+    """The trip id that each payload seems to hold, found without parsing it.
+
+    Good enough to size trips when planning, and used for nothing else.
+    """
+    digits = F.regexp_extract("raw_payload", r'"trip_id"\s*:\s*"?(-?\d+)', 1)
+    return raw.select(F.nullif(digits, F.lit("")).try_cast("bigint").alias("trip_id"))
 
 
 def reaches_bronze() -> Column:
@@ -92,23 +106,29 @@ def bronze_changes(raw: DataFrame, extra: Mapping[str, Column] | None = None) ->
 def payload_number(field: str) -> Column:
     """An undeclared numeric field of the payload, for use as an extra bronze column."""
     document = payloads.parse_document("raw_payload")
-    return payloads.json_number(payloads.document_part(document, f"value.{field}"))
+    return payloads.document_number(document, f"value.{field}")
+
+
+def rebuild_bronze(table: Table, raw: DataFrame) -> DataFrame:
+    """Replace the table with the bronze rows of `raw`, repeats included, and return them as stored.
+
+    Raw rows lie in order of arrival, and so nearly in order of trip; nothing needs shuffling.
+    """
+    return table.overwrite(bronze_changes(raw), regroup=False).read()
 
 
 def merge_bronze(table: Table, changes: DataFrame, run_no: int | None = None) -> None:
     """Merge bronze rows into a table that holds the newest version of each change.
 
     With a `run_no`, rows record the runs that inserted and last wrote them. `changes` is read
-    twice, so materialize it if it comes straight from JSON.
+    more than once, so materialize it if it comes straight from JSON.
     """
-    keep_least = []
     if run_no is not None:
         changes = changes.withColumns({"first_run": F.lit(run_no), "last_run": F.lit(run_no)})
-        keep_least = ["first_run"]
     rework_groups(
         table,
         changes.select("trip_id"),
-        lambda stored: upsert(stored, changes, CHANGE_KEY, recency(changes), keep_least),
+        lambda stored: upsert(stored, changes, CHANGE_KEY, recency(changes), ["first_run"]),
     )
 
 
@@ -138,7 +158,7 @@ def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_haulage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and store the bronze change log."""
-    return Warehouse.fresh(spark).bronze.overwrite(read_bronze(spark, data_dir)).read()
+    return rebuild_bronze(Warehouse.fresh(spark).bronze, read_raw(spark, data_dir))
 
 
 def raw_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ order of the stages rather than of the clock, and each is valid until the next o
 
 from collections.abc import Mapping
 from datetime import datetime, timezone
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,11 +16,17 @@ from haulhouse import domain
 from haulhouse.functions import trips as rules
 from haulhouse.functions.payloads import may_hold
 from haulhouse.functions.times import minutes_between
-from haulhouse.layers.bronze import CHANGE_KEY, bronze_changes, read_bronze, recency
-from haulhouse.operators.merge import latest_per_key, rework_groups, upsert
+from haulhouse.layers.bronze import (
+    CHANGE_KEY,
+    apparent_trip_ids,
+    bronze_changes,
+    read_bronze,
+    recency,
+)
+from haulhouse.operators.merge import FEW_BLOCKS, latest_per_key, rework_groups, upsert
 from haulhouse.operators.ordered import Grouping, next_row
-from haulhouse.sources.trips import standardise
-from haulhouse.storage.scratch import materialize
+from haulhouse.sources.inputs import RAW
+from haulhouse.sources.trips import trip_facts, with_clean_codes
 from haulhouse.storage.tables import Table
 from haulhouse.storage.warehouse import Warehouse
 
@@ -57,21 +64,28 @@ def history_order() -> list[Column]:
     return [F.col("status_order"), F.col("valid_from"), status.isNull(), status]
 
 
+@cache
+def _row_facts() -> Mapping[str, Column]:
+    status = F.col("current_status")
+    return {
+        "surrogate_key": rules.surrogate_key(F.col("trip_id"), status),
+        "status_order": rules.status_order(status),
+        "is_anomalus_cycle_time": rules.is_long_cycle().eqNullSafe(True),
+    }
+
+
+def _cleaned(changes: DataFrame) -> DataFrame:
+    renamed = changes.withColumnRenamed("event_timestamp", "valid_from")
+    return with_clean_codes(renamed).drop("is_deleted")
+
+
+def _with_facts(cleaned: DataFrame) -> DataFrame:
+    return cleaned.withColumns(trip_facts()).withColumns(_row_facts())
+
+
 def describe(changes: DataFrame) -> DataFrame:
     """Bronze rows with every silver column that one row determines on its own."""
-    status = F.col("current_status")
-    return (
-        standardise(changes)
-        .withColumnRenamed("event_timestamp", "valid_from")
-        .withColumns(
-            {
-                "surrogate_key": rules.surrogate_key(F.col("trip_id"), status),
-                "status_order": rules.status_order(status),
-                "is_anomalus_cycle_time": rules.is_long_cycle().eqNullSafe(True),
-            }
-        )
-        .drop("equipment_id", "source_location_id", "destination_location_id", "is_deleted")
-    )
+    return _with_facts(_cleaned(changes))
 
 
 def status_rows(changes: DataFrame) -> DataFrame:
@@ -79,28 +93,33 @@ def status_rows(changes: DataFrame) -> DataFrame:
     return describe(latest_per_key(changes, CHANGE_KEY, recency(changes)))
 
 
-def completions(raw: DataFrame) -> DataFrame:
+def completions(raw: DataFrame, extra: Mapping[str, Column] | None = None) -> DataFrame:
     """The bronze rows with status IDLE. Payloads that cannot be one are not even parsed."""
     candidates = raw.filter(may_hold(F.col("raw_payload"), domain.IDLE))
-    return bronze_changes(candidates).filter(rules.is_completed())
+    return bronze_changes(candidates, extra).filter(rules.is_completed())
 
 
 def status_history(
-    changes: DataFrame, stored: DataFrame | None = None, run_time: datetime | None = None
+    changes: DataFrame,
+    stored: DataFrame | None = None,
+    run_time: datetime | None = None,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """The history that bronze rows give, on their own or added to their trips' `stored` history.
 
     The most recently loaded version of a row wins, whenever it arrives; to that end rows keep their
-    load lineage. New rows are stamped with `run_time`, and stored ones keep their stamp. Trip sizes
-    are measured first, so materialize `changes` if it comes straight from JSON.
+    load lineage. New rows are stamped with `run_time`, and stored ones keep their stamp. A first
+    pass looks for runaway trips; where `changes` is costly to read, give a cheaper frame with much
+    the same trip ids as `sized_by`.
     """
-    incoming = describe(changes).withColumn(RUN_TIME, F.lit(run_time or datetime.now(timezone.utc)))
-    trip_ids = changes.select("trip_id")
+    incoming = _cleaned(changes).withColumn(RUN_TIME, F.lit(run_time or datetime.now(timezone.utc)))
+    trip_ids = (sized_by or changes).select("trip_id")
     if stored is not None:
-        stored = stored.drop(*_PERIOD_COLUMNS)
+        stored = stored.drop(*trip_facts(), *_row_facts(), *_PERIOD_COLUMNS)
         trip_ids = trip_ids.union(stored.select("trip_id"))
     trips = Grouping.measure(trip_ids, "trip_id")
-    rows = upsert(stored, incoming, HISTORY_KEY, recency(changes), arrange=trips.gather)
+    newest = upsert(stored, incoming, HISTORY_KEY, recency(changes), arrange=trips.gather)
+    rows = _with_facts(newest)
 
     valid_to = F.col("successor.valid_from")
     periods = trips.scan(rows, history_order(), successor=next_row("valid_from")).withColumns(
@@ -114,6 +133,13 @@ def status_history(
     return periods.select(*HISTORY_COLUMNS, *others)
 
 
+def rebuild_silver(table: Table, changes: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+    """Replace the table with the history of `changes`, and return it as stored."""
+    blocks = table.snapshot(0).blocks_of((sized_by or changes).select("trip_id"))
+    history = status_history(changes, sized_by=sized_by)
+    return table.overwrite(history, regroup=len(blocks) > FEW_BLOCKS).read()
+
+
 def merge_silver(
     table: Table,
     changes: DataFrame,
@@ -139,10 +165,12 @@ def read_status_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status history of a data folder's raw table, without storing it."""
-    return status_history(materialize(read_bronze(spark, data_dir)))
+    trip_ids = apparent_trip_ids(RAW.read(spark, data_dir))
+    return status_history(read_bronze(spark, data_dir), sized_by=trip_ids)
 
 
 def silver_haulage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and store the status history."""
-    stored = Warehouse.fresh(spark).silver.overwrite(read_history(spark, data_dir))
-    return stored.read().select(*HISTORY_COLUMNS)
+    trip_ids = apparent_trip_ids(RAW.read(spark, data_dir))
+    history = rebuild_silver(Warehouse.fresh(spark).silver, read_bronze(spark, data_dir), trip_ids)
+    return history.select(*HISTORY_COLUMNS)

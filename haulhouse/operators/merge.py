@@ -7,35 +7,31 @@ again changes nothing, which is what makes stopped runs and replayed batches saf
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulhouse.operators.joins import join_on
+from haulhouse.operators.joins import join_on, look_up
 from haulhouse.storage.scratch import materialize
 from haulhouse.storage.tables import Snapshot, Table
 
 MAX_FOLDERS_PER_BLOCK = 64
+
+# Up to this many blocks, a file per task and block costs less than a shuffle by block.
+FEW_BLOCKS = 8
+
 _IS_STORED = "_is_stored"
 _SOURCE_VERSION = "source_version"
 
 
-def latest_per_key(
-    rows: DataFrame,
-    key: Sequence[str],
-    recency: Sequence[Column | str],
-    keep_least: Sequence[str] = (),
-) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[Column | str]) -> DataFrame:
     """One row per key, nulls equal: the one that is greatest by the `recency` columns in turn.
 
-    Columns in `keep_least` hold the key's least non-null value instead of the winner's. This is an
-    aggregation, so a key with a great many copies shrinks before the shuffle.
+    Spark plans this as a group limit on both sides of the shuffle. Each task passes on only its own
+    winner of a key, so a key with a great many copies never piles up in one place.
     """
-    contested = [name for name in rows.columns if name not in (*key, *keep_least)]
-    winners = rows.groupBy(*key).agg(
-        F.max_by(F.struct(*contested), F.struct(*recency)).alias("_winner"),
-        *[F.min(name).alias(name) for name in keep_least],
-    )
-    return winners.select(*key, *keep_least, "_winner.*").select(*rows.columns)
+    newest_first = Window.partitionBy(*key).orderBy(*map(F.desc, recency))
+    placed = rows.withColumn("_place", F.row_number().over(newest_first))
+    return placed.filter("_place = 1").drop("_place")
 
 
 def upsert(
@@ -43,21 +39,30 @@ def upsert(
     incoming: DataFrame,
     key: Sequence[str],
     recency: Sequence[Column | str],
-    keep_least: Sequence[str] = (),
+    insert_only: Sequence[str] = (),
     arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """`stored` with new keys inserted and matches replaced by strictly more recent rows.
 
-    A column that only `incoming` has is null on rows it did not write. A column that only `stored`
-    has keeps its value through an update. `arrange` may repartition the pooled rows.
+    A column that only `incoming` has is null on rows it did not write. Columns that only `stored`
+    has, and those in `insert_only`, keep their value through an update. `arrange` may repartition
+    the pooled rows.
     """
     if stored is None:
-        return latest_per_key(arrange(incoming), key, recency, keep_least)
-    retired = [name for name in stored.columns if name not in incoming.columns]
+        return latest_per_key(arrange(incoming), key, recency)
+    kept = [name for name in stored.columns if name in insert_only or name not in incoming.columns]
+    if kept:
+        # Handing values on takes a window over all of a key's rows, so its copies go first.
+        incoming = latest_per_key(incoming, key, recency)
     pool = stored.withColumn(_IS_STORED, F.lit(True)).unionByName(
         incoming.withColumn(_IS_STORED, F.lit(False)), allowMissingColumns=True
     )
-    merged = latest_per_key(arrange(pool), key, [*recency, _IS_STORED], [*keep_least, *retired])
+    same_key = Window.partitionBy(*key)
+    handed_on = {
+        name: F.coalesce(F.max(F.when(F.col(_IS_STORED), F.col(name))).over(same_key), name)
+        for name in kept
+    }
+    merged = latest_per_key(arrange(pool).withColumns(handed_on), key, [*recency, _IS_STORED])
     return merged.drop(_IS_STORED)
 
 
@@ -70,22 +75,21 @@ def rework_groups(
     """Replace the stored rows of some groups with `rework(those rows)`; leave the others be.
 
     `groups` holds the grouping columns, which must determine a row's block. `rework` is given None
-    when the table does not exist yet.
+    when the table holds nothing in those blocks.
     """
     base = table.snapshot()
-    if not base.exists:
-        table.commit(base, rework(None), properties=properties)
-        return
-    touched = materialize(groups.distinct())
-    blocks = base.blocks_of(touched)
-    if not blocks:
+    blocks = base.blocks_of(groups)
+    if base.exists and not blocks:
         table.publish()
         return
-    stored = base.read(blocks)
-    reworked = rework(join_on(stored, touched, touched.columns, "left_semi"))
-    untouched = join_on(stored, touched, touched.columns, "left_anti")
-    rows = untouched.unionByName(reworked, allowMissingColumns=True)
-    table.commit(base, rows, replacing=blocks, properties=properties)
+    if base.paths(blocks):
+        stored, touched = base.read(blocks), materialize(groups.distinct())
+        reworked = rework(join_on(stored, touched, touched.columns, "left_semi"))
+        untouched = join_on(stored, touched, touched.columns, "left_anti")
+        rows = untouched.unionByName(reworked, allowMissingColumns=True)
+    else:
+        rows = rework(None)
+    table.commit(base, rows, blocks, properties, regroup=len(blocks) > FEW_BLOCKS)
 
 
 def upsert_trips(table: Table, rows: DataFrame, recency: Sequence[Column | str]) -> None:
@@ -96,21 +100,24 @@ def upsert_trips(table: Table, rows: DataFrame, recency: Sequence[Column | str])
 
 
 def append(table: Table, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> None:
-    """Add rows without touching the stored ones, then compact blocks that have got fragmented."""
-    _compact(table, table.commit(table.snapshot(), rows, properties=properties).version)
+    """Add rows that fall into few blocks, without touching the stored ones."""
+    _compact(table, table.commit(table.snapshot(), rows, properties=properties, regroup=False))
 
 
 def append_unseen(table: Table, rows: DataFrame) -> None:
-    """Add each distinct row that the table does not hold yet."""
+    """Add each distinct row that a table keyed by trip does not hold yet."""
     base = table.snapshot()
+    blocks = base.blocks_of(rows)
     unseen = rows.distinct()
-    if base.exists:
-        unseen = join_on(unseen, base.read(base.blocks_of(rows)), rows.columns, "left_anti")
-    _compact(table, table.commit(base, unseen).version)
+    if base.paths(blocks):
+        trips = rows.select("trip_id").distinct()
+        seen = look_up(base.read(blocks), trips, ["trip_id"], "left_semi")
+        unseen = join_on(unseen, seen, rows.columns, "left_anti")
+    _compact(table, table.commit(base, unseen, regroup=len(blocks) > FEW_BLOCKS))
 
 
-def _compact(table: Table, version: int) -> None:
-    base = table.snapshot(version)
+def _compact(table: Table, base: Snapshot) -> None:
+    """Rewrite the blocks that appends have left in too many pieces."""
     blocks = [key for key, names in base.folders.items() if len(names) > MAX_FOLDERS_PER_BLOCK]
     if blocks:
         table.commit(base, base.read(blocks), replacing=blocks)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from haulhouse.ingest.capture import Capture
 from haulhouse.ingest.landing import LandingArea
-from haulhouse.ingest.raw import start_loading
+from haulhouse.ingest.raw import load_available
 from haulhouse.layers.bronze import bronze_changes, merge_bronze
 from haulhouse.layers.silver import merge_silver
 from haulhouse.plans import medallion
@@ -25,7 +25,7 @@ def run_chain(feed: Feed, capture: Capture, area: LandingArea, warehouse: Wareho
     tables independent of when and in what portions the chain ran. Returns the check results.
     """
     area.start(capture.topic_records(feed.envelopes(warehouse.spark))).awaitTermination()
-    start_loading(area, warehouse.raw, load_time=F.col("arrived_at")).awaitTermination()
+    load_available(area, warehouse.raw, load_time=F.col("arrived_at"))
     _merge_new_loads(warehouse)
     medallion.rebuild_gold(warehouse)
     return medallion.check_layers(warehouse)

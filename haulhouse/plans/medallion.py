@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.layers import gold
-from haulhouse.layers.bronze import bronze_changes, merge_bronze
+from haulhouse.layers.bronze import bronze_changes, merge_bronze, rebuild_bronze
 from haulhouse.layers.quality import BRONZE_CHECKS, SILVER_CHECKS
-from haulhouse.layers.silver import merge_silver, status_history
+from haulhouse.layers.silver import merge_silver, rebuild_silver
 from haulhouse.operators.checks import run_checks
 from haulhouse.operators.merge import past_high_water_mark
 from haulhouse.sources.inputs import read_raw
@@ -24,9 +24,9 @@ from haulhouse.storage.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
 def rebuild(warehouse: Warehouse, raw: DataFrame) -> None:
     """Replace all four tables with what the raw rows give."""
-    changes = warehouse.bronze.overwrite(bronze_changes(raw)).read()
+    changes = rebuild_bronze(warehouse.bronze, raw)
     with scratch_scope(warehouse.spark):
-        warehouse.silver.overwrite(status_history(changes))
+        rebuild_silver(warehouse.silver, changes)
     rebuild_gold(warehouse)
 
 

@@ -1,8 +1,8 @@
 """Rehearsals of maintenance work, replayed over the load history that the raw table records.
 
-Each one shows a fresh warehouse the raw table as it stood at earlier times. That proves on real
-data that weekly runs, a restart, a model change or a repair end where a full rebuild would, before
-the same steps are let loose on the production tables.
+Each one shows a fresh, unpublished warehouse the raw table as it stood at earlier times. That
+proves on real data that weekly runs, a restart, a model change or a repair end where a full rebuild
+would, before the same steps are let loose on the production tables.
 """
 
 from collections.abc import Iterator, Sequence
@@ -41,7 +41,7 @@ def runs(
 
 def bronze_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay weekly bronze runs, recording the runs that inserted and last wrote each row."""
-    warehouse = Warehouse.fresh(spark)
+    warehouse = Warehouse.fresh(spark, published=False)
     for run_no, raw in runs(read_raw(spark, data_dir)):
         medallion.update(warehouse, raw, run_no, through=BRONZE)
     return warehouse.bronze.read()
@@ -49,7 +49,7 @@ def bronze_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay weekly runs up to silver, recording the run that last reworked each trip."""
-    warehouse = Warehouse.fresh(spark)
+    warehouse = Warehouse.fresh(spark, published=False)
     for run_no, raw in runs(read_raw(spark, data_dir)):
         medallion.update(warehouse, raw, run_no, through=SILVER)
     return warehouse.silver.read().select(*silver.HISTORY_COLUMNS, "last_run")
@@ -57,7 +57,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medallion_incremental_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay weekly runs of all layers, one stopped after bronze and restarted; total each."""
-    warehouse = Warehouse.fresh(spark)
+    warehouse = Warehouse.fresh(spark, published=False)
     totals = []
     for run_no, raw in runs(read_raw(spark, data_dir)):
         if run_no == INTERRUPTED_RUN:
@@ -69,9 +69,9 @@ def medallion_incremental_restart(spark: SparkSession, data_dir: str) -> DataFra
 
 def bronze_append_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evolve bronze between two runs: its model gains `payload_tonnes` and loses `operator_id`."""
-    table = Warehouse.fresh(spark).bronze
+    table = Warehouse.fresh(spark, published=False).bronze
     raw, before_change = read_raw(spark, data_dir), loaded_by(MODEL_CHANGE_TIME)
-    bronze.merge_bronze(table, bronze.bronze_changes(raw.filter(before_change)))
+    bronze.merge_bronze(table, materialize(bronze.bronze_changes(raw.filter(before_change))))
 
     tonnes = {"payload_tonnes": bronze.payload_number("payload_tonnes")}
     remodelled = bronze.bronze_changes(raw.filter(~before_change), tonnes).drop("operator_id")
@@ -82,7 +82,7 @@ def bronze_append_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_backfill_missed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair a history that skipped two days of loads, and mark the rows that it gained."""
-    table = Warehouse.fresh(spark).silver
+    table = Warehouse.fresh(spark, published=False).silver
     changes = materialize(bronze.read_bronze(spark, data_dir))
     was_skipped = medallion.loaded_within(*MISSED_LOADS)
     silver.merge_silver(table, changes.filter(~was_skipped))
@@ -101,7 +101,7 @@ def silver_backfill_missed_loads(spark: SparkSession, data_dir: str) -> DataFram
 
 def gold_truck_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh an earlier gold truck table, and list the rows inserted, updated and deleted."""
-    table = Warehouse.fresh(spark).gold_truck
+    table = Warehouse.fresh(spark, published=False).gold_truck
     changes = materialize(silver.completions(read_raw(spark, data_dir)))
     was_built = loaded_by(LAST_GOLD_BUILD_TIME)
     table.overwrite(gold.truck_performance(silver.status_rows(changes.filter(was_built))))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulhouse import domain
-from haulhouse.functions.trips import shift_start
+from haulhouse.functions.trips import dump_type, shift_start
 from haulhouse.sources import inputs
-from haulhouse.sources.trips import completed, read_trips, read_trucks
+from haulhouse.sources.trips import completed, plausible, read_trips, read_trucks
 
 FLOW_LEVELS = ("mine_area", "pit_location", "dump_type", "material_type")
 
@@ -95,6 +95,35 @@ def strip_ratios(trips: DataFrame) -> DataFrame:
     )
 
 
+def stockpile_movements(trips: DataFrame, trucks: DataFrame) -> DataFrame:
+    """Per stockpile and day: loads and nominal tonnes in and out, and the net tonnes to date.
+
+    Material leaves when it is loaded and arrives when it is dumped. The opening stock is not known,
+    so the balance starts from zero and may be negative. Unrated trucks add loads but no tonnes.
+    """
+    movements = plausible(trips).selectExpr(
+        "truck_id",
+        """stack(2, dump_location, dump_timestamp, 1, 0, pit_location, load_timestamp, 0, 1)
+           AS (stockpile, moved_at, loads_in, loads_out)""",
+    )
+    loads = [F.sum(name).alias(name) for name in ("loads_in", "loads_out")]
+    rated = F.zeroifnull("rated_tonnes")
+    to_date = Window.partitionBy("stockpile").orderBy("stock_date")
+    return (
+        movements.filter(dump_type(F.col("stockpile")) == domain.STOCKPILE)
+        .groupBy("stockpile", utc_date("moved_at").alias("stock_date"), "truck_id")
+        .agg(*loads)
+        .join(trucks, "truck_id", "left")
+        .groupBy("stockpile", "stock_date")
+        .agg(
+            *loads,
+            F.sum(F.col("loads_in") * rated).alias("tonnes_in"),
+            F.sum(F.col("loads_out") * rated).alias("tonnes_out"),
+        )
+        .withColumn("balance_tonnes", F.sum(F.expr("tonnes_in - tonnes_out")).over(to_date))
+    )
+
+
 def shift_production_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report trips and nominal tonnes per shift, pit and material."""
     return shift_production(read_trips(spark, data_dir), read_trucks(spark, data_dir))
@@ -108,3 +137,8 @@ def material_flow_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def pit_strip_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each pit's ratio of waste to ore."""
     return strip_ratios(read_trips(spark, data_dir))
+
+
+def stockpile_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow how each stockpile is built up and drawn down."""
+    return stockpile_movements(read_trips(spark, data_dir), read_trucks(spark, data_dir))

@@ -1,11 +1,15 @@
 """The exported trips in the standardised form that reports and models start from."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse import domain
 from haulhouse.functions.times import utc_date
 from haulhouse.functions.trips import (
+    CLEANED_FIELDS,
     cleaned_codes,
     cycle_minutes,
     dump_type,
@@ -23,18 +27,26 @@ def with_instants(changes: DataFrame) -> DataFrame:
     return changes.withColumns({name: F.timestamp_micros(name) for name in TIME_FIELDS})
 
 
+def with_clean_codes(trips: DataFrame) -> DataFrame:
+    """Replace the truck, location and material fields with their standardised codes."""
+    renamed = [field for name, field in CLEANED_FIELDS.items() if field != name]
+    return trips.withColumns(cleaned_codes()).drop(*renamed)
+
+
+@cache
+def trip_facts() -> Mapping[str, Column]:
+    """What follows from a trip's clean codes and times. It has a cycle time once completed."""
+    return {
+        "dump_type": dump_type(F.col("dump_location")),
+        "trip_date": utc_date("load_timestamp"),
+        "shift": shift_of("load_timestamp"),
+        "cycle_time_minutes": F.when(is_completed(), cycle_minutes()),
+    }
+
+
 def standardise(trips: DataFrame) -> DataFrame:
-    """Add cleaned codes, dump type, date, shift and, once a trip is completed, its cycle time."""
-    codes = cleaned_codes()
-    return trips.withColumns(
-        {
-            **codes,
-            "dump_type": dump_type(codes["dump_location"]),
-            "trip_date": utc_date("load_timestamp"),
-            "shift": shift_of("load_timestamp"),
-            "cycle_time_minutes": F.when(is_completed(), cycle_minutes()),
-        }
-    )
+    """Trips with clean codes and the `trip_facts`."""
+    return with_clean_codes(trips).withColumns(trip_facts())
 
 
 def completed(trips: DataFrame) -> DataFrame:

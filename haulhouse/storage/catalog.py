@@ -1,56 +1,42 @@
 """Names in the Spark catalog for stored tables, so that SQL users can query them."""
 
 from collections.abc import Sequence
-from uuid import uuid4
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-_BACKING_TABLE = "haulhouse.backing_table"
-
 
 def publish(
-    spark: SparkSession,
-    namespace: str,
-    name: str,
-    schema: StructType,
-    location: str,
-    folders: Sequence[str],
+    spark: SparkSession, namespace: str, location: str, schema: StructType, folders: Sequence[str]
 ) -> None:
-    """Make `namespace.name` show exactly the given Parquet folders, creating the namespace.
+    """Show exactly the given Parquet folders under the name of the table at `location`.
 
-    The name is a view over an external table that lists the folders. Replacing the view is a single
-    catalog change, so a query sees either the old folders or the new ones. The superseded external
-    table is then dropped from the catalog, which leaves its files alone.
+    The namespace is created if it is missing. The name is a view that picks the folders from the
+    partitions of an external table. Replacing the view is a single change to the catalog, so a
+    query sees either the old folders or the new ones.
     """
-    view = f"{_identifier(namespace)}.{_identifier(name)}"
-    backing = f"{_identifier(namespace)}.{_identifier(f'{name}_files_{uuid4().hex[:12]}')}"
-    parent = location.rpartition("/")[0]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(namespace)} LOCATION {_text(parent)}")
-    superseded = _backing_table(spark, view)
-
+    parent, _, name = location.rpartition("/")
+    database = _identifier(namespace)
+    files = f"{database}.{_identifier(f'{name}_files_{_digest(location + schema.json())}')}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_text(parent)}")
     spark.sql(
-        f"CREATE TABLE {backing} ({schema.toDDL()}, _folder INT) USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {files} ({schema.toDDL()}, _folder STRING) USING parquet "
         f"PARTITIONED BY (_folder) LOCATION {_text(location)}"
     )
-    if folders:
-        partitions = " ".join(
-            f"PARTITION (_folder = {number}) LOCATION {_text(folder)}"
-            for number, folder in enumerate(folders)
-        )
-        spark.sql(f"ALTER TABLE {backing} ADD {partitions}")
+    partitions = {_text(_digest(folder)): _text(folder) for folder in folders}
+    if partitions:
+        specs = [f"PARTITION (_folder = {key}) LOCATION {path}" for key, path in partitions.items()]
+        spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(specs)}")
+    is_shown = f"_folder IN ({', '.join(partitions)})" if partitions else "false"
     spark.sql(
-        f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ('{_BACKING_TABLE}' = {_text(backing)}) "
-        f"AS SELECT * EXCEPT (_folder) FROM {backing}"
+        f"CREATE OR REPLACE VIEW {database}.{_identifier(name)} "
+        f"AS SELECT * EXCEPT (_folder) FROM {files} WHERE {is_shown}"
     )
-    if superseded:
-        spark.sql(f"DROP TABLE IF EXISTS {superseded}")
 
 
-def _backing_table(spark: SparkSession, view: str) -> str | None:
-    if not spark.catalog.tableExists(view):
-        return None
-    return dict(spark.sql(f"SHOW TBLPROPERTIES {view}").collect()).get(_BACKING_TABLE)
+def _digest(text: str) -> str:
+    return sha256(text.encode()).hexdigest()[:16]
 
 
 def _identifier(name: str) -> str:

@@ -132,10 +132,12 @@ class Table:
         """The latest rows. Later commits do not disturb the returned frame."""
         return self.snapshot().read()
 
-    def overwrite(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> Snapshot:
+    def overwrite(
+        self, rows: DataFrame, properties: Mapping[str, Any] | None = None, regroup: bool = True
+    ) -> Snapshot:
         """Replace the table's rows, columns and properties."""
         blank = Snapshot(self.spark, self.location, self._latest_version(), self.block_by)
-        return self.commit(blank, rows, properties=properties)
+        return self.commit(blank, rows, properties=properties, regroup=regroup)
 
     def commit(
         self,
@@ -143,15 +145,18 @@ class Table:
         rows: DataFrame,
         replacing: Collection[str] = (),
         properties: Mapping[str, Any] | None = None,
+        regroup: bool = True,
     ) -> Snapshot:
         """Make the version after `base`: without the `replacing` blocks, and with `rows` added.
 
-        Columns new in `rows` are appended to the table, and columns that `rows` lacks stay.
+        Columns new in `rows` are appended to the table, and columns that `rows` lacks stay. Rows are
+        shuffled by block, lest every task write a file for every block; turn `regroup` off where a
+        task is known to hold few blocks already.
         """
         schema = _evolved(base.schema, rows.schema)
         dropped = set(replacing)
         folders = {key: names for key, names in base.folders.items() if key not in dropped}
-        for block, name in self._write(rows, base.block_by).items():
+        for block, name in self._write(rows, base.block_by, regroup).items():
             folders[block] = [*folders.get(block, []), name]
         commit = {
             "block_by": base.block_by,
@@ -168,10 +173,18 @@ class Table:
 
     def publish(self) -> None:
         """Point the catalog name, if there is one, at the latest version."""
-        if self.namespace and (latest := self.snapshot()).exists:
-            catalog.publish(
-                self.spark, self.namespace, self.name, latest.schema, self.location, latest.paths()
-            )
+        if self.namespace and (shown := self.snapshot()).exists:
+            catalog.publish(self.spark, self.namespace, self.location, shown.schema, shown.paths())
+
+    def superseded_paths(self, versions_kept: int = 2) -> list[str]:
+        """The data folders that only older versions use, for a retention job to remove."""
+        latest = self._latest_version()
+        first_kept = max(latest - max(versions_kept, 1) + 1, 1)
+
+        def paths(versions: range) -> set[str]:
+            return {path for version in versions for path in self.snapshot(version).paths()}
+
+        return sorted(paths(range(1, first_kept)) - paths(range(first_kept, latest + 1)))
 
     def _latest_version(self) -> int:
         if not self._seen_version:
@@ -181,18 +194,19 @@ class Table:
             self._seen_version += 1
         return self._seen_version
 
-    def _write(self, rows: DataFrame, block_by: str | None) -> dict[str, str]:
+    def _write(self, rows: DataFrame, block_by: str | None, regroup: bool) -> dict[str, str]:
         """Write `rows` where no reader looks yet; return the folder of each block written."""
         name = f"data/{uuid4().hex}"
         target = f"{self.location}/{name}"
         if block_by is None:
             rows.write.parquet(target)
             return {"0": name}
-        # Each block goes to a few tasks instead of all of them, and adaptive execution splits any
-        # that is still too large, so files come out neither tiny nor huge.
-        lane = F.pmod(F.xxhash64(*rows.columns[:2]), F.lit(_LANES_PER_BLOCK))
-        placed = rows.withColumns({_BLOCK: F.expr(block_by), _LANE: lane})
-        placed.hint("rebalance", _BLOCK, _LANE).drop(_LANE).write.parquet(target, partitionBy=_BLOCK)
+        placed = rows.withColumn(_BLOCK, F.expr(block_by))
+        if regroup:
+            # Each block goes to a few tasks, and adaptive execution splits any that is still large.
+            lane = F.pmod(F.xxhash64(*rows.columns[:2]), F.lit(_LANES_PER_BLOCK))
+            placed = placed.withColumn(_LANE, lane).hint("rebalance", _BLOCK, _LANE).drop(_LANE)
+        placed.write.parquet(target, partitionBy=_BLOCK)
         prefix = f"{_BLOCK}="
         written = [part for part in Folder(self.spark, target).names() if part.startswith(prefix)]
         return {part.removeprefix(prefix): f"{name}/{part}" for part in written}

@@ -20,17 +20,19 @@ class Warehouse:
     """Tables stored under `root/<namespace>/<table>` and published as `<namespace>.<table>`.
 
     `namespaces` maps a layer to its namespace; a layer it leaves out uses `default_namespace`.
+    A warehouse that is not `published` leaves the Spark catalog alone.
     """
 
     spark: SparkSession
     root: str
     namespaces: Mapping[str, str | None] = field(default_factory=lambda: dict(zip(LAYERS, LAYERS)))
     default_namespace: str = "default"
+    published: bool = True
 
     @classmethod
-    def fresh(cls, spark: SparkSession) -> "Warehouse":
+    def fresh(cls, spark: SparkSession, published: bool = True) -> "Warehouse":
         """An empty warehouse in the cluster's shared working space."""
-        return cls(spark, work_location(spark, "warehouse"))
+        return cls(spark, work_location(spark, "warehouse"), published=published)
 
     def namespace(self, layer: str) -> str:
         """The layer's configured namespace, trimmed, or else the default."""
@@ -40,7 +42,7 @@ class Warehouse:
         """Any table of a layer."""
         namespace = self.namespace(layer)
         location = f"{self.root.rstrip('/')}/{namespace}/{name}"
-        return Table(self.spark, location, block_by, namespace)
+        return Table(self.spark, location, block_by, namespace if self.published else None)
 
     @cached_property
     def raw(self) -> Table:

@@ -8,7 +8,6 @@ from haulhouse.layers.quality import KNOWN_MATERIAL, KNOWN_STATUS
 from haulhouse.operators.checks import NotNull
 from haulhouse.operators.merge import rework_groups
 from haulhouse.sources.inputs import read_topic_stream
-from haulhouse.storage.scratch import materialize
 from haulhouse.streaming.runner import TopicJob
 
 PERIOD = "1 hour"
@@ -30,7 +29,7 @@ class QualityMonitor(TopicJob):
     watermark, so late records still count.
     """
 
-    output_mode = "update"
+    is_stateful = True
 
     def prepare(self, records: DataFrame) -> DataFrame:
         faults = {name: is_live() & check.suspect() for name, check in FAULTS.items()}
@@ -48,8 +47,7 @@ class QualityMonitor(TopicJob):
         )
 
     def update(self, batch: DataFrame) -> None:
-        figures = materialize(batch)
-        rework_groups(self.table("periods"), figures.select("period_start"), lambda _: figures)
+        rework_groups(self.table("periods"), batch.select("period_start"), lambda _: batch)
 
     def read(self) -> DataFrame:
         return self.table("periods").read()

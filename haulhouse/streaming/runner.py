@@ -41,7 +41,8 @@ class TopicJob(ABC):
     order or restarts.
     """
 
-    output_mode = "append"
+    # Whether `prepare` aggregates in the state store, so that batches hold updated totals.
+    is_stateful = False
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
@@ -60,10 +61,24 @@ class TopicJob(ABC):
     def read(self) -> DataFrame:
         """The result so far. It may be read while the stream runs."""
 
-    def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume the job on a stream of topic records."""
-        writer = for_each_batch(self.prepare(records), lambda batch, _: self.update(batch))
-        return start(writer.outputMode(self.output_mode), f"{self.location}/checkpoint", every)
+    def start(
+        self, records: DataFrame, every: str | None = None, cache_batches: bool = False
+    ) -> StreamingQuery:
+        """Start or resume the job on a stream of topic records.
+
+        A merge goes over its batch a few times. Files are quicker to read again than to cache; set
+        `cache_batches` for a source that is not, such as a message broker.
+        """
+
+        def update(batch: DataFrame, _: int) -> None:
+            try:
+                self.update(batch.persist() if cache_batches or self.is_stateful else batch)
+            finally:
+                batch.unpersist()
+
+        writer = for_each_batch(self.prepare(records), update)
+        writer = writer.outputMode("update" if self.is_stateful else "append")
+        return start(writer, f"{self.location}/checkpoint", every)
 
     def catch_up(self, records: DataFrame) -> DataFrame:
         """Work through the records available now and return the result."""
