@@ -36,10 +36,8 @@ def with_profiles(trucks: DataFrame, profiles: int = PROFILES) -> DataFrame:
     """Cluster trucks on their standardised features; profile 0 has the shortest cycles."""
     trucks = materialize(trucks)
     spreads = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in FEATURES]
-    size, means, deviations = trucks.select(
-        F.count("*"), F.array(*map(F.avg, FEATURES)), F.array(*spreads)
-    ).first()
-    if size == 0:
+    means, deviations = trucks.select(F.array(*map(F.avg, FEATURES)), F.array(*spreads)).first()
+    if not any(deviations):
         return trucks.withColumn("profile", F.lit(0))
 
     standardised = [

@@ -79,9 +79,6 @@ def rework_groups(
     """
     base = table.snapshot()
     blocks = base.blocks_of(groups)
-    if base.exists and not blocks:
-        table.publish()
-        return
     if base.paths(blocks):
         stored, touched = base.read(blocks), materialize(groups.distinct())
         reworked = rework(join_on(stored, touched, touched.columns, "left_semi"))
@@ -89,7 +86,10 @@ def rework_groups(
         rows = untouched.unionByName(reworked, allowMissingColumns=True)
     else:
         rows = rework(None)
-    table.commit(base, rows, blocks, properties, regroup=len(blocks) > FEW_BLOCKS)
+    if blocks or properties or not base.has_columns(rows.columns):
+        table.commit(base, rows, blocks, properties, regroup=len(blocks) > FEW_BLOCKS)
+    else:
+        table.publish()
 
 
 def upsert_trips(table: Table, rows: DataFrame, recency: Sequence[Column | str]) -> None:

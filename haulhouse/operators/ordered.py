@@ -148,7 +148,7 @@ class Grouping:
 
         def whole_slice(name: str, scan: Scan) -> Column:
             at_far_end = F.col("_is_first" if scan.looks_ahead else "_is_last")
-            return F.first(F.when(at_far_end, scan.combine(F.col(name), scan.value)), True)
+            return F.first(F.when(at_far_end, scan.combine(scan.value, F.col(name))), True)
 
         across = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carried = {name: f"_carried_{name}" for name in scans}

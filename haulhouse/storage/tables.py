@@ -60,6 +60,10 @@ class Snapshot:
         """Whether anything has been committed."""
         return self.version > 0
 
+    def has_columns(self, names: Collection[str]) -> bool:
+        """Whether the table exists and has all these columns."""
+        return self.exists and set(names) <= set(self.schema.names)
+
     def paths(self, blocks: Collection[str] | None = None) -> list[str]:
         """The data folders of the given blocks, or of all."""
         chosen = self.folders if blocks is None else blocks
