@@ -45,7 +45,7 @@ def export_conflicts(export: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def broken_links(changes: DataFrame) -> DataFrame:
-    """Changes that do not follow from their trip's change before: a sign of changes lost between."""
+    """Changes that do not follow from their trip's previous one: a sign of lost changes."""
     records = changes.select("trip_id", "log_position", "op", "before", "after")
     trips = Grouping.measure(records, "trip_id")
     differing = F.when(F.col("op") == "u", _differing_fields("before", "earlier.after"))

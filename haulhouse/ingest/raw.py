@@ -10,7 +10,7 @@ from haulhouse.ingest.landing import LandingArea, land_available
 from haulhouse.layers.bronze import parse_payloads
 from haulhouse.operators.merge import append, latest_per_key
 from haulhouse.sources import inputs, schemas
-from haulhouse.storage.scratch import work_location
+from haulhouse.storage.scratch import materialize, work_location
 from haulhouse.storage.tables import Table
 from haulhouse.storage.warehouse import Warehouse
 from haulhouse.streaming import runner
@@ -57,42 +57,43 @@ def start_loading(
 
 
 def load_available(area: LandingArea, table: Table, load_time: Column | None = None) -> None:
-    """Load the files that have landed so far. The table exists afterwards even if there are none."""
+    """Load the files that have landed so far. Even without any, the table exists afterwards."""
     start_loading(area, table, load_time).awaitTermination()
     if not table.snapshot().exists:
         table.overwrite(raw_rows(area.read().limit(0), F.current_timestamp()))
 
 
 def compact_by_day(raw: DataFrame, location: str) -> DataFrame:
-    """Write the first load of each record to few, large files in a folder per day of loading.
+    """Store the first load of each record in few, large files, in a folder per day of loading.
 
-    The folders of the days in `raw` are replaced and the others stay. Returns, for those days, what
-    was written and how many reloaded copies were left out.
+    The days written replace those in the table at `location`, and its other days stay. Returns, for
+    each day written, what it holds and how many reloaded copies were left out.
     """
-    first_loads = latest_per_key(raw, _RECORD, [-F.unix_micros("ingested_at")])
-    (
-        first_loads.withColumn("ingest_date", utc_date("ingested_at"))
+    days = materialize(
+        raw.groupBy(*_RECORD)
+        .agg(utc_date(F.min("ingested_at")).alias("ingest_date"), F.count("*").alias("loads"))
+        .groupBy("ingest_date")
+        .agg(F.sum(F.col("loads") - 1).alias("copies_dropped"))
+    )
+    first_loads = (
+        latest_per_key(raw, _RECORD, [-F.unix_micros("ingested_at")])
+        .withColumn("ingest_date", utc_date("ingested_at"))
         .hint("rebalance", "ingest_date")
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(location, mode="overwrite", partitionBy="ingest_date")
     )
-    written = (
-        raw.sparkSession.read.schema(f"{schemas.RAW_ROW}, ingest_date date")
-        .parquet(location)
+    table = Table(raw.sparkSession, location, block_by="ingest_date")
+    base = table.snapshot()
+    blocks = base.blocks_of(days)
+    return (
+        table.commit(base, first_loads, replacing=blocks, regroup=False)
+        .read(blocks)
         .groupBy("ingest_date")
         .agg(
             F.count("*").alias("records"),
             F.count_distinct("file_name").alias("source_files"),
             F.sum(F.octet_length("raw_payload")).alias("payload_bytes"),
         )
+        .join(days, "ingest_date")
     )
-    dropped = (
-        raw.groupBy(*_RECORD)
-        .agg(utc_date(F.min("ingested_at")).alias("ingest_date"), F.count("*").alias("loads"))
-        .groupBy("ingest_date")
-        .agg(F.sum(F.col("loads") - 1).alias("copies_dropped"))
-    )
-    return written.join(dropped, "ingest_date")
 
 
 def load_raw_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:

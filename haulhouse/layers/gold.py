@@ -36,6 +36,7 @@ def _truck_figures(history: DataFrame) -> DataFrame:
     """The columns of the truck table that a group's own rows determine."""
     cycle = F.col("cycle_time_minutes")
     trips, cycles, minutes = F.count_distinct("trip_id"), F.count(cycle), F.sum(cycle)
+    deviation = rounded_stddev(cycles, minutes, F.sum(square(cycle)))
     hours = hours_between(F.min("load_timestamp"), F.max("dump_timestamp"))
 
     def trips_of(material: str) -> Column:
@@ -53,7 +54,7 @@ def _truck_figures(history: DataFrame) -> DataFrame:
             rounded_ratio(minutes, cycles).alias("avg_cycle_time_minutes"),
             F.min(cycle).alias("min_cycle_time_minutes"),
             F.max(cycle).alias("max_cycle_time_minutes"),
-            rounded_stddev(cycles, minutes, F.sum(square(cycle))).alias("stddev_cycle_time_minutes"),
+            deviation.alias("stddev_cycle_time_minutes"),
             rounded_ratio(trips, hours).alias("trips_per_hour"),
             minutes.alias("total_cycle_time_minutes"),
             F.count_if("is_anomalus_cycle_time").alias("total_anomalus_cycle_time"),

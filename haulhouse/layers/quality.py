@@ -41,7 +41,8 @@ SILVER_CHECKS = (
 
 def incomplete_rows(history: DataFrame, checks: Sequence[Check] = SILVER_CHECKS) -> DataFrame:
     """History rows that break a not-null check, with the names of their missing columns."""
-    names = [F.when(check.suspect(), check.column) for check in checks if isinstance(check, NotNull)]
+    required = [check for check in checks if isinstance(check, NotNull)]
+    names = [F.when(check.suspect(), check.column) for check in required]
     return history.filter(F.coalesce(*names).isNotNull()).select(
         *HISTORY_KEY,
         "ingested_at",

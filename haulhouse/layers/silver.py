@@ -133,7 +133,9 @@ def status_history(
     return periods.select(*HISTORY_COLUMNS, *others)
 
 
-def rebuild_silver(table: Table, changes: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+def rebuild_silver(
+    table: Table, changes: DataFrame, sized_by: DataFrame | None = None
+) -> DataFrame:
     """Replace the table with the history of `changes`, and return it as stored."""
     blocks = table.snapshot(0).blocks_of((sized_by or changes).select("trip_id"))
     history = status_history(changes, sized_by=sized_by)
@@ -150,10 +152,10 @@ def merge_silver(
 
     With a `run_no`, the reworked trips' rows record it in `last_run`.
     """
+    stamp = {} if run_no is None else {"last_run": F.lit(run_no)}
 
     def rework(stored: DataFrame | None) -> DataFrame:
-        history = status_history(changes, stored)
-        return history if run_no is None else history.withColumn("last_run", F.lit(run_no))
+        return status_history(changes, stored and stored.drop(*stamp)).withColumns(stamp)
 
     rework_groups(table, changes.select("trip_id"), rework, properties)
 

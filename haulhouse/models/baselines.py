@@ -62,7 +62,7 @@ def _remaining(counts: Column, passes: Column) -> Column:
 
 
 def _clip(state: Column, deviations: int) -> Column:
-    """One pass. Both sides of the test are multiplied out, so a value exactly at the limit stays."""
+    """One pass. The test avoids roots and division, so a value exactly at the limit stays."""
     size, total, squares = (state[name] for name in _MOMENTS)
     limit = scatter(size, total, squares) * size * deviations**2
 

@@ -8,7 +8,9 @@ WITH RECURSIVE remaining AS (
     UNION ALL
     SELECT pit_location, dump_location, minutes, trips, passes + 1
     FROM (
-        SELECT *, abs(minutes - avg(minutes) OVER route) > 3 * stddev(minutes) OVER route + 1e-9 AS far
+        SELECT
+            *,
+            abs(minutes - avg(minutes) OVER route) > 3 * stddev(minutes) OVER route + 1e-9 AS far
         FROM remaining
         WINDOW route AS (PARTITION BY pit_location, dump_location)
     )

@@ -23,7 +23,9 @@ _IS_STORED = "_is_stored"
 _SOURCE_VERSION = "source_version"
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[Column | str]) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, key: Sequence[str], recency: Sequence[Column | str]
+) -> DataFrame:
     """One row per key, nulls equal: the one that is greatest by the `recency` columns in turn.
 
     Spark plans this as a group limit on both sides of the shuffle. Each task passes on only its own

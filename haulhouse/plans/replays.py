@@ -42,7 +42,7 @@ def runs(
 def bronze_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay weekly bronze runs, recording the runs that inserted and last wrote each row."""
     warehouse = Warehouse.fresh(spark, published=False)
-    for run_no, raw in runs(read_raw(spark, data_dir)):
+    for run_no, raw in runs(read_raw(spark, data_dir, in_portions=True)):
         medallion.update(warehouse, raw, run_no, through=BRONZE)
     return warehouse.bronze.read()
 
@@ -50,7 +50,7 @@ def bronze_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay weekly runs up to silver, recording the run that last reworked each trip."""
     warehouse = Warehouse.fresh(spark, published=False)
-    for run_no, raw in runs(read_raw(spark, data_dir)):
+    for run_no, raw in runs(read_raw(spark, data_dir, in_portions=True)):
         medallion.update(warehouse, raw, run_no, through=SILVER)
     return warehouse.silver.read().select(*silver.HISTORY_COLUMNS, "last_run")
 
@@ -59,7 +59,7 @@ def medallion_incremental_restart(spark: SparkSession, data_dir: str) -> DataFra
     """Replay weekly runs of all layers, one stopped after bronze and restarted; total each."""
     warehouse = Warehouse.fresh(spark, published=False)
     totals = []
-    for run_no, raw in runs(read_raw(spark, data_dir)):
+    for run_no, raw in runs(read_raw(spark, data_dir, in_portions=True)):
         if run_no == INTERRUPTED_RUN:
             medallion.update(warehouse, raw, run_no, through=BRONZE)
         medallion.update(warehouse, raw, run_no)
@@ -70,7 +70,7 @@ def medallion_incremental_restart(spark: SparkSession, data_dir: str) -> DataFra
 def bronze_append_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evolve bronze between two runs: its model gains `payload_tonnes` and loses `operator_id`."""
     table = Warehouse.fresh(spark, published=False).bronze
-    raw, before_change = read_raw(spark, data_dir), loaded_by(MODEL_CHANGE_TIME)
+    raw, before_change = read_raw(spark, data_dir, in_portions=True), loaded_by(MODEL_CHANGE_TIME)
     bronze.merge_bronze(table, materialize(bronze.bronze_changes(raw.filter(before_change))))
 
     tonnes = {"payload_tonnes": bronze.payload_number("payload_tonnes")}

@@ -1,7 +1,8 @@
 -- The totals after each weekly run equal those of a rebuild from the rows that it saw.
 WITH seen AS MATERIALIZED ${changes_by_weekly_run}
-(WITH changes AS (FROM seen WHERE run_no <= 1) SELECT 1 AS run_no, * FROM ${merged_totals_of_changes})
+SELECT 1 AS run_no, *
+FROM (WITH changes AS (FROM seen WHERE run_no <= 1) FROM ${merged_totals_of_changes})
 UNION ALL
-(WITH changes AS (FROM seen WHERE run_no <= 2) SELECT 2, * FROM ${merged_totals_of_changes})
+SELECT 2, * FROM (WITH changes AS (FROM seen WHERE run_no <= 2) FROM ${merged_totals_of_changes})
 UNION ALL
-(WITH changes AS (FROM seen) SELECT 3, * FROM ${merged_totals_of_changes})
+SELECT 3, * FROM (WITH changes AS (FROM seen) FROM ${merged_totals_of_changes})

@@ -3,7 +3,8 @@ WITH hauls AS (
     SELECT *, coalesce(rated_tonnes, 0) AS tonnes
     FROM ${plausible_trips} LEFT JOIN truck_roster ON equipment_id = truck_id
 ), movements AS (
-    SELECT dump_location AS stockpile, dump_timestamp::DATE AS stock_date, 1 AS way, tonnes FROM hauls
+    SELECT dump_location AS stockpile, dump_timestamp::DATE AS stock_date, 1 AS way, tonnes
+    FROM hauls
     UNION ALL
     SELECT pit_location, trip_date, -1, tonnes FROM hauls
 )

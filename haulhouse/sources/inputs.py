@@ -37,20 +37,22 @@ OPERATORS = InputTable("operator_roster", schemas.OPERATOR_ROSTER)
 SITES = InputTable("site_locations", schemas.SITE_LOCATIONS)
 
 
-def spread_for_parsing(raw: DataFrame) -> DataFrame:
+def spread_for_parsing(scan: DataFrame, in_portions: bool = False) -> DataFrame:
     """Deal a small scan of raw rows out to all cores; leave a larger one as it is.
 
-    Payloads compress so well that a file worth seconds of parsing is still one input split.
+    Payloads compress so well that a file worth seconds of parsing is still one input split. A scan
+    that will be read `in_portions` of load time needs more splits, as each portion finds few.
     """
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() * 2 >= cores:
-        return raw
-    return raw.repartition(cores, "file_name", "row_number")
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    enough_splits = cores * 2 if in_portions else cores / 2
+    if scan.rdd.getNumPartitions() >= enough_splits:
+        return scan
+    return scan.repartition(cores, "file_name", "row_number")
 
 
-def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_raw(spark: SparkSession, data_dir: str, in_portions: bool = False) -> DataFrame:
     """The raw table, ready to have its payloads parsed."""
-    return spread_for_parsing(RAW.read(spark, data_dir))
+    return spread_for_parsing(RAW.read(spark, data_dir), in_portions)
 
 
 def read_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ def publish(
     """Show exactly the given Parquet folders under the name of the table at `location`.
 
     The namespace is created if it is missing. The name is a view that picks the folders from the
-    partitions of an external table. Replacing the view is a single change to the catalog, so a
+    partitions of an external table. Altering the view is a single change to the catalog, so a
     query sees either the old folders or the new ones.
     """
     parent, _, name = location.rpartition("/")
@@ -29,10 +29,10 @@ def publish(
         specs = [f"PARTITION (_folder = {key}) LOCATION {path}" for key, path in partitions.items()]
         spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(specs)}")
     is_shown = f"_folder IN ({', '.join(partitions)})" if partitions else "false"
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {database}.{_identifier(name)} "
-        f"AS SELECT * EXCEPT (_folder) FROM {files} WHERE {is_shown}"
-    )
+    view = f"{database}.{_identifier(name)}"
+    rows = f"SELECT * EXCEPT (_folder) FROM {files} WHERE {is_shown}"
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {rows}")
+    spark.sql(f"ALTER VIEW {view} AS {rows}")
 
 
 def _digest(text: str) -> str:

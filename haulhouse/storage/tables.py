@@ -153,9 +153,9 @@ class Table:
     ) -> Snapshot:
         """Make the version after `base`: without the `replacing` blocks, and with `rows` added.
 
-        Columns new in `rows` are appended to the table, and columns that `rows` lacks stay. Rows are
-        shuffled by block, lest every task write a file for every block; turn `regroup` off where a
-        task is known to hold few blocks already.
+        Columns new in `rows` are appended to the table, and columns that `rows` lacks stay. Rows
+        are shuffled by block so that not every task writes a file for every block; turn `regroup`
+        off where each task is known to hold few blocks already.
         """
         schema = _evolved(base.schema, rows.schema)
         dropped = set(replacing)

@@ -8,7 +8,9 @@ WITH marked AS (
     FROM (SELECT DISTINCT trip_id, truck_id, load_timestamp FROM ${live_records})
     WHERE truck_id IS NOT NULL AND load_timestamp IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY truck_id ORDER BY load_timestamp) AS n
+    SELECT
+        *,
+        count(*) FILTER (after_pause) OVER (PARTITION BY truck_id ORDER BY load_timestamp) AS n
     FROM marked
 )
 SELECT

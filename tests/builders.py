@@ -56,7 +56,8 @@ def raw_row(value: dict | str | None, loaded=at("12:00:00"), file="a", row=1) ->
 
 def record(offset: int, value: dict, arrived="12:00:00", partition=0) -> dict:
     """A topic record."""
-    return {"record_offset": offset, "topic_partition": partition, "arrived_at": at(arrived), **value}
+    place = {"record_offset": offset, "topic_partition": partition, "arrived_at": at(arrived)}
+    return place | value
 
 
 def arrow(schema: str, rows: list) -> pa.Table:
@@ -74,7 +75,7 @@ def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
 
 def raw_frame(spark: SparkSession, *rows: dict) -> DataFrame:
     """Raw rows; a bare change is wrapped in one."""
-    wrapped = [row if "raw_payload" in row else raw_row(row, row=n) for n, row in enumerate(rows, 1)]
+    wrapped = [row if "raw_payload" in row else raw_row(row, row=n) for n, row in enumerate(rows)]
     return frame(spark, schemas.RAW_ROW, wrapped)
 
 

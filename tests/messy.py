@@ -16,9 +16,11 @@ from tests.builders import micros
 
 TRUCKS = ["POOL"] * 5 + [" pool ", "T1", "t1", "T2", "T2\t", "T3", "T4", "TÅ", "tå", "X", "", None]
 OPERATORS = ["O1", "O1", "O2", "O3", "o3", " O3", "T1", "", None]
-PLACES = ["PIT-1", "pit-1 ", "PIT-2", "STOCKPILE-1", "Stockpile-2", "STOCKPILE-CRUSHER", "TIP", None]
+STOCKPILES = ["STOCKPILE-1", "Stockpile-2", "STOCKPILE-CRUSHER"]
+PLACES = ["PIT-1", "pit-1 ", "PIT-2", *STOCKPILES, "TIP", None]
 MATERIALS = ["ORE", "ORE", "WASTE", "WASTE", " ore", "WASTE\t", "stérile", "", None]
 STATUSES = [*domain.STAGES] * 3 + ["IDLE"] * 4 + ["idle", "IDLE ", "PARKED", "", None]
+TONNES = [95.5, 110, 120.0, 181.25, "99", None, [1], {"a": 1}]
 DAYS = [datetime(2025, 4, day) for day in (1, 7, 8, 9, 13, 14, 20, 24, 27)]
 CYCLE_SECONDS = [-600, 0, 1, 59, 1800, 1800, 1860, 3600, 7200, 7259, 7260, 86400, 90000]
 
@@ -81,7 +83,7 @@ def _envelopes(random: Random, export: list[dict]) -> list[dict]:
     for position in range(0, 1200, 3):
         trip_id = _trip_id(random)
         schema, table = random.choice(sources)
-        before = random.choice([known.get(trip_id), known.get(trip_id), _trip(random, trip_id), None])
+        before = random.choice([known.get(trip_id)] * 2 + [_trip(random, trip_id), None])
         inner_id = random.choice([trip_id] * 20 + [trip_id + 1])
         known[trip_id] = _trip(random, inner_id) if random.random() < 0.9 else None
         envelopes.append(
@@ -123,7 +125,7 @@ def _payload(random: Random) -> str:
     marker = random.choice(["false"] * 16 + ["true", True, False, "False", None])
     value = {**_trip(random, _trip_id(random)), "__deleted": marker}
     if random.random() < 0.6:
-        value["payload_tonnes"] = random.choice([95.5, 110, 120.0, 181.25, "99", None, [1], {"a": 1}])
+        value["payload_tonnes"] = random.choice(TONNES)
     if random.random() < 0.15:
         field = random.choice(["trip_id", "load_timestamp", "dump_timestamp"])
         value[field] = random.choice([str(value[field])] * 3 + ["soon", "", 1.5, 2**63, True])
@@ -131,8 +133,8 @@ def _payload(random: Random) -> str:
         del value[random.choice(list(value))]
     text = json.dumps({"value": value}, indent=random.choice([None, 1]), ensure_ascii=False)
     damaged = [text[:-1], text[:40], text + "}", json.dumps(value), '{"value": null}', "[]", ""]
-    unusual = [text.replace("IDLE", "IDL\\u0045").replace('"true"', '"tru\\u0065"'), '{"value": {}}']
-    return random.choice([text] * 60 + damaged + unusual * 3)
+    escaped = text.replace("IDLE", "IDL\\u0045").replace('"true"', '"tru\\u0065"')
+    return random.choice([text] * 60 + damaged + [escaped, '{"value": {}}'] * 3)
 
 
 def _raw_rows(random: Random) -> list[tuple]:
@@ -144,5 +146,6 @@ def _raw_rows(random: Random) -> list[tuple]:
         payloads = [_payload(random) for _ in range(random.randint(1, 16))]
         for loaded in sorted({_time(random) for _ in range(random.choice([1, 1, 1, 2]))}):
             rows += [(payload, name, n, loaded) for n, payload in enumerate(payloads, 1)]
-    only_rejects = [datetime(2025, 3, 30), datetime(2025, 4, 3), datetime(2025, 4, 7, 23, 59, 59, 9)]
-    return rows + [("{", "rejects", 1, loaded) for loaded in only_rejects]
+    # Days with nothing but rejects, and a reject after the last good row of its day.
+    times = [datetime(2025, 3, 30), datetime(2025, 4, 3), datetime(2025, 4, 7, 23, 59, 59, 9)]
+    return rows + [("{", "rejects", 1, loaded) for loaded in times]

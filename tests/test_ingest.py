@@ -13,6 +13,7 @@ from haulhouse.ingest.raw import compact_by_day, load_available, load_raw_from_l
 from haulhouse.ingest.replica import Replica
 from haulhouse.sources import inputs, schemas
 from haulhouse.sources.feeds import FileFeed, KafkaFeed
+from haulhouse.storage.tables import Table
 from tests.builders import arrow, at, change, deliver, forget_last_batch, frame, portions, record
 from tests.comparing import assert_as_defined, assert_same, rows_of
 
@@ -86,10 +87,10 @@ def test_payloads_give_back_the_landed_records(spark, messy_dir):
 def test_compacting_again_replaces_only_the_days_it_is_given(spark, tmp_path, messy_dir):
     raw, location = inputs.RAW.read(spark, messy_dir), str(tmp_path / "daily")
     compact_by_day(raw, location)
-    content = rows_of(spark.read.parquet(location))
+    content = rows_of(Table(spark, location).read())
     report = compact_by_day(raw.filter("file_name = 'rejects'"), location)
     assert rows_of(report, "records", "copies_dropped") == [(1, 2)]
-    assert rows_of(spark.read.parquet(location)) == content
+    assert rows_of(Table(spark, location).read()) == content
 
 
 def test_the_replica_takes_the_log_in_any_order_and_again(spark, tmp_path, messy_dir):
@@ -102,7 +103,9 @@ def test_the_replica_takes_the_log_in_any_order_and_again(spark, tmp_path, messy
 
 def kafka_messages(spark, *values):
     """Messages as Spark's Kafka source gives them, made up for the test."""
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    schema = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    )
     rows = [
         (b'{"trip_id": 1}', value and json.dumps(value).encode(), "a.b.s.t", 2, n, at("09:00"))
         for n, value in enumerate(values)

@@ -75,7 +75,8 @@ def test_periods_follow_the_stages_rather_than_the_clock(history_of):
     history = history_of(
         change(status="DUMPING", dump="09:00:00"), change(status="LOADING"), change(status="PARKED")
     )
-    assert rows_of(history, "status_order", "valid_to", "status_duration_minutes", "is_current") == [
+    shown = ("status_order", "valid_to", "status_duration_minutes", "is_current")
+    assert rows_of(history, *shown) == [
         (0, at("08:00"), -240, False),
         (1, at("09:00"), 60, False),
         (3, None, None, True),

@@ -37,7 +37,8 @@ def test_cycle_times_beat_the_route_median(spark, data_dir):
     trips = trips_in(data_dir, "plausible_trips")
     early = trips[trips.load_timestamp < CUT]
     scored = predictions.cycle_time_prediction(spark, data_dir).toPandas().merge(trips)
-    medians = scored.route.map(early.groupby("route").minutes.median()).fillna(early.minutes.median())
+    by_route = early.groupby("route").minutes.median()
+    medians = scored.route.map(by_route).fillna(early.minutes.median())
 
     assert len(scored) == len(trips) - len(early) and scored.actual_minutes.equals(scored.minutes)
     error = (scored.predicted_minutes - scored.minutes).abs().mean()
@@ -105,7 +106,8 @@ def test_the_forecast_keeps_up_with_weekday_means_and_ignores_the_future(spark,
     volumes = forecast.daily_volumes(read_trips(spark, data_dir))
     history = volumes.filter("trip_date BETWEEN '2025-03-03' AND '2025-04-13'")
     result = forecast.dump_volume_forecast(spark, data_dir)
-    assert_same(result.drop("actual_trips"), forecast.forecast_week(history, forecast.FORECAST_START))
+    from_history = forecast.forecast_week(history, forecast.FORECAST_START)
+    assert_same(result.drop("actual_trips"), from_history)
 
     weekday = F.weekday("trip_date").alias("weekday")
     means = history.groupBy("dump_location", weekday).agg((F.sum("trips") / 6).alias("usual"))

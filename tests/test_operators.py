@@ -44,9 +44,9 @@ def scanned_by_hand(rows, descending):
 
 
 @pytest.mark.parametrize("descending", [False, True])
-@pytest.mark.parametrize(("min_crowded_rows", "crowded_groups"), [(1000, 0), (1, 2)])
-def test_scans_agree_with_brute_force(spark, configure, min_crowded_rows, crowded_groups, descending):
-    configure(settings.MIN_CROWDED_ROWS, min_crowded_rows)
+@pytest.mark.parametrize(("threshold", "crowded_groups"), [(1000, 0), (1, 2)])
+def test_scans_agree_with_brute_force(spark, configure, threshold, crowded_groups, descending):
+    configure(settings.MIN_CROWDED_ROWS, threshold)
     rows, value = frame(spark, SCHEMA, skewed_rows()), F.col("value")
     scans = {
         "previous": ordered.previous_row("value"),
@@ -64,18 +64,21 @@ def test_scans_agree_with_brute_force(spark, configure, min_crowded_rows, crowde
     assert rows_of(scanned, "place", *scans) == sorted(scanned_by_hand(skewed_rows(), descending))
 
 
-def test_a_crowded_group_is_scanned_by_many_tasks(spark):
-    rows = spark.range(2_000_000).selectExpr("'only' AS key", "id")
+def test_a_crowded_group_is_scanned_by_many_tasks(spark, configure):
+    configure(settings.MIN_CROWDED_ROWS, 100)
+    # Spark would rightly merge tasks this small again, hiding how the group was divided.
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(20_000).selectExpr("'only' AS key", "id")
     scanned = Grouping.measure(rows, "key").scan(rows, ["id"], place=ordered.sum_before(F.lit(1)))
     written_per_task = [spark.read.parquet(file).count() for file in scanned.inputFiles()]
 
-    assert scanned.filter("place = id").count() == sum(written_per_task) == 2_000_000
-    assert max(written_per_task) < 2_000_000 / 3
+    assert scanned.filter("place = id").count() == sum(written_per_task) == 20_000
+    assert max(written_per_task) < 20_000 / 3
 
 
 def test_percentiles_and_ranks_agree_with_sorting(spark):
     rows = skewed_rows()
-    groups = {key: sorted(v for k, _, v in rows if k == key and v is not None) for key, _, _ in rows}
+    groups = {key: sorted(v for k, _, v in rows if k == key and v is not None) for key, *_ in rows}
     counts = histograms.histogram(frame(spark, SCHEMA, rows), ["key"], F.col("value"))
     summary = counts.groupBy("key").agg(histograms.percentile(90), histograms.median())
     for key, p90, middle in rows_of(summary):

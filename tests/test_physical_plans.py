@@ -42,9 +42,9 @@ def test_reports_push_filters_and_columns_into_the_scan(spark, small_dir, plan_o
     assert "operator_id" not in details
 
 
-@pytest.mark.parametrize(("limit", "is_broadcast"), [("10MB", True), ("10b", False)])
-def test_only_small_summaries_are_broadcast(spark, small_dir, configure, plan_of, limit, is_broadcast):
+@pytest.mark.parametrize(("limit", "fits"), [("10MB", True), ("10b", False)])
+def test_only_small_summaries_are_broadcast(spark, small_dir, configure, plan_of, limit, fits):
     configure("spark.sql.autoBroadcastJoinThreshold", limit)
     trips = read_trips(spark, small_dir)
     tree, _ = plan_of(look_up(trips, trips.groupBy("truck_id").count(), ["truck_id"]))
-    assert ("BroadcastHashJoin" in tree) == is_broadcast
+    assert ("BroadcastHashJoin" in tree) == fits

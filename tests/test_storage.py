@@ -29,7 +29,7 @@ def upsert(table, *rows, schema=SCHEMA):
 
 
 def test_only_strictly_newer_rows_replace(table):
-    upsert(table, (1, 6, "newer"), (1, 7, "newest"), (2, 5, "tie"), (11, 4, "older"), (30, 1, "new"))
+    upsert(table, (1, 6, "newer"), (1, 7, "newest"), (2, 5, "tie"), (11, 4, "old"), (30, 1, "new"))
     assert rows_of(table.read()) == [(1, 7, "newest"), (2, 5, "b"), (11, 5, "c"), (30, 1, "new")]
 
 
@@ -115,7 +115,8 @@ def test_the_high_water_mark_is_strict_and_open_for_an_empty_table(spark, tmp_pa
 def test_applying_row_changes_gives_the_new_table(spark, table):
     new = frame(spark, SCHEMA, [(1, 5, "a"), (2, 5, None), (25, 1, "z")])
     changes = merge.row_changes(table.read(), new, ["trip_id"])
-    assert rows_of(changes, "change_type", "trip_id") == [("delete", 11), ("insert", 25), ("update", 2)]
+    expected = [("delete", 11), ("insert", 25), ("update", 2)]
+    assert rows_of(changes, "change_type", "trip_id") == expected
     merge.apply_row_changes(table, changes, ["trip_id"])
     assert rows_of(table.read()) == rows_of(new)
 
