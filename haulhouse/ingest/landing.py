@@ -24,6 +24,12 @@ _LEVELS = ("topic", *_CLOCK_LEVELS, "topic_partition")
 _LANDED = f"{schemas.TOPIC_RECORD}, topic string, year int, month int, day int, hour int"
 _FILES_PER_RUN = 1000
 
+# On a mounted disk, Hadoop would double the many small files with a checksum file beside each.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
 
 def _clock_levels(time: str) -> list[Column]:
     date = utc_date(time)
@@ -77,7 +83,8 @@ class LandingArea:
             .options(path=f"{self.location}/files", maxRecordsPerFile=self.records_per_file)
         )
         every = f"{self.flush_seconds} seconds" if continuous else None
-        return runner.start(writer, f"{self.location}/checkpoint", every)
+        with settings.overridden(self.spark, _WITHOUT_CHECKSUM_FILES):
+            return runner.start(writer, f"{self.location}/checkpoint", every)
 
     def read(self) -> DataFrame:
         """The committed records, each with its `landing_hour` and `file_name`."""

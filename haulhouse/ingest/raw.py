@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from haulhouse import settings
 from haulhouse.functions.times import utc_date
 from haulhouse.functions.trips import is_tombstone
 from haulhouse.ingest.landing import LandingArea, land_available
@@ -17,6 +18,7 @@ from haulhouse.streaming import runner
 
 _RECORD = ("file_name", "row_number")
 _LAST_LOAD = "last_load"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def raw_rows(landed: DataFrame, load_time: Column) -> DataFrame:
@@ -44,7 +46,8 @@ def start_loading(
 ) -> StreamingQuery:
     """Append each landing file to the raw table once, stamped with `load_time` or else the clock.
 
-    The table's commit records the batch it took, so a batch replayed after a stop is skipped.
+    The table's commit records the batch it took, so a batch replayed after a stop is skipped. A
+    table is fed from one landing area for life.
     """
     load_time = F.current_timestamp() if load_time is None else load_time
 
@@ -58,7 +61,10 @@ def start_loading(
 
 def load_available(area: LandingArea, table: Table, load_time: Column | None = None) -> None:
     """Load the files that have landed so far. Even without any, the table exists afterwards."""
-    start_loading(area, table, load_time).awaitTermination()
+    # Spark would look up each file of a backlog in a task of its own, which outweighs the load.
+    listing = {_LISTING_TASKS: area.spark.sparkContext.defaultParallelism}
+    with settings.overridden(area.spark, listing):
+        start_loading(area, table, load_time).awaitTermination()
     if not table.snapshot().exists:
         table.overwrite(raw_rows(area.read().limit(0), F.current_timestamp()))
 

@@ -1,11 +1,10 @@
 """What is normal for a route and for a truck, found by repeated refinement."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulhouse.functions.numbers import sample_stddev, scatter
+from haulhouse.settings import shuffle_partitions
 from haulhouse.sources.trips import ROUTE, plausible, read_trips
 from haulhouse.storage.scratch import materialize
 
@@ -81,7 +80,8 @@ def pace_factors(trips: DataFrame, passes: int = PACE_PASSES) -> DataFrame:
     """Each truck's pace, with a cycle modelled as its route's base time times that factor.
 
     Base times and factors are fitted alternately. Both depend only on the trips and minutes of each
-    pair of truck and route, so the trips are read once and the passes work on those pairs.
+    pair of truck and route, so the trips are read once. The pairs then stay where they are, grouped
+    by truck, and each pass moves only one sum per route.
     """
     pairs = materialize(
         plausible(trips)
@@ -89,23 +89,35 @@ def pace_factors(trips: DataFrame, passes: int = PACE_PASSES) -> DataFrame:
         .groupBy("truck_id", *ROUTE)
         .agg(F.count("*").alias("trips"), F.sum("cycle_time_minutes").alias("minutes"))
     )
-
-    def fitted(rows: DataFrame, keys: Sequence[str], given: str, name: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.expr(f"sum(minutes) / sum(trips * {given}) AS {name}"))
-
-    paced = pairs.withColumn("pace_factor", F.lit(1.0))
-    for _ in range(passes):
-        bases = materialize(fitted(paced, ROUTE, "pace_factor", "base"))
-        factors = fitted(pairs.join(bases, list(ROUTE)), ["truck_id"], "base", "pace_factor")
-        paced = pairs.join(factors, "truck_id")
-    return paced.groupBy("truck_id").agg(
-        F.sum("trips").alias("trips"),
-        F.count("*").alias("routes"),
-        (F.sum("minutes") / F.sum("trips")).alias("avg_cycle_minutes"),
-        F.max("pace_factor").alias("pace_factor"),
+    by_truck = pairs.repartition(shuffle_partitions(trips.sparkSession), "truck_id").persist()
+    bases = None
+    try:
+        for _ in range(passes):
+            routes = _with_pace(by_truck, bases).groupBy(*ROUTE)
+            bases = materialize(routes.agg(F.expr("sum(minutes) / sum(trips * pace) AS base")))
+    finally:
+        by_truck.unpersist()
+    return (
+        _with_pace(pairs, bases)
+        .groupBy("truck_id")
+        .agg(
+            F.sum("trips").alias("trips"),
+            F.count("*").alias("routes"),
+            (F.sum("minutes") / F.sum("trips")).alias("avg_cycle_minutes"),
+            F.max("pace").alias("pace_factor"),
+        )
     )
 
 
+def _with_pace(pairs: DataFrame, bases: DataFrame | None) -> DataFrame:
+    """Add each truck's `pace` against the base times. A truck has at most one row per route."""
+    if bases is None:
+        return pairs.withColumn("pace", F.lit(1.0))
+    truck = Window.partitionBy("truck_id")
+    pace = F.sum("minutes").over(truck) / F.sum(F.expr("trips * base")).over(truck)
+    return pairs.join(bases, list(ROUTE), "left").withColumn("pace", pace)
+
+
 def route_clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each route's normal cycle time, as an alternative to one limit for all routes."""
     return clipped_baselines(read_trips(spark, data_dir))

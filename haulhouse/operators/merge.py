@@ -17,10 +17,9 @@ from haulhouse.storage.tables import Snapshot, Table
 MAX_FOLDERS_PER_BLOCK = 64
 
 # Up to this many blocks, a file per task and block costs less than a shuffle by block.
-FEW_BLOCKS = 8
+FEW_BLOCKS = 16
 
 _IS_STORED = "_is_stored"
-_SOURCE_VERSION = "source_version"
 
 
 def latest_per_key(
@@ -151,41 +150,3 @@ def apply_row_changes(table: Table, changes: DataFrame, key: Sequence[str]) -> N
     """Apply the result of `row_changes` to a stored table."""
     written = changes.filter("change_type != 'delete'").drop("change_type")
     rework_groups(table, changes.select(*key), lambda _: written)
-
-
-def follow(
-    source: Table,
-    derived: Table,
-    absorb: Callable[[Snapshot, DataFrame], tuple[DataFrame, Sequence[str]]],
-) -> None:
-    """Bring a derived table up to date with what changed in `source` since it last looked.
-
-    `absorb` is given the derived table and the changed source rows, with a `sign` of 1 if added and
-    -1 if removed; it returns new rows and the blocks they replace. The source version is committed
-    along with them, so every change is absorbed exactly once, wherever a run stops.
-    """
-    base, current = derived.snapshot(), source.snapshot()
-    absorbed = source.snapshot(base.properties.get(_SOURCE_VERSION, 0))
-    if absorbed.version == current.version:
-        return
-    removed, added = current.changes_since(absorbed)
-    signed = added.withColumn("sign", F.lit(1)).union(removed.withColumn("sign", F.lit(-1)))
-    rows, blocks = absorb(base, signed)
-    derived.commit(base, rows, blocks, {_SOURCE_VERSION: current.version})
-
-
-def follow_totals(
-    source: Table, totals: Table, keys: Sequence[str], count: str, sums: Sequence[str]
-) -> None:
-    """Keep `totals` equal to the row count and column sums of `source` per key."""
-
-    def absorb(base: Snapshot, signed: DataFrame) -> tuple[DataFrame, list[str]]:
-        sign = F.col("sign")
-        terms = signed.select(
-            *keys, sign.alias(count), *[(sign * F.col(name)).alias(name) for name in sums]
-        )
-        terms = terms.unionByName(base.read()) if base.exists else terms
-        summed = terms.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in (count, *sums)])
-        return summed.filter(F.col(count) > 0), list(base.folders)
-
-    follow(source, totals, absorb)

@@ -8,14 +8,13 @@ from haulhouse.ingest.landing import LandingArea
 from haulhouse.ingest.raw import load_available
 from haulhouse.layers.bronze import bronze_changes, merge_bronze
 from haulhouse.layers.silver import merge_silver
+from haulhouse.operators.following import Backlog
 from haulhouse.plans import medallion
 from haulhouse.sources import inputs
 from haulhouse.sources.feeds import Feed
 from haulhouse.storage.scratch import materialize, scratch_scope
 from haulhouse.storage.warehouse import Warehouse
 
-_RAW_VERSION = "raw_version"
-
 
 def run_chain(feed: Feed, capture: Capture, area: LandingArea, warehouse: Warehouse) -> DataFrame:
     """Take the changes available on `feed` through landing, raw, bronze and silver to gold.
@@ -36,15 +35,14 @@ def _merge_new_loads(warehouse: Warehouse) -> None:
 
     Change times are not in log order, so a high-water mark on them would lose rows.
     """
-    current = warehouse.raw.snapshot()
-    merged = warehouse.raw.snapshot(warehouse.silver.snapshot().properties.get(_RAW_VERSION, 0))
-    if merged.version == current.version:
+    backlog = Backlog(warehouse.raw, warehouse.silver)
+    if not backlog:
         return
-    _, loaded = current.changes_since(merged)
     with scratch_scope(warehouse.spark):
-        changes = materialize(bronze_changes(loaded, {"record_offset": F.col("record_offset")}))
+        position = {"record_offset": F.col("record_offset")}
+        changes = materialize(bronze_changes(backlog.added(), position))
         merge_bronze(warehouse.bronze, changes)
-        merge_silver(warehouse.silver, changes, properties={_RAW_VERSION: current.version})
+        merge_silver(warehouse.silver, changes, properties=backlog.receipt)
 
 
 def capture_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:

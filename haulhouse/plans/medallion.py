@@ -15,6 +15,7 @@ from haulhouse.layers.bronze import bronze_changes, merge_bronze, rebuild_bronze
 from haulhouse.layers.quality import BRONZE_CHECKS, SILVER_CHECKS
 from haulhouse.layers.silver import merge_silver, rebuild_silver
 from haulhouse.operators.checks import run_checks
+from haulhouse.operators.following import Backlog
 from haulhouse.operators.merge import past_high_water_mark
 from haulhouse.sources.inputs import read_raw
 from haulhouse.storage.scratch import materialize, scratch_scope
@@ -43,8 +44,11 @@ def update(
         unread = past_high_water_mark(raw, warehouse.bronze)
         merge_bronze(warehouse.bronze, materialize(bronze_changes(unread)), run_no)
         if through != BRONZE:
-            changes = past_high_water_mark(warehouse.bronze.read(), warehouse.silver)
-            merge_silver(warehouse.silver, changes.drop("first_run", "last_run"), run_no)
+            # Rows past silver's mark can only lie in folders that bronze has written since.
+            backlog = Backlog(warehouse.bronze, warehouse.silver)
+            written = backlog.added().drop("first_run", "last_run")
+            changes = past_high_water_mark(written, warehouse.silver)
+            merge_silver(warehouse.silver, changes, run_no, backlog.receipt)
     if through == GOLD:
         rebuild_gold(warehouse)
 

@@ -1,5 +1,8 @@
 """Spark session settings: the ones this library reads and the ones it recommends."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 MIN_CROWDED_ROWS = "spark.haulhouse.minCrowdedRows"
@@ -24,6 +27,22 @@ def session_builder(app_name: str = "haulhouse") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED)
 
 
+@contextmanager
+def overridden(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks share the work after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -35,5 +54,8 @@ def min_crowded_rows(spark: SparkSession) -> int:
 
 
 def trips_per_block(spark: SparkSession) -> int:
-    """How many consecutive trip ids a newly created table keeps in one folder."""
-    return int(spark.conf.get(TRIPS_PER_BLOCK, "1000000"))
+    """How many consecutive trip ids a newly created table keeps in one folder.
+
+    The default grows with the cluster, so that rewriting a block is always one short wave of tasks.
+    """
+    return int(spark.conf.get(TRIPS_PER_BLOCK, None) or 25_000 * shuffle_partitions(spark))

@@ -17,6 +17,10 @@ class Folder:
     def _child(self, name: str):
         return self._new_path(self._path, name)
 
+    def absolute(self) -> str:
+        """The location with its file system spelt out, as other processes would need it."""
+        return self._fs.makeQualified(self._path).toString()
+
     def holds(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
         return self._fs.exists(self._child(name))

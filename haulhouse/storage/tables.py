@@ -12,7 +12,7 @@ A run that stops before its commit leaves the table as it was. Nothing is ever d
 
 import json
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
@@ -86,19 +86,6 @@ class Snapshot:
         block = F.expr(self.block_by or "0").cast("string")
         return [row[0] for row in rows.select(block).distinct().collect()]
 
-    def blocks_changed_since(self, earlier: "Snapshot") -> list[str]:
-        """The blocks that were written or dropped since `earlier`."""
-        blocks = {*self.folders, *earlier.folders}
-        return [key for key in blocks if self.folders.get(key) != earlier.folders.get(key)]
-
-    def changes_since(self, earlier: "Snapshot") -> tuple[DataFrame, DataFrame]:
-        """The rows of the folders dropped since `earlier`, and of those added.
-
-        A row that was merely copied along with its block appears on both sides.
-        """
-        old, new = set(earlier.paths()), set(self.paths())
-        return self.read_paths(old - new), self.read_paths(new - old)
-
 
 class Table:
     """A stored table with one writer at a time and any number of readers.
@@ -178,7 +165,8 @@ class Table:
     def publish(self) -> None:
         """Point the catalog name, if there is one, at the latest version."""
         if self.namespace and (shown := self.snapshot()).exists:
-            catalog.publish(self.spark, self.namespace, self.location, shown.schema, shown.paths())
+            shown = replace(shown, location=Folder(self.spark, self.location).absolute())
+            catalog.publish(self.spark, self.namespace, shown.location, shown.schema, shown.paths())
 
     def superseded_paths(self, versions_kept: int = 2) -> list[str]:
         """The data folders that only older versions use, for a retention job to remove."""
@@ -191,12 +179,15 @@ class Table:
         return sorted(paths(range(1, first_kept)) - paths(range(first_kept, latest + 1)))
 
     def _latest_version(self) -> int:
-        if not self._seen_version:
-            stems = [name.removesuffix(".json") for name in self._commits.names()]
-            self._seen_version = max((int(stem) for stem in stems if stem.isdigit()), default=0)
-        while self._commits.holds(_commit_name(self._seen_version + 1)):
-            self._seen_version += 1
-        return self._seen_version
+        """Versions have no gaps, so doubling steps find the last without listing them all."""
+        version, step = self._seen_version, 1
+        while step:
+            if self._commits.holds(_commit_name(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        self._seen_version = version
+        return version
 
     def _write(self, rows: DataFrame, block_by: str | None, regroup: bool) -> dict[str, str]:
         """Write `rows` where no reader looks yet; return the folder of each block written."""

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from haulhouse.functions.times import HOUR, WEEK, period_number, seconds_between
 from haulhouse.functions.trips import clean_code, is_live
-from haulhouse.operators.merge import append_unseen, follow
+from haulhouse.operators.following import Backlog
+from haulhouse.operators.merge import append_unseen
 from haulhouse.sources.inputs import read_topic_stream
 from haulhouse.storage.scratch import materialize
 from haulhouse.storage.tables import Snapshot
@@ -35,9 +36,11 @@ class WorkSessions(TopicJob):
         return loads.dropna()
 
     def update(self, batch: DataFrame) -> None:
-        loads = self.trip_table("loads")
+        loads, sessions = self.trip_table("loads"), self.table("sessions", _BY_WEEKS_IN_REACH)
         append_unseen(loads, batch)
-        follow(loads, self.table("sessions", _BY_WEEKS_IN_REACH), _absorb_loads)
+        base, backlog = sessions.snapshot(), Backlog(loads, sessions)
+        rows, blocks = _absorb_loads(base, backlog.signed())
+        sessions.commit(base, rows, blocks, backlog.receipt)
 
     def read(self) -> DataFrame:
         return self.table("sessions", _BY_WEEKS_IN_REACH).read()
@@ -64,6 +67,7 @@ def join_sessions(pieces: DataFrame) -> DataFrame:
 
 
 def _absorb_loads(sessions: Snapshot, loads: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The sessions of the blocks that new loads can reach, and those blocks."""
     # Loads within one period as long as the pause always share a session, so they merge up front.
     pieces = (
         loads.groupBy("truck_id", period_number("loaded_at", PAUSE_SECONDS).alias("period"))

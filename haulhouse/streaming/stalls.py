@@ -1,10 +1,13 @@
 """Unfinished trips that go silent on the change topic."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.functions.times import HOUR, seconds_between
 from haulhouse.functions.trips import is_completed, is_live
+from haulhouse.operators.following import Backlog
 from haulhouse.operators.merge import rework_groups
 from haulhouse.operators.ordered import Grouping, next_row
 from haulhouse.sources.inputs import read_topic_stream
@@ -45,14 +48,12 @@ class StalledTrips(TopicJob):
 
     def _report(self) -> None:
         """Redo the stalls of the blocks that changed or that hold a silence still too young."""
-        timeline = self.trip_table("timeline").snapshot()
-        table = self.table("stalls", timeline.block_by)
-        base = table.snapshot()
-        reported = self.trip_table("timeline").snapshot(base.properties.get("timeline_version", 0))
-        if reported.version == timeline.version:
+        table = self.trip_table("stalls")
+        base, backlog = table.snapshot(), Backlog(self.trip_table("timeline"), table)
+        if not backlog:
             return
 
-        blocks = {*timeline.blocks_changed_since(reported), *base.properties.get("waiting", [])}
+        timeline, blocks = backlog.latest, {*backlog.blocks(), *base.properties.get("waiting", [])}
         arrivals = timeline.read(blocks)
         latest = F.unix_micros(F.max("arrived_at"))
         clock = arrivals.select(F.greatest(latest, F.lit(base.properties.get("clock")))).first()[0]
@@ -69,8 +70,8 @@ class StalledTrips(TopicJob):
             F.col("arrived_at").alias("silent_since"),
             "resumed_at",
         )
-        progress = {"timeline_version": timeline.version, "clock": clock, "waiting": waiting}
-        table.commit(base, stalls, replacing=blocks, properties=progress)
+        progress = {**backlog.receipt, "clock": clock, "waiting": waiting}
+        table.commit(replace(base, block_by=timeline.block_by), stalls, blocks, progress)
 
 
 def stream_stalled_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from haulhouse import domain
 from haulhouse.functions.times import HOUR, period_start, utc_date
 from haulhouse.functions.trips import is_live
-from haulhouse.operators.merge import follow_totals, upsert_trips
+from haulhouse.operators.following import follow_totals
+from haulhouse.operators.merge import upsert_trips
 from haulhouse.sources.inputs import read_topic_stream
 from haulhouse.sources.schemas import TOPIC_ORDER
 from haulhouse.sources.trips import completed, read_trucks, standardise, with_instants

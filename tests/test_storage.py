@@ -1,5 +1,6 @@
 """Stored tables, merges into them, the catalog and scratch space."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulhouse.operators import merge
+from haulhouse.operators.following import follow_totals
 from haulhouse.storage.scratch import materialize, scratch_scope, shared_root
 from haulhouse.storage.tables import ConcurrentWriteError, Table
 from haulhouse.storage.warehouse import BRONZE, GOLD, SILVER, Warehouse
@@ -36,7 +38,7 @@ def test_only_strictly_newer_rows_replace(table):
 def test_a_merge_rewrites_only_the_blocks_it_touches(table):
     before = table.snapshot()
     upsert(table, (12, 1, "d"))
-    assert table.snapshot().blocks_changed_since(before) == ["1"]
+    assert table.snapshot().paths(["0"]) == before.paths(["0"])
     assert table.superseded_paths(versions_kept=1) == before.paths(["1"])
     assert table.superseded_paths(versions_kept=2) == []
 
@@ -87,6 +89,11 @@ def test_the_second_of_two_racing_writers_fails(spark, table):
     assert rows_of(table.read())[0] == (1, 6, "first")
 
 
+def test_a_relative_location_is_published_in_full(spark, tmp_path):
+    Table(spark, os.path.relpath(tmp_path / "nearby"), namespace="yard").overwrite(spark.range(3))
+    assert spark.table("yard.nearby").count() == 3
+
+
 def test_a_missing_table_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path / "nothing")).read()
@@ -97,7 +104,7 @@ def test_totals_follow_appends_through_compaction(spark, tmp_path, table, monkey
     totals = Table(spark, str(tmp_path / "totals"))
     for trip_id in (3, 4, 4, 5):
         merge.append_unseen(table, frame(spark, SCHEMA, [(trip_id, 1, None)] * 2))
-        merge.follow_totals(table, totals, ["version"], "trips", ["trip_id"])
+        follow_totals(table, totals, ["version"], "trips", ["trip_id"])
     assert len(table.snapshot().folders["0"]) == 2
     assert rows_of(totals.read()) == [(1, 3, 12), (5, 3, 14)]
 
