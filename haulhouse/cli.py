@@ -4,6 +4,7 @@ import inspect
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,6 +79,11 @@ def backfill(args: Namespace) -> None:
     medallion.backfill(warehouse, _raw(args, warehouse), args.start, args.end)
 
 
+def refresh(args: Namespace) -> None:
+    """Bring the gold truck table in line with silver, and report the rows that changed."""
+    _deliver(medallion.refresh_gold_truck(_warehouse(args)), args.output)
+
+
 def check(args: Namespace) -> int:
     """Run the data checks on bronze and silver; exit with 1 if any fails."""
     results = medallion.check_layers(_warehouse(args))
@@ -168,7 +174,9 @@ def _raw(args: Namespace, warehouse: Warehouse) -> DataFrame:
 
 def _feed(args: Namespace) -> Feed:
     if args.kafka:
-        return KafkaFeed(args.kafka, args.topic)
+        files = {"key": args.avro_key_schema, "value": args.avro_value_schema}
+        avro_schemas = {part: file.read_text() for part, file in files.items() if file}
+        return KafkaFeed(args.kafka, args.topic, avro_schemas)
     return FileFeed(args.files, args.files_format, args.files_per_batch)
 
 
@@ -211,6 +219,8 @@ def _shared_options() -> dict[str, ArgumentParser]:
     source.add_argument("--kafka", metavar="SERVERS", help="brokers to read --topic from")
     option = groups["feed"].add_argument
     option("--topic", default=domain.TRIP_TOPIC)
+    option("--avro-key-schema", type=Path, metavar="FILE", help="default: keys are JSON")
+    option("--avro-value-schema", type=Path, metavar="FILE", help="default: values are JSON")
     option("--files-format", default="parquet")
     option("--files-per-batch", type=int)
 
@@ -250,6 +260,7 @@ def _parser() -> ArgumentParser:
     option = command("backfill", backfill, "warehouse", "raw")
     option("--start", type=_utc_time, required=True, help="first load time, in UTC")
     option("--end", type=_utc_time, required=True, help="load time to stop before, in UTC")
+    command("refresh", refresh, "warehouse", "output")
     command("check", check, "warehouse")
 
     option = command("capture", capture, "feed", "capture", "every")

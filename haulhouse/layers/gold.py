@@ -3,6 +3,8 @@
 A trip completed at two different times counts once as a trip and twice in the minutes.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -88,12 +90,15 @@ def truck_performance(history: DataFrame) -> DataFrame:
     return _with_standings(_truck_figures(history))
 
 
-def refresh_truck_performance(table: Table, history: DataFrame, changed: DataFrame) -> DataFrame:
+def refresh_truck_performance(
+    table: Table, history: DataFrame, changed: DataFrame, receipt: Mapping[str, int] | None = None
+) -> DataFrame:
     """Bring a stored truck table in line with `history`, and return the row changes applied.
 
     `changed` holds the old and new versions of every history row that changed since the table was
     built. Only their groups are aggregated again; ranks and rolling means are then worked out from
-    the stored figures, and only the weeks in which something moved are rewritten.
+    the stored figures, and only the weeks in which something moved are rewritten. A `receipt` for
+    the history read is committed with them.
     """
     stored = table.read()
     stale = materialize(completed(changed).select(*TRUCK_GRAIN).distinct())
@@ -101,7 +106,7 @@ def refresh_truck_performance(table: Table, history: DataFrame, changed: DataFra
     regrouped = _truck_figures(join_on(history, stale, TRUCK_GRAIN, "left_semi"))
     current = _with_standings(settled.unionByName(regrouped))
     changes = materialize(row_changes(stored, current, TRUCK_GRAIN))
-    apply_row_changes(table, changes, TRUCK_GRAIN)
+    apply_row_changes(table, changes, TRUCK_GRAIN, receipt)
     return changes
 
 

@@ -13,12 +13,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulhouse.operators.joins import join_on
 from haulhouse.storage.scratch import materialize
 from haulhouse.storage.tables import Table
 
 Estimator = Callable[[Column, Column], Column]
 
 
+def mean_shift(target: Column, score: Column) -> Column:
+    """Moves scores to the mean of their targets."""
+    return F.avg(target - score)
+
+
 def median_shift(prior_rows: float) -> Estimator:
     """Moves a level's scores to the median of its targets."""
 
@@ -64,15 +70,18 @@ class Factor:
 
 @dataclass(frozen=True)
 class EffectsModel:
-    """Per factor, its level expression and its table of (level, effect, factor)."""
+    """An overall score and, per factor, its level expression and its (level, effect) table."""
 
+    intercept: float
     levels: Mapping[str, str]
     effects: Mapping[str, DataFrame]
 
     @classmethod
-    def fit(cls, rows: DataFrame, target: Column, factors: Sequence[Factor]) -> "EffectsModel":
-        """Fit the factors in the order given."""
-        model = cls({}, {})
+    def fit(
+        cls, rows: DataFrame, target: Column, overall: Estimator, factors: Sequence[Factor]
+    ) -> "EffectsModel":
+        """Fit the intercept with the `overall` estimator, then the factors in the order given."""
+        model = cls(rows.select(overall(target, F.lit(0.0))).first()[0] or 0.0, {}, {})
         for factor in factors:
             effects = (
                 model.score(rows)
@@ -82,24 +91,27 @@ class EffectsModel:
                 .withColumn("factor", F.lit(factor.name))
             )
             model = cls(
+                model.intercept,
                 {**model.levels, factor.name: factor.level},
                 {**model.effects, factor.name: materialize(effects)},
             )
         return model
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add `score`, the sum of each row's effects."""
-        scored = rows
+        """Add `score`, the intercept plus each row's effects."""
+        scored = rows.withColumn("score", F.lit(self.intercept))
         for name, level in self.levels.items():
-            effects = self.effects[name].selectExpr(f"level _{name}_level", f"effect _{name}")
-            scored = scored.join(effects, _level(level) == F.col(f"_{name}_level"), "left")
-        total = " + ".join(["0D", *(f"zeroifnull(_{name})" for name in self.levels)])
-        return scored.selectExpr(*rows.columns, f"{total} AS score")
+            levelled = scored.withColumn("level", _level(level))
+            scored = join_on(levelled, self.effects[name], ["level"], "left").selectExpr(
+                *rows.columns, "score + zeroifnull(effect) AS score"
+            )
+        return scored
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Store the model, replacing an earlier one at `location` all at once."""
         effects = reduce(DataFrame.unionByName, self.effects.values())
-        Table(spark, location, block_by="factor").overwrite(effects, {"levels": dict(self.levels)})
+        properties = {"intercept": self.intercept, "levels": dict(self.levels)}
+        Table(spark, location, block_by="factor").overwrite(effects, properties, regroup=False)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "EffectsModel":
@@ -107,8 +119,8 @@ class EffectsModel:
         stored = Table(spark, location).snapshot()
         if not stored.exists:
             raise FileNotFoundError(f"No model has been saved at {location}")
-        levels = stored.properties["levels"]
-        return cls(levels, {name: stored.read([name]) for name in levels})
+        effects = {name: stored.read([name]) for name in stored.properties["levels"]}
+        return cls(effects=effects, **stored.properties)
 
 
 def _level(expression: str) -> Column:

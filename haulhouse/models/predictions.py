@@ -10,6 +10,7 @@ from haulhouse.models.effects import (
     EffectsModel,
     Factor,
     clipped_mean_shift,
+    mean_shift,
     median_shift,
     odds_shift,
     probability,
@@ -19,14 +20,13 @@ from haulhouse.storage.scratch import work_location
 
 TRAINED_BEFORE = utc(2025, 4, 7)
 
-_EVERY_TRIP = "'all'"
+_OVERALL_ODDS = odds_shift(prior_cases=1)
 _ROUTE = "concat(ifnull(pit_location, '?'), ' > ', ifnull(dump_location, '?'))"
 _LOAD_HOUR = "pmod(unix_seconds(load_timestamp), 86400) div 3600"
 
 # On the logarithm of the cycle, so effects are percentages. Clipping keeps a rare breakdown from
 # making all of a truck's trips look slow.
 CYCLE_TIME_FACTORS = (
-    Factor("overall", _EVERY_TRIP, median_shift(prior_rows=0)),
     Factor("route", _ROUTE, median_shift(prior_rows=0.5)),
     Factor("hour", _LOAD_HOUR, clipped_mean_shift(prior_rows=20, limit=0.3)),
     Factor("truck", "truck_id", clipped_mean_shift(prior_rows=3, limit=0.3)),
@@ -35,14 +35,12 @@ CYCLE_TIME_FACTORS = (
 
 # Long cycles are rare, so a truck needs several before it is taken to be at fault.
 LONG_CYCLE_FACTORS = (
-    Factor("overall", _EVERY_TRIP, odds_shift(prior_cases=1)),
     Factor("pit", "pit_location", odds_shift(prior_cases=3)),
     Factor("shift", "shift", odds_shift(prior_cases=10)),
     Factor("truck", "truck_id", odds_shift(prior_cases=3)),
 )
 
 MATERIAL_FACTORS = (
-    Factor("overall", _EVERY_TRIP, odds_shift(prior_cases=1)),
     Factor("dump", "dump_location", odds_shift(prior_cases=1)),
     Factor("route", _ROUTE, odds_shift(prior_cases=2)),
 )
@@ -50,7 +48,8 @@ MATERIAL_FACTORS = (
 
 def fit_cycle_time(trips: DataFrame) -> EffectsModel:
     """Learn typical cycle times from completed standardised trips."""
-    return EffectsModel.fit(plausible(trips), F.log("cycle_time_minutes"), CYCLE_TIME_FACTORS)
+    log_cycle = F.log("cycle_time_minutes")
+    return EffectsModel.fit(plausible(trips), log_cycle, mean_shift, CYCLE_TIME_FACTORS)
 
 
 def predict_cycle_time(model: EffectsModel, trips: DataFrame) -> DataFrame:
@@ -60,7 +59,7 @@ def predict_cycle_time(model: EffectsModel, trips: DataFrame) -> DataFrame:
 
 def fit_long_cycle_risk(trips: DataFrame) -> EffectsModel:
     """Learn which trips turn into anomalous cycles from completed standardised trips."""
-    return EffectsModel.fit(plausible(trips), is_long_cycle(), LONG_CYCLE_FACTORS)
+    return EffectsModel.fit(plausible(trips), is_long_cycle(), _OVERALL_ODDS, LONG_CYCLE_FACTORS)
 
 
 def predict_long_cycle_risk(model: EffectsModel, trips: DataFrame) -> DataFrame:
@@ -71,7 +70,8 @@ def predict_long_cycle_risk(model: EffectsModel, trips: DataFrame) -> DataFrame:
 def fit_material(trips: DataFrame) -> EffectsModel:
     """Learn which routes carry ore from the standardised trips whose material is known."""
     labelled = trips.filter(_known_material().isNotNull())
-    return EffectsModel.fit(labelled, F.col("material_type") == domain.ORE, MATERIAL_FACTORS)
+    is_ore = F.col("material_type") == domain.ORE
+    return EffectsModel.fit(labelled, is_ore, _OVERALL_ODDS, MATERIAL_FACTORS)
 
 
 def predict_material(model: EffectsModel, trips: DataFrame) -> DataFrame:

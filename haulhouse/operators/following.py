@@ -9,16 +9,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.storage.tables import Table
+from haulhouse.storage.tables import Snapshot, Table
+
+
+def receipt_for(source: Table, read: Snapshot) -> dict[str, int]:
+    """The table properties by which a follower remembers the version of `source` it has read."""
+    return {source.name: read.version}
 
 
 class Backlog:
     """What has been committed to `source` since `follower` last read it. False if nothing has."""
 
     def __init__(self, source: Table, follower: Table):
-        self._property = f"{source.name}_version"
+        self._source = source
         self.latest = source.snapshot()
-        self._read = source.snapshot(follower.snapshot().properties.get(self._property, 0))
+        self._read = source.snapshot(follower.snapshot().properties.get(source.name, 0))
 
     def __bool__(self) -> bool:
         return self.latest.version != self._read.version
@@ -26,7 +31,7 @@ class Backlog:
     @property
     def receipt(self) -> dict[str, int]:
         """The table properties with which the follower's commit clears this backlog."""
-        return {self._property: self.latest.version} if self else {}
+        return receipt_for(self._source, self.latest) if self else {}
 
     def blocks(self) -> list[str]:
         """The source's blocks that were written or dropped."""

@@ -146,7 +146,12 @@ def row_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
     return sides.filter("NOT old <=> new").select(*key, change_type.alias("change_type"), "new.*")
 
 
-def apply_row_changes(table: Table, changes: DataFrame, key: Sequence[str]) -> None:
+def apply_row_changes(
+    table: Table,
+    changes: DataFrame,
+    key: Sequence[str],
+    properties: Mapping[str, Any] | None = None,
+) -> None:
     """Apply the result of `row_changes` to a stored table."""
     written = changes.filter("change_type != 'delete'").drop("change_type")
-    rework_groups(table, changes.select(*key), lambda _: written)
+    rework_groups(table, changes.select(*key), lambda _: written, properties)

@@ -15,7 +15,7 @@ from haulhouse.layers.bronze import bronze_changes, merge_bronze, rebuild_bronze
 from haulhouse.layers.quality import BRONZE_CHECKS, SILVER_CHECKS
 from haulhouse.layers.silver import merge_silver, rebuild_silver
 from haulhouse.operators.checks import run_checks
-from haulhouse.operators.following import Backlog
+from haulhouse.operators.following import Backlog, receipt_for
 from haulhouse.operators.merge import past_high_water_mark
 from haulhouse.sources.inputs import read_raw
 from haulhouse.storage.scratch import materialize, scratch_scope
@@ -55,12 +55,21 @@ def update(
 
 def rebuild_gold(warehouse: Warehouse) -> None:
     """Replace both gold tables from the stored history."""
-    history = warehouse.silver.read()
+    latest = warehouse.silver.snapshot()
+    history, receipt = latest.read(), receipt_for(warehouse.silver, latest)
     with scratch_scope(warehouse.spark):
-        warehouse.gold_truck.overwrite(gold.truck_performance(history))
+        warehouse.gold_truck.overwrite(gold.truck_performance(history), receipt)
         warehouse.gold_material.overwrite(gold.material_performance(history))
 
 
+def refresh_gold_truck(warehouse: Warehouse) -> DataFrame:
+    """Bring the gold truck table in line with silver without a rebuild; return the row changes."""
+    backlog = Backlog(warehouse.silver, warehouse.gold_truck)
+    return gold.refresh_truck_performance(
+        warehouse.gold_truck, backlog.latest.read(), backlog.signed(), backlog.receipt
+    )
+
+
 def loaded_within(start: datetime, end: datetime) -> Column:
     """Whether a row was loaded from `start` up to, not including, `end`."""
     return (F.col("ingested_at") >= start) & (F.col("ingested_at") < end)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from haulhouse.layers.bronze import payload_number, recency
 from haulhouse.layers.silver import completions
+from haulhouse.operators.joins import join_on
 from haulhouse.operators.merge import latest_per_key
 from haulhouse.sources.inputs import read_raw
 from haulhouse.sources.trips import read_trucks, with_clean_codes
@@ -25,7 +26,7 @@ def payload_compliance(changes: DataFrame, trucks: DataFrame) -> DataFrame:
     hundredfold, rating = F.col("payload_tonnes") * 100, F.col("rated_tonnes")
     few_heavy = F.col("heavy_loads") * 100 <= F.col("weighed_loads") * MAX_HEAVY_SHARE_PERCENT
     return (
-        loads.join(trucks.filter("rated_tonnes > 0"), "truck_id")
+        join_on(loads, trucks.filter("rated_tonnes > 0"), ["truck_id"])
         .groupBy("truck_id", "rated_tonnes")
         .agg(
             F.count("*").alias("weighed_loads"),

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from haulhouse import settings
 from haulhouse.functions.times import utc
 from haulhouse.ingest.capture import Capture
 from haulhouse.ingest.landing import LandingArea
@@ -43,6 +44,19 @@ def test_a_run_recovers_from_a_stop_before_each_commit(spark, warehouse, messy_d
     assert_up_to_date(spark, messy_dir)
 
 
+def test_a_refresh_follows_silver_over_several_runs(spark, warehouse, messy_dir, configure):
+    configure(settings.TRIPS_PER_BLOCK, 30)
+    raw = inputs.RAW.read(spark, messy_dir)
+    medallion.rebuild(warehouse, raw.filter(F.col("ingested_at") <= utc(2025, 4, 21)))
+    for seen in (raw.filter(F.col("ingested_at") <= utc(2025, 4, 25)), raw):
+        medallion.update(warehouse, seen, through=SILVER)
+
+    assert not medallion.refresh_gold_truck(warehouse).isEmpty()
+    assert_as_defined(warehouse.gold_truck.read(), "gold_truck_performance", messy_dir)
+    assert medallion.refresh_gold_truck(warehouse).isEmpty()
+    assert warehouse.gold_truck.snapshot().version == 2
+
+
 def test_a_backfill_recovers_what_the_marks_skip(spark, warehouse, messy_dir):
     raw, missed = inputs.RAW.read(spark, messy_dir), (utc(2025, 4, 8), utc(2025, 4, 15))
     medallion.update(warehouse, raw.filter(~medallion.loaded_within(*missed)), through=SILVER)
