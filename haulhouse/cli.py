@@ -1,6 +1,7 @@
 """The command line. Each command is a function whose docstring is its help text."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
@@ -46,6 +47,8 @@ MODELS = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("haulhouse").setLevel(logging.INFO)
     return args.command(args) or 0
 
 

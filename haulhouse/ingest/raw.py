@@ -25,7 +25,8 @@ def raw_rows(landed: DataFrame, load_time: Column) -> DataFrame:
     """Records read straight from landing files, as JSON payloads with their lineage."""
     value = F.when(~is_tombstone(), F.struct(*schemas.CHANGE_FIELDS))
     payload = F.to_json(F.struct(value.alias("value")), {"ignoreNullFields": "false"})
-    # The sink bounds the records in a file, so numbering them in one task is safe.
+    # The sink bounds the records in a file, so numbering them in one task is safe. The same shuffle
+    # gathers thousands of tiny input files into a few large ones.
     in_file = Window.partitionBy("file_name").orderBy("place")
     return (
         landed.withColumn("place", F.monotonically_increasing_id())

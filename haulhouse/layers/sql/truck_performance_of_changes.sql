@@ -12,7 +12,7 @@ WITH figures AS (
         max(minutes) AS max_cycle_time_minutes,
         round(100 * stddev_samp(minutes) + 1e-9) / 100 AS stddev_cycle_time_minutes,
         date_diff('hour', min(load_timestamp), max(dump_timestamp)) AS span,
-        round(100 * total_trips / nullif(span, 0)) / 100 AS trips_per_hour,
+        round(100 * total_trips / nullif(span, 0))::BIGINT / 100 AS trips_per_hour,
         sum(minutes)::BIGINT AS total_cycle_time_minutes,
         count(*) FILTER (minutes > 120) AS total_anomalus_cycle_time
     FROM (SELECT *, cycle_time_minutes AS minutes FROM ${history_of_changes} WHERE status_order = 4)

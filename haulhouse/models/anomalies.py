@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulhouse.operators.histograms import histogram, percentile
+from haulhouse.operators.histograms import histogram
 from haulhouse.operators.joins import join_on, look_up
-from haulhouse.sources.trips import ROUTE, completed, plausible, read_trips
+from haulhouse.sources.trips import ROUTE, completed, read_trips, timed
 
 # Each aspect judges one column of a trip by what is usual given another: (given, judged).
 PAIRINGS = {
@@ -16,10 +16,6 @@ PAIRINGS = {
     "shift": ("operator_id", "shift"),
 }
 
-# The quartiles of a normal distribution lie this many standard deviations apart.
-_QUARTILE_SPAN = 1.349
-_MIN_DEVIATION_MINUTES = 2.0
-
 
 def _pairing_surprises(trips: DataFrame, given: str, judged: str, name: str) -> DataFrame:
     """Per pair of values: the bits by which it is rarer than is usual for its `given` value.
@@ -34,35 +30,36 @@ def _pairing_surprises(trips: DataFrame, given: str, judged: str, name: str) ->
     return join_on(pairs, usual, [given]).select(given, judged, surprise.alias(name))
 
 
-def _route_spreads(trips: DataFrame) -> DataFrame:
-    deviation = (percentile(75) - percentile(25)) / _QUARTILE_SPAN
-    return (
-        histogram(plausible(trips), ROUTE, F.col("cycle_time_minutes"))
-        .groupBy(*ROUTE)
-        .agg(
-            percentile(50).alias("route_median"),
-            F.greatest(deviation, F.lit(_MIN_DEVIATION_MINUTES)).alias("route_deviation"),
-        )
+def _cycle_surprises(trips: DataFrame) -> DataFrame:
+    """Per route and cycle time: the bits by which a cycle so short, or so long, is rare.
+
+    Going by rank rather than by distance keeps a wrong clock from drowning every other aspect. The
+    middle half of a route's cycles is no surprise at all.
+    """
+    at_or_above = F.expr("population - at_or_below + frequency")
+    tail = F.least("at_or_below", at_or_above) / F.col("population")
+    return histogram(timed(trips), ROUTE, F.col("cycle_time_minutes")).select(
+        *ROUTE,
+        F.col("value").alias("cycle_time_minutes"),
+        F.greatest(F.log2(0.25 / tail), F.lit(0.0)).alias("cycle_bits"),
     )
 
 
 def anomaly_scores(trips: DataFrame) -> DataFrame:
     """Score each completed trip, in bits of surprise, and name the aspect that adds the most.
 
-    The score sums the `PAIRINGS` and the cycle's distance from the median of its route, in either
-    direction. That distance counts by its logarithm, so a wrong clock does not drown the rest.
+    The score sums the `PAIRINGS` and the rarity of the cycle time on its route.
     """
     scored = trips = completed(trips)
     for aspect, (given, judged) in PAIRINGS.items():
         surprises = _pairing_surprises(trips, given, judged, f"{aspect}_bits")
         scored = look_up(scored, surprises, [given, judged])
 
-    distance = (F.col("cycle_time_minutes") - F.col("route_median")) / F.col("route_deviation")
     bits = {aspect: f"{aspect}_bits" for aspect in (*PAIRINGS, "cycle")}
     parts = [F.expr(f"struct({name} AS bits, '{key}' AS aspect)") for key, name in bits.items()]
     return (
-        look_up(scored, _route_spreads(trips), ROUTE, "left")
-        .withColumn("cycle_bits", F.zeroifnull(F.log2(1 + distance**2)))
+        look_up(scored, _cycle_surprises(trips), [*ROUTE, "cycle_time_minutes"], "left")
+        .fillna(0.0, "cycle_bits")
         .select(
             "trip_id",
             "truck_id",

@@ -6,6 +6,7 @@ window, and cuts the crowded ones into consecutive slices: each slice is scanned
 one-row summary of it is carried into the slices that follow. The results are the same either way.
 """
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ from haulhouse import settings
 from haulhouse.operators.joins import join_on
 from haulhouse.storage.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 _SLICE = "_slice"
 _SLICES_PER_TASK = 4
 
@@ -102,6 +105,7 @@ class Grouping:
         fair_share = max(floor, total // settings.shuffle_partitions(spark))
         sizes = rows.groupBy(F.xxhash64(*keys)).count()
         crowded = sizes.filter(F.col("count") > fair_share).collect()
+        logger.info("%d groups by %s exceed %d of %d rows", len(crowded), keys, fair_share, total)
         return cls(keys, tuple(sorted(group for group, _ in crowded)))
 
     def gather(self, rows: DataFrame) -> DataFrame:

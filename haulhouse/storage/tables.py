@@ -11,6 +11,7 @@ A run that stops before its commit leaves the table as it was. Nothing is ever d
 """
 
 import json
+import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any
@@ -24,6 +25,8 @@ from haulhouse import settings
 from haulhouse.storage import catalog
 from haulhouse.storage.files import Folder
 
+logger = logging.getLogger(__name__)
+
 MAX_TRIP_BLOCKS = 4096
 _BLOCK = "_block"
 _LANE = "_lane"
@@ -147,7 +150,8 @@ class Table:
         schema = _evolved(base.schema, rows.schema)
         dropped = set(replacing)
         folders = {key: names for key, names in base.folders.items() if key not in dropped}
-        for block, name in self._write(rows, base.block_by, regroup).items():
+        written = self._write(rows, base.block_by, regroup)
+        for block, name in written.items():
             folders[block] = [*folders.get(block, []), name]
         commit = {
             "block_by": base.block_by,
@@ -155,12 +159,14 @@ class Table:
             "folders": folders,
             "properties": {**base.properties, **(properties or {})},
         }
+        version = base.version + 1
         try:
-            self._commits.create_text(_commit_name(base.version + 1), json.dumps(commit))
+            self._commits.create_text(_commit_name(version), json.dumps(commit))
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{self.location} changed during this write") from taken
+        logger.info("%s v%d: wrote %d of %d blocks", self.name, version, len(written), len(folders))
         self.publish()
-        return self.snapshot(base.version + 1)
+        return self.snapshot(version)
 
     def publish(self) -> None:
         """Point the catalog name, if there is one, at the latest version."""
