@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from haulhouse import domain
 from haulhouse.ingest.capture import read_trip_changes
 from haulhouse.operators.merge import latest_per_key
-from haulhouse.operators.ordered import Grouping, max_before, next_row, previous_row
+from haulhouse.operators.ordered import Grouping, Scanner, max_before, next_row, previous_row
 from haulhouse.sources import inputs
 from haulhouse.sources.schemas import TIME_FIELDS, TRIP_ATTRIBUTES
 
 _COMPARED_FIELDS = sorted(TRIP_ATTRIBUTES)
+_LOG_ORDER = ("log_position",)
 
 
 def _differing_fields(one: str, other: str) -> Column:
@@ -47,7 +48,6 @@ def export_conflicts(export: DataFrame, changes: DataFrame) -> DataFrame:
 def broken_links(changes: DataFrame) -> DataFrame:
     """Changes that do not follow from their trip's previous one: a sign of lost changes."""
     records = changes.select("trip_id", "log_position", "op", "before", "after")
-    trips = Grouping.measure(records, "trip_id")
     differing = F.when(F.col("op") == "u", _differing_fields("before", "earlier.after"))
     problem = F.expr(
         """CASE WHEN op = 'c' AND earlier.op != 'd' THEN 'inserted_again'
@@ -55,11 +55,8 @@ def broken_links(changes: DataFrame) -> DataFrame:
                 WHEN differing_fields != '' THEN 'differs' END"""
     )
     return (
-        trips.scan(
-            trips.gather(records).distinct(),
-            ["log_position"],
-            earlier=previous_row("log_position", "op", "after"),
-        )
+        Grouping.measure(records, "trip_id")
+        .scan_distinct(records, _LOG_ORDER, earlier=previous_row("log_position", "op", "after"))
         .withColumn("differing_fields", differing)
         .withColumns({"previous_position": F.col("earlier.log_position"), "problem": problem})
         .select("trip_id", "log_position", "previous_position", "op", "problem", "differing_fields")
@@ -99,15 +96,17 @@ def observed_periods(changes: DataFrame) -> DataFrame:
     records = changes.selectExpr(
         "trip_id", "log_position", "ts_ms", "after.current_status", "op = 'd' AS is_delete"
     )
-    trips = Grouping.measure(records, "trip_id")
+    return Grouping.measure(records, "trip_id").apply(records, _periods_of)
+
 
+def _periods_of(records: DataFrame, scan: Scanner) -> DataFrame:
     def joins(neighbour: str) -> Column:
         same_status = F.col(f"{neighbour}.current_status").eqNullSafe(F.col("current_status"))
         return F.col(f"{neighbour}.is_delete").eqNullSafe(False) & same_status
 
-    linked = trips.scan(
-        trips.gather(records).distinct(),
-        ["log_position"],
+    linked = scan(
+        records.distinct(),
+        _LOG_ORDER,
         earlier=previous_row("is_delete", "current_status"),
         later=next_row("is_delete", "current_status", "ts_ms"),
     )
@@ -118,7 +117,7 @@ def observed_periods(changes: DataFrame) -> DataFrame:
     start_ms = F.max(F.when(F.col("starts"), F.col("ts_ms")))
     end_ms = F.max(F.when(F.col("ends"), F.col("later.ts_ms")))
     return (
-        trips.scan(states, ["log_position"], earlier_start=max_before(own_start))
+        scan(states, _LOG_ORDER, earlier_start=max_before(own_start))
         .withColumn("start_position", F.coalesce(own_start, "earlier_start"))
         .groupBy("start_position", "trip_id", "current_status")
         .agg(

@@ -47,9 +47,9 @@ def offset_gaps(records: DataFrame) -> DataFrame:
 def status_transitions(records: DataFrame) -> DataFrame:
     """How often each status follows each other one in a trip's live records."""
     live = records.filter(is_live()).select("trip_id", *TOPIC_ORDER, "current_status")
-    trips = Grouping.measure(live, "trip_id")
     steps = (
-        trips.scan(trips.gather(live).distinct(), TOPIC_ORDER, later=next_row("current_status"))
+        Grouping.measure(live, "trip_id")
+        .scan_distinct(live, TOPIC_ORDER, later=next_row("current_status"))
         .filter("later IS NOT NULL")
         .selectExpr("trip_id", "current_status AS from_status", "later.current_status AS to_status")
     )

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from haulhouse import domain, settings
 from haulhouse.functions.times import period_start, utc_date, utc_hour
 from haulhouse.functions.trips import is_tombstone
-from haulhouse.operators.ordered import Grouping, sum_before
+from haulhouse.operators.ordered import Grouping, Scanner, sum_before
 from haulhouse.sources import inputs, schemas
 from haulhouse.storage.scratch import work_location
 from haulhouse.streaming import runner
@@ -126,15 +126,17 @@ def expected_files(
     flush = ("topic_partition", "period_start")
     period = period_start("arrived_at", flush_seconds).alias("period_start")
     offsets = records.select("topic_partition", period, "record_offset")
-    flushes = Grouping.measure(offsets, *flush)
-    placed = flushes.scan(
-        flushes.gather(offsets).distinct(), ["record_offset"], place=sum_before(F.lit(1))
-    )
-    files = placed.groupBy(*flush, F.expr(f"place div {records_per_file:d}")).agg(
-        F.min("record_offset").alias("first_offset"),
-        F.max("record_offset").alias("last_offset"),
-        F.count("*").alias("records"),
-    )
+
+    def cut_into_files(part: DataFrame, scan: Scanner) -> DataFrame:
+        placed = scan(part.distinct(), ["record_offset"], place=sum_before(F.lit(1)))
+        file_no = F.expr(f"place div {records_per_file:d} AS file_no")
+        return placed.groupBy(*flush, file_no).agg(
+            F.min("record_offset").alias("first_offset"),
+            F.max("record_offset").alias("last_offset"),
+            F.count("*").alias("records"),
+        )
+
+    files = Grouping.measure(offsets, *flush).apply(offsets, cut_into_files)
     folder = hourly_folder(F.lit(topic), "period_start")
     name = F.format_string("%s/%d-%020d.avro", folder, "topic_partition", "first_offset")
     closed_by = F.when(F.col("records") == records_per_file, "size").otherwise("time")

@@ -80,7 +80,11 @@ def stage_start() -> Column:
 
 
 def bronze_changes(raw: DataFrame, extra: Mapping[str, Column] | None = None) -> DataFrame:
-    """The bronze rows of some raw rows, repeats included, with `extra` columns made from them."""
+    """The bronze rows of some raw rows, repeats included, with `extra` columns made from them.
+
+    Raw rows loaded by this library know their `record_offset` on the topic, which is passed on.
+    """
+    offset = [name for name in raw.columns if name == "record_offset"]
     return (
         parse_payloads(raw)
         .filter(reaches_bronze())
@@ -98,6 +102,7 @@ def bronze_changes(raw: DataFrame, extra: Mapping[str, Column] | None = None) ->
             F.col("row_number").alias("source_row_number"),
             "ingested_at",
             F.coalesce(stage_start(), "ingested_at").alias("event_timestamp"),
+            *offset,
             *[column.alias(name) for name, column in (extra or {}).items()],
         )
     )

@@ -23,8 +23,14 @@ from haulhouse.layers.bronze import (
     read_bronze,
     recency,
 )
-from haulhouse.operators.merge import FEW_BLOCKS, latest_per_key, rework_groups, upsert
-from haulhouse.operators.ordered import Grouping, next_row
+from haulhouse.operators.merge import (
+    FEW_BLOCKS,
+    latest_per_key,
+    pool_versions,
+    rework_groups,
+    settle_versions,
+)
+from haulhouse.operators.ordered import Grouping, Scanner, next_row
 from haulhouse.sources.inputs import RAW
 from haulhouse.sources.trips import trip_facts, with_clean_codes
 from haulhouse.storage.tables import Table
@@ -117,12 +123,16 @@ def status_history(
     if stored is not None:
         stored = stored.drop(*trip_facts(), *_row_facts(), *_PERIOD_COLUMNS)
         trip_ids = trip_ids.union(stored.select("trip_id"))
-    trips = Grouping.measure(trip_ids, "trip_id")
-    newest = upsert(stored, incoming, HISTORY_KEY, recency(changes), arrange=trips.gather)
-    rows = _with_facts(newest)
+    newest_by = recency(changes)
+    return Grouping.measure(trip_ids, "trip_id").apply(
+        pool_versions(stored, incoming, HISTORY_KEY, newest_by),
+        lambda pool, scan: _with_periods(settle_versions(pool, HISTORY_KEY, newest_by), scan),
+    )
+
 
-    valid_to = F.col("successor.valid_from")
-    periods = trips.scan(rows, history_order(), successor=next_row("valid_from")).withColumns(
+def _with_periods(newest: DataFrame, scan: Scanner) -> DataFrame:
+    rows, valid_to = _with_facts(newest), F.col("successor.valid_from")
+    periods = scan(rows, history_order(), successor=next_row("valid_from")).withColumns(
         {
             "valid_to": valid_to,
             "is_current": valid_to.isNull(),

@@ -41,30 +41,44 @@ def upsert(
     key: Sequence[str],
     recency: Sequence[Column | str],
     insert_only: Sequence[str] = (),
-    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """`stored` with new keys inserted and matches replaced by strictly more recent rows.
 
     A column that only `incoming` has is null on rows it did not write. Columns that only `stored`
-    has, and those in `insert_only`, keep their value through an update. `arrange` may repartition
-    the pooled rows.
+    has, and those in `insert_only`, keep their value through an update.
     """
+    return settle_versions(pool_versions(stored, incoming, key, recency, insert_only), key, recency)
+
+
+def pool_versions(
+    stored: DataFrame | None,
+    incoming: DataFrame,
+    key: Sequence[str],
+    recency: Sequence[Column | str],
+    insert_only: Sequence[str] = (),
+) -> DataFrame:
+    """The first half of `upsert`: both sides under one schema, with kept values handed on."""
+    incoming = incoming.withColumn(_IS_STORED, F.lit(False))
     if stored is None:
-        return latest_per_key(arrange(incoming), key, recency)
+        return incoming
     kept = [name for name in stored.columns if name in insert_only or name not in incoming.columns]
     if kept:
         # Handing values on takes a window over all of a key's rows, so its copies go first.
         incoming = latest_per_key(incoming, key, recency)
-    pool = stored.withColumn(_IS_STORED, F.lit(True)).unionByName(
-        incoming.withColumn(_IS_STORED, F.lit(False)), allowMissingColumns=True
-    )
     same_key = Window.partitionBy(*key)
     handed_on = {
         name: F.coalesce(F.max(F.when(F.col(_IS_STORED), F.col(name))).over(same_key), name)
         for name in kept
     }
-    merged = latest_per_key(arrange(pool).withColumns(handed_on), key, [*recency, _IS_STORED])
-    return merged.drop(_IS_STORED)
+    marked = stored.withColumn(_IS_STORED, F.lit(True))
+    return marked.unionByName(incoming, allowMissingColumns=True).withColumns(handed_on)
+
+
+def settle_versions(
+    pool: DataFrame, key: Sequence[str], recency: Sequence[Column | str]
+) -> DataFrame:
+    """The second half of `upsert`: the most recent row of each key, the stored one on a tie."""
+    return latest_per_key(pool, key, [*recency, _IS_STORED]).drop(_IS_STORED)
 
 
 def rework_groups(

@@ -1,14 +1,15 @@
 """Window calculations that stay parallel when one group holds much of the data.
 
 A window sends each whole group to one task, so a shared truck code or a runaway trip stalls the
-job. `Grouping.measure` finds such crowded groups. `Grouping.scan` gives all other groups a plain
-window, and cuts the crowded ones into consecutive slices: each slice is scanned on its own, and a
-one-row summary of it is carried into the slices that follow. The results are the same either way.
+job. `Grouping.measure` finds such crowded groups. All other groups get a plain window. Crowded ones
+are cut into consecutive slices: each slice is scanned on its own, and a one-row summary of it is
+carried into the slices that follow. The results are the same either way.
 """
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from haulhouse.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
+Order = Sequence[Column | str]
+
 _SLICE = "_slice"
 _SLICES_PER_TASK = 4
 
@@ -84,6 +87,12 @@ def values_before(column: Column, count: int) -> Scan:
     return Scan(F.array(column), fold, lambda near, far: F.slice(F.concat(near, far), 1, count))
 
 
+class Scanner(Protocol):
+    """Adds a column per scan, going through each group in `order`, which must leave no ties."""
+
+    def __call__(self, rows: DataFrame, order: Order, **scans: Scan) -> DataFrame: ...
+
+
 @dataclass(frozen=True)
 class Grouping:
     """Grouping columns, and the hashes of the groups that are too large for one task."""
@@ -108,32 +117,31 @@ class Grouping:
         logger.info("%d groups by %s exceed %d of %d rows", len(crowded), keys, fair_share, total)
         return cls(keys, tuple(sorted(group for group, _ in crowded)))
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Bring each group together now, where that is safe.
+    def apply(self, rows: DataFrame, work: Callable[[DataFrame, Scanner], DataFrame]) -> DataFrame:
+        """Do `work`, which must treat each group on its own, with the scanner that suits the group.
 
-        Finer aggregations and scans that follow then share this one shuffle. With crowded groups
-        the rows are left alone, so that those aggregations combine before they shuffle.
+        Ordinary groups are brought together first, so that all steps of the work share one shuffle.
+        Crowded groups stay spread out, so that its aggregations combine before they shuffle.
         """
-        return rows if self.crowded else rows.repartition(*self.keys)
-
-    def scan(self, rows: DataFrame, order: Sequence[Column | str], **scans: Scan) -> DataFrame:
-        """Add a column per scan, going through each group in `order`, which must leave no ties."""
-        if self.crowded:
-            is_crowded = F.xxhash64(*self.keys).isin(*self.crowded)
-            whole = self._scan_whole(rows.filter(~is_crowded), order, scans)
-            scanned = whole.unionByName(self._scan_sliced(rows.filter(is_crowded), order, scans))
-        else:
-            scanned = self._scan_whole(rows, order, scans)
-        return scanned.withColumns({name: scan.finish(F.col(name)) for name, scan in scans.items()})
-
-    def _scan_whole(
-        self, rows: DataFrame, order: Sequence[Column | str], scans: Mapping[str, Scan]
-    ) -> DataFrame:
-        return rows.withColumns(_folds(scans, Window.partitionBy(*self.keys).orderBy(*order)))
-
-    def _scan_sliced(
-        self, rows: DataFrame, order: Sequence[Column | str], scans: Mapping[str, Scan]
-    ) -> DataFrame:
+        if not self.crowded:
+            return work(rows.repartition(*self.keys), self._scan_whole)
+        is_crowded = F.xxhash64(*self.keys).isin(*self.crowded)
+        ordinary = Grouping(self.keys).apply(rows.filter(~is_crowded), work)
+        return ordinary.unionByName(work(rows.filter(is_crowded), self._scan_sliced))
+
+    def scan(self, rows: DataFrame, order: Order, **scans: Scan) -> DataFrame:
+        """Scan all groups, as a `Scanner` does."""
+        return self.apply(rows, lambda part, scan: scan(part, order, **scans))
+
+    def scan_distinct(self, rows: DataFrame, order: Order, **scans: Scan) -> DataFrame:
+        """Scan all groups with repeated rows counted once."""
+        return self.apply(rows, lambda part, scan: scan(part.distinct(), order, **scans))
+
+    def _scan_whole(self, rows: DataFrame, order: Order, **scans: Scan) -> DataFrame:
+        group = Window.partitionBy(*self.keys).orderBy(*order)
+        return rows.withColumns(_folds(scans, group)).withColumns(_finishes(scans))
+
+    def _scan_sliced(self, rows: DataFrame, order: Order, **scans: Scan) -> DataFrame:
         slice_count = settings.shuffle_partitions(rows.sparkSession) * _SLICES_PER_TASK
         slice_key = [*self.keys, _SLICE]
         within = Window.partitionBy(*slice_key).orderBy(*order)
@@ -167,9 +175,14 @@ class Grouping:
         return (
             join_on(slices, F.broadcast(carries), slice_key)
             .withColumns({n: s.combine(F.col(n), F.col(carried[n])) for n, s in scans.items()})
+            .withColumns(_finishes(scans))
             .drop(_SLICE, "_is_first", "_is_last", *carried.values())
         )
 
 
 def _folds(scans: Mapping[str, Scan], window: WindowSpec) -> dict[str, Column]:
     return {name: scan.fold(scan.value, window) for name, scan in scans.items()}
+
+
+def _finishes(scans: Mapping[str, Scan]) -> dict[str, Column]:
+    return {name: scan.finish(F.col(name)) for name, scan in scans.items()}

@@ -39,8 +39,7 @@ def _merge_new_loads(warehouse: Warehouse) -> None:
     if not backlog:
         return
     with scratch_scope(warehouse.spark):
-        position = {"record_offset": F.col("record_offset")}
-        changes = materialize(bronze_changes(backlog.added(), position))
+        changes = materialize(bronze_changes(backlog.added()))
         merge_bronze(warehouse.bronze, changes)
         merge_silver(warehouse.silver, changes, properties=backlog.receipt)
 

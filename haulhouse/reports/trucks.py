@@ -13,7 +13,14 @@ from haulhouse import domain
 from haulhouse.functions.times import DAY, MICROS_PER_SECOND, minutes_between, utc_date
 from haulhouse.functions.trips import is_long_cycle, shift_start
 from haulhouse.operators.joins import look_up
-from haulhouse.operators.ordered import Grouping, max_before, next_row, previous_row, sum_before
+from haulhouse.operators.ordered import (
+    Grouping,
+    Scanner,
+    max_before,
+    next_row,
+    previous_row,
+    sum_before,
+)
 from haulhouse.sources.schemas import TIME_FIELDS
 from haulhouse.sources.trips import ROUTE, completed, plausible, read_trips, read_trucks, timed
 
@@ -84,14 +91,17 @@ def stints(trips: DataFrame) -> DataFrame:
     trips = trips.select("truck_id", "operator_id", *_LOAD_ORDER).dropna(
         subset=["truck_id", "load_timestamp"]
     )
-    trucks = Grouping.measure(trips, "truck_id")
+    return Grouping.measure(trips, "truck_id").apply(trips, _stints_of)
+
+
+def _stints_of(trips: DataFrame, scan: Scanner) -> DataFrame:
     starts = F.expr("int(earlier IS NULL OR NOT earlier.operator_id <=> operator_id)")
-    linked = trucks.scan(
+    linked = scan(
         trips, _LOAD_ORDER, earlier=previous_row("operator_id"), later=next_row("load_timestamp")
     )
     is_handed_over = F.count("later") == F.count("*")
     return (
-        trucks.scan(linked, _LOAD_ORDER, earlier_stints=sum_before(starts))
+        scan(linked, _LOAD_ORDER, earlier_stints=sum_before(starts))
         .groupBy("truck_id", (F.col("earlier_stints") + starts).alias("stint_no"), "operator_id")
         .agg(
             F.max_by("trip_id", starts).alias("first_trip_id"),

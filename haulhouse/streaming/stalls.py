@@ -32,11 +32,8 @@ class StalledTrips(TopicJob):
     def update(self, batch: DataFrame) -> None:
         def link_arrivals(stored: DataFrame | None) -> DataFrame:
             arrivals = batch if stored is None else batch.union(stored.select(*batch.columns))
-            trips = Grouping.measure(arrivals, "trip_id")
-            linked = trips.scan(
-                trips.gather(arrivals).distinct(),
-                ["arrived_at", *TOPIC_ORDER],
-                later=next_row("arrived_at"),
+            linked = Grouping.measure(arrivals, "trip_id").scan_distinct(
+                arrivals, ["arrived_at", *TOPIC_ORDER], later=next_row("arrived_at")
             )
             return linked.select(*batch.columns, F.col("later.arrived_at").alias("resumed_at"))
 

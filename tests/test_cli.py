@@ -32,6 +32,17 @@ def test_from_the_topic_to_checked_layers(spark, haulhouse, tmp_path, messy_dir)
     assert haulhouse("check", **target) == 1
 
 
+def test_repairs_leave_a_sound_chain_as_it_is(spark, haulhouse, tmp_path, messy_dir):
+    log = inputs.CHANGE_LOG.location(messy_dir)
+    haulhouse("chain", files=log, landing=tmp_path / "landing", warehouse=tmp_path)
+    haulhouse("backfill", warehouse=tmp_path, start="2025-04-27", end="2025-04-27T01:00")
+    haulhouse("refresh", warehouse=tmp_path, output=tmp_path / "changes")
+    assert spark.read.parquet(str(tmp_path / "changes")).isEmpty()
+    assert_as_defined(spark.table("GOLD.gold_material_performance"), "capture_to_gold", messy_dir)
+    haulhouse("rebuild", warehouse=tmp_path)
+    assert_as_defined(spark.table("GOLD.gold_material_performance"), "capture_to_gold", messy_dir)
+
+
 def test_a_rebuild_supersedes_what_a_stream_wrote(haulhouse, tmp_path, messy_dir, capsys):
     for command in ("merge", "rebuild"):
         haulhouse(command, raw=inputs.RAW.location(messy_dir), warehouse=tmp_path)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from haulhouse import settings
 from haulhouse.layers import bronze, silver
 from haulhouse.operators.joins import look_up
 from haulhouse.reports.production import pit_strip_ratio
@@ -31,6 +32,14 @@ def test_silver_needs_one_shuffle(spark, small_dir, plan_of):
     assert tree.count("Exchange") == 1
 
 
+def test_a_runaway_trip_costs_the_others_no_extra_shuffle(spark, messy_dir, configure, plan_of):
+    configure(settings.MIN_CROWDED_ROWS, 5)
+    changes = bronze.bronze_changes(inputs.RAW.read(spark, messy_dir))
+    tree, _ = plan_of(silver.status_history(changes))
+    ordinary_branch = [line for line in tree.splitlines() if line.startswith("   :")]
+    assert "Union" in tree and "".join(ordinary_branch).count("Exchange") == 1
+
+
 def test_copies_of_a_change_shrink_before_the_shuffle(spark, small_dir, plan_of):
     tree, _ = plan_of(silver.status_rows(bronze.bronze_changes(inputs.RAW.read(spark, small_dir))))
     assert "WindowGroupLimit" in tree.partition("Exchange")[2]
