@@ -73,11 +73,14 @@ class LandingArea:
         """Land each record exactly once, under its own `topic` column or else the given topic."""
         if "topic" not in records.columns:
             records = records.withColumn("topic", F.lit(topic))
-        # Runs of offsets go to the same task so that files fill up, while a burst is still shared.
+        # A folder's records meet in one task so that its files fill up, but only those from one run
+        # of offsets and one input split, so that neither a burst nor a flood of copies piles up.
         offset_run = F.expr(f"record_offset div {self.records_per_file * _FILES_PER_RUN:d}")
         writer = (
             records.withColumns(dict(zip(_CLOCK_LEVELS, _clock_levels("arrived_at"))))
-            .repartition(settings.shuffle_partitions(self.spark), *_LEVELS, offset_run)
+            .withColumn("_split", F.spark_partition_id())
+            .repartition(settings.shuffle_partitions(self.spark), *_LEVELS, offset_run, "_split")
+            .drop("_split")
             .writeStream.format(self.format)
             .partitionBy(*_LEVELS)
             .options(path=f"{self.location}/files", maxRecordsPerFile=self.records_per_file)

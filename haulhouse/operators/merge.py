@@ -138,11 +138,11 @@ def _compact(table: Table, base: Snapshot) -> None:
         table.commit(base, base.read(blocks), replacing=blocks)
 
 
-def past_high_water_mark(rows: DataFrame, table: Table, time: str = "ingested_at") -> DataFrame:
-    """The rows strictly after the table's greatest `time`; all if it is missing or empty."""
+def past_high_water_mark(table: Table, time: str = "ingested_at") -> Column:
+    """Whether a row is strictly after the table's greatest `time`; true if the table has none."""
     base = table.snapshot()
     mark = base.read().agg(F.unix_micros(F.max(time))).first()[0] if base.exists else None
-    return rows if mark is None else rows.filter(F.col(time) > F.timestamp_micros(F.lit(mark)))
+    return F.lit(True) if mark is None else F.col(time) > F.timestamp_micros(F.lit(mark))
 
 
 def row_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

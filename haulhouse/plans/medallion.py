@@ -41,13 +41,13 @@ def update(
     if through not in (BRONZE, SILVER, GOLD):
         raise ValueError(f"A run cannot end at layer {through!r}")
     with scratch_scope(warehouse.spark):
-        unread = past_high_water_mark(raw, warehouse.bronze)
+        unread = raw.filter(past_high_water_mark(warehouse.bronze))
         merge_bronze(warehouse.bronze, materialize(bronze_changes(unread)), run_no)
         if through != BRONZE:
             # Rows past silver's mark can only lie in folders that bronze has written since.
             backlog = Backlog(warehouse.bronze, warehouse.silver)
             written = backlog.added().drop("first_run", "last_run")
-            changes = past_high_water_mark(written, warehouse.silver)
+            changes = written.filter(past_high_water_mark(warehouse.silver))
             merge_silver(warehouse.silver, changes, run_no, backlog.receipt)
     if through == GOLD:
         rebuild_gold(warehouse)
@@ -76,11 +76,14 @@ def loaded_within(start: datetime, end: datetime) -> Column:
 
 
 def backfill(warehouse: Warehouse, raw: DataFrame, start: datetime, end: datetime) -> None:
-    """Merge loads that the high-water marks skipped, without overwriting anything newer."""
+    """Merge loads that the high-water marks skipped, without overwriting anything newer.
+
+    Loads past a table's mark are left to the next run, as moving the mark would skip others.
+    """
     with scratch_scope(warehouse.spark):
         missed = materialize(bronze_changes(raw.filter(loaded_within(start, end))))
-        merge_bronze(warehouse.bronze, missed)
-        merge_silver(warehouse.silver, missed)
+        merge_bronze(warehouse.bronze, missed.filter(~past_high_water_mark(warehouse.bronze)))
+        merge_silver(warehouse.silver, missed.filter(~past_high_water_mark(warehouse.silver)))
     rebuild_gold(warehouse)
 
 

@@ -30,7 +30,8 @@ def earliest_arrivals(trips: DataFrame, sites: DataFrame, since: datetime) -> Da
     )
     for end in ("origin", "target"):
         legs = legs.join(sites.select(F.col("location_id").alias(end)), end, "left_semi")
-    legs = materialize(legs)
+    departures = legs.groupBy("origin", "target", "load_timestamp")
+    legs = materialize(departures.agg(F.min("dump_timestamp").alias("dump_timestamp")))
 
     reached = sites.filter("location_role = 'PIT'").select(
         F.col("location_id").alias("pit_location"),

@@ -47,7 +47,7 @@ def spread_for_parsing(scan: DataFrame, in_portions: bool = False) -> DataFrame:
     enough_splits = cores * 2 if in_portions else cores / 2
     if scan.rdd.getNumPartitions() >= enough_splits:
         return scan
-    return scan.repartition(cores, "file_name", "row_number")
+    return scan.repartition(cores)
 
 
 def read_raw(spark: SparkSession, data_dir: str, in_portions: bool = False) -> DataFrame:

@@ -70,6 +70,14 @@ def test_a_backfill_recovers_what_the_marks_skip(spark, warehouse, messy_dir):
     assert_same(warehouse.silver.read(), repaired)
 
 
+def test_a_backfill_ahead_of_the_marks_makes_no_run_skip_loads(spark, warehouse, messy_dir):
+    raw = inputs.RAW.read(spark, messy_dir)
+    medallion.update(warehouse, raw.filter(F.col("ingested_at") <= utc(2025, 4, 8)), through=SILVER)
+    medallion.backfill(warehouse, raw, utc(2025, 4, 20), utc(2025, 4, 22))
+    medallion.update(warehouse, raw)
+    assert_up_to_date(spark, messy_dir)
+
+
 def test_the_chain_resumes_at_every_stage(spark, tmp_path, warehouse, messy_dir, stopped_before):
     def run():
         area = LandingArea(spark, str(tmp_path / "landing"))

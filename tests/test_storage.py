@@ -112,11 +112,11 @@ def test_totals_follow_appends_through_compaction(spark, tmp_path, table, monkey
 def test_the_high_water_mark_is_strict_and_open_for_an_empty_table(spark, tmp_path):
     loads = frame(spark, "ingested_at timestamp", [(at("08:00"),), (at("08:00:00.000001"),)])
     table = Table(spark, str(tmp_path / "loads"))
-    assert merge.past_high_water_mark(loads, table).count() == 2
+    assert loads.filter(merge.past_high_water_mark(table)).count() == 2
     table.overwrite(loads.limit(0))
-    assert merge.past_high_water_mark(loads, table).count() == 2
+    assert loads.filter(merge.past_high_water_mark(table)).count() == 2
     table.overwrite(loads.orderBy("ingested_at").limit(1))
-    assert rows_of(merge.past_high_water_mark(loads, table)) == [(at("08:00:00.000001"),)]
+    assert rows_of(loads.filter(merge.past_high_water_mark(table))) == [(at("08:00:00.000001"),)]
 
 
 def test_applying_row_changes_gives_the_new_table(spark, table):
