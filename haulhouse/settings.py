@@ -12,6 +12,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One pass over the layers compiles more than the default 100 plans; a stream repeats them all.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Unlike the default INT96, these carry statistics, so high-water marks skip old row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Results do not depend on the session zone; this only makes printed times read as UTC.

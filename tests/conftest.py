@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.default.parallelism", 2)
         .config("spark.sql.shuffle.partitions", 8)
-        .config("spark.sql.codegen.cache.maxEntries", 2000)
         .config("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")
         .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
