@@ -2,6 +2,7 @@
 
 import inspect
 import logging
+import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
@@ -21,7 +22,7 @@ from haulhouse.plans.end_to_end import run_chain
 from haulhouse.sources import inputs, schemas
 from haulhouse.sources.feeds import Feed, FileFeed, KafkaFeed
 from haulhouse.sources.trips import read_trips, read_trucks
-from haulhouse.storage.tables import Table
+from haulhouse.storage.tables import ConcurrentWriteError, Table
 from haulhouse.storage.warehouse import BRONZE, GOLD, LAYERS, SILVER, Warehouse
 from haulhouse.streaming import first_seen, monitor, sessions, stalls, totals, trip_state
 from haulhouse.streaming.merging import start_merging
@@ -49,7 +50,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("haulhouse").setLevel(logging.INFO)
-    return args.command(args) or 0
+    try:
+        return args.command(args) or 0
+    except (FileNotFoundError, ConcurrentWriteError) as problem:
+        print(f"haulhouse: {problem}", file=sys.stderr)
+        return 2
 
 
 def list_jobs(_: Namespace) -> None:

@@ -2,17 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from haulhouse import settings
 from haulhouse.functions.trips import is_delete, is_live, is_tombstone
 from haulhouse.layers.quality import KNOWN_MATERIAL, KNOWN_STATUS
 from haulhouse.operators.checks import NotNull
 from haulhouse.operators.merge import rework_groups
 from haulhouse.sources.inputs import read_topic_stream
+from haulhouse.storage.scratch import materialize
 from haulhouse.streaming.runner import TopicJob
 
 PERIOD = "1 hour"
 PERIOD_STEP = "15 minutes"
 
+# Tasks count before they shuffle and a year has only 35,040 periods, so few stores are plenty.
+STATE_PARTITIONS = 4
+
 # The bronze checks that a live record can fail, by the column that counts them.
 FAULTS = {
     "null_equipment": NotNull("equipment_id"),
@@ -29,7 +35,13 @@ class QualityMonitor(TopicJob):
     watermark, so late records still count.
     """
 
-    is_stateful = True
+    output_mode = "update"
+
+    def start(
+        self, records: DataFrame, every: str | None = None, cache_batches: bool = False
+    ) -> StreamingQuery:
+        with settings.overridden(self.spark, {"spark.sql.shuffle.partitions": STATE_PARTITIONS}):
+            return super().start(records, every, cache_batches)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         faults = {name: is_live() & check.suspect() for name, check in FAULTS.items()}
@@ -47,7 +59,9 @@ class QualityMonitor(TopicJob):
         )
 
     def update(self, batch: DataFrame) -> None:
-        rework_groups(self.table("periods"), batch.select("period_start"), lambda _: batch)
+        # Each pass over the batch would update the state store again.
+        figures = materialize(batch)
+        rework_groups(self.table("periods"), figures.select("period_start"), lambda _: figures)
 
     def read(self) -> DataFrame:
         return self.table("periods").read()

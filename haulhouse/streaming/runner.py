@@ -41,8 +41,7 @@ class TopicJob(ABC):
     order or restarts.
     """
 
-    # Whether `prepare` aggregates in the state store, so that batches hold updated totals.
-    is_stateful = False
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
@@ -72,13 +71,12 @@ class TopicJob(ABC):
 
         def update(batch: DataFrame, _: int) -> None:
             try:
-                self.update(batch.persist() if cache_batches or self.is_stateful else batch)
+                self.update(batch.persist() if cache_batches else batch)
             finally:
                 batch.unpersist()
 
         writer = for_each_batch(self.prepare(records), update)
-        writer = writer.outputMode("update" if self.is_stateful else "append")
-        return start(writer, f"{self.location}/checkpoint", every)
+        return start(writer.outputMode(self.output_mode), f"{self.location}/checkpoint", every)
 
     def catch_up(self, records: DataFrame) -> DataFrame:
         """Work through the records available now and return the result."""

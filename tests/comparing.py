@@ -51,7 +51,7 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     assert actual.num_rows == expected.num_rows
 
 
-def assert_as_defined(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_as_defined(result: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     """Assert that a result is what the SQL definition of that name gives over a data folder."""
     assert_same(result, query(data_dir, definition(name)))
 

@@ -40,14 +40,6 @@ def configure(spark):
         yield lambda key, value: changes.enter_context(settings.overridden(spark, {key: value}))
 
 
-@pytest.fixture
-def as_if_large(configure):
-    """Make small data take the paths of large data: sliced groups, many blocks, shuffle joins."""
-    configure(settings.MIN_CROWDED_ROWS, 5)
-    configure(settings.TRIPS_PER_BLOCK, 10)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-
-
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -67,6 +67,11 @@ def test_training_once_and_scoring_later(spark, haulhouse, tmp_path, messy_dir):
     assert scored.count() == inputs.EXPORT.read(spark, messy_dir).count()
 
 
+def test_a_missing_warehouse_is_not_mistaken_for_failed_checks(haulhouse, tmp_path, capsys):
+    assert haulhouse("check", warehouse=tmp_path) == 2
+    assert "No table has been written" in capsys.readouterr().err
+
+
 def test_an_unknown_layer_is_refused(haulhouse, tmp_path):
     with pytest.raises(SystemExit):
         haulhouse("check", warehouse=tmp_path, namespace="platinum=x")

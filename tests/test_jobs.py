@@ -1,33 +1,70 @@
 """Every ready-made job against the SQL that defines it."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from haulhouse import settings
 from haulhouse.jobs import find_jobs, has_definition
 from tests.comparing import assert_as_defined
 
 JOBS = find_jobs()
 DEFINED = [name for name in JOBS if has_definition(name)]
 
+# Makes small data take the paths of large data: sliced groups, many blocks and shuffle joins.
+AS_IF_LARGE = {
+    settings.MIN_CROWDED_ROWS: 5,
+    settings.TRIPS_PER_BLOCK: 5,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
+
+def run_selected_jobs(request, spark, data_dir):
+    """The outcome of each job whose test asks for this fixture. Small jobs run side by side."""
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+
+    def run(name):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample_data(request, spark, small_dir):
+    return run_selected_jobs(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def on_messy_data(request, spark, messy_dir):
+    with settings.overridden(spark, AS_IF_LARGE):
+        return run_selected_jobs(request, spark, messy_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return run_selected_jobs(request, spark, empty_dir)
+
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_data(spark, small_dir, name):
-    assert_as_defined(JOBS[name](spark, small_dir), name, small_dir)
+def test_on_sample_data(on_sample_data, small_dir, name):
+    assert_as_defined(on_sample_data[name].result(), name, small_dir)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_messy_skewed_data(spark, messy_dir, as_if_large, name):
-    assert_as_defined(JOBS[name](spark, messy_dir), name, messy_dir)
+def test_on_messy_skewed_data(on_messy_data, messy_dir, name):
+    assert_as_defined(on_messy_data[name].result(), name, messy_dir)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
+def test_on_empty_tables(on_empty_tables, empty_dir, name):
+    result = on_empty_tables[name].result()
     if has_definition(name):
         assert_as_defined(result, name, empty_dir)
     else:
-        assert result.isEmpty()
+        assert result.num_rows == 0
 
 
 def test_every_job_says_in_one_line_what_it_does():
