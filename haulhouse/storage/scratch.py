@@ -1,7 +1,7 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -37,30 +37,42 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Unlike a row checkpoint, it lets
     later passes read only the columns they need and tells the planner the true size.
     """
-    spark = rows.sparkSession
-    location = f"{_scratch_folder(spark).location}/{uuid4().hex}"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return _store(rows, _scoped_folder.get())
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Release everything materialized inside the block when it ends.
 
     Outside a scope, scratch data lasts as long as the application, which a stream cannot afford.
+    The block is handed a function like `materialize` for results that must outlive it.
     """
+    enclosing = _scoped_folder.get()
     folder = OwnFolder(spark, shared_root(spark), "haulhouse-scratch")
     token = _scoped_folder.set(folder)
     try:
-        yield
+        yield lambda rows: _store(rows, enclosing)
     finally:
         _scoped_folder.reset(token)
         folder.remove()
 
 
-def _scratch_folder(spark: SparkSession) -> OwnFolder:
-    if scoped := _scoped_folder.get():
-        return scoped
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files that nothing can read any more.
+
+    Its cleaner learns of those from garbage collection, which it otherwise asks for twice an hour.
+    """
+    spark._jvm.System.gc()
+
+
+def _store(rows: DataFrame, folder: OwnFolder | None) -> DataFrame:
+    spark = rows.sparkSession
+    location = f"{(folder or _application_folder(spark)).location}/{uuid4().hex}"
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
+def _application_folder(spark: SparkSession) -> OwnFolder:
     root = shared_root(spark)
     if root not in _application_folders:
         _application_folders[root] = OwnFolder(spark, root, "haulhouse-scratch")
