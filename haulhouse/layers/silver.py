@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulhouse import domain
+from haulhouse import domain, settings
 from haulhouse.functions import trips as rules
 from haulhouse.functions.payloads import may_hold
 from haulhouse.functions.times import minutes_between
@@ -23,13 +23,7 @@ from haulhouse.layers.bronze import (
     read_bronze,
     recency,
 )
-from haulhouse.operators.merge import (
-    FEW_BLOCKS,
-    latest_per_key,
-    pool_versions,
-    rework_groups,
-    settle_versions,
-)
+from haulhouse.operators.merge import latest_per_key, pool_versions, rework_groups, settle_versions
 from haulhouse.operators.ordered import Grouping, Scanner, next_row
 from haulhouse.sources.inputs import RAW
 from haulhouse.sources.trips import trip_facts, with_clean_codes
@@ -99,10 +93,10 @@ def status_rows(changes: DataFrame) -> DataFrame:
     return describe(latest_per_key(changes, CHANGE_KEY, recency(changes)))
 
 
-def completions(raw: DataFrame, extra: Mapping[str, Column] | None = None) -> DataFrame:
+def completions(raw: DataFrame) -> DataFrame:
     """The bronze rows with status IDLE. Payloads that cannot be one are not even parsed."""
     candidates = raw.filter(may_hold(F.col("raw_payload"), domain.IDLE))
-    return bronze_changes(candidates, extra).filter(rules.is_completed())
+    return bronze_changes(candidates).filter(rules.is_completed())
 
 
 def status_history(
@@ -147,9 +141,8 @@ def rebuild_silver(
     table: Table, changes: DataFrame, sized_by: DataFrame | None = None
 ) -> DataFrame:
     """Replace the table with the history of `changes`, and return it as stored."""
-    blocks = table.snapshot(0).blocks_of((sized_by or changes).select("trip_id"))
-    history = status_history(changes, sized_by=sized_by)
-    return table.overwrite(history, regroup=len(blocks) > FEW_BLOCKS).read()
+    spans_blocks = (sized_by or changes).count() > settings.trips_per_block(table.spark)
+    return table.overwrite(status_history(changes, sized_by=sized_by), regroup=spans_blocks).read()
 
 
 def merge_silver(

@@ -5,10 +5,13 @@ it. Every change is therefore taken in exactly once, wherever a run stops.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulhouse.operators.joins import join_on
+from haulhouse.storage.masks import IS_MASK
 from haulhouse.storage.tables import Snapshot, Table
 
 
@@ -23,7 +26,10 @@ class Backlog:
     def __init__(self, source: Table, follower: Table):
         self._source = source
         self.latest = source.snapshot()
-        self._read = source.snapshot(follower.snapshot().properties.get(source.name, 0))
+        version = follower.snapshot().properties.get(source.name, 0)
+        while version < self.latest.version and source.snapshot(version + 1).refiled:
+            version += 1
+        self._read = source.snapshot(version)
 
     def __bool__(self) -> bool:
         return self.latest.version != self._read.version
@@ -39,15 +45,32 @@ class Backlog:
         return sorted(block for block in {*old, *new} if old.get(block) != new.get(block))
 
     def added(self) -> DataFrame:
-        """The rows of the new folders, including those merely copied along with their block."""
-        return self.latest.read_paths(set(self.latest.paths()) - set(self._read.paths()))
+        """The current rows of the new folders, including any merely copied with their block."""
+        grown = self._grown_blocks()
+        stacks = [
+            self.latest.paths([block])[len(self._read.folders[block]) if block in grown else 0 :]
+            for block in self.blocks()
+        ]
+        return self.latest.read_stacks(stacks)
 
     def signed(self) -> DataFrame:
         """The added rows with a `sign` of 1 and the dropped ones with -1, so copies cancel out."""
-        dropped = self.latest.read_paths(set(self._read.paths()) - set(self.latest.paths()))
+        grown, key = self._grown_blocks(), self.latest.key
+        before = replace(self.latest, folders=self._read.folders, key=self._read.key)
+        dropped = before.read(set(self.blocks()) - grown)
+        if key and grown:
+            new_folders = set(self.latest.paths(grown)) - set(before.paths(grown))
+            masked = self.latest.scan(new_folders).filter(IS_MASK).select(*key)
+            dropped = dropped.union(join_on(before.read(grown), masked, key, "left_semi"))
         added = self.added().withColumn("sign", F.lit(1))
         return added.union(dropped.withColumn("sign", F.lit(-1)))
 
+    def _grown_blocks(self) -> set[str]:
+        """The changed blocks that kept all their earlier folders."""
+        old, new = self._read.folders, self.latest.folders
+        kept = (block for block in self.blocks() if block in old and block in new)
+        return {block for block in kept if new[block][: len(old[block])] == old[block]}
+
 
 def follow_totals(
     source: Table, totals: Table, keys: Sequence[str], count: str, sums: Sequence[str]

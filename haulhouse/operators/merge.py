@@ -1,18 +1,20 @@
 """Merging changes into stored tables.
 
-Each merge rewrites only the blocks its input falls into and commits once. Applying the same input
-again changes nothing, which is what makes stopped runs and replayed batches safe.
+A merge writes only the groups that its input touches, and commits once. Applying the same input again
+changes no row, which is what makes stopped runs and replayed batches safe. A block is rewritten whole
+only when what was merged into it has outgrown it or lies in too many folders.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulhouse.operators.joins import join_on, look_up
+from haulhouse.storage.files import Folder
 from haulhouse.storage.scratch import materialize
-from haulhouse.storage.tables import Snapshot, Table
+from haulhouse.storage.tables import LOAD_TIME, Snapshot, Table
 
 MAX_FOLDERS_PER_BLOCK = 64
 
@@ -93,20 +95,28 @@ def rework_groups(
     when the table holds nothing in those blocks.
     """
     base = table.snapshot()
-    blocks = base.blocks_of(groups)
+    touched = materialize(groups.distinct()) if base.folders else groups
+    blocks = base.blocks_of(touched)
     if base.paths(blocks):
-        stored, touched = base.read(blocks), materialize(groups.distinct())
-        reworked = rework(join_on(stored, touched, touched.columns, "left_semi"))
-        untouched = join_on(stored, touched, touched.columns, "left_anti")
-        rows = untouched.unionByName(reworked, allowMissingColumns=True)
+        base = _tidied(table, base, blocks)
+        rows = rework(join_on(base.read(blocks), touched, touched.columns, "left_semi"))
     else:
-        rows = rework(None)
+        rows, touched = rework(None), None
     if blocks or properties or not base.has_columns(rows.columns):
-        table.commit(base, rows, blocks, properties, regroup=len(blocks) > FEW_BLOCKS)
+        regroup = len(blocks) > FEW_BLOCKS
+        table.commit(base, rows, properties=properties, regroup=regroup, masking=touched)
     else:
         table.publish()
 
 
+def delete_groups(table: Table, groups: DataFrame) -> None:
+    """Remove all rows of some groups. If the table holds none of them, nothing is committed."""
+    base = table.snapshot()
+    stored = base.read(base.blocks_of(groups))
+    held = join_on(stored.select(*groups.columns), groups, groups.columns, "left_semi")
+    rework_groups(table, held, lambda _: stored.limit(0))
+
+
 def upsert_trips(table: Table, rows: DataFrame, recency: Sequence[Column | str]) -> None:
     """Merge rows into a table that holds the most recent one of each `trip_id`."""
     rework_groups(
@@ -116,7 +126,9 @@ def upsert_trips(table: Table, rows: DataFrame, recency: Sequence[Column | str])
 
 def append(table: Table, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> None:
     """Add rows that fall into few blocks, without touching the stored ones."""
-    _compact(table, table.commit(table.snapshot(), rows, properties=properties, regroup=False))
+    base = table.snapshot()
+    base = _tidied(table, base, base.folders)
+    table.commit(base, rows, properties=properties, regroup=False)
 
 
 def append_unseen(table: Table, rows: DataFrame) -> None:
@@ -125,24 +137,33 @@ def append_unseen(table: Table, rows: DataFrame) -> None:
     blocks = base.blocks_of(rows)
     unseen = rows.distinct()
     if base.paths(blocks):
+        base = _tidied(table, base, blocks)
         trips = rows.select("trip_id").distinct()
         seen = look_up(base.read(blocks), trips, ["trip_id"], "left_semi")
         unseen = join_on(unseen, seen, rows.columns, "left_anti")
-    _compact(table, table.commit(base, unseen, regroup=len(blocks) > FEW_BLOCKS))
+    table.commit(base, unseen, regroup=len(blocks) > FEW_BLOCKS)
 
 
-def _compact(table: Table, base: Snapshot) -> None:
-    """Rewrite the blocks that appends have left in too many pieces."""
-    blocks = [key for key, names in base.folders.items() if len(names) > MAX_FOLDERS_PER_BLOCK]
-    if blocks:
-        table.commit(base, base.read(blocks), replacing=blocks)
+def _tidied(table: Table, base: Snapshot, blocks: Collection[str]) -> Snapshot:
+    """The table after folding each of these blocks that is due into one folder.
 
+    A masked block is due when it has doubled, so folding adds a constant factor to what merges write.
+    """
+    size_of = Folder(table.spark, table.location).size_of
 
-def past_high_water_mark(table: Table, time: str = "ingested_at") -> Column:
-    """Whether a row is strictly after the table's greatest `time`; true if the table has none."""
-    base = table.snapshot()
-    mark = base.read().agg(F.unix_micros(F.max(time))).first()[0] if base.exists else None
-    return F.lit(True) if mark is None else F.col(time) > F.timestamp_micros(F.lit(mark))
+    def is_due(first: str, *later: str) -> bool:
+        if len(later) >= MAX_FOLDERS_PER_BLOCK - 1:
+            return True
+        return bool(base.key and later) and sum(map(size_of, later)) > size_of(first)
+
+    due = [block for block in blocks if block in base.folders and is_due(*base.folders[block])]
+    return table.commit(base, base.read(due), replacing=due, refiled=True) if due else base
+
+
+def past_high_water_mark(table: Table) -> Column:
+    """Whether a row was loaded strictly after all that the table took in; true if it took none."""
+    mark = table.snapshot().latest_load
+    return F.lit(True) if mark is None else F.col(LOAD_TIME) > F.timestamp_micros(F.lit(mark))
 
 
 def row_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -129,6 +129,15 @@ class Grouping:
         ordinary = Grouping(self.keys).apply(rows.filter(~is_crowded), work)
         return ordinary.unionByName(work(rows.filter(is_crowded), self._scan_sliced))
 
+    def left_join(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
+        """Join a table with one row per key. Its few rows for the crowded groups are broadcast."""
+        keys = list(self.keys)
+        if not self.crowded:
+            return rows.join(lookup, keys, "left")
+        is_crowded = F.xxhash64(*keys).isin(*self.crowded)
+        crowded = rows.filter(is_crowded).join(F.broadcast(lookup.filter(is_crowded)), keys, "left")
+        return rows.filter(~is_crowded).join(lookup, keys, "left").union(crowded)
+
     def scan(self, rows: DataFrame, order: Order, **scans: Scan) -> DataFrame:
         """Scan all groups, as a `Scanner` does."""
         return self.apply(rows, lambda part, scan: scan(part, order, **scans))

@@ -1,12 +1,16 @@
 """Spark session settings: the ones this library reads and the ones it recommends."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MIN_CROWDED_ROWS = "spark.haulhouse.minCrowdedRows"
 TRIPS_PER_BLOCK = "spark.haulhouse.tripsPerBlock"
+WORK_ROOT = "spark.haulhouse.workRoot"
+SINGLE_WRITER = "spark.haulhouse.singleWriter"
+
+_GLOBAL_VIEWS = "spark.sql.globalTempDatabase"
 
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
@@ -29,20 +33,24 @@ def session_builder(app_name: str = "haulhouse") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED)
 
 
-@contextmanager
-def overridden(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
+def side_session(spark: SparkSession, values: Mapping[str, str | int | bool]) -> SparkSession:
+    """A session like `spark` but for some settings, so that other jobs never see those."""
+    side = spark.newSession()
+    inherited = side.conf.getAll
+    for key, value in {**spark.conf.getAll, **values}.items():
+        if inherited.get(key) != value:
+            side.conf.set(key, value)
+    return side
+
+
+def with_settings(rows: DataFrame, values: Mapping[str, str | int | bool]) -> DataFrame:
+    """The same rows, or the same stream, in a `side_session`."""
+    spark, view = rows.sparkSession, f"moving_{uuid4().hex}"
+    rows.createGlobalTempView(view)
     try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
+        return side_session(spark, values).table(f"{spark.conf.get(_GLOBAL_VIEWS)}.{view}")
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        spark.catalog.dropGlobalTempView(view)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -56,8 +64,5 @@ def min_crowded_rows(spark: SparkSession) -> int:
 
 
 def trips_per_block(spark: SparkSession) -> int:
-    """How many consecutive trip ids a newly created table keeps in one folder.
-
-    The default grows with the cluster, so that rewriting a block is always one short wave of tasks.
-    """
-    return int(spark.conf.get(TRIPS_PER_BLOCK, None) or 25_000 * shuffle_partitions(spark))
+    """How many consecutive trip ids a newly created table keeps in one block."""
+    return int(spark.conf.get(TRIPS_PER_BLOCK, "1000000"))

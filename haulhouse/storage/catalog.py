@@ -1,42 +1,74 @@
 """Names in the Spark catalog for stored tables, so that SQL users can query them."""
 
+import logging
 from collections.abc import Sequence
 from hashlib import sha256
+from threading import Lock
+from typing import TYPE_CHECKING
 
-from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from haulhouse.storage import masks
 
+if TYPE_CHECKING:
+    from haulhouse.storage.tables import Snapshot
 
-def publish(
-    spark: SparkSession, namespace: str, location: str, schema: StructType, folders: Sequence[str]
-) -> None:
-    """Show exactly the given Parquet folders under the name of the table at `location`.
+logger = logging.getLogger(__name__)
+
+_DIGEST_LENGTH = 16
+_one_at_a_time = Lock()
+
+
+def publish(table: "Snapshot", namespace: str, trial: bool) -> None:
+    """Show a version of a table under the name of its folder.
 
     The namespace is created if it is missing. The name is a view that picks the folders from the
     partitions of an external table. Altering the view is a single change to the catalog, so a
-    query sees either the old folders or the new ones.
+    query sees either the old folders or the new ones. A `trial` takes the name only if it is free
+    or held by another trial.
     """
-    parent, _, name = location.rpartition("/")
-    database = _identifier(namespace)
-    files = f"{database}.{_identifier(f'{name}_files_{_digest(location + schema.json())}')}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_text(parent)}")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {files} ({schema.toDDL()}, _folder STRING) USING parquet "
-        f"PARTITIONED BY (_folder) LOCATION {_text(location)}"
-    )
-    partitions = {_text(_digest(folder)): _text(folder) for folder in folders}
-    if partitions:
-        specs = [f"PARTITION (_folder = {key}) LOCATION {path}" for key, path in partitions.items()]
-        spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(specs)}")
-    is_shown = f"_folder IN ({', '.join(partitions)})" if partitions else "false"
-    view = f"{database}.{_identifier(name)}"
-    rows = f"SELECT * EXCEPT (_folder) FROM {files} WHERE {is_shown}"
-    spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {rows}")
-    spark.sql(f"ALTER VIEW {view} AS {rows}")
+    spark, database = table.spark, _identifier(namespace)
+    parent, _, name = table.location.rpartition("/")
+    prefixes = {False: f"{name}_files_".lower(), True: f"{name}_trial_files_".lower()}
+    schema = masks.stored_schema(table.schema)
+    files = prefixes[trial] + _digest(table.location + schema.json())
+    with _one_at_a_time:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_text(parent)}")
+        listing = spark.sql(f"SHOW TABLES IN {database} LIKE {_text(f'{name}*')}").collect()
+        known = {row.tableName.lower() for row in listing if not row.isTemporary}
+        earlier = {other for other in known if other[:-_DIGEST_LENGTH] in prefixes.values()}
+        is_trials = any(other.startswith(prefixes[True]) for other in earlier)
+        if trial and name.lower() in known and not is_trials:
+            logger.warning("%s.%s is taken; %s stays unnamed", namespace, name, table.location)
+            return
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {database}.{_identifier(files)} "
+            f"({schema.toDDL()}, _folder STRING) USING parquet "
+            f"PARTITIONED BY (_folder) LOCATION {_text(table.location)}"
+        )
+        _point_view(table, f"{database}.{_identifier(name)}", f"{database}.{_identifier(files)}")
+        # These are external tables, so their files stay.
+        for unused in earlier - {files}:
+            spark.sql(f"DROP TABLE IF EXISTS {database}.{_identifier(unused)}")
+
+
+def _point_view(table: "Snapshot", view: str, files: str) -> None:
+    def scan(folders: Sequence[str]) -> str:
+        listed = ", ".join(_text(_digest(folder)) for folder in folders)
+        is_shown = f"_folder IN ({listed})" if listed else "false"
+        return f"(SELECT * EXCEPT (_folder) FROM {files} WHERE {is_shown})"
+
+    specs = [
+        f"PARTITION (_folder = {_text(_digest(folder))}) LOCATION {_text(folder)}"
+        for folder in table.paths()
+    ]
+    if specs:
+        table.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(specs)}")
+    rows = masks.visible_rows_sql(scan, table.stacks(), table.key)
+    verb = "ALTER" if table.spark.catalog.tableExists(view) else "CREATE"
+    table.spark.sql(f"{verb} VIEW {view} AS {rows}")
 
 
 def _digest(text: str) -> str:
-    return sha256(text.encode()).hexdigest()[:16]
+    return sha256(text.encode()).hexdigest()[:_DIGEST_LENGTH]
 
 
 def _identifier(name: str) -> str:

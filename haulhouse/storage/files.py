@@ -1,15 +1,22 @@
 """Small file operations on whichever file system Spark is configured to reach."""
 
+import os
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from haulhouse import settings
+
+# File systems whose rename checks for an existing target and moves the file in one step.
+_EXCLUSIVE_RENAME = ("hdfs", "viewfs", "webhdfs", "swebhdfs", "abfs", "abfss", "ofs", "o3fs")
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
+        self._spark = spark
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(self.location)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -21,6 +28,10 @@ class Folder:
         """The location with its file system spelt out, as other processes would need it."""
         return self._fs.makeQualified(self._path).toString()
 
+    def create(self) -> None:
+        """Make the folder, if it is missing."""
+        self._fs.mkdirs(self._path)
+
     def holds(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
         return self._fs.exists(self._child(name))
@@ -31,6 +42,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def size_of(self, name: str) -> int:
+        """The bytes in an entry and everything below it."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))
@@ -40,15 +55,34 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all; raise FileExistsError if it is taken."""
+        """Make a new file appear whole or not at all; raise FileExistsError if it is taken.
+
+        A file system on which two racing writers could both succeed is refused, unless the session
+        promises that there is only one.
+        """
+        scheme = self._fs.getUri().getScheme()
+        is_alone = self._spark.conf.get(settings.SINGLE_WRITER, "false") == "true"
+        if not is_alone and scheme not in ("file", *_EXCLUSIVE_RENAME):
+            raise RuntimeError(
+                f"{scheme}: cannot stop two writers from overwriting each other's commits. "
+                f"Set {settings.SINGLE_WRITER}=true if your scheduler rules that out."
+            )
         draft = self._child(f".{name}.{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.holds(name) or not self._fs.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.location}/{name}")
+        try:
+            if scheme == "file" and not is_alone:
+                os.link(self._local_path(draft), self._local_path(self._child(name)))
+            elif self.holds(name) or not self._fs.rename(draft, self._child(name)):
+                raise FileExistsError(f"{self.location}/{name}")
+        finally:
+            self._fs.delete(draft, False)
+
+    def _local_path(self, path) -> str:
+        return self._fs.makeQualified(path).toUri().getPath()
 
 
 class OwnFolder(Folder):
@@ -56,7 +90,7 @@ class OwnFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid4().hex}")
-        self._fs.mkdirs(self._path)
+        self.create()
 
     def remove(self) -> None:
         """Remove the folder and what was written into it."""

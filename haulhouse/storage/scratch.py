@@ -1,43 +1,65 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
+import logging
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haulhouse import settings
 from haulhouse.storage.files import OwnFolder
 
+logger = logging.getLogger(__name__)
+
+_FREEING_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+
 _scoped_folder: ContextVar[OwnFolder | None] = ContextVar("scoped_folder", default=None)
 _application_folders: dict[str, OwnFolder] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder every executor can reach. Only a local session may fall back on its own disk."""
+    """The folder every executor can reach.
+
+    Only a local session may name none. It gets a temporary folder that ends with the application.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="haulhouse-"))
+    temporary = OwnFolder(spark, Path(tempfile.gettempdir()).as_uri(), "haulhouse")
+    temporary.remove_on_exit()
+    context.setCheckpointDir(temporary.location)
     return context.getCheckpointDir()
 
 
+def work_root(spark: SparkSession) -> str:
+    """Where jobs that were given no location put their tables and models."""
+    configured = spark.conf.get(settings.WORK_ROOT, None)
+    return configured.rstrip("/") if configured else f"{shared_root(spark)}/haulhouse"
+
+
 def work_location(spark: SparkSession, label: str) -> str:
-    """A fresh location for the output of a job that was given none. It is left in place."""
-    return f"{shared_root(spark)}/haulhouse/{label}-{uuid4().hex}"
+    """A fresh location under the work root. It is left in place."""
+    location = f"{work_root(spark)}/{label}-{uuid4().hex}"
+    logger.info("%s goes to %s", label, location)
+    return location
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
     """Write `rows` to shared scratch space and read them back.
 
     This cuts the lineage in a way that survives lost executors. Unlike a row checkpoint, it lets
-    later passes read only the columns they need and tells the planner the true size.
+    later passes read only the columns they need and tells the planner the true size. With
+    `free_shuffles`, the shuffle files that led to the rows are deleted at once, not at some later
+    garbage collection.
     """
-    return _store(rows, _scoped_folder.get())
+    return _store(rows, _scoped_folder.get(), free_shuffles)
 
 
 @contextmanager
@@ -51,24 +73,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
     folder = OwnFolder(spark, shared_root(spark), "haulhouse-scratch")
     token = _scoped_folder.set(folder)
     try:
-        yield lambda rows: _store(rows, enclosing)
+        yield lambda rows: _store(rows, enclosing, free_shuffles=True)
     finally:
         _scoped_folder.reset(token)
         folder.remove()
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Have Spark delete the shuffle files that nothing can read any more.
-
-    Its cleaner learns of those from garbage collection, which it otherwise asks for twice an hour.
-    """
-    spark._jvm.System.gc()
-
-
-def _store(rows: DataFrame, folder: OwnFolder | None) -> DataFrame:
+def _store(rows: DataFrame, folder: OwnFolder | None, free_shuffles: bool) -> DataFrame:
     spark = rows.sparkSession
     location = f"{(folder or _application_folder(spark)).location}/{uuid4().hex}"
-    rows.write.parquet(location)
+    written = settings.with_settings(rows, _FREEING_SHUFFLES) if free_shuffles else rows
+    written.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 

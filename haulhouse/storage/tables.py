@@ -1,33 +1,36 @@
-"""Partitioned Parquet tables whose partitions are replaced all at once or not at all.
+"""Partitioned Parquet tables that change all at once or not at all.
 
 Plain Parquet has no MERGE, and overwriting a folder in place exposes half-written data. Here Spark
-writes new partitions ("blocks") beside the old ones, and one small commit file then names the
-folders that make up the table:
+writes new folders beside the old ones, and one small commit file then names the folders that make up
+each partition ("block") of the table:
 
     <location>/data/<write id>/_block=<block>/part-*.parquet
     <location>/commits/<version>.json
 
-A run that stops before its commit leaves the table as it was. Nothing is ever deleted.
+To change a few keys, a write adds only their new rows and one mask row per key. Reading hides the
+older rows of masked keys with an anti join. A run that stops before its commit leaves the table as
+it was. Nothing is ever deleted.
 """
 
 import json
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulhouse import settings
-from haulhouse.storage import catalog
+from haulhouse.storage import catalog, masks
 from haulhouse.storage.files import Folder
 
 logger = logging.getLogger(__name__)
 
 MAX_TRIP_BLOCKS = 4096
+LOAD_TIME = "ingested_at"
 _BLOCK = "_block"
 _LANE = "_lane"
 _LANES_PER_BLOCK = 16
@@ -48,7 +51,11 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a table. Version 0 is the table before its first commit."""
+    """One version of a table. Version 0 is the table before its first commit.
+
+    `key` names the columns that its masks go by. `latest_load` is the greatest load time written
+    since it was last overwritten, in microseconds. A `refiled` version changed no row.
+    """
 
     spark: SparkSession
     location: str
@@ -57,6 +64,9 @@ class Snapshot:
     schema: StructType | None = None
     folders: Mapping[str, list[str]] = field(default_factory=dict)
     properties: Mapping[str, Any] = field(default_factory=dict)
+    key: Sequence[str] = ()
+    latest_load: int | None = None
+    refiled: bool = False
 
     @property
     def exists(self) -> bool:
@@ -68,21 +78,30 @@ class Snapshot:
         return self.exists and set(names) <= set(self.schema.names)
 
     def paths(self, blocks: Collection[str] | None = None) -> list[str]:
-        """The data folders of the given blocks, or of all."""
+        """The data folders of the given blocks, or of all; each block's oldest first."""
         chosen = self.folders if blocks is None else blocks
         return [f"{self.location}/{name}" for key in chosen for name in self.folders.get(key, [])]
 
+    def stacks(self, blocks: Collection[str] | None = None) -> list[list[str]]:
+        """The same folders, as one list per block."""
+        return [self.paths([block]) for block in (self.folders if blocks is None else blocks)]
+
     def read(self, blocks: Collection[str] | None = None) -> DataFrame:
         """The rows of the given blocks, or of all."""
-        return self.read_paths(self.paths(blocks))
+        return self.read_stacks(self.stacks(blocks))
+
+    def read_stacks(self, stacks: Sequence[Sequence[str]]) -> DataFrame:
+        """The rows in some folders that no mask in a later one of them hides."""
+        return masks.visible_rows(self.scan, stacks, self.key)
 
-    def read_paths(self, paths: Collection[str]) -> DataFrame:
-        """The rows in some data folders. Columns added since they were written read as null."""
+    def scan(self, paths: Collection[str]) -> DataFrame:
+        """All that some folders hold, masks too. Columns added since they were written are null."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been written at {self.location}")
+        schema = masks.stored_schema(self.schema)
         if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*sorted(paths))
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*sorted(paths))
 
     def blocks_of(self, rows: DataFrame) -> list[str]:
         """The blocks that `rows` belong in."""
@@ -95,7 +114,8 @@ class Table:
 
     `block_by` is a SQL expression that gives each row's block; it must never be null and must have
     few values. A table keeps the expression it was created with until it is overwritten. With a
-    `namespace`, each version is also published to the Spark catalog under its folder's name.
+    `namespace`, each version is also published to the Spark catalog under its folder's name. A
+    `trial` table never takes that name from a table that is not one.
     """
 
     def __init__(
@@ -104,11 +124,13 @@ class Table:
         location: str,
         block_by: str | None = None,
         namespace: str | None = None,
+        trial: bool = False,
     ):
         self.spark = spark
         self.location = location.rstrip("/")
         self.block_by = block_by
         self.namespace = namespace
+        self.trial = trial
         self.name = self.location.rpartition("/")[2]
         self._commits = Folder(spark, f"{self.location}/commits")
         self._seen_version = 0
@@ -140,17 +162,24 @@ class Table:
         replacing: Collection[str] = (),
         properties: Mapping[str, Any] | None = None,
         regroup: bool = True,
+        masking: DataFrame | None = None,
+        refiled: bool = False,
     ) -> Snapshot:
         """Make the version after `base`: without the `replacing` blocks, and with `rows` added.
 
+        The earlier rows of the distinct keys in `masking` go too; a key must determine its block.
         Columns new in `rows` are appended to the table, and columns that `rows` lacks stay. Rows
         are shuffled by block so that not every task writes a file for every block; turn `regroup`
         off where each task is known to hold few blocks already.
         """
-        schema = _evolved(base.schema, rows.schema)
+        schema, version = _evolved(base.schema, rows.schema), base.version + 1
+        key = base.key if masking is None else masking.columns
+        if base.key and set(key) != set(base.key):
+            raise ValueError(f"{self.location} is merged on {base.key}, not on {key}")
         dropped = set(replacing)
-        folders = {key: names for key, names in base.folders.items() if key not in dropped}
-        written = self._write(rows, base.block_by, regroup)
+        folders = {block: names for block, names in base.folders.items() if block not in dropped}
+        stamped = masks.stamped(rows, masking, version)
+        written, latest_load = self._write(stamped, base.block_by, regroup)
         for block, name in written.items():
             folders[block] = [*folders.get(block, []), name]
         commit = {
@@ -158,8 +187,10 @@ class Table:
             "schema": schema.jsonValue(),
             "folders": folders,
             "properties": {**base.properties, **(properties or {})},
+            "key": key,
+            "latest_load": max({base.latest_load, latest_load} - {None}, default=None),
+            "refiled": refiled,
         }
-        version = base.version + 1
         try:
             self._commits.create_text(_commit_name(version), json.dumps(commit))
         except FileExistsError as taken:
@@ -172,7 +203,7 @@ class Table:
         """Point the catalog name, if there is one, at the latest version."""
         if self.namespace and (shown := self.snapshot()).exists:
             shown = replace(shown, location=Folder(self.spark, self.location).absolute())
-            catalog.publish(self.spark, self.namespace, shown.location, shown.schema, shown.paths())
+            catalog.publish(shown, self.namespace, self.trial)
 
     def superseded_paths(self, versions_kept: int = 2) -> list[str]:
         """The data folders that only older versions use, for a retention job to remove."""
@@ -195,22 +226,27 @@ class Table:
         self._seen_version = version
         return version
 
-    def _write(self, rows: DataFrame, block_by: str | None, regroup: bool) -> dict[str, str]:
-        """Write `rows` where no reader looks yet; return the folder of each block written."""
+    def _write(
+        self, rows: DataFrame, block_by: str | None, regroup: bool
+    ) -> tuple[dict[str, str], int | None]:
+        """Write `rows` where no reader looks yet; return each block's folder and the latest load."""
         name = f"data/{uuid4().hex}"
         target = f"{self.location}/{name}"
-        if block_by is None:
-            rows.write.parquet(target)
-            return {"0": name}
-        placed = rows.withColumn(_BLOCK, F.expr(block_by))
-        if regroup:
+        placed = rows.withColumn(_BLOCK, F.expr(block_by)) if block_by else rows
+        if block_by and regroup:
             # Each block goes to a few tasks, and adaptive execution splits any that is still large.
             lane = F.pmod(F.xxhash64(*rows.columns[:2]), F.lit(_LANES_PER_BLOCK))
             placed = placed.withColumn(_LANE, lane).hint("rebalance", _BLOCK, _LANE).drop(_LANE)
-        placed.write.parquet(target, partitionBy=_BLOCK)
+        loads = Observation() if LOAD_TIME in rows.columns else None
+        if loads:
+            placed = placed.observe(loads, F.max(F.unix_micros(LOAD_TIME)).alias("latest"))
+        placed.write.parquet(target, partitionBy=block_by and _BLOCK)
+        latest_load = loads and loads.get["latest"]
+        if not block_by:
+            return {"0": name}, latest_load
         prefix = f"{_BLOCK}="
         written = [part for part in Folder(self.spark, target).names() if part.startswith(prefix)]
-        return {part.removeprefix(prefix): f"{name}/{part}" for part in written}
+        return {part.removeprefix(prefix): f"{name}/{part}" for part in written}, latest_load
 
 
 def _commit_name(version: int) -> str:

@@ -4,14 +4,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from haulhouse.functions.times import DAY, MICROS_PER_SECOND
 from haulhouse.storage.scratch import work_location
 from haulhouse.storage.tables import Table, trip_blocks
 
 RAW, BRONZE, SILVER, GOLD = LAYERS = ("RAW", "BRONZE", "SILVER", "GOLD")
 
-_BY_INGEST_DAY = "unix_seconds(ingested_at) div 86400"
+_BY_INGEST_DAY = f"unix_seconds(ingested_at) div {DAY}"
 _BY_TRIP_WEEK = "coalesce(pmod(unix_date(trip_date) div 7, 1024), -1)"
 
 
@@ -20,7 +21,8 @@ class Warehouse:
     """Tables stored under `root/<namespace>/<table>` and published as `<namespace>.<table>`.
 
     `namespaces` maps a layer to its namespace; a layer it leaves out uses `default_namespace`.
-    A warehouse that is not `published` leaves the Spark catalog alone.
+    A warehouse that is not `published` leaves the Spark catalog alone, and a `trial` leaves alone
+    the names that a proper warehouse holds.
     """
 
     spark: SparkSession
@@ -28,11 +30,12 @@ class Warehouse:
     namespaces: Mapping[str, str | None] = field(default_factory=lambda: dict(zip(LAYERS, LAYERS)))
     default_namespace: str = "default"
     published: bool = True
+    trial: bool = False
 
     @classmethod
     def fresh(cls, spark: SparkSession, published: bool = True) -> "Warehouse":
-        """An empty warehouse in the cluster's shared working space."""
-        return cls(spark, work_location(spark, "warehouse"), published=published)
+        """An empty trial warehouse under the work root."""
+        return cls(spark, work_location(spark, "warehouse"), published=published, trial=True)
 
     def namespace(self, layer: str) -> str:
         """The layer's configured namespace, trimmed, or else the default."""
@@ -42,13 +45,21 @@ class Warehouse:
         """Any table of a layer."""
         namespace = self.namespace(layer)
         location = f"{self.root.rstrip('/')}/{namespace}/{name}"
-        return Table(self.spark, location, block_by, namespace if self.published else None)
+        shown_in = namespace if self.published else None
+        return Table(self.spark, location, block_by, shown_in, self.trial)
 
     @cached_property
     def raw(self) -> Table:
         """JSON payloads as loaded from the landing files."""
         return self.table(RAW, "raw_haulage_trips", _BY_INGEST_DAY)
 
+    def recent_raw(self) -> DataFrame:
+        """The raw rows from the day of bronze's latest load on. No earlier day is even listed."""
+        raw, mark = self.raw.snapshot(), self.bronze.snapshot().latest_load
+        if mark is None:
+            return raw.read()
+        return raw.read([day for day in raw.folders if int(day) >= mark // MICROS_PER_SECOND // DAY])
+
     @cached_property
     def quarantine(self) -> Table:
         """Raw rows that did not reach bronze."""

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from haulhouse import settings
 from haulhouse.functions.trips import is_delete, is_live, is_tombstone
 from haulhouse.layers.quality import KNOWN_MATERIAL, KNOWN_STATUS
 from haulhouse.operators.checks import NotNull
 from haulhouse.operators.merge import rework_groups
+from haulhouse.settings import with_settings
 from haulhouse.sources.inputs import read_topic_stream
 from haulhouse.storage.scratch import materialize
 from haulhouse.streaming.runner import TopicJob
@@ -40,8 +40,8 @@ class QualityMonitor(TopicJob):
     def start(
         self, records: DataFrame, every: str | None = None, cache_batches: bool = False
     ) -> StreamingQuery:
-        with settings.overridden(self.spark, {"spark.sql.shuffle.partitions": STATE_PARTITIONS}):
-            return super().start(records, every, cache_batches)
+        records = with_settings(records, {"spark.sql.shuffle.partitions": STATE_PARTITIONS})
+        return super().start(records, every, cache_batches)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         faults = {name: is_live() & check.suspect() for name, check in FAULTS.items()}

@@ -11,7 +11,8 @@ from haulhouse import domain
 from haulhouse.functions.times import HOUR, period_start, utc_date
 from haulhouse.functions.trips import is_live
 from haulhouse.operators.following import follow_totals
-from haulhouse.operators.merge import upsert_trips
+from haulhouse.operators.merge import latest_per_key, upsert_trips
+from haulhouse.operators.ordered import Grouping
 from haulhouse.sources.inputs import read_topic_stream
 from haulhouse.sources.schemas import TOPIC_ORDER
 from haulhouse.sources.trips import completed, read_trucks, standardise, with_instants
@@ -75,7 +76,9 @@ class HourlyDumps(TopicJob):
         )
 
     def update(self, batch: DataFrame) -> None:
-        rated = batch.join(self.trucks, "truck_id", "left").select(
+        last_records = latest_per_key(batch, ["trip_id"], TOPIC_ORDER)
+        joined = Grouping.measure(batch, "truck_id").left_join(last_records, self.trucks)
+        rated = joined.select(
             *batch.columns, F.zeroifnull("rated_tonnes").alias("nominal_tonnes")
         )
         deliveries = self.trip_table("deliveries")

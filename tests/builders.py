@@ -1,6 +1,8 @@
 """Hand-made input rows. All codes and payloads here are made up for the tests."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -103,6 +105,22 @@ def portions(table: InputTable, data_dir: str, count: int) -> list[pa.Table]:
     return [rows.take(list(range(first, rows.num_rows, count))) for first in range(count)]
 
 
+@contextmanager
+def overridden(spark: SparkSession, values: dict) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def forget_last_batch(location: Path | str) -> None:
     """Leave a stream's checkpoint as a stop just before it recorded its last batch would."""
     commits = Path(location, "checkpoint", "commits")

@@ -9,7 +9,7 @@ from haulhouse import settings
 from haulhouse.storage.files import Folder
 from haulhouse.storage.warehouse import Warehouse
 from tests import messy
-from tests.builders import write_tables
+from tests.builders import overridden, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,7 +37,7 @@ def spark(tmp_path_factory):
 def configure(spark):
     """Change session settings for one test."""
     with ExitStack() as changes:
-        yield lambda key, value: changes.enter_context(settings.overridden(spark, {key: value}))
+        yield lambda key, value: changes.enter_context(overridden(spark, {key: value}))
 
 
 @pytest.fixture
@@ -45,19 +45,25 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

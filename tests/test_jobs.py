@@ -7,6 +7,7 @@ import pytest
 
 from haulhouse import settings
 from haulhouse.jobs import find_jobs, has_definition
+from tests.builders import overridden
 from tests.comparing import assert_as_defined
 
 JOBS = find_jobs()
@@ -39,7 +40,7 @@ def on_sample_data(request, spark, small_dir):
 
 @pytest.fixture(scope="module")
 def on_messy_data(request, spark, messy_dir):
-    with settings.overridden(spark, AS_IF_LARGE):
+    with overridden(spark, AS_IF_LARGE):
         return run_selected_jobs(request, spark, messy_dir)
 
 

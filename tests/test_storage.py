@@ -1,6 +1,7 @@
 """Stored tables, merges into them, the catalog and scratch space."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -9,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulhouse.operators import merge
-from haulhouse.operators.following import follow_totals
+from haulhouse.operators.following import Backlog, follow_totals
+from haulhouse.storage.files import Folder
 from haulhouse.storage.scratch import materialize, scratch_scope, shared_root
-from haulhouse.storage.tables import ConcurrentWriteError, Table
+from haulhouse.storage.tables import ConcurrentWriteError, Table, trip_blocks
 from haulhouse.storage.warehouse import BRONZE, GOLD, SILVER, Warehouse
 from tests.builders import at, frame
 from tests.comparing import rows_of
@@ -35,12 +37,60 @@ def test_only_strictly_newer_rows_replace(table):
     assert rows_of(table.read()) == [(1, 7, "newest"), (2, 5, "b"), (11, 5, "c"), (30, 1, "new")]
 
 
-def test_a_merge_rewrites_only_the_blocks_it_touches(table):
+def test_a_merge_adds_one_folder_to_the_blocks_it_touches(table):
     before = table.snapshot()
-    upsert(table, (12, 1, "d"))
-    assert table.snapshot().paths(["0"]) == before.paths(["0"])
-    assert table.superseded_paths(versions_kept=1) == before.paths(["1"])
-    assert table.superseded_paths(versions_kept=2) == []
+    upsert(table, (2, 6, "d"))
+    after = table.snapshot()
+    assert after.paths(["1"]) == before.paths(["1"])
+    *kept, added = after.paths(["0"])
+    assert kept == before.paths(["0"])
+    assert rows_of(after.read_stacks([[added]])) == [(2, 6, "d")]
+
+
+def test_a_block_is_folded_once_merges_have_outgrown_it(table):
+    first = table.snapshot().paths(["0"])
+    for version in range(6, 10):
+        upsert(table, (2, version, "d"))
+    assert len(table.snapshot().paths(["0"])) <= 3
+    assert set(first) <= set(table.superseded_paths(versions_kept=1))
+    assert table.superseded_paths(versions_kept=99) == []
+    assert rows_of(table.read()) == [(1, 5, "a"), (2, 9, "d"), (11, 5, "c")]
+
+
+def test_a_deleted_group_is_gone_until_it_is_written_again(spark, table):
+    for _ in range(2):
+        merge.delete_groups(table, frame(spark, "trip_id bigint", [(1,), (11,), (77,)]))
+    assert rows_of(table.read()) == rows_of(spark.table("yard.trips")) == [(2, 5, "b")]
+    assert table.snapshot().version == 2
+    upsert(table, (11, 1, "back"))
+    assert rows_of(table.read()) == [(2, 5, "b"), (11, 1, "back")]
+
+
+def test_a_backlog_holds_only_the_rows_that_changed(spark, tmp_path, table):
+    follower = Table(spark, str(tmp_path / "follower"))
+    follower.overwrite(spark.range(0), Backlog(table, follower).receipt)
+    upsert(table, (2, 6, "new"))
+    assert rows_of(Backlog(table, follower).signed()) == [(2, 5, "b", -1), (2, 6, "new", 1)]
+
+
+def test_a_table_is_merged_on_one_key_for_life(spark, table):
+    upsert(table, (2, 6, "new"))
+    with pytest.raises(ValueError, match="is merged on"):
+        merge.delete_groups(table, frame(spark, "trip_id bigint, note string", [(1, "a")]))
+
+
+def test_the_layout_ignores_the_shuffle_setting(spark, configure):
+    layout = trip_blocks(spark)
+    configure("spark.sql.shuffle.partitions", 2000)
+    assert trip_blocks(spark) == layout
+
+
+def test_exactly_one_of_many_racing_commits_wins(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    with ThreadPoolExecutor(8) as pool:
+        tries = [pool.submit(folder.create_text, "1.json", str(n)) for n in range(8)]
+    (winner,) = [n for n, outcome in enumerate(tries) if not outcome.exception()]
+    assert folder.names() == ["1.json"] and folder.read_text("1.json") == str(winner)
 
 
 def test_an_empty_merge_commits_nothing(table):
@@ -135,6 +185,17 @@ def test_a_namespace_is_the_configured_name_trimmed_or_the_default(spark, tmp_pa
     assert spark.table("marts.gold_material_performance").count() == 3
 
 
+def test_a_trial_takes_a_name_from_a_trial_but_never_from_a_warehouse(spark, tmp_path):
+    def shown_after(rows, trial):
+        warehouse = Warehouse(spark, str(tmp_path / str(rows)), {GOLD: "contested"}, trial=trial)
+        warehouse.gold_material.overwrite(spark.range(rows))
+        return spark.table("contested.gold_material_performance").count()
+
+    steps = [(1, True), (2, True), (3, False), (4, True)]
+    assert [shown_after(*step) for step in steps] == [1, 2, 3, 3]
+    assert spark.sql("SHOW TABLES IN contested").filter("NOT isTemporary").count() == 2
+
+
 def test_a_scope_releases_its_own_scratch_data_only(spark):
     def file_of(rows):
         return Path(urlparse(rows.inputFiles()[0]).path)

@@ -9,7 +9,7 @@ from haulhouse.sources.feeds import FileFeed
 from haulhouse.sources.trips import read_trucks
 from haulhouse.streaming.first_seen import DistinctChanges, LongCycleAlerts
 from haulhouse.streaming.merging import start_merging
-from haulhouse.streaming.monitor import QualityMonitor
+from haulhouse.streaming.monitor import STATE_PARTITIONS, QualityMonitor
 from haulhouse.streaming.sessions import WorkSessions
 from haulhouse.streaming.stalls import StalledTrips
 from haulhouse.streaming.totals import HourlyDumps, MaterialTotals
@@ -89,6 +89,13 @@ def test_the_layers_run_continuously_and_take_a_batch_twice(spark, tmp_path, war
     assert warehouse.bronze.read().count() == history.count()
 
 
+def test_the_monitor_has_few_stores_without_touching_the_session(spark, tmp_path, feed, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", lambda key, _: pytest.fail(f"{key} was changed"))
+    feed(QualityMonitor(spark, str(tmp_path / "job")), record(1, change()))
+    stores = (tmp_path / "job" / "checkpoint" / "state" / "0").glob("[0-9]*")
+    assert len(list(stores)) == STATE_PARTITIONS
+
+
 def test_a_late_record_does_not_revive_a_deleted_trip_but_a_new_one_does(spark, feed):
     job = CurrentTrips(spark)
     assert feed(job, record(5, {"trip_id": 1})).isEmpty()
