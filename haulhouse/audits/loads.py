@@ -5,24 +5,17 @@ from pyspark.sql import functions as F
 
 from haulhouse.functions import payloads
 from haulhouse.functions.times import minutes_between, utc_date
+from haulhouse.ingest.named_landing import origin_of
 from haulhouse.layers.bronze import CHANGE_KEY, read_bronze, stage_start
 from haulhouse.operators.histograms import histogram, percentile
 from haulhouse.sources import inputs
 from haulhouse.sources.schemas import CHANGE_FIELDS
 from haulhouse.storage.scratch import materialize
 
-# topic/yyyy/MM/dd/HH/<topic partition>-<first offset>.avro
-_REGULAR_NAME = r"\A[^/]+/(\d{4})/(\d\d)/(\d\d)/(\d\d)/(\d+)-(\d+)\.avro\z"
 
-
-def file_loads(raw: DataFrame) -> DataFrame:
+def file_loads(raw: DataFrame, extension: str = "avro") -> DataFrame:
     """Per landing file: its origin, if its name is regular, and how late and often it loaded."""
-    *clock, partition, offset = [
-        F.regexp_extract("file_name", _REGULAR_NAME, group).try_cast("bigint")
-        for group in range(1, 7)
-    ]
-    hour = F.try_make_timestamp(*clock, F.lit(0), F.lit(0), F.lit("UTC"))
-    origin = {"landing_hour": hour, "topic_partition": partition, "start_offset": offset}
+    origin = origin_of("file_name", extension)
     is_regular = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in origin))
     files = raw.groupBy("file_name").agg(
         F.count("*").alias("raw_rows"),
@@ -41,15 +34,19 @@ def file_loads(raw: DataFrame) -> DataFrame:
 
 def payload_fields(raw: DataFrame) -> DataFrame:
     """Every field and JSON type found under "value", how common it is and when it appeared."""
-    document = payloads.evaluated_once(payloads.parse_document("raw_payload"))
-    fields = payloads.document_part(F.col("document"), "value", "map<string, variant>")
+    fields = payloads.typed_fields(F.col("value"))
+    entries = F.posexplode_outer(payloads.without_overridden(F.col("fields")))
     # An empty object gives one row without a field, so that it still counts among the payloads.
     profile = materialize(
-        raw.withColumn("document", document)
+        raw.withColumn("members", payloads.evaluated_once(payloads.parse_members("raw_payload")))
+        .withColumn("value", payloads.typed_value(F.col("members")))
         .select("ingested_at", payloads.evaluated_once(fields).alias("fields"))
         .filter("fields IS NOT NULL")
-        .select("ingested_at", F.posexplode_outer("fields").alias("place", "field_name", "value"))
-        .groupBy("field_name", payloads.json_type(F.col("value")).alias("json_type"))
+        .select("ingested_at", entries.alias("place", "field"))
+        .groupBy(
+            payloads.as_string(F.col("field.key")).alias("field_name"),
+            payloads.json_type(F.col("field.value")).alias("json_type"),
+        )
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(F.zeroifnull("place") == 0).alias("payloads"),

@@ -63,18 +63,20 @@ def restatements(changes: DataFrame, publication_hour: int = PUBLICATION_HOUR) -
 def deleted_trips(raw: DataFrame) -> DataFrame:
     """Trips with a delete that the history still holds, and whether the source restored them.
 
-    Changes are compared in source order, by file and row, since files may be loaded in any order.
+    Changes are compared in source order, since files may be loaded in any order: by topic offset
+    where the rows carry it, and by file and row.
     """
+    offset = [name for name in raw.columns if name == "record_offset"]
     last_deletes = (
         parse_payloads(raw.filter(may_hold(F.col("raw_payload"), "true")))
         .filter(is_delete() & F.isnotnull("trip_id"))
         .groupBy("trip_id")
-        .agg(F.max(F.struct("file_name", "row_number")).alias("last"))
-        .selectExpr("trip_id", "last.file_name delete_file", "last.row_number delete_row_number")
+        .agg(F.max(F.struct(*offset, "file_name", "row_number")).alias("last"))
+        .selectExpr("*", "last.file_name delete_file", "last.row_number delete_row_number")
     )
     delete = ("delete_file", "delete_row_number")
     changes = look_up(describe(bronze_changes(raw)), last_deletes, ["trip_id"])
-    follows_delete = F.struct("source_file", "source_row_number") > F.struct(*delete)
+    follows_delete = F.struct(*offset, "source_file", "source_row_number") > F.col("last")
     return (
         changes.groupBy(*HISTORY_KEY, *delete)
         .agg(

@@ -1,33 +1,27 @@
-"""Strict reading of JSON payloads.
+"""Strict reading of JSON payloads, with one rule of validity for every reader.
 
-Spark's JSON readers stop at the end of the first value and ignore what follows it. A payload is
-therefore parsed inside a frame, {"payload": ..., "closed": true}: the closing field is reached
-only if the payload was one complete value.
+Spark's JSON parser stops at the end of the first value and ignores what follows it. A payload is
+therefore parsed inside a frame, {MARK: [payload, {MARK: true}]}, whose mark is drawn at random so that
+no payload can forge it. The list has two entries and ends with the mark only if the payload was
+exactly one value. Of a repeated key, the last value counts.
 """
 
 from collections.abc import Sequence
+from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MARK = f"m{token_hex(6)}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
 
-# Spark's names for the types of a variant and the JSON types they stand for; the rest are numbers.
-_JSON_TYPES = {
-    "STRING": "string",
-    "VOID": "null",
-    "BOOLEAN": "boolean",
-    "OBJECT": "object",
-    "ARRAY": "array",
-}
-
-
-def _framed(payload: Column | str) -> Column:
-    return F.concat(F.lit('{"payload":'), payload, F.lit(',"closed":true}'))
+# The parser gives 12 and "12" as the same text. Where types matter, strings get this tag first.
+_STRING_TAG = "'"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 
 
 def evaluated_once(value: Column) -> Column:
@@ -35,45 +29,101 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def _parse(payload: Column | str, entry: str) -> Column:
+    framed = F.concat(F.lit(f'{{"{_MARK}":['), payload, F.lit(f',{{"{_MARK}":true}}]}}'))
+    return F.from_json(framed, f"{_MARK} array<{entry}>, unreadable string", _STRICT_JSON)
+
+
+def _entries(frame: Column) -> tuple[Column, Column]:
+    """The payload and the closing entry of a parsed frame; both null if it has any other shape."""
+    entries = F.when(frame["unreadable"].isNull() & (F.size(frame[_MARK]) == 2), frame[_MARK])
+    return entries[0], entries[1]
+
+
+def _opened(frame: Column) -> Column:
+    payload, closing = _entries(frame)
+    return F.when(closing[_MARK].isNotNull(), payload)
+
+
+def is_valid(payload: Column | str) -> Column:
+    """Whether the payload is valid JSON of any shape."""
+    return _entries(_parse(payload, "string"))[1].contains(_MARK).eqNullSafe(True)
+
+
 def parse_frame(payload: Column | str, fields: Sequence[str]) -> Column:
     """Parse the named fields under "value" as text. Open the result with `frame_value`."""
     value = ", ".join(f"`{field}`: string" for field in fields)
-    schema = f"payload struct<value: struct<{value}>>, closed boolean, unreadable string"
-    return F.from_json(_framed(payload), schema, _STRICT_JSON)
+    return _parse(payload, f"struct<value: struct<{value}>, {_MARK}: boolean>")
 
 
 def frame_value(frame: Column) -> Column:
     """The struct under "value"; null unless the payload is valid JSON with an object there."""
-    return F.when(frame["closed"] & frame["unreadable"].isNull(), frame["payload"]["value"])
+    return _opened(frame)["value"]
+
 
+def _tagged(payload: Column | str) -> Column:
+    return F.regexp_replace(payload, _JSON_STRING, f'"{_STRING_TAG}$1')
 
-def parse_document(payload: Column | str) -> Column:
-    """Parse a payload without a schema. Look into the result with `document_part`."""
-    return F.try_parse_json(_framed(payload))
 
+def parse_members(payload: Column | str) -> Column:
+    """Parse a payload without a schema. Look into the result with `typed_value`."""
+    return _parse(_tagged(payload), "map<string, string>")
 
-def is_valid_document(document: Column) -> Column:
-    """Whether the payload was valid JSON of any shape."""
-    return F.try_variant_get(document, "$.closed", "boolean").isNotNull()
 
+def typed_value(members: Column) -> Column:
+    """What a valid payload has under "value", as a typed text; null if it has no such key."""
+    named = F.filter(F.map_entries(_opened(members)), lambda e: e["key"] == f"{_STRING_TAG}value")
+    texts = F.transform(named, lambda entry: F.coalesce(entry["value"], F.lit("null")))
+    return F.try_element_at(texts, F.lit(-1))
 
-def document_part(document: Column, path: str, data_type: str = "variant") -> Column:
-    """The part of a valid payload at a dotted path; null if absent or not of that type."""
-    part = F.try_variant_get(document, f"$.payload.{path}", data_type)
-    return F.when(is_valid_document(document), part)
 
+def typed_fields(typed: Column) -> Column:
+    """The `key` and `value` of each field of an object, both typed texts; null for no object."""
+    return F.map_entries(F.when(typed.startswith("{"), F.from_json(typed, "map<string, string>")))
 
-def json_type(part: Column) -> Column:
-    """string, number, boolean, null, object or array, for a part that is present."""
-    names = F.create_map(*[F.lit(name) for pair in _JSON_TYPES.items() for name in pair])
-    spark_type = F.substring_index(F.schema_of_variant(part), "<", 1)
-    return F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))
 
+def without_overridden(fields: Column) -> Column:
+    """`typed_fields` without those whose key comes again."""
 
-def document_number(document: Column, path: str) -> Column:
-    """The JSON number at a dotted path; null for anything else, quoted numbers included."""
-    part = F.try_variant_get(document, f"$.payload.{path}", "variant")
-    return F.to_json(part).try_cast("double")
+    def is_last(entry: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice(fields["key"], place + 2, F.size(fields)), entry["key"])
+
+    has_repeats = F.size(F.array_distinct(fields["key"])) < F.size(fields)
+    return F.when(has_repeats, F.filter(fields, is_last)).otherwise(fields)
+
+
+def typed_field(payload: Column | str, field: str, among: Sequence[str] = ()) -> Column:
+    """A field under "value" of a payload known to be valid, as a typed text.
+
+    Fields read `among` the same names share one parse.
+    """
+    names = ", ".join(f"`{_STRING_TAG}{name}`: string" for name in among or [field])
+    parsed = F.from_json(_tagged(payload), f"`{_STRING_TAG}value` struct<{names}>", _STRICT_JSON)
+    return parsed[f"{_STRING_TAG}value"][_STRING_TAG + field]
+
+
+def json_type(typed: Column) -> Column:
+    """string, number, boolean, null, object or array, for the typed text of a field."""
+    by_first = {_STRING_TAG: "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
+    named = F.when(typed.isNull(), "null")
+    for first, name in by_first.items():
+        named = named.when(typed.startswith(first), name)
+    return named.otherwise("number")
+
+
+def as_string(typed: Column) -> Column:
+    """A JSON string, whole and unchanged; null for anything else."""
+    return F.when(typed.startswith(_STRING_TAG), F.substr(typed, F.lit(2)))
+
+
+def as_number(typed: Column) -> Column:
+    """A JSON number; null for anything else, quoted numbers included."""
+    return typed.try_cast("double")
+
+
+def as_boolean(typed: Column) -> Column:
+    """A JSON boolean; null for anything else."""
+    return F.when(typed.isin("true", "false"), typed == "true")
 
 
 def whole_number(text: Column) -> Column:
@@ -87,3 +137,15 @@ def may_hold(payload: Column, word: str) -> Column:
     Letters and digits appear in JSON either as themselves or as Unicode escapes.
     """
     return payload.contains(word) | payload.contains("\\u")
+
+
+def other_fields(members: Column, known: Sequence[str]) -> Column:
+    """A JSON object of the entries of a map of variants that are not `known`; null if none."""
+    others = F.map_filter(members, lambda name, _: ~name.isin(*known))
+    return F.nullif(F.to_json(others), F.lit("{}"))
+
+
+def merged_objects(first: Column, second: Column) -> Column:
+    """The fields of two compact JSON objects in one. The second may be null or empty."""
+    joined = F.concat(F.left(first, F.length(first) - 1), F.lit(","), F.substr(second, F.lit(2)))
+    return F.when(second != "{}", joined).otherwise(first)

@@ -22,6 +22,9 @@ from haulhouse.storage.warehouse import Warehouse
 
 CHANGE_KEY = ("trip_id", "current_status", "event_timestamp")
 
+# Payload fields that the models hold besides their usual columns, each with its JSON type.
+AddedFields = Mapping[str, str]
+
 # The source keeps no time for HAULING and IDLE: each stage's time field, and the seconds after it.
 _STAGE_STARTS = {
     domain.LOADING: ("load_timestamp", 0),
@@ -29,6 +32,7 @@ _STAGE_STARTS = {
     domain.DUMPING: ("dump_timestamp", 0),
     domain.IDLE: ("dump_timestamp", 1),
 }
+_READERS = {"number": payloads.as_number, "string": payloads.as_string, "boolean": payloads.as_boolean}
 _RECENCY = ("ingested_at", "record_offset", "source_file", "source_row_number")
 
 
@@ -79,8 +83,18 @@ def stage_start() -> Column:
     return F.expr(f"CASE current_status {starts} END")
 
 
-def bronze_changes(raw: DataFrame, extra: Mapping[str, Column] | None = None) -> DataFrame:
-    """The bronze rows of some raw rows, repeats included, with `extra` columns made from them.
+def added_columns(added: AddedFields) -> dict[str, Column]:
+    """Each added field of a valid `raw_payload`; null unless it has the JSON type asked for."""
+    if unknown := set(added.values()) - set(_READERS):
+        raise ValueError(f"An added field is one of {', '.join(_READERS)}, not {', '.join(unknown)}")
+    return {
+        name: _READERS[json_type](payloads.typed_field("raw_payload", name, list(added)))
+        for name, json_type in added.items()
+    }
+
+
+def bronze_changes(raw: DataFrame, added: AddedFields | None = None) -> DataFrame:
+    """The bronze rows of some raw rows, repeats included, with a column for each `added` field.
 
     Raw rows loaded by this library know their `record_offset` on the topic, which is passed on.
     """
@@ -103,23 +117,17 @@ def bronze_changes(raw: DataFrame, extra: Mapping[str, Column] | None = None) ->
             "ingested_at",
             F.coalesce(stage_start(), "ingested_at").alias("event_timestamp"),
             *offset,
-            *[column.alias(name) for name, column in (extra or {}).items()],
+            *[column.alias(name) for name, column in added_columns(added or {}).items()],
         )
     )
 
 
-def payload_number(field: str) -> Column:
-    """An undeclared numeric field of the payload, for use as an extra bronze column."""
-    document = payloads.parse_document("raw_payload")
-    return payloads.document_number(document, f"value.{field}")
-
-
-def rebuild_bronze(table: Table, raw: DataFrame) -> DataFrame:
+def rebuild_bronze(table: Table, raw: DataFrame, added: AddedFields | None = None) -> DataFrame:
     """Replace the table with the bronze rows of `raw`, repeats included, and return them as stored.
 
     Raw rows lie in order of arrival, and so nearly in order of trip; nothing needs shuffling.
     """
-    return table.overwrite(bronze_changes(raw), regroup=False).read()
+    return table.overwrite(bronze_changes(raw, added), regroup=False).read()
 
 
 def merge_bronze(table: Table, changes: DataFrame, run_no: int | None = None) -> None:
@@ -139,19 +147,18 @@ def merge_bronze(table: Table, changes: DataFrame, run_no: int | None = None) ->
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that give no bronze row, each with the first reason that applies."""
-    document = F.col("document")
     has_trip_id = F.col("trip_id").isNotNull()
     reason = (
         F.when(has_trip_id & is_delete(), "deleted")
         .when(has_trip_id, "no_marker")
-        .when(~payloads.is_valid_document(document), "malformed")
-        .when(F.is_variant_null(payloads.document_part(document, "value")), "tombstone")
+        .when(~payloads.is_valid("raw_payload"), "malformed")
+        .when(payloads.typed_value(F.col("members")) == "null", "tombstone")
         .otherwise("no_trip_id")
     )
     return (
         parse_payloads(raw)
         .filter(~reaches_bronze())
-        .withColumn("document", payloads.parse_document("raw_payload"))
+        .withColumn("members", payloads.parse_members("raw_payload"))
         .select("file_name", "row_number", "ingested_at", reason.alias("reason"), "raw_payload")
     )
 

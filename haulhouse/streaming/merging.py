@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from haulhouse.layers.bronze import bronze_changes, merge_bronze
+from haulhouse.layers.bronze import AddedFields, bronze_changes, merge_bronze
 from haulhouse.layers.silver import HISTORY_COLUMNS, merge_silver
 from haulhouse.sources import inputs
 from haulhouse.storage.scratch import materialize
@@ -11,7 +11,9 @@ from haulhouse.storage.warehouse import Warehouse
 from haulhouse.streaming import runner
 
 
-def start_merging(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_merging(
+    warehouse: Warehouse, raw: DataFrame, every: str | None = None, added: AddedFields | None = None
+) -> StreamingQuery:
     """Merge each batch of a stream of raw rows into bronze and then into silver.
 
     There is no high-water mark and no watermark. A change's newest version wins whichever batch
@@ -19,7 +21,7 @@ def start_merging(warehouse: Warehouse, raw: DataFrame, every: str | None = None
     """
 
     def merge(batch: DataFrame, _: int) -> None:
-        changes = materialize(bronze_changes(inputs.spread_for_parsing(batch)))
+        changes = materialize(bronze_changes(inputs.spread_for_parsing(batch), added))
         merge_bronze(warehouse.bronze, changes)
         merge_silver(warehouse.silver, changes)
 

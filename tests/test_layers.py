@@ -5,6 +5,7 @@ import json
 
 import pytest
 
+from haulhouse.audits.loads import payload_fields
 from haulhouse.layers import bronze, gold, quality, silver
 from tests.builders import at, change, instant, raw_frame, raw_row
 from tests.comparing import assert_same, rows_of
@@ -18,6 +19,15 @@ REJECTS = {
     GOOD + GOOD: "malformed",
     GOOD.replace('"', "'"): "malformed",
     "": "malformed",
+    GOOD + ',"x":1': "malformed",
+    GOOD + ',"closed":true} junk': "malformed",
+    GOOD + ",{}": "malformed",
+    GOOD + ",{}]} junk": "malformed",
+    GOOD + '],"x":[1': "malformed",
+    GOOD[:-2] + ',"x":[1,}}': "malformed",
+    '{"value":null},"x":1': "malformed",
+    '{"value": null, "x": 1, "x": 2}': "tombstone",
+    '{"value": "null"}': "no_trip_id",
     '{"value": null}': "tombstone",
     "null": "no_trip_id",
     f"[{GOOD}]": "no_trip_id",
@@ -49,6 +59,32 @@ def test_every_raw_row_is_either_in_bronze_or_rejected_with_its_reason(spark):
     assert dict(rows_of(bronze.rejected_rows(raw), "raw_payload", "reason")) == REJECTS
 
 
+def test_the_profile_leaves_out_what_the_quarantine_calls_malformed(spark):
+    malformed = [raw_row(text) for text, reason in REJECTS.items() if reason == "malformed"]
+    assert payload_fields(raw_frame(spark, *malformed)).isEmpty()
+
+
+def test_all_readers_take_the_last_value_of_a_repeated_key(spark):
+    raw = raw_frame(spark, raw_row(GOOD[:-2] + ', "tonnes": "x", "tonnes": 200, "trip_id": 2}}'))
+    changes = bronze.bronze_changes(raw, {"tonnes": "number"})
+    assert rows_of(changes, "trip_id", "tonnes") == [(2, 200)]
+    assert bronze.rejected_rows(raw).isEmpty()
+    profile = payload_fields(raw).filter("field_name IN ('tonnes', 'trip_id')")
+    assert rows_of(profile, "json_type", "row_count", "share") == [("number", 1, 1)] * 2
+
+
+def test_an_added_field_is_null_unless_it_has_its_type(spark):
+    values = [1.5, "1.5", True, "true", None, ["a"], 'a "b" \\ é']
+    raw = raw_frame(spark, *[change(n, n=v, s=v, b=v) for n, v in enumerate(values)])
+    changes = bronze.bronze_changes(raw, {"n": "number", "s": "string", "b": "boolean"})
+    assert [row[1:] for row in rows_of(changes, "trip_id", "n", "s", "b")] == [
+        tuple(value if type(value) is kind else None for kind in (float, str, bool))
+        for value in values
+    ]
+    with pytest.raises(ValueError, match="not double"):
+        bronze.bronze_changes(raw, {"n": "double"})
+
+
 def test_fields_are_typed_leniently_and_text_is_untouched(changes_of):
     odd = change("7", equipment_id=" t1", operator_id=42, material_type=True, __deleted="True")
     odd |= {"load_timestamp": str(odd["load_timestamp"]), "dump_timestamp": "not set"}
