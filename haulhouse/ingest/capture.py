@@ -12,7 +12,10 @@ from haulhouse.sources import inputs, schemas
 from haulhouse.storage.scratch import work_location
 from haulhouse.streaming import runner
 
-_FLAT_RECORD = f"log_position bigint, key_trip_id bigint, {schemas.CHANGE}, topic string"
+_FLAT_RECORD = (
+    f"log_position bigint, key_trip_id bigint, {schemas.CHANGE}, {schemas.UNDECLARED} string, "
+    "topic string"
+)
 
 
 @dataclass(frozen=True)
@@ -38,7 +41,7 @@ class Capture:
         """One flat record per captured envelope, in a batch or a stream.
 
         A delete becomes the row as it last stood, marked deleted. The tombstone after it is kept,
-        with nothing but its key.
+        with nothing but its key. Every field of the row is passed on, declared or not.
         """
         is_delete = F.col("op") == "d"
         state = F.when(is_delete, F.col("before")).when(~is_delete, F.col("after"))
@@ -58,13 +61,12 @@ class Capture:
 
     def topic_records(self, envelopes: DataFrame) -> DataFrame:
         """The flat records as topics of one partition would hold them, to land without a broker."""
-        return self.unwrap(envelopes).select(
-            "topic",
-            F.col("log_position").alias("record_offset"),
-            F.lit(0).cast("bigint").alias("topic_partition"),
-            F.timestamp_millis("ts_ms").alias("arrived_at"),
-            *schemas.CHANGE_FIELDS,
-        )
+        place = {
+            "record_offset": F.col("log_position"),
+            "topic_partition": F.lit(0).cast("bigint"),
+            "arrived_at": F.timestamp_millis("ts_ms"),
+        }
+        return self.unwrap(envelopes).withColumns(place).drop("log_position", "key_trip_id", "ts_ms")
 
     def start(self, stream: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
         """Unwrap a stream of envelopes, exactly once, into a folder per topic under `location`."""
@@ -73,10 +75,11 @@ class Capture:
         return runner.start(writer, f"{location}/checkpoint", every)
 
 
-def read_captured(spark: SparkSession, location: str) -> DataFrame:
+def read_captured(spark: SparkSession, location: str, undeclared: bool = False) -> DataFrame:
     """The flat records that `Capture.start` has written under `location`."""
     written = spark.read.schema(_FLAT_RECORD).parquet(f"{location}/topics")
-    return written.select("topic", "log_position", "key_trip_id", *schemas.CHANGE_FIELDS)
+    others = [schemas.UNDECLARED] if undeclared else []
+    return written.select("topic", "log_position", "key_trip_id", *schemas.CHANGE_FIELDS, *others)
 
 
 def read_trip_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from functools import cached_property
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from haulhouse import domain, settings
+from haulhouse import domain
 from haulhouse.functions.times import period_start, utc_date, utc_hour
 from haulhouse.functions.trips import is_tombstone
 from haulhouse.operators.ordered import Grouping, Scanner, sum_before
@@ -16,19 +16,17 @@ from haulhouse.sources import inputs, schemas
 from haulhouse.storage.scratch import work_location
 from haulhouse.streaming import runner
 
+# Files of the first size keep a trickle of changes fresh; bulk loads and busy topics need the second.
 RECORDS_PER_FILE = 100
+BULK_RECORDS_PER_FILE = 1_000_000
 FLUSH_SECONDS = 300
+FILES_PER_LOAD = 10_000
+
+LANDED_RECORD = f"{schemas.TOPIC_RECORD}, {schemas.UNDECLARED} string, topic string"
 
 _CLOCK_LEVELS = ("year", "month", "day", "hour")
 _LEVELS = ("topic", *_CLOCK_LEVELS, "topic_partition")
-_LANDED = f"{schemas.TOPIC_RECORD}, topic string, year int, month int, day int, hour int"
-_FILES_PER_RUN = 1000
-
-# On a mounted disk, Hadoop would double the many small files with a checksum file beside each.
-_WITHOUT_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": True,
-}
+_LANDED = f"{LANDED_RECORD}, year int, month int, day int, hour int"
 
 
 def _clock_levels(time: str) -> list[Column]:
@@ -42,12 +40,18 @@ def hourly_folder(topic: Column, time: str) -> Column:
     return F.concat_ws("/", topic, *_clock_levels(time))
 
 
+def file_name(topic: Column, time: str, first_offset: Column | str, extension: str) -> Column:
+    """The path of a file that is named after its `topic_partition` and first offset."""
+    pattern = f"%s/%d-%020d.{extension}"
+    return F.format_string(pattern, hourly_folder(topic, time), "topic_partition", first_offset)
+
+
 @dataclass(frozen=True)
 class LandingArea:
     """Files under `location/files`, in folders by topic, hour of arrival and topic partition.
 
     Without a `file_format` the files are Avro where Spark has its Avro package, and else Parquet.
-    The default file size suits a trickle of changes; raise it to a million for a busy topic.
+    A stream over the area takes at most `files_per_load` files at a time.
     """
 
     spark: SparkSession
@@ -55,6 +59,12 @@ class LandingArea:
     file_format: str | None = None
     records_per_file: int = RECORDS_PER_FILE
     flush_seconds: int = FLUSH_SECONDS
+    files_per_load: int = FILES_PER_LOAD
+
+    @property
+    def files(self) -> str:
+        """The folder of the landed files."""
+        return f"{self.location}/files"
 
     @cached_property
     def format(self) -> str:
@@ -70,24 +80,20 @@ class LandingArea:
     def start(
         self, records: DataFrame, topic: str = domain.TRIP_TOPIC, continuous: bool = False
     ) -> StreamingQuery:
-        """Land each record exactly once, under its own `topic` column or else the given topic."""
-        if "topic" not in records.columns:
-            records = records.withColumn("topic", F.lit(topic))
-        # A folder's records meet in one task so that its files fill up, but only those from one run
-        # of offsets and one input split, so that neither a burst nor a flood of copies piles up.
-        offset_run = F.expr(f"record_offset div {self.records_per_file * _FILES_PER_RUN:d}")
-        writer = (
-            records.withColumns(dict(zip(_CLOCK_LEVELS, _clock_levels("arrived_at"))))
-            .withColumn("_split", F.spark_partition_id())
-            .repartition(settings.shuffle_partitions(self.spark), *_LEVELS, offset_run, "_split")
-            .drop("_split")
-            .writeStream.format(self.format)
-            .partitionBy(*_LEVELS)
-            .options(path=f"{self.location}/files", maxRecordsPerFile=self.records_per_file)
-        )
+        """Land each record exactly once, under its own `topic` column or else the given topic.
+
+        Columns beyond the declared ones are landed together as JSON, so all files have one schema.
+        """
+        declared = [*schemas.TOPIC_FIELDS, schemas.UNDECLARED, "topic"]
+        others = [records[f"`{name}`"] for name in records.columns if name not in declared]
+        defaults = {
+            "topic": F.lit(topic),
+            schemas.UNDECLARED: F.to_json(F.struct(*others)) if others else F.lit(None).cast("string"),
+        }
+        missing = {name: value for name, value in defaults.items() if name not in records.columns}
+        writer = self._writer(records.withColumns(missing).select(declared))
         every = f"{self.flush_seconds} seconds" if continuous else None
-        with settings.overridden(self.spark, _WITHOUT_CHECKSUM_FILES):
-            return runner.start(writer, f"{self.location}/checkpoint", every)
+        return runner.start(writer, f"{self.location}/checkpoint", every)
 
     def read(self) -> DataFrame:
         """The committed records, each with its `landing_hour` and `file_name`."""
@@ -95,13 +101,29 @@ class LandingArea:
 
     def stream(self) -> DataFrame:
         """The same rows as `read` gives, as a stream."""
-        return self._load(self.spark.readStream)
+        return self._load(self.spark.readStream.option("maxFilesPerTrigger", self.files_per_load))
+
+    def _writer(self, records: DataFrame) -> DataStreamWriter:
+        # A folder's records meet in one task so that its files fill up. Adaptive execution splits
+        # only those folders that a burst or a flood of copies has made too large for that.
+        return (
+            records.withColumns(dict(zip(_CLOCK_LEVELS, _clock_levels("arrived_at"))))
+            .hint("rebalance", *_LEVELS)
+            .writeStream.format(self.format)
+            .partitionBy(*_LEVELS)
+            .options(path=self.files, maxRecordsPerFile=self.records_per_file)
+        )
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        files = reader.format(self.format).schema(_LANDED).load(f"{self.location}/files")
+        files = reader.format(self.format).schema(_LANDED).load(self.files)
         hour = F.expr("make_timestamp(year, month, day, hour, 0, 0, 'UTC')")
         name = F.substring_index("_metadata.file_path", "/", -len(_LEVELS) - 1)
-        return files.withColumns({"landing_hour": hour, "file_name": name})
+        return self._with_lineage(files, name, hour)
+
+    @staticmethod
+    def _with_lineage(files: DataFrame, name: Column, hour: Column) -> DataFrame:
+        split = F.col("_metadata.file_block_start")
+        return files.withColumns({"landing_hour": hour, "file_name": name, "split_start": split})
 
 
 def folder_contents(landed: DataFrame) -> DataFrame:
@@ -140,8 +162,7 @@ def expected_files(
         )
 
     files = Grouping.measure(offsets, *flush).apply(offsets, cut_into_files)
-    folder = hourly_folder(F.lit(topic), "period_start")
-    name = F.format_string("%s/%d-%020d.avro", folder, "topic_partition", "first_offset")
+    name = file_name(F.lit(topic), "period_start", "first_offset", "avro")
     closed_by = F.when(F.col("records") == records_per_file, "size").otherwise("time")
     return files.select(
         name.alias("file_name"),
@@ -153,9 +174,9 @@ def expected_files(
     )
 
 
-def land_available(records: DataFrame) -> LandingArea:
+def land_available(records: DataFrame, kind: type[LandingArea] = LandingArea, **options) -> LandingArea:
     """A fresh landing area holding the records that a stream has available now."""
-    area = LandingArea(records.sparkSession, work_location(records.sparkSession, "landing"))
+    area = kind(records.sparkSession, work_location(records.sparkSession, "landing"), **options)
     area.start(records).awaitTermination()
     return area
 

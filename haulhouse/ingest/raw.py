@@ -1,13 +1,18 @@
 """The raw table: loading landing files into it, and compacting it."""
 
+from dataclasses import replace
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulhouse import settings
+from haulhouse.functions.payloads import merged_objects
 from haulhouse.functions.times import utc_date
 from haulhouse.functions.trips import is_tombstone
-from haulhouse.ingest.landing import LandingArea, land_available
+from haulhouse.ingest.landing import BULK_RECORDS_PER_FILE, LandingArea, land_available
+from haulhouse.ingest.named_landing import NamedLandingArea, origin_of
 from haulhouse.layers.bronze import parse_payloads
 from haulhouse.operators.merge import append, latest_per_key
 from haulhouse.sources import inputs, schemas
@@ -16,23 +21,29 @@ from haulhouse.storage.tables import Table
 from haulhouse.storage.warehouse import Warehouse
 from haulhouse.streaming import runner
 
+SNAPSHOT_FILE = "snapshot"
+
 _RECORD = ("file_name", "row_number")
 _LAST_LOAD = "last_load"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
+def _payload(undeclared: Column) -> Column:
+    declared = F.to_json(F.struct(*schemas.CHANGE_FIELDS), {"ignoreNullFields": "false"})
+    value = F.when(is_tombstone(), "null").otherwise(merged_objects(declared, undeclared))
+    return F.concat(F.lit('{"value":'), value, F.lit("}")).alias("raw_payload")
+
+
 def raw_rows(landed: DataFrame, load_time: Column) -> DataFrame:
     """Records read straight from landing files, as JSON payloads with their lineage."""
-    value = F.when(~is_tombstone(), F.struct(*schemas.CHANGE_FIELDS))
-    payload = F.to_json(F.struct(value.alias("value")), {"ignoreNullFields": "false"})
     # The sink bounds the records in a file, so numbering them in one task is safe. The same shuffle
     # gathers thousands of tiny input files into a few large ones.
-    in_file = Window.partitionBy("file_name").orderBy("place")
+    in_file = Window.partitionBy("file_name").orderBy("split_start", "place")
     return (
         landed.withColumn("place", F.monotonically_increasing_id())
         .withColumn("row_number", F.row_number().over(in_file).cast("bigint"))
         .select(
-            payload.alias("raw_payload"),
+            _payload(F.col(schemas.UNDECLARED)),
             *_RECORD,
             load_time.alias("ingested_at"),
             "topic_partition",
@@ -42,6 +53,24 @@ def raw_rows(landed: DataFrame, load_time: Column) -> DataFrame:
     )
 
 
+def load_snapshot(table: Table, export: DataFrame, taken_at: datetime) -> None:
+    """Append each exported trip as a live raw row, unless the table already has its snapshot.
+
+    The rows have no offset, so any change with the same load time is newer.
+    """
+    if SNAPSHOT_FILE in table.snapshot().properties:
+        return
+    as_sent = {name: F.unix_micros(name) for name in schemas.TIME_FIELDS}
+    rows = export.withColumns({**as_sent, "__deleted": F.lit("false")}).select(
+        _payload(F.lit("{}")),
+        F.lit(SNAPSHOT_FILE).alias("file_name"),
+        F.col("trip_id").alias("row_number"),
+        F.lit(taken_at).alias("ingested_at"),
+        F.lit(None).cast("bigint").alias("record_offset"),
+    )
+    append(table, rows, {SNAPSHOT_FILE: taken_at.isoformat()})
+
+
 def start_loading(
     area: LandingArea, table: Table, load_time: Column | None = None, every: str | None = None
 ) -> StreamingQuery:
@@ -56,16 +85,16 @@ def start_loading(
         if table.snapshot().properties.get(_LAST_LOAD) != batch_id:
             append(table, raw_rows(batch, load_time), {_LAST_LOAD: batch_id})
 
-    writer = runner.for_each_batch(area.stream(), load)
+    # Spark would look up each file of a batch in a task of its own, which outweighs the load.
+    listing = {_LISTING_TASKS: area.spark.sparkContext.defaultParallelism}
+    stream = replace(area, spark=settings.side_session(area.spark, listing)).stream()
+    writer = runner.for_each_batch(stream, load)
     return runner.start(writer, f"{table.location}/checkpoint", every)
 
 
 def load_available(area: LandingArea, table: Table, load_time: Column | None = None) -> None:
     """Load the files that have landed so far. Even without any, the table exists afterwards."""
-    # Spark would look up each file of a backlog in a task of its own, which outweighs the load.
-    listing = {_LISTING_TASKS: area.spark.sparkContext.defaultParallelism}
-    with settings.overridden(area.spark, listing):
-        start_loading(area, table, load_time).awaitTermination()
+    start_loading(area, table, load_time).awaitTermination()
     if not table.snapshot().exists:
         table.overwrite(raw_rows(area.read().limit(0), F.current_timestamp()))
 
@@ -105,7 +134,8 @@ def compact_by_day(raw: DataFrame, location: str) -> DataFrame:
 
 def load_raw_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic, load the files into the raw table and read key fields back from the JSON."""
-    area = land_available(inputs.read_topic_stream(spark, data_dir))
+    records = inputs.read_topic_stream(spark, data_dir)
+    area = land_available(records, records_per_file=BULK_RECORDS_PER_FILE)
     table = Warehouse.fresh(spark).raw
     load_available(area, table)
     return parse_payloads(table.read()).select(
@@ -120,6 +150,23 @@ def load_raw_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def landing_offset_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the topic in files named by offset, load them and trace each raw row to its origin."""
+    area = land_available(inputs.read_topic_stream(spark, data_dir), NamedLandingArea)
+    table = Warehouse.fresh(spark).raw
+    load_available(area, table)
+    origin = origin_of("file_name", area.format)
+    return parse_payloads(table.read()).select(
+        "topic_partition",
+        "record_offset",
+        *_RECORD,
+        origin["landing_hour"].alias("landing_hour"),
+        origin["topic_partition"].alias("file_partition"),
+        origin["start_offset"].alias("start_offset"),
+        F.col("trip_id").alias("payload_trip_id"),
+    )
+
+
 def raw_compaction_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the raw table as daily files without reloaded copies, and account for every row."""
     return compact_by_day(inputs.RAW.read(spark, data_dir), work_location(spark, "daily-raw"))

@@ -1,9 +1,11 @@
 """Where a stream comes from: arriving files or a Kafka topic.
 
-Both kinds of feed give the same declared columns, so a job does not know which one it reads.
+Both kinds of feed give the same declared columns, so a job does not know which one it reads. A feed
+of JSON also passes on each row's other fields, as one JSON object in `undeclared`, so a column that
+is added to the source table flows through a running stream.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -11,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.avro.functions import from_avro
 
+from haulhouse.functions.payloads import evaluated_once, other_fields
 from haulhouse.sources import schemas
+from haulhouse.sources.schemas import UNDECLARED
 
 # A schema registry puts one marker byte and a four-byte schema id before each Avro message.
 _REGISTRY_HEADER_BYTES = 5
@@ -21,6 +25,9 @@ _MESSAGE_ENVELOPE = (
     f"op string, before struct<{schemas.TRIP}>, after struct<{schemas.TRIP}>, ts_ms bigint"
 )
 _PARTITIONS_PER_OFFSET = 1 << 16
+_STATES = ("before", "after")
+_ANY_OBJECT = "map<string, variant>"
+_FAIL_FAST = {"mode": "FAILFAST", "timeZone": "UTC"}
 
 
 class Feed(Protocol):
@@ -41,9 +48,9 @@ class FileFeed:
     file_format: str = "parquet"
     files_per_batch: int | None = None
 
-    def stream(self, spark: SparkSession, schema: str) -> DataFrame:
+    def stream(self, spark: SparkSession, schema: str, read_as: str | None = None) -> DataFrame:
         """The files as a stream with the given schema."""
-        reader = spark.readStream.format(self.file_format).schema(schema)
+        reader = spark.readStream.format(read_as or self.file_format).schema(schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         parent, slash, name = self.location.rstrip("/").rpartition("/")
@@ -53,23 +60,34 @@ class FileFeed:
 
     def envelopes(self, spark: SparkSession) -> DataFrame:
         """The files read as database change envelopes."""
-        return self.stream(spark, schemas.ENVELOPE)
+        if self.file_format != "json":
+            return self.stream(spark, schemas.ENVELOPE)
+        return self._json_lines(spark, _json_envelope(F.col("value"), schemas.ENVELOPE))
 
     def records(self, spark: SparkSession) -> DataFrame:
         """The files read as flat topic records."""
-        return self.stream(spark, schemas.TOPIC_RECORD)
+        if self.file_format != "json":
+            return self.stream(spark, schemas.TOPIC_RECORD)
+        record = _json_record(F.col("value"), schemas.TOPIC_RECORD, schemas.TOPIC_FIELDS)
+        return self._json_lines(spark, record)
 
     def raw_rows(self, spark: SparkSession) -> DataFrame:
         """The files read as rows of the raw table."""
         return self.stream(spark, schemas.RAW_ROW)
 
+    def _json_lines(self, spark: SparkSession, row: Column) -> DataFrame:
+        lines = self.stream(spark, "value string", read_as="text").filter("trim(value) != ''")
+        return lines.select(F.inline(F.array(row)))
+
 
 @dataclass(frozen=True)
 class KafkaFeed:
     """Kafka topics called `<prefix>.<schema>.<table>`. Needs Spark's Kafka package.
 
-    Keys and values are JSON unless `avro_schemas` gives the writer's schema for "key" or "value";
-    those are then read as registry-framed Avro, which needs Spark's Avro package.
+    Keys and values are JSON, bare or wrapped as {"schema": ..., "payload": ...}, unless
+    `avro_schemas` gives the writer's schema for "key" or "value"; those are then read as
+    registry-framed Avro, which needs Spark's Avro package. A message of any other shape stops the
+    stream, since it would otherwise pass for a tombstone.
     """
 
     servers: str
@@ -91,26 +109,27 @@ class KafkaFeed:
         A tombstone has no value, so its table and position come from the message itself. A trip
         stays in one partition, where offsets follow the order of the database log.
         """
-        value = self._decoded("value", _MESSAGE_ENVELOPE)
+        from_json = _json_envelope(_json_body("value"), _MESSAGE_ENVELOPE)
         topic_parts = F.split("topic", r"\.")
-        return messages.select(
+        return self._decoded(messages, from_json, required="op").select(
             (F.col("offset") * _PARTITIONS_PER_OFFSET + F.col("partition")).alias("log_position"),
-            self._decoded("key", _MESSAGE_KEY)["trip_id"].alias("trip_id"),
-            *[value[name].alias(name) for name in ("op", "before", "after")],
+            "trip_id",
+            *[f"content.{name}" for name in ("op", *_STATES)],
             F.element_at(topic_parts, -2).alias("source_schema"),
             F.element_at(topic_parts, -1).alias("source_table"),
-            F.coalesce(value["ts_ms"], F.unix_millis("timestamp")).alias("ts_ms"),
+            F.coalesce("content.ts_ms", F.unix_millis("timestamp")).alias("ts_ms"),
         )
 
     def decode_records(self, messages: DataFrame) -> DataFrame:
         """Kafka messages as flat records; a tombstone keeps only its key."""
-        value = self._decoded("value", schemas.CHANGE)
-        return messages.select(
+        from_json = _json_record(_json_body("value"), schemas.CHANGE, schemas.CHANGE_FIELDS)
+        decoded = self._decoded(messages, from_json, required="__deleted")
+        return decoded.withColumn("content", F.col("content").dropFields("trip_id")).select(
             F.col("offset").alias("record_offset"),
             F.col("partition").cast("bigint").alias("topic_partition"),
             F.col("timestamp").alias("arrived_at"),
-            self._decoded("key", _MESSAGE_KEY)["trip_id"].alias("trip_id"),
-            *[value[name].alias(name) for name in (*schemas.TRIP_ATTRIBUTES, "__deleted")],
+            "trip_id",
+            "content.*",
         )
 
     def _messages(self, spark: SparkSession) -> DataFrame:
@@ -122,8 +141,38 @@ class KafkaFeed:
         }
         return spark.readStream.format("kafka").options(**options).load()
 
-    def _decoded(self, part: str, schema: str) -> Column:
-        if part in self.avro_schemas:
-            body = F.substr(part, F.lit(_REGISTRY_HEADER_BYTES + 1))
-            return from_avro(body, self.avro_schemas[part])
-        return F.from_json(F.col(part).cast("string"), schema, {"mode": "FAILFAST"})
+    def _decoded(self, messages: DataFrame, from_json: Column, required: str) -> DataFrame:
+        """Add the key's `trip_id` and the value's `content`, which must have a `required` field."""
+        key = self._part("key", F.from_json(_json_body("key"), _MESSAGE_KEY, _FAIL_FAST))["trip_id"]
+        content = F.col("content")
+        is_known = key.isNotNull() & (content.isNull() | content[required].isNotNull())
+        complaint = f"Message %d of %s/%d lacks trip_id in its key or {required} in its value"
+        refusal = F.raise_error(F.format_string(complaint, "offset", "topic", "partition"))
+        decoded = messages.withColumn("content", evaluated_once(self._part("value", from_json)))
+        return decoded.withColumn("trip_id", evaluated_once(F.when(is_known, key).otherwise(refusal)))
+
+    def _part(self, part: str, from_json: Column) -> Column:
+        if part not in self.avro_schemas:
+            return from_json
+        return from_avro(F.substr(part, F.lit(_REGISTRY_HEADER_BYTES + 1)), self.avro_schemas[part])
+
+
+def _json_body(part: str) -> Column:
+    """A key or value as JSON text, without the wrapper that carries its schema."""
+    text = F.col(part).cast("string")
+    is_wrapped = F.array_sort(F.json_object_keys(text)) == F.lit(["payload", "schema"])
+    return F.when(is_wrapped, F.get_json_object(text, "$.payload")).otherwise(text)
+
+
+def _json_record(text: Column, schema: str, declared: Sequence[str]) -> Column:
+    others = other_fields(F.from_json(text, _ANY_OBJECT), declared)
+    return F.from_json(text, schema, _FAIL_FAST).withField(UNDECLARED, others)
+
+
+def _json_envelope(text: Column, schema: str) -> Column:
+    envelope = F.from_json(text, schema, _FAIL_FAST)
+    states = F.from_json(text, ", ".join(f"{state} {_ANY_OBJECT}" for state in _STATES), _FAIL_FAST)
+    for state in _STATES:
+        others = other_fields(states[state], schemas.CHANGE_FIELDS)
+        envelope = envelope.withField(f"{state}.{UNDECLARED}", others)
+    return envelope

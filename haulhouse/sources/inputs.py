@@ -35,6 +35,7 @@ RAW = InputTable("raw_haulage_trips", schemas.RAW_ROW)
 TRUCKS = InputTable("truck_roster", schemas.TRUCK_ROSTER)
 OPERATORS = InputTable("operator_roster", schemas.OPERATOR_ROSTER)
 SITES = InputTable("site_locations", schemas.SITE_LOCATIONS)
+OPENINGS = InputTable("stockpile_openings", schemas.STOCKPILE_OPENINGS)
 
 
 def spread_for_parsing(scan: DataFrame, in_portions: bool = False) -> DataFrame:

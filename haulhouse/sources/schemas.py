@@ -22,6 +22,10 @@ CHANGE_FIELDS = (*TRIP_FIELDS, "__deleted")
 
 # The order of a trip's records on the topic.
 TOPIC_ORDER = ("record_offset", "topic_partition")
+TOPIC_FIELDS = (*TOPIC_ORDER, "arrived_at", *CHANGE_FIELDS)
+
+# The column in which a change carries its other fields, as one JSON object.
+UNDECLARED = "undeclared"
 
 
 def _columns(types: dict[str, str]) -> str:
@@ -42,3 +46,4 @@ RAW_ROW = "raw_payload string, file_name string, row_number bigint, ingested_at
 TRUCK_ROSTER = "equipment_id string, truck_model string, rated_tonnes int"
 OPERATOR_ROSTER = "operator_id string, hired_on date"
 SITE_LOCATIONS = "location_id string, mine_area string, location_role string"
+STOCKPILE_OPENINGS = "location_id string, opening_tonnes bigint"

@@ -7,9 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from haulhouse.audits.loads import file_loads
+from haulhouse.audits.published import deleted_trips
 from haulhouse.ingest.capture import Capture, read_captured, read_trip_changes
 from haulhouse.ingest.landing import LandingArea, folder_contents
-from haulhouse.ingest.raw import compact_by_day, load_available, load_raw_from_landing
+from haulhouse.ingest.named_landing import NamedLandingArea
+from haulhouse.ingest.raw import (
+    compact_by_day,
+    landing_offset_lineage,
+    load_available,
+    load_raw_from_landing,
+)
 from haulhouse.ingest.replica import Replica
 from haulhouse.sources import inputs, schemas
 from haulhouse.sources.feeds import FileFeed, KafkaFeed
@@ -68,6 +76,105 @@ def test_lineage_points_at_the_record_in_its_file(spark, tmp_path, warehouse):
         assert stored["record_offset"][number - 1].as_py() == offset
 
 
+def landed(spark, folder, *files, kind=LandingArea, **options):
+    """A landing area after some more files of topic records have arrived."""
+    for records in files:
+        deliver(folder / "inbox", arrow(schemas.TOPIC_RECORD, records))
+    area = kind(spark, str(folder / "a landing"), "parquet", **options)
+    area.start(FileFeed(str(folder / "inbox")).records(spark)).awaitTermination()
+    return area
+
+
+def test_input_splits_add_no_files_but_a_flood_is_spread(spark, tmp_path, configure):
+    def files(name, *portions):
+        return len(landed(spark, tmp_path / name, *portions, records_per_file=10**6).read().inputFiles())
+
+    records = [record(offset, change(), partition=offset % 3) for offset in range(60)]
+    assert files("whole", records) == files("dealt", *(records[n::4] for n in range(4))) == 3
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    assert files("flood", *[records[:1] * 5_000] * 4) > 1
+
+
+def test_a_backlog_is_drained_in_bounded_loads(spark, tmp_path, warehouse):
+    records = [record(offset, change()) for offset in range(10)]
+    area = landed(spark, tmp_path, records, records_per_file=2, files_per_load=2)
+    load_available(area, warehouse.raw)
+    assert warehouse.raw.snapshot().version == 3
+    assert rows_of(warehouse.raw.read(), "record_offset") == [(offset,) for offset in range(10)]
+
+
+def test_named_files_survive_stops_and_serve_the_audits(spark, tmp_path, warehouse, stopped_before):
+    def run(*files):
+        area = landed(spark, tmp_path, *files, kind=NamedLandingArea, records_per_file=3)
+        load_available(area, warehouse.raw)
+        return area
+
+    markers = {8: "false", 9: "false", 10: "true", 11: "false", 12: "false"}
+    records = [record(offset, change(__deleted=marker)) for offset, marker in markers.items()]
+    run(records[2::-1] + records[:1])
+    with stopped_before("offsets"):
+        run(records[1:])
+    area = run()
+
+    folder = Path(area.files, "minecdc.dispatch.haulage_trips/2025/04/01/12")
+    starts = (8, 9, 11, 12)
+    assert sorted(file.name for file in folder.iterdir()) == [f"0-{n:020d}.parquet" for n in starts]
+    raw = warehouse.raw.read()
+    assert rows_of(raw, "record_offset", "row_number") == list(zip(markers, (1, 1, 2, 1, 1)))
+    origins = rows_of(file_loads(raw, "parquet"), "landing_hour", "topic_partition", "start_offset")
+    assert origins == [(at("12:00"), 0, start) for start in starts]
+    assert rows_of(deleted_trips(raw), "delete_row_number", "restored") == [(2, True)]
+
+
+def test_every_raw_row_shows_its_place_on_the_topic(spark, messy_dir):
+    topic = inputs.TOPIC.read(spark, messy_dir).distinct()
+    sent = rows_of(topic, "topic_partition", "record_offset", "arrived_at", "trip_id", "__deleted")
+    traced = landing_offset_lineage(spark, messy_dir).toArrow()
+    assert rows_of(traced, "file_partition", "record_offset", "landing_hour", "payload_trip_id") == [
+        (partition, offset, arrived.replace(minute=0, second=0, microsecond=0), marker and trip_id)
+        for partition, offset, arrived, trip_id, marker in sent
+    ]
+    order = ["landing_hour", "file_partition", "start_offset", "row_number"]
+    for _, folder in traced.to_pandas().sort_values(order).groupby(order[:2]):
+        assert folder.record_offset.is_monotonic_increasing
+        for start, file in folder.groupby("start_offset"):
+            assert file.row_number.tolist() == list(range(1, len(file) + 1)) and len(file) <= 100
+            assert file.record_offset.min() == start
+
+
+def test_new_source_columns_flow_through_a_running_stream(spark, tmp_path, warehouse):
+    def send(position, **new):
+        after = {name: value for name, value in change(**new).items() if name != "__deleted"}
+        envelope = {"log_position": position, "trip_id": 1, "op": "u", "after": after, "ts_ms": 5}
+        table = {"source_schema": "dispatch", "source_table": "haulage_trips"}
+        (tmp_path / "draft").write_text(json.dumps(envelope | table))
+        (tmp_path / "draft").rename(inbox / f"{position}.json")
+        running.processAllAvailable()
+
+    (inbox := tmp_path / "inbox").mkdir()
+    area = LandingArea(spark, str(tmp_path / "landing"), flush_seconds=1)
+    records = Capture().topic_records(FileFeed(str(inbox), "json").envelopes(spark))
+    running, new = area.start(records, continuous=True), {"t": 7, "note": "7", "x": [{"y": None}]}
+    try:
+        send(1)
+        send(2, **new)
+    finally:
+        running.stop()
+    load_available(area, warehouse.raw)
+    loaded = rows_of(warehouse.raw.read(), "record_offset", "raw_payload")
+    assert [json.loads(text)["value"] for _, text in loaded] == [change(), change(**new)]
+
+
+def test_columns_of_a_wider_schema_are_landed_too(spark, tmp_path, warehouse):
+    wider = f"{schemas.TOPIC_RECORD}, tonnes double"
+    deliver(tmp_path / "inbox", arrow(wider, [record(1, change(tonnes=9.5)), record(2, change())]))
+    area = LandingArea(spark, str(tmp_path / "landing"))
+    area.start(FileFeed(str(tmp_path / "inbox")).stream(spark, wider)).awaitTermination()
+    load_available(area, warehouse.raw)
+    loaded = rows_of(warehouse.raw.read(), "record_offset", "raw_payload")
+    assert [json.loads(text)["value"] for _, text in loaded] == [change(tonnes=9.5), change()]
+
+
 def test_payloads_give_back_the_landed_records(spark, messy_dir):
     topic = inputs.TOPIC.read(spark, messy_dir).collect()
     sent = {(row.record_offset, row.topic_partition): row for row in topic}
@@ -116,12 +223,27 @@ def kafka_messages(spark, *values):
 def test_kafka_records_match_the_declared_schema(spark):
     decoded = KafkaFeed("unused", "a.b.s.t").decode_records(kafka_messages(spark, change(), None))
     expected = [record(0, change(), "09:00", 2), record(1, {"trip_id": 1}, "09:00", 2)]
-    assert_same(decoded, frame(spark, schemas.TOPIC_RECORD, expected))
+    assert_same(decoded.drop(schemas.UNDECLARED), frame(spark, schemas.TOPIC_RECORD, expected))
+
+
+def test_a_message_wrapped_with_its_schema_is_unwrapped(spark):
+    wrapped = [{"schema": {}, "payload": change(tonnes=9)}, {"schema": None, "payload": None}]
+    decoded = KafkaFeed("unused", "a.b.s.t").decode_records(kafka_messages(spark, *wrapped))
+    shown = rows_of(decoded, "record_offset", "trip_id", "__deleted", schemas.UNDECLARED)
+    assert shown == [(0, 1, "false", '{"tonnes":9}'), (1, 1, None, None)]
+
+
+@pytest.mark.parametrize("decode", [KafkaFeed.decode_records, KafkaFeed.decode_envelopes])
+def test_a_message_of_another_shape_is_refused(spark, decode):
+    decoded = decode(KafkaFeed("unused", "a.b.s.t"), kafka_messages(spark, {"row": change()}))
+    with pytest.raises(Exception, match="Message 0 of a.b.s.t/2 lacks"):
+        decoded.count()
 
 
 def test_a_kafka_tombstone_keeps_its_table_and_follows_its_delete(spark):
     messages = kafka_messages(spark, {"op": "d", "before": change(), "ts_ms": 5}, None)
     envelopes = KafkaFeed("unused", "a.b.s.t").decode_envelopes(messages)
-    assert envelopes.dtypes == frame(spark, schemas.ENVELOPE, []).dtypes
+    declared = {state: F.col(state).dropFields(schemas.UNDECLARED) for state in ("before", "after")}
+    assert envelopes.withColumns(declared).dtypes == frame(spark, schemas.ENVELOPE, []).dtypes
     flat = rows_of(Capture(["s.t"]).unwrap(envelopes), "log_position", "operator_id", "__deleted")
     assert [row[1:] for row in flat] == [("O1", "true"), (None, None)]
