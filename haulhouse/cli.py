@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from haulhouse import domain, settings
 from haulhouse.ingest import landing
 from haulhouse.ingest.capture import Capture
+from haulhouse.ingest.named_landing import NamedLandingArea
 from haulhouse.ingest.raw import start_loading
 from haulhouse.jobs import find_jobs
 from haulhouse.models import predictions
 from haulhouse.models.effects import EffectsModel
 from haulhouse.plans import medallion
-from haulhouse.plans.end_to_end import run_chain
+from haulhouse.plans.end_to_end import bootstrap, run_chain
+from haulhouse.plans.purge import purge_deleted
 from haulhouse.sources import inputs, schemas
 from haulhouse.sources.feeds import Feed, FileFeed, KafkaFeed
 from haulhouse.sources.trips import read_trips, read_trucks
@@ -71,27 +73,35 @@ def run_job(args: Namespace) -> None:
 def rebuild(args: Namespace) -> None:
     """Rebuild bronze, silver and gold from the raw table, and report on each table."""
     warehouse = _warehouse(args)
-    medallion.rebuild(warehouse, _raw(args, warehouse))
+    medallion.rebuild(warehouse, _raw(args, warehouse), dict(args.add_field))
     _deliver(medallion.health_report(warehouse))
 
 
 def update(args: Namespace) -> None:
     """Merge new raw rows into bronze and silver and rebuild gold. Run it again after a stop."""
     warehouse = _warehouse(args)
-    medallion.update(warehouse, _raw(args, warehouse), through=args.through)
+    raw = _raw(args, warehouse, unread_only=True)
+    medallion.update(warehouse, raw, through=args.through, added=dict(args.add_field))
 
 
 def backfill(args: Namespace) -> None:
     """Merge a range of loads that the high-water marks skipped."""
     warehouse = _warehouse(args)
-    medallion.backfill(warehouse, _raw(args, warehouse), args.start, args.end)
+    medallion.backfill(warehouse, _raw(args, warehouse), args.start, args.end, dict(args.add_field))
 
 
 def refresh(args: Namespace) -> None:
-    """Bring the gold truck table in line with silver, and report the rows that changed."""
+    """Bring both gold tables in line with silver, and report the truck rows that changed."""
+    medallion.refresh_gold_material(_warehouse(args))
     _deliver(medallion.refresh_gold_truck(_warehouse(args)), args.output)
 
 
+def purge(args: Namespace) -> None:
+    """Remove the trips deleted at the source from all layers but raw, and report each date."""
+    warehouse = _warehouse(args)
+    _deliver(purge_deleted(warehouse, _raw(args, warehouse)), args.output)
+
+
 def check(args: Namespace) -> int:
     """Run the data checks on bronze and silver; exit with 1 if any fails."""
     results = medallion.check_layers(_warehouse(args))
@@ -118,12 +128,18 @@ def load(args: Namespace) -> None:
 def merge(args: Namespace) -> None:
     """Merge files of raw rows into bronze and silver as they arrive."""
     raw = FileFeed(args.raw).raw_rows(_spark())
-    start_merging(_warehouse(args), raw, args.every).awaitTermination()
+    start_merging(_warehouse(args), raw, args.every, dict(args.add_field)).awaitTermination()
 
 
 def chain(args: Namespace) -> None:
     """Take the available change envelopes all the way to gold, and report the checks."""
-    _deliver(run_chain(_feed(args), _capture(args), _landing(args), _warehouse(args)))
+    _deliver(run_chain(*_chain(args)))
+
+
+def start_from_export(args: Namespace) -> None:
+    """Load an export of the source table through the layers, then run the chain on top of it."""
+    export = _spark().read.schema(schemas.EXPORTED_TRIP).parquet(args.export)
+    _deliver(bootstrap(export, args.taken_at, *_chain(args)))
 
 
 def follow(args: Namespace) -> None:
@@ -174,12 +190,16 @@ def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse(_spark(), args.warehouse, dict(zip(LAYERS, LAYERS)) | dict(args.namespace))
 
 
-def _raw(args: Namespace, warehouse: Warehouse) -> DataFrame:
+def _raw(args: Namespace, warehouse: Warehouse, unread_only: bool = False) -> DataFrame:
     if not args.raw:
-        return warehouse.raw.read()
+        return warehouse.recent_raw() if unread_only else warehouse.raw.read()
     return inputs.spread_for_parsing(_spark().read.schema(schemas.RAW_ROW).parquet(args.raw))
 
 
+def _chain(args: Namespace) -> tuple:
+    return _feed(args), _capture(args), _landing(args), _warehouse(args), dict(args.add_field)
+
+
 def _feed(args: Namespace) -> Feed:
     if args.kafka:
         files = {"key": args.avro_key_schema, "value": args.avro_value_schema}
@@ -193,9 +213,14 @@ def _capture(args: Namespace) -> Capture:
 
 
 def _landing(args: Namespace) -> landing.LandingArea:
-    return landing.LandingArea(
-        _spark(), args.landing, args.landing_format, args.records_per_file, args.flush_seconds
-    )
+    kind = NamedLandingArea if args.offset_names else landing.LandingArea
+    sizes = (args.records_per_file, args.flush_seconds, args.files_per_load)
+    return kind(_spark(), args.landing, args.landing_format, *sizes)
+
+
+def _typed_field(text: str) -> tuple[str, str]:
+    name, _, json_type = text.partition("=")
+    return name, json_type or "string"
 
 
 def _utc_time(text: str) -> datetime:
@@ -212,12 +237,21 @@ def _layer_namespace(text: str) -> tuple[str, str]:
 
 def _shared_options() -> dict[str, ArgumentParser]:
     names = ("data", "output", "warehouse", "raw", "feed", "capture", "landing", "every", "model")
-    groups = {name: ArgumentParser(add_help=False) for name in names}
+    groups = {name: ArgumentParser(add_help=False) for name in (*names, "fields")}
     groups["data"].add_argument("--data", required=True, help="folder of input tables")
     groups["output"].add_argument("--output", help="new folder for the result; default: print some")
     groups["raw"].add_argument("--raw", help="Parquet raw rows; default: the warehouse's own")
     groups["every"].add_argument("--every", help='run until stopped, such as every "5 minutes"')
 
+    groups["fields"].add_argument(
+        "--add-field",
+        type=_typed_field,
+        action="append",
+        default=[],
+        metavar="NAME=TYPE",
+        help="a payload field to keep in bronze and silver: a string, number or boolean",
+    )
+
     option = groups["warehouse"].add_argument
     option("--warehouse", required=True, help="folder of the stored tables")
     option("--namespace", type=_layer_namespace, action="append", default=[], metavar="LAYER=NAME")
@@ -241,6 +275,8 @@ def _shared_options() -> dict[str, ArgumentParser]:
     option("--landing-format", help="default: Avro where available, else Parquet")
     option("--records-per-file", type=int, default=landing.RECORDS_PER_FILE)
     option("--flush-seconds", type=int, default=landing.FLUSH_SECONDS)
+    option("--files-per-load", type=int, default=landing.FILES_PER_LOAD)
+    option("--offset-names", action="store_true", help="name files by partition and first offset")
 
     option = groups["model"].add_argument
     option("kind", choices=MODELS)
@@ -262,13 +298,14 @@ def _parser() -> ArgumentParser:
     option = command("run", run_job, "data", "output")
     option("job", choices=find_jobs(), metavar="JOB")
 
-    command("rebuild", rebuild, "warehouse", "raw")
-    option = command("update", update, "warehouse", "raw")
+    command("rebuild", rebuild, "warehouse", "raw", "fields")
+    option = command("update", update, "warehouse", "raw", "fields")
     option("--through", type=str.upper, choices=(BRONZE, SILVER, GOLD), default=GOLD)
-    option = command("backfill", backfill, "warehouse", "raw")
+    option = command("backfill", backfill, "warehouse", "raw", "fields")
     option("--start", type=_utc_time, required=True, help="first load time, in UTC")
     option("--end", type=_utc_time, required=True, help="load time to stop before, in UTC")
     command("refresh", refresh, "warehouse", "output")
+    command("purge", purge, "warehouse", "raw", "output")
     command("check", check, "warehouse")
 
     option = command("capture", capture, "feed", "capture", "every")
@@ -276,9 +313,13 @@ def _parser() -> ArgumentParser:
     option = command("land", land, "feed", "landing")
     option("--continuous", action="store_true", help="run until stopped, flushing regularly")
     command("load", load, "landing", "warehouse", "every")
-    option = command("merge", merge, "warehouse", "every")
+    option = command("merge", merge, "warehouse", "every", "fields")
     option("--raw", required=True, help="folder that Parquet files of raw rows arrive in")
-    command("chain", chain, "feed", "capture", "landing", "warehouse")
+    whole_chain = ("feed", "capture", "landing", "warehouse", "fields")
+    command("chain", chain, *whole_chain)
+    option = command("bootstrap", start_from_export, *whole_chain)
+    option("--export", required=True, help="Parquet export of the source table")
+    option("--taken-at", type=_utc_time, required=True, help="time of the export, in UTC")
     option = command("follow", follow, "feed", "every")
     option("job", choices=TOPIC_JOBS)
     option("--to", required=True, help="folder for the job's tables and checkpoint")

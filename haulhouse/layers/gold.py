@@ -64,12 +64,14 @@ def _truck_figures(history: DataFrame) -> DataFrame:
     )
 
 
-def _with_standings(figures: DataFrame) -> DataFrame:
-    """Add the columns that compare a group with others: its daily rank and rolling mean."""
-    figures = materialize(figures)
+def _with_rank(figures: DataFrame) -> DataFrame:
+    return with_rank(figures.drop(_RANK), ["trip_date"], "total_trips", _RANK)
+
+
+def _with_rolling_mean(figures: DataFrame, trucks: Grouping) -> DataFrame:
     hundredths = F.round(F.col("avg_cycle_time_minutes") * 100).cast("bigint")
-    scanned = Grouping.measure(figures, "truck_id").scan(
-        with_rank(figures, ["trip_date"], "total_trips", _RANK),
+    scanned = trucks.scan(
+        figures,
         [F.asc_nulls_last(name) for name in TRUCK_GRAIN if name != "truck_id"],
         means=values_before(hundredths, ROLLING_ROWS - 1),
     )
@@ -87,7 +89,16 @@ def truck_performance(history: DataFrame) -> DataFrame:
     The rank compares these groups within a day, not whole trucks. The rolling mean covers the
     rounded means of a truck's last seven groups, however many days they span.
     """
-    return _with_standings(_truck_figures(history))
+    figures = materialize(_truck_figures(history))
+    return _with_rolling_mean(_with_rank(figures), Grouping.measure(figures, "truck_id"))
+
+
+def _on_dates_of(rows: DataFrame) -> Column:
+    """A filter for the dates that `rows` have, as literals that a scan can skip files by."""
+    dates = [date for (date,) in rows.select(F.unix_date("trip_date")).distinct().collect()]
+    known = [F.date_from_unix_date(F.lit(date)) for date in dates if date is not None]
+    is_listed = F.col("trip_date").isNotNull() & F.col("trip_date").isin(known)
+    return is_listed | F.col("trip_date").isNull() if None in dates else is_listed
 
 
 def refresh_truck_performance(
@@ -96,15 +107,25 @@ def refresh_truck_performance(
     """Bring a stored truck table in line with `history`, and return the row changes applied.
 
     `changed` holds the old and new versions of every history row that changed since the table was
-    built. Only their groups are aggregated again; ranks and rolling means are then worked out from
-    the stored figures, and only the weeks in which something moved are rewritten. A `receipt` for
-    the history read is committed with them.
+    built. Only their groups are aggregated again, only their dates ranked and only their trucks
+    rolled, and only the rows that moved are written. A `receipt` for the history read is committed
+    with them.
     """
-    stored = table.read()
     stale = materialize(completed(changed).select(*TRUCK_GRAIN).distinct())
-    settled = join_on(stored, stale, TRUCK_GRAIN, "left_anti").drop(_RANK, _ROLLING_MEAN)
-    regrouped = _truck_figures(join_on(history, stale, TRUCK_GRAIN, "left_semi"))
-    current = _with_standings(settled.unionByName(regrouped))
+    on_stale_date, of_stale_truck = _on_dates_of(stale), F.isnotnull("is_stale")
+    trucks = stale.select("truck_id", F.lit(True).alias("is_stale")).distinct()
+    marked = join_on(table.read(), trucks, ["truck_id"], "left")
+    stored = materialize(marked.filter(on_stale_date | of_stale_truck))
+
+    regrouped = _truck_figures(join_on(history.filter(on_stale_date), stale, TRUCK_GRAIN, "left_semi"))
+    settled = join_on(stored, stale, TRUCK_GRAIN, "left_anti")
+    figures = materialize(
+        settled.unionByName(regrouped.withColumn("is_stale", F.lit(True)), allowMissingColumns=True)
+    )
+    ranked = figures.filter(~on_stale_date).unionByName(_with_rank(figures.filter(on_stale_date)))
+    grouping = Grouping.measure(figures.filter(of_stale_truck), "truck_id")
+    rolled = _with_rolling_mean(ranked.filter(of_stale_truck), grouping)
+    current = ranked.filter(~of_stale_truck).unionByName(rolled).drop("is_stale")
     changes = materialize(row_changes(stored, current, TRUCK_GRAIN))
     apply_row_changes(table, changes, TRUCK_GRAIN, receipt)
     return changes
@@ -132,6 +153,17 @@ def material_performance(history: DataFrame) -> DataFrame:
     return flows.withColumn("pct_of_daily_trips", share)
 
 
+def refresh_material_performance(
+    table: Table, history: DataFrame, changed: DataFrame, receipt: Mapping[str, int] | None = None
+) -> DataFrame:
+    """As `refresh_truck_performance`, for the material table. A changed date is redone whole."""
+    on_stale_date = _on_dates_of(completed(changed))
+    current = material_performance(history.filter(on_stale_date))
+    changes = materialize(row_changes(table.read().filter(on_stale_date), current, MATERIAL_GRAIN))
+    apply_row_changes(table, changes, MATERIAL_GRAIN, receipt)
+    return changes
+
+
 def _read_completed(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_rows(completions(read_raw(spark, data_dir)))
 

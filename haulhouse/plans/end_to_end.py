@@ -1,13 +1,16 @@
 """The whole chain, from database change envelopes to the gold tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulhouse.functions.times import utc
 from haulhouse.ingest.capture import Capture
-from haulhouse.ingest.landing import LandingArea
-from haulhouse.ingest.raw import load_available
-from haulhouse.layers.bronze import bronze_changes, merge_bronze
-from haulhouse.layers.silver import merge_silver
+from haulhouse.ingest.landing import BULK_RECORDS_PER_FILE, LandingArea
+from haulhouse.ingest.raw import SNAPSHOT_FILE, load_available, load_snapshot
+from haulhouse.layers.bronze import AddedFields, bronze_changes, merge_bronze
+from haulhouse.layers.silver import HISTORY_COLUMNS, merge_silver
 from haulhouse.operators.following import Backlog
 from haulhouse.plans import medallion
 from haulhouse.sources import inputs
@@ -15,22 +18,54 @@ from haulhouse.sources.feeds import Feed
 from haulhouse.storage.scratch import materialize, scratch_scope
 from haulhouse.storage.warehouse import Warehouse
 
+EXPORT_TIME = utc(2025, 4, 21)
+
+
+def ingest(feed: Feed, capture: Capture, area: LandingArea, warehouse: Warehouse) -> None:
+    """Land the changes available on `feed`, undeclared fields included, and load them into raw."""
+    area.start(capture.topic_records(feed.envelopes(warehouse.spark))).awaitTermination()
+    load_available(area, warehouse.raw, load_time=F.col("arrived_at"))
+
 
-def run_chain(feed: Feed, capture: Capture, area: LandingArea, warehouse: Warehouse) -> DataFrame:
+def run_chain(
+    feed: Feed,
+    capture: Capture,
+    area: LandingArea,
+    warehouse: Warehouse,
+    added: AddedFields | None = None,
+) -> DataFrame:
     """Take the changes available on `feed` through landing, raw, bronze and silver to gold.
 
     Each stage remembers how far it got, so calling this again resumes after a stop at any stage.
     Raw rows are stamped with the time of the change and carry its log position, which makes the
     tables independent of when and in what portions the chain ran. Returns the check results.
     """
-    area.start(capture.topic_records(feed.envelopes(warehouse.spark))).awaitTermination()
-    load_available(area, warehouse.raw, load_time=F.col("arrived_at"))
-    _merge_new_loads(warehouse)
+    ingest(feed, capture, area, warehouse)
+    _merge_new_loads(warehouse, added)
     medallion.rebuild_gold(warehouse)
     return medallion.check_layers(warehouse)
 
 
-def _merge_new_loads(warehouse: Warehouse) -> None:
+def bootstrap(
+    export: DataFrame,
+    taken_at: datetime,
+    feed: Feed,
+    capture: Capture,
+    area: LandingArea,
+    warehouse: Warehouse,
+    added: AddedFields | None = None,
+) -> DataFrame:
+    """Store an export of the source table in raw, bronze and silver, then run the chain on top.
+
+    Every change on the feed is merged, even one from before `taken_at`, so the feed may overlap the
+    export but must not start after it. Calling this again resumes, without loading the export twice.
+    """
+    load_snapshot(warehouse.raw, export, taken_at)
+    _merge_new_loads(warehouse, added)
+    return run_chain(feed, capture, area, warehouse, added)
+
+
+def _merge_new_loads(warehouse: Warehouse, added: AddedFields | None) -> None:
     """Merge what raw gained since silver last read it.
 
     Change times are not in log order, so a high-water mark on them would lose rows.
@@ -39,14 +74,27 @@ def _merge_new_loads(warehouse: Warehouse) -> None:
     if not backlog:
         return
     with scratch_scope(warehouse.spark):
-        changes = materialize(bronze_changes(backlog.added()))
+        changes = materialize(bronze_changes(backlog.added(), added))
         merge_bronze(warehouse.bronze, changes)
         merge_silver(warehouse.silver, changes, properties=backlog.receipt)
 
 
+def _bulk_landing(warehouse: Warehouse) -> LandingArea:
+    location = f"{warehouse.root}/landing"
+    return LandingArea(warehouse.spark, location, records_per_file=BULK_RECORDS_PER_FILE)
+
+
 def capture_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the change log through the whole chain and return the gold material-flow table."""
     warehouse = Warehouse.fresh(spark)
-    area = LandingArea(spark, f"{warehouse.root}/landing")
-    run_chain(inputs.CHANGE_LOG.feed(data_dir), Capture(), area, warehouse)
+    run_chain(inputs.CHANGE_LOG.feed(data_dir), Capture(), _bulk_landing(warehouse), warehouse)
     return warehouse.gold_material.read()
+
+
+def medallion_snapshot_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start a warehouse from the export, hand over to the change log and return the history."""
+    warehouse, feed = Warehouse.fresh(spark), inputs.CHANGE_LOG.feed(data_dir)
+    export = inputs.EXPORT.read(spark, data_dir)
+    bootstrap(export, EXPORT_TIME, feed, Capture(), _bulk_landing(warehouse), warehouse)
+    from_snapshot = (F.col("source_file") == SNAPSHOT_FILE).alias("from_snapshot")
+    return warehouse.silver.read().select(*HISTORY_COLUMNS, from_snapshot)

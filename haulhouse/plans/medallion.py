@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.layers import gold
-from haulhouse.layers.bronze import bronze_changes, merge_bronze, rebuild_bronze
+from haulhouse.layers.bronze import AddedFields, bronze_changes, merge_bronze, rebuild_bronze
 from haulhouse.layers.quality import BRONZE_CHECKS, SILVER_CHECKS
 from haulhouse.layers.silver import merge_silver, rebuild_silver
 from haulhouse.operators.checks import run_checks
@@ -23,26 +23,31 @@ from haulhouse.storage.tables import Table
 from haulhouse.storage.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
 
-def rebuild(warehouse: Warehouse, raw: DataFrame) -> None:
+def rebuild(warehouse: Warehouse, raw: DataFrame, added: AddedFields | None = None) -> None:
     """Replace all four tables with what the raw rows give."""
-    changes = rebuild_bronze(warehouse.bronze, raw)
+    changes = rebuild_bronze(warehouse.bronze, raw, added)
     with scratch_scope(warehouse.spark):
         rebuild_silver(warehouse.silver, changes)
     rebuild_gold(warehouse)
 
 
 def update(
-    warehouse: Warehouse, raw: DataFrame, run_no: int | None = None, through: str = GOLD
+    warehouse: Warehouse,
+    raw: DataFrame,
+    run_no: int | None = None,
+    through: str = GOLD,
+    added: AddedFields | None = None,
 ) -> None:
     """One scheduled run, first, later or restarted: merge bronze and silver, then rebuild gold.
 
-    The run ends after the layer named by `through`. With a `run_no`, merged rows record it.
+    The run ends after the layer named by `through`. With a `run_no`, merged rows record it. Payload
+    fields named in `added` become columns of bronze and silver, null on rows that earlier runs took.
     """
     if through not in (BRONZE, SILVER, GOLD):
         raise ValueError(f"A run cannot end at layer {through!r}")
     with scratch_scope(warehouse.spark):
         unread = raw.filter(past_high_water_mark(warehouse.bronze))
-        merge_bronze(warehouse.bronze, materialize(bronze_changes(unread)), run_no)
+        merge_bronze(warehouse.bronze, materialize(bronze_changes(unread, added)), run_no)
         if through != BRONZE:
             # Rows past silver's mark can only lie in folders that bronze has written since.
             backlog = Backlog(warehouse.bronze, warehouse.silver)
@@ -59,7 +64,7 @@ def rebuild_gold(warehouse: Warehouse) -> None:
     history, receipt = latest.read(), receipt_for(warehouse.silver, latest)
     with scratch_scope(warehouse.spark):
         warehouse.gold_truck.overwrite(gold.truck_performance(history), receipt)
-        warehouse.gold_material.overwrite(gold.material_performance(history))
+        warehouse.gold_material.overwrite(gold.material_performance(history), receipt)
 
 
 def refresh_gold_truck(warehouse: Warehouse) -> DataFrame:
@@ -70,18 +75,32 @@ def refresh_gold_truck(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def refresh_gold_material(warehouse: Warehouse) -> DataFrame:
+    """Bring the gold material table in line with silver in the same way."""
+    backlog = Backlog(warehouse.silver, warehouse.gold_material)
+    return gold.refresh_material_performance(
+        warehouse.gold_material, backlog.latest.read(), backlog.signed(), backlog.receipt
+    )
+
+
 def loaded_within(start: datetime, end: datetime) -> Column:
     """Whether a row was loaded from `start` up to, not including, `end`."""
     return (F.col("ingested_at") >= start) & (F.col("ingested_at") < end)
 
 
-def backfill(warehouse: Warehouse, raw: DataFrame, start: datetime, end: datetime) -> None:
+def backfill(
+    warehouse: Warehouse,
+    raw: DataFrame,
+    start: datetime,
+    end: datetime,
+    added: AddedFields | None = None,
+) -> None:
     """Merge loads that the high-water marks skipped, without overwriting anything newer.
 
     Loads past a table's mark are left to the next run, as moving the mark would skip others.
     """
     with scratch_scope(warehouse.spark):
-        missed = materialize(bronze_changes(raw.filter(loaded_within(start, end))))
+        missed = materialize(bronze_changes(raw.filter(loaded_within(start, end)), added))
         merge_bronze(warehouse.bronze, missed.filter(~past_high_water_mark(warehouse.bronze)))
         merge_silver(warehouse.silver, missed.filter(~past_high_water_mark(warehouse.silver)))
     rebuild_gold(warehouse)
@@ -96,24 +115,28 @@ def check_layers(warehouse: Warehouse) -> DataFrame:
     return warehouse.check_results.overwrite(reduce(DataFrame.unionByName, results)).read()
 
 
+def measures(warehouse: Warehouse) -> list[tuple[Table, str, Column, Column]]:
+    """Each of the four tables with its layer and the aggregates of its trips and cycle minutes."""
+    distinct_trips, summed_trips = F.count_distinct("trip_id"), F.zeroifnull(F.sum("total_trips"))
+    return [
+        (warehouse.bronze, BRONZE, distinct_trips, F.lit(None).cast("bigint")),
+        (warehouse.silver, SILVER, distinct_trips, F.sum("cycle_time_minutes")),
+        (warehouse.gold_truck, GOLD, summed_trips, F.sum("total_cycle_time_minutes")),
+        (warehouse.gold_material, GOLD, summed_trips, F.sum("total_haulage_minutes")),
+    ]
+
+
 def table_totals(warehouse: Warehouse) -> DataFrame:
     """Rows, trips and cycle minutes of each table as stored now; the minutes must all agree."""
-
-    def totals(table: Table, layer: str, trips: Column, minutes: Column) -> DataFrame:
-        return table.read().select(
+    measured = [
+        table.read().select(
             F.lit(table.name).alias("table_name"),
             F.lit(layer).alias("layer"),
             F.count("*").alias("row_count"),
             trips.alias("trips"),
-            minutes.cast("bigint").alias("cycle_minutes"),
+            minutes.alias("cycle_minutes"),
         )
-
-    distinct_trips, summed_trips = F.count_distinct("trip_id"), F.zeroifnull(F.sum("total_trips"))
-    measured = [
-        totals(warehouse.bronze, BRONZE, distinct_trips, F.lit(None)),
-        totals(warehouse.silver, SILVER, distinct_trips, F.sum("cycle_time_minutes")),
-        totals(warehouse.gold_truck, GOLD, summed_trips, F.sum("total_cycle_time_minutes")),
-        totals(warehouse.gold_material, GOLD, summed_trips, F.sum("total_haulage_minutes")),
+        for table, layer, trips, minutes in measures(warehouse)
     ]
     return reduce(DataFrame.unionByName, measured)
 

@@ -23,6 +23,10 @@ from haulhouse.storage.warehouse import BRONZE, SILVER, Warehouse
 WEEKLY_RUN_TIMES = (utc(2025, 4, 14), utc(2025, 4, 21))
 INTERRUPTED_RUN = 2
 MODEL_CHANGE_TIME = utc(2025, 4, 14)
+FIELDS_ADDED_BY_RUN = {
+    2: {"payload_tonnes": "number"},
+    3: {"payload_tonnes": "number", "dispatch_note": "string"},
+}
 MISSED_LOADS = (utc(2025, 4, 8), utc(2025, 4, 10))
 LAST_GOLD_BUILD_TIME = utc(2025, 4, 25)
 
@@ -73,13 +77,22 @@ def bronze_append_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, before_change = read_raw(spark, data_dir, in_portions=True), loaded_by(MODEL_CHANGE_TIME)
     bronze.merge_bronze(table, materialize(bronze.bronze_changes(raw.filter(before_change))))
 
-    tonnes = {"payload_tonnes": bronze.payload_number("payload_tonnes")}
+    tonnes = {"payload_tonnes": "number"}
     remodelled = bronze.bronze_changes(raw.filter(~before_change), tonnes).drop("operator_id")
     bronze.merge_bronze(table, materialize(remodelled))
     shown = ("equipment_id", "operator_id", *tonnes, "ingested_at")
     return table.read().select(*bronze.CHANGE_KEY, *shown)
 
 
+def medallion_model_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay weekly runs of all layers whose models gain two payload fields on the way."""
+    warehouse = Warehouse.fresh(spark, published=False)
+    for run_no, raw in runs(read_raw(spark, data_dir, in_portions=True)):
+        added = FIELDS_ADDED_BY_RUN.get(run_no, {})
+        medallion.update(warehouse, raw, added=added)
+    return warehouse.silver.read().select(*silver.HISTORY_COLUMNS, *added)
+
+
 def silver_backfill_missed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair a history that skipped two days of loads, and mark the rows that it gained."""
     table = Warehouse.fresh(spark, published=False).silver

@@ -1,18 +1,24 @@
 """Runs over a whole warehouse, stopped at awkward moments and started again."""
 
+import json
+
 from pyspark.sql import functions as F
 
 from haulhouse import settings
 from haulhouse.functions.times import utc
 from haulhouse.ingest.capture import Capture
 from haulhouse.ingest.landing import LandingArea
+from haulhouse.layers import gold
 from haulhouse.layers.silver import HISTORY_COLUMNS
+from haulhouse.operators.merge import past_high_water_mark
 from haulhouse.plans import medallion
-from haulhouse.plans.end_to_end import run_chain
-from haulhouse.sources import inputs
+from haulhouse.plans.end_to_end import bootstrap, ingest, run_chain
+from haulhouse.plans.purge import purge_deleted
+from haulhouse.sources import inputs, schemas
 from haulhouse.sources.feeds import FileFeed
+from haulhouse.storage.tables import Snapshot
 from haulhouse.storage.warehouse import SILVER, Warehouse
-from tests.builders import change, deliver, portions, raw_frame
+from tests.builders import at, change, deliver, frame, micros, portions, raw_frame, raw_row
 from tests.comparing import assert_as_defined, assert_same, rows_of
 
 
@@ -94,3 +100,98 @@ def test_the_chain_resumes_at_every_stage(spark, tmp_path, warehouse, messy_dir,
     assert_as_defined(warehouse.gold_material.read(), "capture_to_gold", messy_dir)
     captured = Capture().unwrap(inputs.CHANGE_LOG.read(spark, messy_dir))
     assert warehouse.raw.read().count() == captured.count()
+
+
+def test_a_one_trip_batch_writes_that_trip_only(spark, warehouse, small_dir, monkeypatch):
+    medallion.update(warehouse, inputs.RAW.read(spark, small_dir), through=SILVER)
+    trip_id = warehouse.silver.read().first().trip_id
+    before = {table: table.snapshot() for table in (warehouse.bronze, warehouse.silver)}
+    late = raw_frame(spark, raw_row(change(trip_id, "PARKED"), loaded=at("12:00", 30)))
+    medallion.update(warehouse, late, through=SILVER)
+
+    for table, old in before.items():
+        written = table.snapshot().scan(set(table.snapshot().paths()) - set(old.paths()))
+        rows_and_mask = table.read().filter(F.col("trip_id") == trip_id).count() + 1
+        assert rows_of(written, "trip_id") == [(trip_id,)] * rows_and_mask
+        assert table.read().count() == old.read().count() + 1
+    monkeypatch.delattr(Snapshot, "scan")
+    assert late.filter(past_high_water_mark(warehouse.silver)).isEmpty()
+
+
+def test_a_refresh_ranks_and_rolls_only_what_changed(spark, warehouse, monkeypatch):
+    def haul(trip_id, truck, day):
+        return change(trip_id, load=at("08:00", day), dump=at(f"08:{trip_id}", day), equipment_id=truck)
+
+    def watch(step, column):
+        def watched(figures, *more):
+            seen[column] = {value for (value,) in rows_of(figures, column)}
+            return step(figures, *more)
+
+        monkeypatch.setattr(gold, step.__name__, watched)
+
+    hauls = [haul(10 * n + day, truck, day) for n, truck in enumerate("ABC", 1) for day in (1, 2, 3)]
+    medallion.rebuild(warehouse, raw_frame(spark, *hauls))
+    late = raw_frame(spark, raw_row(haul(50, "B", 2), loaded=at("12:00", 9)))
+    medallion.update(warehouse, late, through=SILVER)
+    rebuilt, seen = gold.truck_performance(warehouse.silver.read()), {}
+    watch(gold._with_rank, "trip_date")
+    watch(gold._with_rolling_mean, "truck_id")
+
+    changed = rows_of(medallion.refresh_gold_truck(warehouse), "truck_id", "trip_date")
+    assert seen == {"trip_date": {at("08:00", 2).date()}, "truck_id": {"B"}}
+    assert [(truck, date.day) for truck, date in changed] == [("A", 2), ("B", 2), ("B", 3), ("C", 2)]
+    assert_same(warehouse.gold_truck.read(), rebuilt)
+
+
+def test_a_stopped_purge_is_finished_by_the_next(spark, warehouse, stopped_before):
+    deletes = [change(trip_id, __deleted="true") for trip_id in (1, 2)]
+    raw = raw_frame(spark, change(1), change(2), change(3), *deletes, change(2))
+    medallion.rebuild(warehouse, raw)
+    for table in (warehouse.silver, warehouse.gold_material):
+        with stopped_before(table.name):
+            purge_deleted(warehouse, raw)
+    purge_deleted(warehouse, raw)
+    assert rows_of(spark.table("BRONZE.bronze_haulage_trips"), "trip_id") == [(2,), (2,), (3,)]
+    assert set(rows_of(medallion.table_totals(warehouse), "trips")) == {(2,)}
+
+    assert set(rows_of(purge_deleted(warehouse, raw), "rows_removed", "rows_changed")) == {(0, 0)}
+    assert {table.snapshot().version for table, *_ in medallion.measures(warehouse)} == {2}
+    medallion.update(warehouse, raw, through=SILVER)
+    assert rows_of(warehouse.silver.read(), "trip_id") == [(2,), (3,)]
+
+
+def json_feed(folder, position, time, after):
+    """A feed of JSON files after one more change has arrived."""
+    envelope = {"log_position": position, "trip_id": after["trip_id"], "op": "u", "after": after}
+    envelope |= {"source_schema": "dispatch", "source_table": "haulage_trips"}
+    folder.mkdir(exist_ok=True)
+    (folder / f"{position}.json").write_text(json.dumps(envelope | {"ts_ms": micros(time) // 1000}))
+    return FileFeed(str(folder), "json")
+
+
+def test_a_new_field_gets_from_the_feed_into_stored_silver(spark, tmp_path, warehouse):
+    area = LandingArea(spark, str(tmp_path / "landing"))
+    for trip_id, added in ((1, None), (2, {"tonnes": "number"})):
+        feed = json_feed(tmp_path / "inbox", trip_id, at("09:00", trip_id), change(trip_id, tonnes=9))
+        ingest(feed, Capture(), area, warehouse)
+        medallion.update(warehouse, warehouse.recent_raw(), added=added)
+    for name in ("BRONZE.bronze_haulage_trips", "SILVER.silver_haulage_trips"):
+        assert rows_of(spark.table(name), "trip_id", "tonnes") == [(1, None), (2, 9)]
+    assert warehouse.recent_raw().count() == 1
+
+
+def test_the_snapshot_loads_once_and_loses_only_to_changes_as_new(
+    spark, tmp_path, warehouse, stopped_before
+):
+    export = frame(spark, schemas.EXPORTED_TRIP, [change(1), change(2)])
+    for trip_id, time in ((1, "11:59:59"), (2, "12:00:00"), (3, "11:00:00")):
+        feed = json_feed(tmp_path / "inbox", trip_id, time, change(trip_id, operator_id="O2"))
+    chain = (feed, Capture(), LandingArea(spark, str(tmp_path / "landing")), warehouse)
+    for table in (warehouse.silver, warehouse.gold_truck):
+        with stopped_before(table.name):
+            bootstrap(export, utc(2025, 4, 1, 12), *chain)
+    bootstrap(export, utc(2025, 4, 1, 12), *chain)
+
+    operators = rows_of(warehouse.silver.read(), "trip_id", "operator_id")
+    assert operators == [(1, "O1"), (2, "O2"), (3, "O2")]
+    assert warehouse.raw.read().count() == 5
