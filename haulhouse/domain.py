@@ -14,6 +14,9 @@ UNKNOWN_DUMP = "UNKNOWN"
 DAY_SHIFT, NIGHT_SHIFT = "DAY", "NIGHT"
 DAY_SHIFT_HOURS = (6, 17)
 
+# Codes that stand for many trucks, such as all those of contractors.
+SHARED_TRUCK_CODES = ("HT-POOL-000000",)
+
 # A load-to-dump cycle longer than this is anomalous.
 LONG_CYCLE_MINUTES = 120
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from haulhouse import domain
 from haulhouse.functions.times import utc_date
-from haulhouse.functions.trips import dump_type, shift_start
+from haulhouse.functions.trips import shift_start
 from haulhouse.sources import inputs
-from haulhouse.sources.trips import completed, plausible, read_trips, read_trucks
+from haulhouse.sources.trips import completed, read_trips, read_trucks
 
 FLOW_LEVELS = ("mine_area", "pit_location", "dump_type", "material_type")
 
@@ -96,32 +96,48 @@ def strip_ratios(trips: DataFrame) -> DataFrame:
     )
 
 
-def stockpile_movements(trips: DataFrame, trucks: DataFrame) -> DataFrame:
-    """Per stockpile and day: loads and nominal tonnes in and out, and the net tonnes to date.
+def stockpile_movements(
+    trips: DataFrame, trucks: DataFrame, sites: DataFrame, openings: DataFrame
+) -> DataFrame:
+    """Per stockpile and day: loads and nominal tonnes in and out, their net to date and the stock.
 
-    Material leaves when it is loaded and arrives when it is dumped. The opening stock is not known,
-    so the balance starts from zero and may be negative. Unrated trucks add loads but no tonnes.
+    Any code with the word STOCKPILE is one, and `is_listed` says whether `sites` knows it. Material
+    leaves when it is loaded, whatever becomes of the trip, and arrives when it is dumped. Movements
+    without a time come last, under a null date, as does a known stockpile that nothing moved.
+    Unrated trucks add loads but no tonnes, and without a surveyed opening there is no balance.
     """
-    movements = plausible(trips).selectExpr(
+    has_dumped = F.isnotnull("dump_timestamp") | F.col("current_status").isin(
+        domain.DUMPING, domain.IDLE
+    )
+    movements = trips.withColumn("dumped_on", F.when(has_dumped, F.col("dump_location"))).selectExpr(
         "truck_id",
-        """stack(2, dump_location, dump_timestamp, 1, 0, pit_location, load_timestamp, 0, 1)
+        """stack(2, dumped_on, dump_timestamp, 1, 0, pit_location, load_timestamp, 0, 1)
            AS (stockpile, moved_at, loads_in, loads_out)""",
     )
+    is_stockpile = F.col("stockpile").contains(domain.STOCKPILE)
     loads = [F.sum(name).alias(name) for name in ("loads_in", "loads_out")]
     rated = F.zeroifnull("rated_tonnes")
-    to_date = Window.partitionBy("stockpile").orderBy("stock_date")
-    return (
-        movements.filter(dump_type(F.col("stockpile")) == domain.STOCKPILE)
+    daily = (
+        movements.filter(is_stockpile)
         .groupBy("stockpile", utc_date("moved_at").alias("stock_date"), "truck_id")
         .agg(*loads)
         .join(trucks, "truck_id", "left")
         .groupBy("stockpile", "stock_date")
         .agg(
             *loads,
+            F.expr("sum(loads_in + loads_out) FILTER (WHERE rated_tonnes IS NULL) AS unrated_loads"),
             F.sum(F.col("loads_in") * rated).alias("tonnes_in"),
             F.sum(F.col("loads_out") * rated).alias("tonnes_out"),
         )
-        .withColumn("balance_tonnes", F.sum(F.expr("tonnes_in - tonnes_out")).over(to_date))
+    )
+    listed = sites.select("location_id", F.lit(True).alias("is_listed"))
+    known = listed.join(openings, "location_id", "full").withColumnRenamed("location_id", "stockpile")
+    to_date = Window.partitionBy("stockpile").orderBy(F.asc_nulls_last("stock_date"))
+    return (
+        daily.join(known.filter(is_stockpile), "stockpile", "full")
+        .fillna({"is_listed": False, **dict.fromkeys(daily.columns[2:], 0)})
+        .withColumn("net_tonnes", F.sum(F.expr("tonnes_in - tonnes_out")).over(to_date))
+        .withColumn("balance_tonnes", F.expr("opening_tonnes + net_tonnes"))
     )
 
 
@@ -142,4 +158,5 @@ def pit_strip_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stockpile_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow how each stockpile is built up and drawn down."""
-    return stockpile_movements(read_trips(spark, data_dir), read_trucks(spark, data_dir))
+    lists = [table.read(spark, data_dir) for table in (inputs.SITES, inputs.OPENINGS)]
+    return stockpile_movements(read_trips(spark, data_dir), read_trucks(spark, data_dir), *lists)

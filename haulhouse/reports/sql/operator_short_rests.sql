@@ -1,19 +1,8 @@
--- Each worked shift against the operator's last dump of all earlier shifts.
-WITH worked AS (
-    SELECT
-        operator_id,
-        time_bucket(INTERVAL 12 HOUR, load_timestamp, INTERVAL 6 HOUR) AS shift_start,
-        count(*) AS trips,
-        min(load_timestamp) AS first_load,
-        max(dump_timestamp) AS last_dump
-    FROM ${plausible_trips}
-    GROUP BY ALL
+-- The duties begun within ten hours of the one before, in a later shift than that one began.
+SELECT * EXCLUDE (shift_start)
+FROM (
+    SELECT *, time_bucket(INTERVAL 12 HOUR, duty_start, INTERVAL 6 HOUR) AS shift_start
+    FROM ${operator_duty_periods}
 )
-SELECT
-    w.*,
-    max(earlier.last_dump) AS rested_since,
-    date_diff('minute', rested_since, w.first_load) AS rest_minutes
-FROM worked w
-JOIN worked earlier ON earlier.operator_id = w.operator_id AND earlier.shift_start < w.shift_start
-GROUP BY 1, 2, 3, 4, 5
-HAVING rest_minutes < 600
+QUALIFY rest_minutes < 600
+    AND shift_start > lag(shift_start) OVER (PARTITION BY operator_id ORDER BY duty_start)

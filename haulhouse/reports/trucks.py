@@ -1,7 +1,7 @@
 """Reports on trucks and their operators, over standardised trips.
 
 Contractor trucks share one code, which makes it by far the largest "truck". Whatever goes through a
-truck's trips in order therefore uses `Grouping`; plain windows here range over days or shifts.
+truck's trips in order therefore uses `Grouping`; plain windows here range over days.
 """
 
 from datetime import date
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from haulhouse import domain
 from haulhouse.functions.times import DAY, MICROS_PER_SECOND, minutes_between, utc_date
-from haulhouse.functions.trips import is_long_cycle, shift_start
+from haulhouse.functions.trips import is_long_cycle
 from haulhouse.operators.joins import look_up
 from haulhouse.operators.ordered import (
     Grouping,
@@ -26,7 +26,6 @@ from haulhouse.sources.trips import ROUTE, completed, plausible, read_trips, rea
 
 REPORTED_DAYS = (date(2025, 3, 3), date(2025, 4, 20))
 TOP_TRUCKS = 5
-MIN_REST_MINUTES = 10 * 60
 _LOAD_ORDER = ("load_timestamp", "trip_id")
 
 
@@ -180,31 +179,6 @@ def operator_scores(trips: DataFrame) -> DataFrame:
     )
 
 
-def short_rests(trips: DataFrame, min_rest_minutes: int = MIN_REST_MINUTES) -> DataFrame:
-    """Shifts that an operator began too soon after their last dump of earlier shifts.
-
-    A trip belongs to the shift in which it loaded. A negative rest means that the two overlap.
-    """
-    earlier = (
-        Window.partitionBy("operator_id")
-        .orderBy("shift_start")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        plausible(trips)
-        .dropna(subset="operator_id")
-        .groupBy("operator_id", shift_start("load_timestamp").alias("shift_start"))
-        .agg(
-            F.count("*").alias("trips"),
-            F.min("load_timestamp").alias("first_load"),
-            F.max("dump_timestamp").alias("last_dump"),
-        )
-        .withColumn("rested_since", F.max("last_dump").over(earlier))
-        .withColumn("rest_minutes", minutes_between("rested_since", "first_load"))
-        .filter(F.col("rest_minutes") < min_rest_minutes)
-    )
-
-
 def truck_turnaround_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each truck's time from one dump to its next load."""
     return turnaround_gaps(read_trips(spark, data_dir))
@@ -233,8 +207,3 @@ def daily_top_trucks(spark: SparkSession, data_dir: str) -> DataFrame:
 def operator_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare operators fairly, allowing for the routes they were given."""
     return operator_scores(read_trips(spark, data_dir))
-
-
-def operator_short_rests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the shifts begun after less than ten hours of rest, for fatigue management."""
-    return short_rests(read_trips(spark, data_dir))

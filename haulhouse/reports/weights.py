@@ -1,14 +1,15 @@
 """Weighed loads against what each truck is rated for."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulhouse.layers.bronze import payload_number, recency
-from haulhouse.layers.silver import completions
-from haulhouse.operators.joins import join_on
-from haulhouse.operators.merge import latest_per_key
+from haulhouse import domain
+from haulhouse.functions.trips import clean_code
+from haulhouse.layers.bronze import bronze_changes, recency
 from haulhouse.sources.inputs import read_raw
-from haulhouse.sources.trips import read_trucks, with_clean_codes
+from haulhouse.sources.trips import read_trucks
 
 # The 10/10/20 payload policy: at most 10% of loads over 110% of the rating, and none over 120%.
 HEAVY_PERCENT = 110
@@ -16,24 +17,38 @@ MAX_HEAVY_SHARE_PERCENT = 10
 OVERLOAD_PERCENT = 120
 
 
-def payload_compliance(changes: DataFrame, trucks: DataFrame) -> DataFrame:
-    """Per rated truck: its weighed loads, how many were too heavy, and whether it keeps the policy.
+def payload_compliance(
+    changes: DataFrame, trucks: DataFrame, shared_codes: Collection[str] = domain.SHARED_TRUCK_CODES
+) -> DataFrame:
+    """Per truck: its weighed loads, how many were too heavy, and whether it keeps the policy.
 
-    `changes` are completed bronze rows with `payload_tonnes`; a trip counts by its newest weight.
+    `changes` are bronze rows with `payload_tonnes`. A trip belongs to the truck of its newest
+    version and has the weight of its newest weighed one. A truck without a rating gets no verdict,
+    and neither does a code that many trucks share.
     """
-    weighed = changes.filter("payload_tonnes > 0")
-    loads = with_clean_codes(latest_per_key(weighed, ["trip_id"], recency(changes)))
-    hundredfold, rating = F.col("payload_tonnes") * 100, F.col("rated_tonnes")
+    newest, tonnes = recency(changes), F.col("payload_tonnes")
+    loads = changes.groupBy("trip_id").agg(
+        clean_code(F.max(F.struct(*newest, "equipment_id"))["equipment_id"]).alias("truck_id"),
+        F.max(F.when(tonnes > 0, F.struct(*newest, tonnes)))["payload_tonnes"].alias("tonnes"),
+    )
+    # Scales give few distinct weights, so even a shared code brings few rows to the join.
+    weights = loads.dropna(subset="tonnes").groupBy("truck_id", "tonnes").count()
+    is_shared = F.col("truck_id").isin(*shared_codes).eqNullSafe(True)
+    rating = F.when(~is_shared & (F.col("rated_tonnes") > 0), F.col("rated_tonnes"))
+
+    def loads_over(percent: int):
+        return F.sum((F.col("tonnes") * 100 > rating * percent).cast("int") * F.col("count"))
+
     few_heavy = F.col("heavy_loads") * 100 <= F.col("weighed_loads") * MAX_HEAVY_SHARE_PERCENT
     return (
-        join_on(loads, trucks.filter("rated_tonnes > 0"), ["truck_id"])
-        .groupBy("truck_id", "rated_tonnes")
+        weights.join(trucks, "truck_id", "left")
+        .groupBy("truck_id", "rated_tonnes", is_shared.alias("is_shared"))
         .agg(
-            F.count("*").alias("weighed_loads"),
-            F.avg("payload_tonnes").alias("avg_tonnes"),
-            F.max("payload_tonnes").alias("max_tonnes"),
-            F.count_if(hundredfold > rating * HEAVY_PERCENT).alias("heavy_loads"),
-            F.count_if(hundredfold > rating * OVERLOAD_PERCENT).alias("overloads"),
+            F.sum("count").alias("weighed_loads"),
+            (F.sum(F.col("tonnes") * F.col("count")) / F.sum("count")).alias("avg_tonnes"),
+            F.max("tonnes").alias("max_tonnes"),
+            loads_over(HEAVY_PERCENT).alias("heavy_loads"),
+            loads_over(OVERLOAD_PERCENT).alias("overloads"),
         )
         .withColumn("complies", few_heavy & (F.col("overloads") == 0))
     )
@@ -41,6 +56,5 @@ def payload_compliance(changes: DataFrame, trucks: DataFrame) -> DataFrame:
 
 def truck_payload_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each truck's weighed loads against its rating, since overloads wear trucks out."""
-    tonnes = {"payload_tonnes": payload_number("payload_tonnes")}
-    changes = completions(read_raw(spark, data_dir), tonnes)
+    changes = bronze_changes(read_raw(spark, data_dir), {"payload_tonnes": "number"})
     return payload_compliance(changes, read_trucks(spark, data_dir))

@@ -21,12 +21,13 @@ PLACES = ["PIT-1", "pit-1 ", "PIT-2", *STOCKPILES, "TIP", None]
 MATERIALS = ["ORE", "ORE", "WASTE", "WASTE", " ore", "WASTE\t", "stérile", "", None]
 STATUSES = [*domain.STAGES] * 3 + ["IDLE"] * 4 + ["idle", "IDLE ", "PARKED", "", None]
 TONNES = [95.5, 110, 120.0, 181.25, "99", None, [1], {"a": 1}]
+NOTES = ['say "hi" \\', "", "'tis\nnew", "å" * 20_000, 12, None, ["a"], True]
 DAYS = [datetime(2025, 4, day) for day in (1, 7, 8, 9, 13, 14, 20, 24, 27)]
 CYCLE_SECONDS = [-600, 0, 1, 59, 1800, 1800, 1860, 3600, 7200, 7259, 7260, 86400, 90000]
 
 
 def tables(seed: int) -> dict[inputs.InputTable, list]:
-    """All seven input tables."""
+    """All eight input tables."""
     random = Random(seed)
     export = [_trip(random, trip_id) for trip_id in range(1, 900, 2)]
     for trip in random.sample(export, 300):
@@ -46,6 +47,7 @@ def tables(seed: int) -> dict[inputs.InputTable, list]:
             ("STOCKPILE-2", "SOUTH", None),
             ("TIP", "SOUTH", "DUMP"),
         ],
+        inputs.OPENINGS: [("STOCKPILE-1", 500), ("STOCKPILE-2", None), ("STOCKPILE-9", 70)],
     }
 
 
@@ -131,6 +133,8 @@ def _payload(random: Random) -> str:
         value[field] = random.choice([str(value[field])] * 3 + ["soon", "", 1.5, 2**63, True])
     if random.random() < 0.1:
         del value[random.choice(list(value))]
+    if "payload_tonnes" in value:
+        value["dispatch_note"] = NOTES[TONNES.index(value["payload_tonnes"])]
     text = json.dumps({"value": value}, indent=random.choice([None, 1]), ensure_ascii=False)
     damaged = [text[:-1], text[:40], text + "}", json.dumps(value), '{"value": null}', "[]", ""]
     escaped = text.replace("IDLE", "IDL\\u0045").replace('"true"', '"tru\\u0065"')
