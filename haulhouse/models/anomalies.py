@@ -1,11 +1,11 @@
 """Scores for trips that are unusual in ways the fixed limit on cycle time cannot see."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulhouse.operators.histograms import histogram
 from haulhouse.operators.joins import join_on, look_up
-from haulhouse.sources.trips import ROUTE, completed, read_trips, timed
+from haulhouse.sources.trips import ROUTE, read_trips
+from haulhouse.storage.scratch import materialize
 
 # Each aspect judges one column of a trip by what is usual given another: (given, judged).
 PAIRINGS = {
@@ -16,62 +16,79 @@ PAIRINGS = {
     "shift": ("operator_id", "shift"),
 }
 
+# Every aspect follows from the counts of one of these: who worked, and what was hauled.
+_CREW = ("truck_id", "operator_id", "pit_location", "shift")
+_HAUL = (*ROUTE, "material_type", "cycle_time_minutes")
 
-def _pairing_surprises(trips: DataFrame, given: str, judged: str, name: str) -> DataFrame:
+
+def _pairing_surprises(counts: DataFrame, given: str, judged: str, name: str) -> DataFrame:
     """Per pair of values: the bits by which it is rarer than is usual for its `given` value.
 
     Measuring against what is usual keeps a shared truck code, whose every operator is rare, from
     making all its trips look odd.
     """
-    pairs = trips.groupBy(given, judged).count()
+    pairs = counts.groupBy(given, judged).agg(F.sum("count").alias("count"))
     size, bits = F.col("count"), F.log2("count")
     usual = pairs.groupBy(given).agg((F.sum(size * bits) / F.sum(size)).alias("usual_bits"))
     surprise = F.greatest(F.col("usual_bits") - bits, F.lit(0.0))
     return join_on(pairs, usual, [given]).select(given, judged, surprise.alias(name))
 
 
-def _cycle_surprises(trips: DataFrame) -> DataFrame:
+def _cycle_surprises(counts: DataFrame) -> DataFrame:
     """Per route and cycle time: the bits by which a cycle so short, or so long, is rare.
 
     Going by rank rather than by distance keeps a wrong clock from drowning every other aspect. The
     middle half of a route's cycles is no surprise at all.
     """
-    at_or_above = F.expr("population - at_or_below + frequency")
-    tail = F.least("at_or_below", at_or_above) / F.col("population")
-    return histogram(timed(trips), ROUTE, F.col("cycle_time_minutes")).select(
-        *ROUTE,
-        F.col("value").alias("cycle_time_minutes"),
-        F.greatest(F.log2(0.25 / tail), F.lit(0.0)).alias("cycle_bits"),
-    )
+    cycle, size = "cycle_time_minutes", F.sum("count")
+    cycles = counts.dropna(subset=cycle).groupBy(*ROUTE, cycle).agg(size.alias("count"))
+    route = Window.partitionBy(*ROUTE)
+    at_or_below, population = size.over(route.orderBy(cycle)), size.over(route)
+    tail = F.least(at_or_below, population - at_or_below + F.col("count")) / population
+    surprise = F.greatest(F.log2(0.25 / tail), F.lit(0.0))
+    return cycles.select(*ROUTE, cycle, surprise.alias("cycle_bits"))
+
+
+def _with_pairing_surprises(counts: DataFrame) -> DataFrame:
+    """Counted combinations with the surprise of each pairing that lies within their columns."""
+    scored = counts.drop("count")
+    for aspect, pair in PAIRINGS.items():
+        if set(pair) <= set(counts.columns):
+            scored = join_on(scored, _pairing_surprises(counts, *pair, f"{aspect}_bits"), pair)
+    return scored
 
 
 def anomaly_scores(trips: DataFrame) -> DataFrame:
-    """Score each completed trip, in bits of surprise, and name the aspect that adds the most.
+    """Score every trip, in bits of surprise, and name the aspect that adds the most.
 
-    The score sums the `PAIRINGS` and the rarity of the cycle time on its route.
+    The score sums the `PAIRINGS` and, for a trip that has one, the rarity of its cycle time on its
+    route. One pass counts the combinations, and trips are joined only on whole combinations, which
+    spreads a shared truck code over its operators.
     """
-    scored = trips = completed(trips)
-    for aspect, (given, judged) in PAIRINGS.items():
-        surprises = _pairing_surprises(trips, given, judged, f"{aspect}_bits")
-        scored = look_up(scored, surprises, [given, judged])
+    columns = dict.fromkeys((*_CREW, *_HAUL))
+    counts = materialize(
+        trips.groupingSets([_CREW, _HAUL], *columns).agg(
+            F.count("*").alias("count"), (F.grouping("truck_id") == 0).alias("is_crew")
+        )
+    )
+    crews = _with_pairing_surprises(counts.filter("is_crew").select(*_CREW, "count"))
+    haul_counts = counts.filter("NOT is_crew").select(*_HAUL, "count")
+    cycles = _cycle_surprises(haul_counts)
+    hauls = join_on(_with_pairing_surprises(haul_counts), cycles, cycles.columns[:-1], "left")
 
     bits = {aspect: f"{aspect}_bits" for aspect in (*PAIRINGS, "cycle")}
     parts = [F.expr(f"struct({name} AS bits, '{key}' AS aspect)") for key, name in bits.items()]
-    return (
-        look_up(scored, _cycle_surprises(trips), [*ROUTE, "cycle_time_minutes"], "left")
-        .fillna(0.0, "cycle_bits")
-        .select(
-            "trip_id",
-            "truck_id",
-            "operator_id",
-            *ROUTE,
-            "material_type",
-            "shift",
-            "cycle_time_minutes",
-            F.expr(" + ".join(bits.values())).alias("anomaly_score"),
-            F.greatest(*parts)["aspect"].alias("main_aspect"),
-            *bits.values(),
-        )
+    return look_up(look_up(trips, crews, _CREW), hauls.fillna(0.0, "cycle_bits"), _HAUL).select(
+        "trip_id",
+        "truck_id",
+        "operator_id",
+        *ROUTE,
+        "material_type",
+        "shift",
+        "cycle_time_minutes",
+        F.expr(" + ".join(bits.values())).alias("anomaly_score"),
+        F.greatest(*parts)["aspect"].alias("main_aspect"),
+        *bits.values(),
     )
 
 

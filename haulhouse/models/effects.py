@@ -6,6 +6,7 @@ factor. Effects are shrunk towards zero where a level has few trips, and are zer
 is null or was never seen.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -13,12 +14,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulhouse.operators.joins import join_on
 from haulhouse.storage.scratch import materialize
 from haulhouse.storage.tables import Table
 
 Estimator = Callable[[Column, Column], Column]
 
+# The effects of each factor's commonest levels, such as a shared truck code, are kept in the plan
+# itself. Their rows then need no join key in common, and a factor with few levels needs no join.
+INLINE_LEVELS = 64
+
 
 def mean_shift(target: Column, score: Column) -> Column:
     """Moves scores to the mean of their targets."""
@@ -70,10 +74,14 @@ class Factor:
 
 @dataclass(frozen=True)
 class EffectsModel:
-    """An overall score and, per factor, its level expression and its (level, effect) table."""
+    """An overall score and, per factor, its level expression and its (level, effect) table.
+
+    `inline` repeats the effects of each factor's commonest levels.
+    """
 
     intercept: float
     levels: Mapping[str, str]
+    inline: Mapping[str, Mapping[str, float]]
     effects: Mapping[str, DataFrame]
 
     @classmethod
@@ -81,36 +89,44 @@ class EffectsModel:
         cls, rows: DataFrame, target: Column, overall: Estimator, factors: Sequence[Factor]
     ) -> "EffectsModel":
         """Fit the intercept with the `overall` estimator, then the factors in the order given."""
-        model = cls(rows.select(overall(target, F.lit(0.0))).first()[0] or 0.0, {}, {})
+        model = cls(rows.select(overall(target, F.lit(0.0))).first()[0] or 0.0, {}, {}, {})
         for factor in factors:
-            effects = (
+            effects = materialize(
                 model.score(rows)
                 .groupBy(_level(factor.level).alias("level"))
-                .agg(factor.estimator(target, F.col("score")).alias("effect"))
+                .agg(factor.estimator(target, F.col("score")).alias("effect"), F.count("*").alias("rows"))
                 .dropna()
                 .withColumn("factor", F.lit(factor.name))
             )
+            commonest = effects.orderBy(F.desc("rows"), "level").select("level", "effect")
             model = cls(
                 model.intercept,
                 {**model.levels, factor.name: factor.level},
-                {**model.effects, factor.name: materialize(effects)},
+                {**model.inline, factor.name: dict(commonest.take(INLINE_LEVELS))},
+                {**model.effects, factor.name: effects},
             )
         return model
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `score`, the intercept plus each row's effects."""
         scored = rows.withColumn("score", F.lit(self.intercept))
-        for name, level in self.levels.items():
-            levelled = scored.withColumn("level", _level(level))
-            scored = join_on(levelled, self.effects[name], ["level"], "left").selectExpr(
-                *rows.columns, "score + zeroifnull(effect) AS score"
-            )
+        for name, expression in self.levels.items():
+            level, inline = _level(expression), self.inline[name]
+            effect = F.from_json(F.lit(json.dumps(inline)), "map<string, double>")[level]
+            if len(inline) >= INLINE_LEVELS:
+                # Rows that need nothing from the table get keys that match nothing and spread out.
+                needed = F.when(effect.isNull(), F.concat(F.lit("="), level))
+                key = F.coalesce(needed, F.hex(F.hash(*rows.columns)))
+                table = self.effects[name].select(F.concat(F.lit("="), "level").alias("key"), "effect")
+                scored = scored.join(table, key == table["key"], "left")
+                effect = F.coalesce(effect, table["effect"])
+            scored = scored.select(*rows.columns, (F.col("score") + F.zeroifnull(effect)).alias("score"))
         return scored
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Store the model, replacing an earlier one at `location` all at once."""
         effects = reduce(DataFrame.unionByName, self.effects.values())
-        properties = {"intercept": self.intercept, "levels": dict(self.levels)}
+        properties = {"intercept": self.intercept, "levels": self.levels, "inline": self.inline}
         Table(spark, location, block_by="factor").overwrite(effects, properties, regroup=False)
 
     @classmethod

@@ -1,5 +1,7 @@
 """Predictions about a trip from what is known when it loads: its codes and its load time."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from haulhouse.models.effects import (
     probability,
 )
 from haulhouse.sources.trips import completed, plausible, read_trips
-from haulhouse.storage.scratch import work_location
+from haulhouse.storage.scratch import work_root
+
+logger = logging.getLogger(__name__)
 
 TRAINED_BEFORE = utc(2025, 4, 7)
 
@@ -93,17 +97,23 @@ def _is_early() -> Column:
     return F.col("load_timestamp") < TRAINED_BEFORE
 
 
-def _kept(model: EffectsModel, spark: SparkSession, label: str) -> EffectsModel:
+def model_location(spark: SparkSession, name: str) -> str:
+    """Where the ready-made jobs keep the newest version of a model: `models` under the work root."""
+    return f"{work_root(spark)}/models/{name}"
+
+
+def _kept(model: EffectsModel, spark: SparkSession, name: str) -> EffectsModel:
     """The model as a later job would find it: saved to shared storage and loaded again."""
-    location = work_location(spark, label)
+    location = model_location(spark, name)
     model.save(spark, location)
+    logger.info("Saved the %s model at %s", name, location)
     return EffectsModel.load(spark, location)
 
 
 def cycle_time_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and keep a cycle-time model on the earlier trips, and score the later ones."""
     trips = plausible(read_trips(spark, data_dir))
-    model = _kept(fit_cycle_time(trips.filter(_is_early())), spark, "cycle-time-model")
+    model = _kept(fit_cycle_time(trips.filter(_is_early())), spark, "cycle-time")
     return predict_cycle_time(model, trips.filter(~_is_early())).select(
         "trip_id", F.col("cycle_time_minutes").alias("actual_minutes"), "predicted_minutes"
     )
@@ -112,7 +122,7 @@ def cycle_time_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 def long_cycle_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and keep a long-cycle risk model on the earlier trips, and score the later ones."""
     trips = plausible(read_trips(spark, data_dir))
-    model = _kept(fit_long_cycle_risk(trips.filter(_is_early())), spark, "long-cycle-model")
+    model = _kept(fit_long_cycle_risk(trips.filter(_is_early())), spark, "long-cycle-risk")
     return predict_long_cycle_risk(model, trips.filter(~_is_early())).select(
         "trip_id", is_long_cycle().alias("is_long"), "risk"
     )

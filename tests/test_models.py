@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from haulhouse import settings
 from haulhouse.functions.times import utc
 from haulhouse.jobs import definition
 from haulhouse.models import anomalies, baselines, forecast, predictions, profiles
@@ -77,6 +78,14 @@ def test_a_saved_model_scores_unseen_and_missing_codes(spark, tmp_path):
     assert rows_of(scored, "predicted_minutes") == [(pytest.approx(30),)] * 2
 
 
+def test_a_job_keeps_its_model_under_the_work_root(spark, tmp_path, small_dir, configure):
+    configure(settings.WORK_ROOT, str(tmp_path))
+    scored = predictions.long_cycle_risk(spark, small_dir)
+    model = EffectsModel.load(spark, str(tmp_path / "models" / "long-cycle-risk"))
+    again = predictions.predict_long_cycle_risk(model, read_trips(spark, small_dir))
+    assert set(rows_of(scored, "trip_id", "risk")) <= set(rows_of(again, "trip_id", "risk"))
+
+
 def test_profiles_are_tighter_than_quartiles_of_cycle_time(spark, data_dir):
     trucks = profiles.truck_profile_clusters(spark, data_dir)
     features = f"""
@@ -137,9 +146,10 @@ def test_planted_oddities_score_highest_and_are_explained(spark):
     assert rows_of(highest, "trip_id", "main_aspect") == list(enumerate(aspects, 1))
 
 
-def test_every_completed_trip_gets_a_finite_score(spark, messy_dir):
+def test_every_trip_gets_a_finite_score(spark, messy_dir):
     scores = anomalies.trip_anomaly_scores(spark, messy_dir).toPandas()
-    assert sorted(scores.trip_id) == sorted(trips_in(messy_dir, "completed_trips").trip_id)
+    assert sorted(scores.trip_id) == sorted(trips_in(messy_dir, "standardised_trips").trip_id)
+    assert (scores.cycle_bits[scores.cycle_time_minutes.isna()] == 0).all()
     assert np.isfinite(scores.anomaly_score).all() and (scores.anomaly_score >= 0).all()
 
 
