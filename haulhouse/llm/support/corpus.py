@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from haulhouse.llm.support.texts import text_batches
 from haulhouse.sources.inputs import InputTable
-from haulhouse.storage.scratch import materialize, release_shuffles, scratch_scope
+from haulhouse.storage.scratch import materialize, scratch_scope
 
 DOCUMENTS = InputTable(
     "documents", "doc_id long, text string, lang string, source string, n_chars long"
@@ -137,13 +137,9 @@ def pick(batch: pa.RecordBatch, names: Iterable[str], rows=None) -> dict[str, pa
 def distil(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store the small result of a bulky computation, and free the disk that it used on the way."""
     with scratch_scope(spark) as keep:
-        result = keep(compute())
-    release_shuffles(spark)
-    return result
+        return keep(compute())
 
 
 def settle(rows: DataFrame) -> DataFrame:
     """Store `rows` and free the shuffle files that led to them."""
-    stored = materialize(rows)
-    release_shuffles(rows.sparkSession)
-    return stored
+    return materialize(rows, free_shuffles=True)
