@@ -46,8 +46,8 @@ def score_texts(
     by a line feed. `depth` is its longest context in bytes, 2 to 7. Rows are returned with `score`,
     the log10 probability of those bytes, and `bits_per_byte`.
 
-    For comparison, `base_score` is the log10 probability under an add-one unigram model of the words
-    and an end token, with `n_tokens`, `n_known` (those seen in training) and `train_tokens`.
+    For comparison, `base_score` is the log10 probability under an add-one unigram model of the
+    words and an end token, with `n_tokens`, `n_known` (those seen in training) and `train_tokens`.
 
     All these replace input columns of the same name. A null text is empty, a row is scored whatever
     its id, and a repeated row is learned from each time it occurs.
@@ -68,7 +68,9 @@ def context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), *baseline, "score", "bits_per_byte")
 
 
-def _tree_scores(documents: DataFrame, is_training: Column, depth: int, head_rows: int) -> DataFrame:
+def _tree_scores(
+    documents: DataFrame, is_training: Column, depth: int, head_rows: int
+) -> DataFrame:
     grams = partial(_grams, depth=depth)
     table = corpus.settle(_gram_scores(_key_counts(documents, is_training, grams), depth))
     sums = sum_per_document(documents, grams, table, ["score"], head_rows)
@@ -193,7 +195,8 @@ class _Nodes:
     def blend(self, nodes: np.ndarray, bits: np.ndarray, below: np.ndarray | None) -> np.ndarray:
         """The chance of each bit at its node, given its chance in the child on its path.
 
-        The node's own estimate counts by its share of the weighted probability of the training data.
+        The node's own estimate counts by its share of the weighted probability of the training
+        data.
         """
         zeros, ones = self.zeros[nodes], self.ones[nodes]
         estimate = (np.where(bits, ones, zeros) + 0.5) / (zeros + ones + 1)
@@ -206,7 +209,7 @@ class _Nodes:
 def _weigh_subtrees(
     grams: pa.RecordBatch, depth: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, _Nodes]]:
-    """Per decision: each gram's bit, its chance in its subtree, that subtree's number, the roots."""
+    """Per decision: each gram's bit, its chance in its subtree, that subtree, and all roots."""
     keys, trained = grams["key"].to_numpy().view(np.uint64), grams["trained"].to_numpy()
     symbols, contexts = keys >> 8 * depth, keys & (1 << 8 * depth) - 1
     for later_bits in range(8):

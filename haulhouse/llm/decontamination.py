@@ -2,8 +2,8 @@
 
 A mask says which tokens of a short stretch count. Each document and each benchmark item is hashed
 under every mask at every position, equal hashes are joined, and the tokens around each hit are
-compared. The masks are chosen so that wherever the allowed substitutions fall in a window, some mask
-fits between them: no overlap is missed.
+compared. The masks are chosen so that wherever the allowed substitutions fall in a window, some
+mask fits between them: no overlap is missed.
 """
 
 from collections.abc import Iterator
@@ -63,8 +63,8 @@ def find_overlaps(
     Tokens are runs of letters and digits, with A to Z in lower case. A row has the document's key,
     `item_id`, the half-open range of the document's tokens from `start` to `end` over its verified
     windows, and `item_start`. An item shorter than a window must appear whole and unchanged; one
-    shorter than every mask is no evidence and never matches. Null texts have no tokens, and repeated
-    rows on either side count once.
+    shorter than every mask is no evidence and never matches. Null texts have no tokens, and
+    repeated rows on either side count once.
     """
 
     def item_seeds(batches):
@@ -84,9 +84,10 @@ def find_overlaps(
         item_seeds,
         f"item_id long, n_tokens int, {seed}",
     )
-    items = materialize(items.withColumnsRenamed({"position": "item_at", "context": "item_context"}))
+    items = materialize(items.toDF("item_id", "n_tokens", "seed", "item_at", "item_context"))
     bit_filter = documents.sparkSession.sparkContext.broadcast(_bit_filter(items))
-    hits = map_batches(corpus.keyed(documents), document_seeds, f"doc_id long, variant long, {seed}")
+    texts = corpus.keyed(documents)
+    hits = map_batches(texts, document_seeds, f"doc_id long, variant long, {seed}")
     windows = map_batches(
         hits.join(items, "seed"),
         verify,
@@ -149,7 +150,7 @@ def _passing(seeds: np.ndarray, bit_filter: np.ndarray) -> np.ndarray:
 def _seeds(
     batch: pa.RecordBatch, carried: list[str], family: SeedFamily, bit_filter: np.ndarray | None
 ) -> Iterator[Columns]:
-    """The seeds of some texts, each with short hashes of the tokens around it; 0 beyond the text."""
+    """The seeds of some texts, with short hashes of the tokens around each; 0 outside the text."""
     tokens = Texts.of(batch["text"]).lowered().words(is_alphanumeric)
     hashes, count = tokens.hashes(), len(tokens.starts)
     hashes = np.concatenate([hashes, np.zeros(family.window, np.uint64)])

@@ -2,8 +2,8 @@
 
 A text is parsed into phrases, those into longer phrases, and so on up to one root. Where a phrase
 begins is decided by deterministic coin tossing (Cole and Vishkin, 1986) from a few neighbouring
-symbols only, and its name is a hash of its parts. So two copies of a passage get the same phrases at
-every level, wherever they stand, except near their ends.
+symbols only, and its name is a hash of its parts. So two copies of a passage get the same phrases
+at every level, wherever they stand, except near their ends.
 """
 
 from collections.abc import Iterator
@@ -67,8 +67,8 @@ def phrase_signatures(documents: DataFrame, min_level: int = TELLING_LEVEL) -> D
             for level in parse(texts):
                 if level.number < min_level:
                     continue
-                rows = level.rows(texts)
-                ends = np.minimum(np.append(level.starts[1:], len(texts.data)), texts.bounds[rows + 1])
+                rows, following = level.rows(texts), np.append(level.starts[1:], len(texts.data))
+                ends = np.minimum(following, texts.bounds[rows + 1])
                 yield pick(batch, ["doc_id"], rows) | {
                     "level": np.full(len(rows), level.number),
                     "signature": level.names.view(np.int64),
@@ -135,7 +135,8 @@ def _phrase_beginnings(symbols: np.ndarray, opens: np.ndarray) -> np.ndarray:
 def _fingerprints(text: pa.Array) -> Columns:
     """Each bin of a sketch holds the least name that falls into it, or 0.
 
-    Phrases below the telling level are used only as far as a text is too short to have enough others.
+    Phrases below the telling level are used only as far as a text is too short to have enough
+    others.
     """
     texts = Texts.of(text)
     digests = np.zeros(len(text), _FINGERPRINT)

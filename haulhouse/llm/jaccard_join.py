@@ -1,8 +1,8 @@
 """An exact similarity self-join in the metric space of shingle sets under the Jaccard distance.
 
 Pivots split a region into Voronoi cells. By the triangle inequality, a document can link to one in
-another cell only if it is at most twice the join radius farther from that cell's pivot than from its
-own, so just those documents are copied over. Each cell is then a region, joined in the same way
+another cell only if it is at most twice the join radius farther from that cell's pivot than from
+its own, so just those documents are copied over. Each cell is then a region, joined in the same way
 (Jacox and Samet, 2008): by Spark while it is too large for a task, and then inside one.
 
 Unrelated documents are all at distance 1 from every pivot, where no pivot can part them. So the
@@ -118,7 +118,7 @@ class _Space:
         return 1 - common / union, common * self._ratio.denominator >= union * self._ratio.numerator
 
     def cells(self, distances: np.ndarray) -> np.ndarray:
-        """Which members each pivot's cell needs: its own, and those in the windows of earlier cells."""
+        """The members that each pivot's cell needs: its own, and the windows of earlier cells."""
         pivots = np.arange(len(distances))[:, None]
         homes = len(distances) - 1 - distances[::-1].argmin(axis=0)
         near = distances - distances.min(axis=0) <= 2 * self._radius + _ROUNDING_SLACK
@@ -129,7 +129,8 @@ class _Space:
 class _MetricJoin:
     """Finds `every_pair` of linked documents, or only enough links to connect each component.
 
-    A member's `clan` is the id of a document that it is known to be connected with, at first its own.
+    A member's `clan` is the id of a document that it is known to be connected with, at first its
+    own.
     """
 
     similarity: Similarity
@@ -234,8 +235,8 @@ class _MetricJoin:
     def _tiles(self, members: DataFrame) -> DataFrame:
         """Cut regions too tight for pivots into blocks, and make a region of each pair of blocks.
 
-        The largest clan gets blocks of its own, which need not meet each other. Among copies and near
-        copies that is nearly everyone.
+        The largest clan gets blocks of its own, which need not meet each other. Among copies and
+        near copies that is nearly everyone.
         """
         clans = members.groupBy("region", "clan").agg(F.sum("size").alias("size"))
         layouts = clans.groupBy("region").agg(
@@ -262,8 +263,8 @@ class _MetricJoin:
             space = _Space(shingles[bounds[first] : bounds[end]], sizes, self.similarity)
             for pivot, partners in _pivot_links(space, clans[first:end]):
                 if self.every_pair:
-                    others = doc_ids[first + partners]
-                    yield {"doc_id": np.full_like(others, doc_ids[first + pivot]), "other_id": others}
+                    own, others = doc_ids[first + pivot], doc_ids[first + partners]
+                    yield {"doc_id": np.full_like(others, own), "other_id": others}
                 else:
                     _unite(clans[first:end], partners)
         yield {"doc_id": doc_ids, "other_id": clans}

@@ -1,8 +1,9 @@
 """Pack documents into training sequences by best-fit decreasing.
 
 A document is cut only if it is longer than a sequence: into full sequences and one remainder. The
-pieces are dealt evenly over tasks, and each task places its own, longest first, in the open sequence
-with the least room that suffices (Ding et al., "Fewer Truncations Improve Language Modeling", 2024).
+pieces are dealt evenly over tasks, and each task places its own, longest first, in the open
+sequence with the least room that suffices (Ding et al., "Fewer Truncations Improve Language
+Modeling", 2024).
 """
 
 import json
@@ -144,7 +145,7 @@ class OpenSequences:
         self._with_room = [[] for _ in range(capacity + 1)]
 
     def place(self, length: int) -> tuple[int, int]:
-        """Put a piece in the fullest sequence that takes it; return that one's id and the offset."""
+        """Put a piece in the fullest sequence that takes it; return its id and the offset."""
         room = self._tightest(length)
         if room is None:
             room, sequence = self._capacity, self._next_id

@@ -1,4 +1,4 @@
--- Per document, the words under a 20-word window that also starts earlier, and a digest of the rest.
+-- The words under a 20-word window that also starts earlier, and a digest of the rest.
 WITH worded AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents

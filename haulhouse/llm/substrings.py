@@ -1,10 +1,10 @@
 """Remove repeated runs of words, found by super-k-mer partitioning.
 
-A window's minimiser is the least hash of the short word sequences in it, so equal windows have equal
-minimisers and neighbouring windows mostly share theirs. A run of windows with one minimiser, a
-super-k-mer, travels as one string to that minimiser's bucket: about three times the text moves
-instead of twenty. In the bucket, sorting brings equal windows together and their bytes are compared,
-so no result rests on a hash.
+A window's minimiser is the least hash of the short word sequences in it, so equal windows have
+equal minimisers and neighbouring windows mostly share theirs. A run of windows with one minimiser,
+a super-k-mer, travels as one string to that minimiser's bucket: about three times the text moves
+instead of twenty. In the bucket, sorting brings equal windows together and their bytes are
+compared, so no result rests on a hash.
 """
 
 import math
@@ -47,13 +47,13 @@ def remove_repeated_windows(
 ) -> DataFrame:
     """Remove each word under a run of `window` words that also starts earlier in the corpus.
 
-    Words are what ASCII white space separates. Earlier means under a smaller `doc_id`, or further up
-    in the same document. Every input row is returned with `n_words`, `n_removed`, `kept_text` (the
-    other words, joined by one space) and `removed_spans` (half-open ranges of word positions);
+    Words are what ASCII white space separates. Earlier means under a smaller `doc_id`, or further
+    up in the same document. Every input row is returned with `n_words`, `n_removed`, `kept_text`
+    (the other words, joined by one space) and `removed_spans` (half-open ranges of word positions);
     these replace input columns of the same name.
 
-    A null text has no words. Repeated rows are one document and get the same result. Different texts
-    under one id are ordered by a hash. A row without an id loses nothing and causes no loss.
+    A null text has no words. Repeated rows are one document and get the same result. Different
+    texts under one id are ordered by a hash. A row without an id loses nothing and causes no loss.
     """
     spark = documents.sparkSession
     scheme = _Scheme(window, min(minimiser, window))

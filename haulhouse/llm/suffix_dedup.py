@@ -179,8 +179,8 @@ def _suspect_stretches(batch: pa.RecordBatch, width: int) -> Iterator[tuple[np.n
 
     for kind in ("ordinary", "crowded"):
         chosen = stretches.listed_in(batch[kind])
-        rows, starts, ends = stretches.rows[chosen], stretches.starts[chosen], stretches.ends[chosen]
-        content = byte_slices(texts.data, starts, ends)
+        starts, ends = stretches.starts[chosen], stretches.ends[chosen]
+        rows, content = stretches.rows[chosen], byte_slices(texts.data, starts, ends)
         _, numbers, first_holders = _distinct(content, doc_ids[rows])
         late = first_holders[numbers] < doc_ids[rows]
         settled = arrays.merge_spans(rows[late], starts[late], ends[late])

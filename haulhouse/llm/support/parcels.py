@@ -39,8 +39,8 @@ def exchange(
     """Call `receive` once per bucket on all records that were sent there.
 
     `send` turns a partition of documents into pairs of routes and records. Records with the same
-    route, any 64-bit integer, meet in one bucket. Partitions are sorted first, so a task that is run
-    again after a loss sends exactly the same parcels.
+    route, any 64-bit integer, meet in one bucket. Partitions are sorted first, so a task that is
+    run again after a loss sends exactly the same parcels.
 
     Beyond `FAN_OUT` buckets, records first travel to ranges of buckets and are packed anew there,
     as in a radix sort. Each range is salted over as many groups as it has buckets.

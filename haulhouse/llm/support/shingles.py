@@ -53,10 +53,10 @@ class Similarity:
 def neighbourhoods(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows of `region` and `doc_id`, such that any two linked documents share a region.
 
-    Each set is split into parts by hash. Linked sets differ in few shingles and so in few parts: they
-    must agree on all others (Deng et al., 2015). A set that must agree on `needed` parts therefore
-    shares one that is not among its `needed - 1` most common, and joins only the regions of those.
-    Documents that merely share boilerplate join none.
+    Each set is split into parts by hash. Linked sets differ in few shingles and so in few parts:
+    they must agree on all others (Deng et al., 2015). A set that must agree on `needed` parts
+    therefore shares one that is not among its `needed - 1` most common, and joins only the regions
+    of those. Documents that merely share boilerplate join none.
     """
     ratio = similarity.ratio
     spread = (1 - ratio) / ratio

@@ -38,8 +38,8 @@ def shared_features(documents: DataFrame, features: Features, expected: float) -
     agree on both. About one feature in ten thousand is mistaken for another, so use the result as a
     filter before exact work.
 
-    Of a feature's occurrences in one task only one goes to its bucket, with their number. The others
-    keep a ticket and get the outcome by a join, so no feature can flood a bucket.
+    Of a feature's occurrences in one task only one goes to its bucket, with their number. The
+    others keep a ticket and get the outcome by a join, so no feature can flood a bucket.
     """
 
     def occurrences(batch: pa.RecordBatch) -> pa.RecordBatch:

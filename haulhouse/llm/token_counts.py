@@ -55,7 +55,8 @@ def segment_pre_tokens(documents: DataFrame, vocabulary: Mapping[str, float]) ->
 
     def batch_counts(batches):
         for batch in text_batches(batches):
-            pre_tokens, counts = pc.value_counts(Texts.of(batch["text"]).words().to_arrow()).flatten()
+            words = Texts.of(batch["text"]).words()
+            pre_tokens, counts = pc.value_counts(words.to_arrow()).flatten()
             yield {"pre_token": pre_tokens, "frequency": counts}
 
     def segment(batches):
@@ -132,7 +133,7 @@ class Prefix(NamedTuple):
 
 
 class PreTokenTrie:
-    """A trie for pre-tokens that arrive in order, so only the newest branch is ever needed again."""
+    """A trie for pre-tokens that arrive in order, so only the newest branch is needed again."""
 
     def __init__(self, vocabulary: Mapping[str, float]):
         self._pieces = {}

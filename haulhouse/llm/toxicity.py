@@ -1,9 +1,9 @@
 """Score toxicity by comparing a toxic and an ordinary Kneser-Ney language model.
 
 Both are bigram models over the words whose use differs between the classes; all other words are one
-symbol, so chance differences in them cannot drown a few insults in a long text. Both back off to the
-same pooled continuation counts, so an expression that is rare in both speaks for neither. A text's
-margin is the difference of its log-likelihoods per word, and held-back examples say which
+symbol, so chance differences in them cannot drown a few insults in a long text. Both back off to
+the same pooled continuation counts, so an expression that is rare in both speaks for neither. A
+text's margin is the difference of its log-likelihoods per word, and held-back examples say which
 probability a margin stands for.
 """
 

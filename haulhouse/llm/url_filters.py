@@ -1,7 +1,8 @@
 """Judge each captured page by the block and allow lists as they stood when it was fetched.
 
-A list is a log of dated entries. Each entry is valid until the list's next entry for the same pattern,
-and captures are joined with the entries valid at their fetch time. Only built-in functions are used.
+A list is a log of dated entries. Each entry is valid until the list's next entry for the same
+pattern, and captures are joined with the entries valid at their fetch time. Only built-in functions
+are used.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -28,8 +29,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
     A pattern is a host, which covers its subdomains, and may go on with whole path segments. The
     result has its normal form, the `verdict` block or allow, and the half-open interval from
-    `valid_from` to `valid_to`, which is null while the entry stands. An entry without a host, a date
-    or a known action is ignored, and a repeated one counts once.
+    `valid_from` to `valid_to`, which is null while the entry stands. An entry without a host, a
+    date or a known action is ignored, and a repeated one counts once.
     """
     labels, segments = _address_parts(F.col("pattern"))
     precedence = F.array_position(F.lit(list(ACTIONS)), F.lower(F.trim("action")))
@@ -53,8 +54,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
             "valid_to": F.least("following.valid_from", "expires_at"),
         }
     )
-    lasting = intervals.filter("verdict != 'remove' AND (valid_to IS NULL OR valid_to > valid_from)")
-    return lasting.select(*_DECISION, "n_labels", "n_segments")
+    lasting = intervals.filter("valid_to IS NULL OR valid_to > valid_from")
+    return lasting.filter("verdict != 'remove'").select(*_DECISION, "n_labels", "n_segments")
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:

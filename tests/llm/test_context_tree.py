@@ -26,7 +26,8 @@ def decisions(text, depth):
 def plain_tree_model(training, depth):
     """A bit's chance is the root's weighted probability with that bit over the one without it."""
     counts, children = defaultdict(lambda: [0, 0]), defaultdict(set)
-    for (path, bit), times in Counter(d for text in training for d in decisions(text, depth)).items():
+    steps = Counter(step for text in training for step in decisions(text, depth))
+    for (path, bit), times in steps.items():
         for length in range(1, len(path) + 1):
             counts[path[:length]][bit] += times
             children[path[: length - 1]].add(path[:length])
@@ -64,8 +65,8 @@ def tokens(text):
 def test_scores_match_the_definition(spark, depth, head_rows):
     rows = corpora.repetitive(seed=depth, count=20) + corpora.odd_rows()[: None if depth < 7 else 4]
     training = [text for doc_id, text in rows if doc_id is not None and doc_id % 2 == 0]
-    documents = corpora.frame(spark, rows)
-    result = context_tree.score_texts(documents, F.col("doc_id") % 2 == 0, depth, head_rows).toArrow()
+    documents, is_even = corpora.frame(spark, rows), F.col("doc_id") % 2 == 0
+    result = context_tree.score_texts(documents, is_even, depth, head_rows).toArrow()
 
     score = plain_tree_model(training, depth)
     seen = Counter(token for text in training for token in tokens(text))

@@ -39,7 +39,7 @@ def test_each_level_cuts_and_names_as_plain_coin_tossing_does(text):
 def test_a_passage_has_the_same_interior_phrases_at_any_offset(spark):
     rng = random.Random(1)
     passage = " ".join(corpora.prose(rng, 600))
-    rows = [(size, "".join(rng.choices("abc ", k=size)) + passage + "!" * size) for size in range(9)]
+    rows = [(n, "".join(rng.choices("abc ", k=n)) + passage + "!" * n) for n in range(9)]
     phrases = fingerprints.phrase_signatures(corpora.frame(spark, rows), min_level=1)
     interiors = [set() for _ in rows]
     for offset, level, signature, start, end in rows_of(phrases.filter("level <= 4")):

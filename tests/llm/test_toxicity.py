@@ -29,7 +29,8 @@ def examples(seed, count):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    marks = [(at, int(at % 5 == 0)) for at in range(300)] + [(0, 1), (1, None), (None, 1), (2_000, 1)]
+    marks = [(at, int(at % 5 == 0)) for at in range(300)]
+    marks += [(0, 1), (1, None), (None, 1), (2_000, 1)]
     documents = corpora.frame(spark, [*examples(seed=1, count=300), *corpora.odd_rows()])
     return toxicity.fit(documents, labels(spark, marks))
 
