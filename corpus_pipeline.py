@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes a session, the documents that the stage before kept, and the data folder. All but the
-last return documents with the columns they were given.
+Each stage takes a session, the documents that the stage before kept, and the data folder. All but
+the last return documents with the columns they were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row, of the least id, from each group of similar documents, and all without an id."""
+    """Keep one row, of the least id, per group of similar documents, and all rows without an id."""
     copies = jaccard_join.duplicate_roots(docs)
     firsts = docs.filter("doc_id IS NOT NULL").join(copies.select("doc_id"), "doc_id", "anti")
     ranked = _wrapped(firsts).selectExpr(
