@@ -1,9 +1,9 @@
 """Strict reading of JSON payloads, with one rule of validity for every reader.
 
 Spark's JSON parser stops at the end of the first value and ignores what follows it. A payload is
-therefore parsed inside a frame, {MARK: [payload, {MARK: true}]}, whose mark is drawn at random so that
-no payload can forge it. The list has two entries and ends with the mark only if the payload was
-exactly one value. Of a repeated key, the last value counts.
+therefore parsed inside a frame, {MARK: [payload, {MARK: true}]}, whose mark is drawn at random so
+that no payload can forge it. The list has two entries and ends with the mark only if the payload
+was exactly one value. Of a repeated key, the last value counts.
 """
 
 from collections.abc import Sequence

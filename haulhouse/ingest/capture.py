@@ -66,7 +66,8 @@ class Capture:
             "topic_partition": F.lit(0).cast("bigint"),
             "arrived_at": F.timestamp_millis("ts_ms"),
         }
-        return self.unwrap(envelopes).withColumns(place).drop("log_position", "key_trip_id", "ts_ms")
+        records = self.unwrap(envelopes).withColumns(place)
+        return records.drop("log_position", "key_trip_id", "ts_ms")
 
     def start(self, stream: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
         """Unwrap a stream of envelopes, exactly once, into a folder per topic under `location`."""

@@ -16,7 +16,7 @@ from haulhouse.sources import inputs, schemas
 from haulhouse.storage.scratch import work_location
 from haulhouse.streaming import runner
 
-# Files of the first size keep a trickle of changes fresh; bulk loads and busy topics need the second.
+# Small files suit a trickle of changes; bulk loads and busy topics need large ones.
 RECORDS_PER_FILE = 100
 BULK_RECORDS_PER_FILE = 1_000_000
 FLUSH_SECONDS = 300
@@ -86,10 +86,8 @@ class LandingArea:
         """
         declared = [*schemas.TOPIC_FIELDS, schemas.UNDECLARED, "topic"]
         others = [records[f"`{name}`"] for name in records.columns if name not in declared]
-        defaults = {
-            "topic": F.lit(topic),
-            schemas.UNDECLARED: F.to_json(F.struct(*others)) if others else F.lit(None).cast("string"),
-        }
+        as_json = F.to_json(F.struct(*others)) if others else F.lit(None).cast("string")
+        defaults = {"topic": F.lit(topic), schemas.UNDECLARED: as_json}
         missing = {name: value for name, value in defaults.items() if name not in records.columns}
         writer = self._writer(records.withColumns(missing).select(declared))
         every = f"{self.flush_seconds} seconds" if continuous else None
@@ -174,7 +172,9 @@ def expected_files(
     )
 
 
-def land_available(records: DataFrame, kind: type[LandingArea] = LandingArea, **options) -> LandingArea:
+def land_available(
+    records: DataFrame, kind: type[LandingArea] = LandingArea, **options
+) -> LandingArea:
     """A fresh landing area holding the records that a stream has available now."""
     area = kind(records.sparkSession, work_location(records.sparkSession, "landing"), **options)
     area.start(records).awaitTermination()

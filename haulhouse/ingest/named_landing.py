@@ -1,8 +1,8 @@
 """Landing files whose names say which records they hold: topic/yyyy/MM/dd/HH/P-O.<format>.
 
-P is the topic partition and O the first offset in 20 digits, so a raw row's file name and row number
-give its place on the topic. Spark's writers choose their own file names; here they write to a staging
-folder, and tasks then move each file to its name.
+P is the topic partition and O the first offset in 20 digits, so a raw row's file name and row
+number give its place on the topic. Spark's writers choose their own file names; here they write to
+a staging folder, and tasks then move each file to its name.
 """
 
 from collections.abc import Iterator
@@ -31,7 +31,7 @@ _NAME_LEVELS = 6
 
 
 def origin_of(name: Column | str, extension: str = "avro") -> dict[str, Column]:
-    """The `landing_hour`, `topic_partition` and `start_offset` in a file name; null if unreadable."""
+    """The `landing_hour`, `topic_partition` and `start_offset` in a file name, or nulls."""
     *clock, partition, offset = [
         F.regexp_extract(name, _NAME % extension, group).try_cast("bigint") for group in range(1, 7)
     ]
@@ -43,8 +43,9 @@ def origin_of(name: Column | str, extension: str = "avro") -> dict[str, Column]:
 class NamedLandingArea(LandingArea):
     """A landing area with such names, in which a record that is delivered again lands only once.
 
-    A table lists the offsets landed so far. A batch is added to it last, so a batch replayed after a
-    stop gives the same files under the same names. The location must be one that pyarrow can reach.
+    A table lists the offsets landed so far. A batch is added to it last, so a batch replayed after
+    a stop gives the same files under the same names. The location must be one that pyarrow can
+    reach.
     """
 
     def _writer(self, records: DataFrame) -> DataStreamWriter:
@@ -60,15 +61,16 @@ class NamedLandingArea(LandingArea):
 
         # A file takes one run of offsets, which bounds it without counting records in order.
         run = F.expr(f"record_offset div {self.records_per_file:d}")
-        in_file = Window.partitionBy("topic", "topic_partition", period_start("arrived_at", HOUR), run)
+        hour = period_start("arrived_at", HOUR)
+        in_file = Window.partitionBy("topic", "topic_partition", hour, run)
         first_offset = F.min("record_offset").over(in_file)
         name = file_name(F.col("topic"), "arrived_at", first_offset, self.format)
         named = materialize(unseen.withColumn("name", name).withColumn("slot", F.sha2("name", 256)))
 
         tasks = settings.shuffle_partitions(self.spark)
+        in_order = named.repartition(tasks, "slot").sortWithinPartitions("slot", "record_offset")
         staging = OwnFolder(self.spark, self.location, "staging")
         try:
-            in_order = named.repartition(tasks, "slot").sortWithinPartitions("slot", "record_offset")
             in_order.drop("name").write.save(staging.location, self.format, "append", "slot")
             move = _Mover(staging.absolute(), Folder(self.spark, self.files).absolute())
             files = named.select("slot", "name").distinct().repartition(tasks)
@@ -78,10 +80,10 @@ class NamedLandingArea(LandingArea):
         append(offsets, named.select(_PLACE))
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        reader = reader.format(self.format).schema(LANDED_RECORD).option("recursiveFileLookup", True)
+        files = reader.load(self.files, self.format, LANDED_RECORD, recursiveFileLookup=True)
         name = F.substring_index("_metadata.file_path", "/", -_NAME_LEVELS)
         hour = origin_of(name, self.format)["landing_hour"]
-        return self._with_lineage(reader.load(self.files), name, hour)
+        return self._with_lineage(files, name, hour)
 
 
 @dataclass(frozen=True)

@@ -32,7 +32,11 @@ _STAGE_STARTS = {
     domain.DUMPING: ("dump_timestamp", 0),
     domain.IDLE: ("dump_timestamp", 1),
 }
-_READERS = {"number": payloads.as_number, "string": payloads.as_string, "boolean": payloads.as_boolean}
+_READERS = {
+    "number": payloads.as_number,
+    "string": payloads.as_string,
+    "boolean": payloads.as_boolean,
+}
 _RECENCY = ("ingested_at", "record_offset", "source_file", "source_row_number")
 
 
@@ -86,7 +90,7 @@ def stage_start() -> Column:
 def added_columns(added: AddedFields) -> dict[str, Column]:
     """Each added field of a valid `raw_payload`; null unless it has the JSON type asked for."""
     if unknown := set(added.values()) - set(_READERS):
-        raise ValueError(f"An added field is one of {', '.join(_READERS)}, not {', '.join(unknown)}")
+        raise ValueError(f"Fields can be {', '.join(_READERS)}, not {', '.join(unknown)}")
     return {
         name: _READERS[json_type](payloads.typed_field("raw_payload", name, list(added)))
         for name, json_type in added.items()

@@ -117,7 +117,8 @@ def refresh_truck_performance(
     marked = join_on(table.read(), trucks, ["truck_id"], "left")
     stored = materialize(marked.filter(on_stale_date | of_stale_truck))
 
-    regrouped = _truck_figures(join_on(history.filter(on_stale_date), stale, TRUCK_GRAIN, "left_semi"))
+    recent = history.filter(on_stale_date)
+    regrouped = _truck_figures(join_on(recent, stale, TRUCK_GRAIN, "left_semi"))
     settled = join_on(stored, stale, TRUCK_GRAIN, "left_anti")
     figures = materialize(
         settled.unionByName(regrouped.withColumn("is_stale", F.lit(True)), allowMissingColumns=True)

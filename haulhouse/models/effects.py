@@ -91,10 +91,11 @@ class EffectsModel:
         """Fit the intercept with the `overall` estimator, then the factors in the order given."""
         model = cls(rows.select(overall(target, F.lit(0.0))).first()[0] or 0.0, {}, {}, {})
         for factor in factors:
+            estimate = factor.estimator(target, F.col("score"))
             effects = materialize(
                 model.score(rows)
                 .groupBy(_level(factor.level).alias("level"))
-                .agg(factor.estimator(target, F.col("score")).alias("effect"), F.count("*").alias("rows"))
+                .agg(estimate.alias("effect"), F.count("*").alias("rows"))
                 .dropna()
                 .withColumn("factor", F.lit(factor.name))
             )
@@ -117,10 +118,11 @@ class EffectsModel:
                 # Rows that need nothing from the table get keys that match nothing and spread out.
                 needed = F.when(effect.isNull(), F.concat(F.lit("="), level))
                 key = F.coalesce(needed, F.hex(F.hash(*rows.columns)))
-                table = self.effects[name].select(F.concat(F.lit("="), "level").alias("key"), "effect")
+                table = self.effects[name].selectExpr("concat('=', level) AS key", "effect")
                 scored = scored.join(table, key == table["key"], "left")
                 effect = F.coalesce(effect, table["effect"])
-            scored = scored.select(*rows.columns, (F.col("score") + F.zeroifnull(effect)).alias("score"))
+            score = F.col("score") + F.zeroifnull(effect)
+            scored = scored.select(*rows.columns, score.alias("score"))
         return scored
 
     def save(self, spark: SparkSession, location: str) -> None:

@@ -98,7 +98,7 @@ def _is_early() -> Column:
 
 
 def model_location(spark: SparkSession, name: str) -> str:
-    """Where the ready-made jobs keep the newest version of a model: `models` under the work root."""
+    """Where the ready-made jobs keep a model: in `models` under the work root."""
     return f"{work_root(spark)}/models/{name}"
 
 

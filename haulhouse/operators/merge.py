@@ -1,8 +1,8 @@
 """Merging changes into stored tables.
 
-A merge writes only the groups that its input touches, and commits once. Applying the same input again
-changes no row, which is what makes stopped runs and replayed batches safe. A block is rewritten whole
-only when what was merged into it has outgrown it or lies in too many folders.
+A merge writes only the groups that its input touches, and commits once. Applying the same input
+again changes no row, which is what makes stopped runs and replayed batches safe. A block is
+rewritten whole only when what was merged into it has outgrown it or lies in too many folders.
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -147,7 +147,8 @@ def append_unseen(table: Table, rows: DataFrame) -> None:
 def _tidied(table: Table, base: Snapshot, blocks: Collection[str]) -> Snapshot:
     """The table after folding each of these blocks that is due into one folder.
 
-    A masked block is due when it has doubled, so folding adds a constant factor to what merges write.
+    A masked block is due when it has doubled, so folding adds a constant factor to what merges
+    write.
     """
     size_of = Folder(table.spark, table.location).size_of
 

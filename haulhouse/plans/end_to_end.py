@@ -58,7 +58,8 @@ def bootstrap(
     """Store an export of the source table in raw, bronze and silver, then run the chain on top.
 
     Every change on the feed is merged, even one from before `taken_at`, so the feed may overlap the
-    export but must not start after it. Calling this again resumes, without loading the export twice.
+    export but must not start after it. Calling this again resumes, without loading the export
+    twice.
     """
     load_snapshot(warehouse.raw, export, taken_at)
     _merge_new_loads(warehouse, added)

@@ -41,7 +41,8 @@ def update(
     """One scheduled run, first, later or restarted: merge bronze and silver, then rebuild gold.
 
     The run ends after the layer named by `through`. With a `run_no`, merged rows record it. Payload
-    fields named in `added` become columns of bronze and silver, null on rows that earlier runs took.
+    fields named in `added` become columns of bronze and silver, null on rows that earlier runs
+    took.
     """
     if through not in (BRONZE, SILVER, GOLD):
         raise ValueError(f"A run cannot end at layer {through!r}")

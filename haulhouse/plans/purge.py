@@ -19,9 +19,9 @@ from haulhouse.storage.warehouse import Warehouse
 def purge_trips(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
     """Remove every row of some `trip_id`s from bronze and silver, and correct both gold tables.
 
-    Gold follows silver's versions, so a purge that stopped anywhere is finished by running it again.
-    Returns, per table and date that it held, what is left and what was removed or changed. Earlier
-    versions keep the rows until their folders are superseded and removed.
+    Gold follows silver's versions, so a purge that stopped anywhere is finished by running it
+    again. Returns, per table and date that it held, what is left and what was removed or changed.
+    Earlier versions keep the rows until their folders are superseded and removed.
     """
     measures = medallion.measures(warehouse)
     before = [table.read() for table, *_ in measures]
@@ -47,14 +47,11 @@ def purge_deleted(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 def _daily_report(
     table: Table, old: DataFrame, changes: DataFrame | None, trips: Column, minutes: Column
 ) -> DataFrame:
-    date = "trip_date" if "trip_date" in old.columns else utc_date("load_timestamp").alias("trip_date")
-    remaining = table.read().groupBy(date)
-    report = join_on(
-        old.groupBy(date).agg(F.count("*").alias("rows_before")),
-        remaining.agg(F.count("*").alias("row_count"), trips.alias("trips"), minutes.alias("minutes")),
-        ["trip_date"],
-        "left",
-    )
+    date = F.col("trip_date") if "trip_date" in old.columns else utc_date("load_timestamp")
+    date, rows = date.alias("trip_date"), F.count("*")
+    figures = (rows.alias("row_count"), trips.alias("trips"), minutes.alias("minutes"))
+    earlier = old.groupBy(date).agg(rows.alias("rows_before"))
+    report = join_on(earlier, table.read().groupBy(date).agg(*figures), ["trip_date"], "left")
     if changes is None:
         report = report.withColumn("count", F.lit(0))
     else:

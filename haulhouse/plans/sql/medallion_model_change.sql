@@ -9,7 +9,8 @@ WITH winners AS (
 )
 SELECT
     history.*,
-    CASE WHEN run_no >= 2 AND json_type(fields, '$.payload_tonnes') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    CASE WHEN run_no >= 2
+              AND json_type(fields, '$.payload_tonnes') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
          THEN try_cast(fields ->> 'payload_tonnes' AS DOUBLE) END AS payload_tonnes,
     CASE WHEN run_no = 3 AND json_type(fields, '$.dispatch_note') = 'VARCHAR'
          THEN fields ->> 'dispatch_note' END AS dispatch_note

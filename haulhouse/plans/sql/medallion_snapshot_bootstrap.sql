@@ -12,7 +12,8 @@ WITH raw_haulage_trips AS MATERIALIZED (
     FROM (
         SELECT
             * REPLACE (
-                epoch_us(load_timestamp) AS load_timestamp, epoch_us(dump_timestamp) AS dump_timestamp
+                epoch_us(load_timestamp) AS load_timestamp,
+                epoch_us(dump_timestamp) AS dump_timestamp
             ),
             'false' AS __deleted
         FROM haulage_trips

@@ -7,8 +7,12 @@ UNION ALL
 SELECT 'silver_haulage_trips', trip_date, trip_id, NULL, cycle_time_minutes, NULL
 FROM ${history_of_changes}
 UNION ALL
-SELECT 'gold_truck_performance', trip_date, NULL, total_trips, total_cycle_time_minutes, to_json(gold)
+SELECT
+    'gold_truck_performance', trip_date, NULL,
+    total_trips, total_cycle_time_minutes, to_json(gold)
 FROM ${truck_performance_of_changes} gold
 UNION ALL
-SELECT 'gold_material_performance', trip_date, NULL, total_trips, total_haulage_minutes, to_json(gold)
+SELECT
+    'gold_material_performance', trip_date, NULL,
+    total_trips, total_haulage_minutes, to_json(gold)
 FROM ${material_performance_of_changes} gold

@@ -58,8 +58,8 @@ def short_rests(trips: DataFrame, min_rest_minutes: int = MIN_REST_MINUTES) -> D
     Coming back within the same shift is a split duty, not a missed rest.
     """
     shift = shift_start("duty_start")
-    in_later_shift = shift > F.lag(shift).over(Window.partitionBy("operator_id").orderBy("duty_start"))
-    duties = duty_periods(trips).withColumn("in_later_shift", in_later_shift)
+    in_time = Window.partitionBy("operator_id").orderBy("duty_start")
+    duties = duty_periods(trips).withColumn("in_later_shift", shift > F.lag(shift).over(in_time))
     too_soon = F.col("in_later_shift") & (F.col("rest_minutes") < min_rest_minutes)
     return duties.filter(too_soon).drop("in_later_shift")
 

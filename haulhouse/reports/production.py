@@ -109,7 +109,8 @@ def stockpile_movements(
     has_dumped = F.isnotnull("dump_timestamp") | F.col("current_status").isin(
         domain.DUMPING, domain.IDLE
     )
-    movements = trips.withColumn("dumped_on", F.when(has_dumped, F.col("dump_location"))).selectExpr(
+    dumped_on = F.when(has_dumped, F.col("dump_location"))
+    movements = trips.withColumn("dumped_on", dumped_on).selectExpr(
         "truck_id",
         """stack(2, dumped_on, dump_timestamp, 1, 0, pit_location, load_timestamp, 0, 1)
            AS (stockpile, moved_at, loads_in, loads_out)""",
@@ -125,13 +126,13 @@ def stockpile_movements(
         .groupBy("stockpile", "stock_date")
         .agg(
             *loads,
-            F.expr("sum(loads_in + loads_out) FILTER (WHERE rated_tonnes IS NULL) AS unrated_loads"),
+            F.expr("sum(if(rated_tonnes IS NULL, loads_in + loads_out, 0)) AS unrated_loads"),
             F.sum(F.col("loads_in") * rated).alias("tonnes_in"),
             F.sum(F.col("loads_out") * rated).alias("tonnes_out"),
         )
     )
-    listed = sites.select("location_id", F.lit(True).alias("is_listed"))
-    known = listed.join(openings, "location_id", "full").withColumnRenamed("location_id", "stockpile")
+    listed = sites.selectExpr("location_id AS stockpile", "true AS is_listed")
+    known = listed.join(openings.withColumnRenamed("location_id", "stockpile"), "stockpile", "full")
     to_date = Window.partitionBy("stockpile").orderBy(F.asc_nulls_last("stock_date"))
     return (
         daily.join(known.filter(is_stockpile), "stockpile", "full")

@@ -26,7 +26,8 @@ SELECT
     max(ended) AS duty_end,
     count(*) AS trips,
     greatest(
-        date_diff('minute', time_bucket(INTERVAL 12 HOUR, duty_start, INTERVAL 6 HOUR), duty_end) - 720,
+        date_diff('minute', time_bucket(INTERVAL 12 HOUR, duty_start, INTERVAL 6 HOUR), duty_end)
+            - 720,
         0
     ) AS overrun_minutes,
     first(gap ORDER BY began, trip_id) AS rest_minutes

@@ -149,7 +149,8 @@ class KafkaFeed:
         complaint = f"Message %d of %s/%d lacks trip_id in its key or {required} in its value"
         refusal = F.raise_error(F.format_string(complaint, "offset", "topic", "partition"))
         decoded = messages.withColumn("content", evaluated_once(self._part("value", from_json)))
-        return decoded.withColumn("trip_id", evaluated_once(F.when(is_known, key).otherwise(refusal)))
+        checked_key = F.when(is_known, key).otherwise(refusal)
+        return decoded.withColumn("trip_id", evaluated_once(checked_key))
 
     def _part(self, part: str, from_json: Column) -> Column:
         if part not in self.avro_schemas:

@@ -1,7 +1,8 @@
 """Mask rows, by which a later write hides the earlier rows of some keys.
 
-Every stored row carries the table version that wrote it. A block is a stack of folders, oldest first;
-only the folders above the first can hide anything, so most blocks are read with no join at all.
+Every stored row carries the table version that wrote it. A block is a stack of folders, oldest
+first; only the folders above the first can hide anything, so most blocks are read with no join at
+all.
 """
 
 from collections.abc import Callable, Sequence
@@ -40,7 +41,9 @@ def visible_rows(
     return (rows.filter(F.isnull(IS_MASK)) if key else rows).drop(*HIDDEN_COLUMNS)
 
 
-def visible_rows_sql(scan: Callable[[Sequence[str]], str], stacks: Stacks, key: Sequence[str]) -> str:
+def visible_rows_sql(
+    scan: Callable[[Sequence[str]], str], stacks: Stacks, key: Sequence[str]
+) -> str:
     """`visible_rows` as a query, given a function that makes a subquery of folders."""
     plain, covered, covering = _roles(stacks, key)
     rows = scan(plain)

@@ -1,8 +1,8 @@
 """Partitioned Parquet tables that change all at once or not at all.
 
 Plain Parquet has no MERGE, and overwriting a folder in place exposes half-written data. Here Spark
-writes new folders beside the old ones, and one small commit file then names the folders that make up
-each partition ("block") of the table:
+writes new folders beside the old ones, and one small commit file then names the folders that make
+up each partition ("block") of the table:
 
     <location>/data/<write id>/_block=<block>/part-*.parquet
     <location>/commits/<version>.json
@@ -229,7 +229,7 @@ class Table:
     def _write(
         self, rows: DataFrame, block_by: str | None, regroup: bool
     ) -> tuple[dict[str, str], int | None]:
-        """Write `rows` where no reader looks yet; return each block's folder and the latest load."""
+        """Write `rows` where no reader looks yet; return the folders and the latest load."""
         name = f"data/{uuid4().hex}"
         target = f"{self.location}/{name}"
         placed = rows.withColumn(_BLOCK, F.expr(block_by)) if block_by else rows

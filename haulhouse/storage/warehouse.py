@@ -58,7 +58,8 @@ class Warehouse:
         raw, mark = self.raw.snapshot(), self.bronze.snapshot().latest_load
         if mark is None:
             return raw.read()
-        return raw.read([day for day in raw.folders if int(day) >= mark // MICROS_PER_SECOND // DAY])
+        first_day = mark // MICROS_PER_SECOND // DAY
+        return raw.read([day for day in raw.folders if int(day) >= first_day])
 
     @cached_property
     def quarantine(self) -> Table:

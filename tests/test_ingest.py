@@ -87,7 +87,8 @@ def landed(spark, folder, *files, kind=LandingArea, **options):
 
 def test_input_splits_add_no_files_but_a_flood_is_spread(spark, tmp_path, configure):
     def files(name, *portions):
-        return len(landed(spark, tmp_path / name, *portions, records_per_file=10**6).read().inputFiles())
+        area = landed(spark, tmp_path / name, *portions, records_per_file=10**6)
+        return len(area.read().inputFiles())
 
     records = [record(offset, change(), partition=offset % 3) for offset in range(60)]
     assert files("whole", records) == files("dealt", *(records[n::4] for n in range(4))) == 3
@@ -130,7 +131,8 @@ def test_every_raw_row_shows_its_place_on_the_topic(spark, messy_dir):
     topic = inputs.TOPIC.read(spark, messy_dir).distinct()
     sent = rows_of(topic, "topic_partition", "record_offset", "arrived_at", "trip_id", "__deleted")
     traced = landing_offset_lineage(spark, messy_dir).toArrow()
-    assert rows_of(traced, "file_partition", "record_offset", "landing_hour", "payload_trip_id") == [
+    shown = ("file_partition", "record_offset", "landing_hour", "payload_trip_id")
+    assert rows_of(traced, *shown) == [
         (partition, offset, arrived.replace(minute=0, second=0, microsecond=0), marker and trip_id)
         for partition, offset, arrived, trip_id, marker in sent
     ]

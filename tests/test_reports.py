@@ -17,7 +17,8 @@ FIRST, SECOND, THIRD = (date(2025, 4, day) for day in (1, 2, 3))
 
 @pytest.fixture
 def roster(spark):
-    return frame(spark, "truck_id string, rated_tonnes int", [("T1", 100), ("T2", 300), (POOL, 150)])
+    ratings = [("T1", 100), ("T2", 300), (POOL, 150)]
+    return frame(spark, "truck_id string, rated_tonnes int", ratings)
 
 
 def history_of(spark, *rows):
@@ -64,7 +65,8 @@ def test_a_load_follows_its_corrected_truck_and_the_pool_gets_no_verdict(spark,
         change(3, equipment_id=POOL, payload_tonnes=400),
         change(4, equipment_id="T7", payload_tonnes=400),
     )
-    report = weights.payload_compliance(bronze.bronze_changes(raw, {"payload_tonnes": "number"}), roster)
+    changes = bronze.bronze_changes(raw, {"payload_tonnes": "number"})
+    report = weights.payload_compliance(changes, roster)
     shown = ("truck_id", "is_shared", "weighed_loads", "heavy_loads", "overloads", "complies")
     assert rows_of(report, *shown) == [
         (POOL, True, 1, None, None, None),
@@ -96,7 +98,8 @@ def test_a_duty_begun_with_an_unfinished_trip_can_follow_a_short_rest(spark):
         change(3, "LOADING", load=at("00:59", 2), dump=None),
         change(4, load="20:00:00", dump="20:30:00", operator_id=None),
     )
-    assert rows_of(duties.short_rests(trips), "duty_start", "rest_minutes") == [(at("00:59", 2), 599)]
+    found = duties.short_rests(trips)
+    assert rows_of(found, "duty_start", "rest_minutes") == [(at("00:59", 2), 599)]
 
 
 def test_a_trip_is_stale_after_more_than_two_hours(spark):

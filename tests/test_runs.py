@@ -1,6 +1,7 @@
 """Runs over a whole warehouse, stopped at awkward moments and started again."""
 
 import json
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -120,7 +121,8 @@ def test_a_one_trip_batch_writes_that_trip_only(spark, warehouse, small_dir, mon
 
 def test_a_refresh_ranks_and_rolls_only_what_changed(spark, warehouse, monkeypatch):
     def haul(trip_id, truck, day):
-        return change(trip_id, load=at("08:00", day), dump=at(f"08:{trip_id}", day), equipment_id=truck)
+        times = {"load": at("08:00", day), "dump": at(f"08:{trip_id}", day)}
+        return change(trip_id, equipment_id=truck, **times)
 
     def watch(step, column):
         def watched(figures, *more):
@@ -129,7 +131,7 @@ def test_a_refresh_ranks_and_rolls_only_what_changed(spark, warehouse, monkeypat
 
         monkeypatch.setattr(gold, step.__name__, watched)
 
-    hauls = [haul(10 * n + day, truck, day) for n, truck in enumerate("ABC", 1) for day in (1, 2, 3)]
+    hauls = [haul(n, *work) for n, work in enumerate(product("ABC", (1, 2, 3)), start=10)]
     medallion.rebuild(warehouse, raw_frame(spark, *hauls))
     late = raw_frame(spark, raw_row(haul(50, "B", 2), loaded=at("12:00", 9)))
     medallion.update(warehouse, late, through=SILVER)
@@ -139,7 +141,7 @@ def test_a_refresh_ranks_and_rolls_only_what_changed(spark, warehouse, monkeypat
 
     changed = rows_of(medallion.refresh_gold_truck(warehouse), "truck_id", "trip_date")
     assert seen == {"trip_date": {at("08:00", 2).date()}, "truck_id": {"B"}}
-    assert [(truck, date.day) for truck, date in changed] == [("A", 2), ("B", 2), ("B", 3), ("C", 2)]
+    assert [f"{truck}{date.day}" for truck, date in changed] == ["A2", "B2", "B3", "C2"]
     assert_same(warehouse.gold_truck.read(), rebuilt)
 
 
@@ -172,7 +174,8 @@ def json_feed(folder, position, time, after):
 def test_a_new_field_gets_from_the_feed_into_stored_silver(spark, tmp_path, warehouse):
     area = LandingArea(spark, str(tmp_path / "landing"))
     for trip_id, added in ((1, None), (2, {"tonnes": "number"})):
-        feed = json_feed(tmp_path / "inbox", trip_id, at("09:00", trip_id), change(trip_id, tonnes=9))
+        weighed = change(trip_id, tonnes=9)
+        feed = json_feed(tmp_path / "inbox", trip_id, at("09:00", trip_id), weighed)
         ingest(feed, Capture(), area, warehouse)
         medallion.update(warehouse, warehouse.recent_raw(), added=added)
     for name in ("BRONZE.bronze_haulage_trips", "SILVER.silver_haulage_trips"):

@@ -89,7 +89,7 @@ def test_the_layers_run_continuously_and_take_a_batch_twice(spark, tmp_path, war
     assert warehouse.bronze.read().count() == history.count()
 
 
-def test_the_monitor_has_few_stores_without_touching_the_session(spark, tmp_path, feed, monkeypatch):
+def test_the_monitor_has_few_stores_in_its_own_session(spark, tmp_path, feed, monkeypatch):
     monkeypatch.setattr(spark.conf, "set", lambda key, _: pytest.fail(f"{key} was changed"))
     feed(QualityMonitor(spark, str(tmp_path / "job")), record(1, change()))
     stores = (tmp_path / "job" / "checkpoint" / "state" / "0").glob("[0-9]*")
