@@ -19,6 +19,7 @@ from haulhouse import settings
 from haulhouse.functions.times import HOUR, period_start
 from haulhouse.ingest.landing import LANDED_RECORD, LandingArea, file_name
 from haulhouse.operators.merge import append
+from haulhouse.shipping import ship_package
 from haulhouse.storage.files import Folder, OwnFolder
 from haulhouse.storage.scratch import materialize
 from haulhouse.storage.tables import Table
@@ -49,6 +50,7 @@ class NamedLandingArea(LandingArea):
     """
 
     def _writer(self, records: DataFrame) -> DataStreamWriter:
+        ship_package(self.spark)
         Folder(self.spark, self.files).create()
         return runner.for_each_batch(records, lambda batch, _: self._land(batch))
 

@@ -54,6 +54,14 @@ class Folder:
         finally:
             stream.close()
 
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a small new file that nobody reads yet."""
+        stream = self._fs.create(self._child(name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all; raise FileExistsError if it is taken.
 
@@ -68,11 +76,7 @@ class Folder:
                 f"Set {settings.SINGLE_WRITER}=true if your scheduler rules that out."
             )
         draft = self._child(f".{name}.{uuid4().hex}")
-        stream = self._fs.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self.write_bytes(draft.getName(), text.encode())
         try:
             if scheme == "file" and not is_alone:
                 os.link(self._local_path(draft), self._local_path(self._child(name)))
