@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 from haulhouse.llm.support import arrays, corpus
 from haulhouse.llm.support.corpus import pick
 from haulhouse.llm.support.texts import Texts, byte_slices, text_batches
+from haulhouse.shipping import ship_package
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -80,6 +81,7 @@ def place_pieces(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS
             columns = [*batch.columns, *places.reshape(-1, 2).T]
             yield pa.record_batch(columns, names=schema.names)
 
+    ship_package(pieces.sparkSession)
     dealt = pieces.repartition(groups).sortWithinPartitions(F.desc("length"), "doc_id", "start")
     return dealt.mapInArrow(place, schema)
 

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from haulhouse.llm.support.texts import text_batches
+from haulhouse.shipping import ship_package
 from haulhouse.sources.inputs import InputTable
 from haulhouse.storage.scratch import materialize, scratch_scope
 
@@ -91,6 +92,7 @@ def text_function(work: Callable[..., Columns], schema: str) -> Callable[..., Co
         results = [_typed(work(*batch.columns), target) for batch in batches]
         return pa.concat_batches(results).to_struct_array()
 
+    ship_package(SparkSession.active())
     # Otherwise a filter on the result is pushed below the projection, and the work is done twice.
     return F.arrow_udf(apply, StructType.fromDDL(schema)).asNondeterministic()
 
@@ -104,6 +106,7 @@ def map_batches(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return filter(len, (_typed(columns, target) for columns in work(batches)))
 
+    ship_package(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 
@@ -117,6 +120,7 @@ def map_groups(
         results = work(pa.concat_batches(group.to_batches()))
         return pa.Table.from_batches([_typed(columns, target) for columns in results], target)
 
+    ship_package(groups.session)
     return groups.applyInArrow(apply, schema)
 
 
