@@ -20,26 +20,16 @@ from pyspark.sql import functions as F
 
 from haulhouse.llm.support import arrays, corpus
 from haulhouse.llm.support.corpus import KEY, Columns, map_batches, pick
-from haulhouse.llm.support.parcels import exchange
-from haulhouse.llm.support.spans import SPAN_ROW, SPANS, Spans, spans_per_document
+from haulhouse.llm.support.spans import PLACE, SPANS, Spans, repeated_spans
 from haulhouse.llm.support.texts import Texts, Words, byte_slices, text_batches
 
 BUCKET_BYTES = 6 << 20
 
-# Without `packed` words, the record reports windows that are already known to be repeats.
-_SUPER_KMER = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "variant": pa.int64(),
-        "start": pa.int32(),
-        "windows": pa.int32(),
-        "packed": pa.binary(),
-    }
-)
 _RESULT = f"n_words long, n_removed long, kept_text string, removed_spans {SPANS}"
 _BATCH_BYTES = 2 << 20
 _COMPARED_AT_ONCE = 1 << 16
 _SAMPLED_PER_BUCKET = 32
+_MAX_CROWDED = 1_000_000
 
 
 def remove_repeated_windows(
@@ -136,20 +126,18 @@ def _repeated_spans(documents: DataFrame, scheme: _Scheme, bucket_bytes: int) ->
     """The ranges of words to remove, not yet united, of each document that has any."""
     texts = corpus.identified(documents)
     buckets = 1 + int(corpus.text_bytes(documents) * scheme.expansion / bucket_bytes)
-    crowded = _crowded_minimisers(texts, scheme, buckets, bucket_bytes)
+    crowded = arrays.KeyIndex.of(_crowded_minimisers(texts, scheme, bucket_bytes))
+    crowded = documents.sparkSession.sparkContext.broadcast(crowded)
 
     def send(batches):
         for batch in text_batches(batches, _BATCH_BYTES):
-            yield from _super_kmers(batch, scheme, crowded)
+            yield from _super_kmers(batch, scheme, crowded.value)
 
-    receive = partial(_bucket_spans, scheme=scheme)
-    return spans_per_document(exchange(texts, send, _SUPER_KMER, buckets, receive, SPAN_ROW))
+    return repeated_spans(texts, send, buckets, partial(_judge, scheme=scheme), precedence=PLACE)
 
 
-def _crowded_minimisers(
-    texts: DataFrame, scheme: _Scheme, buckets: int, bucket_bytes: int
-) -> np.ndarray:
-    """The minimisers that would fill a bucket on their own: at most one per bucket.
+def _crowded_minimisers(texts: DataFrame, scheme: _Scheme, bucket_bytes: int) -> np.ndarray:
+    """The minimisers that would fill a bucket on their own, up to the million heaviest.
 
     They are judged on a sample of the documents. That decides routes only, never results.
     """
@@ -165,12 +153,12 @@ def _crowded_minimisers(
     sampled = map_batches(texts.sample(fraction, seed=0), minimisers, "minimiser long")
     full = math.ceil(fraction * bucket_bytes / typical_record_bytes)
     heavy = sampled.groupBy("minimiser").count().filter(F.col("count") >= full)
-    heaviest = heavy.orderBy(F.desc("count")).limit(buckets).toArrow()
+    heaviest = heavy.orderBy(F.desc("count")).limit(_MAX_CROWDED).toArrow()
     return heaviest["minimiser"].to_numpy().view(np.uint64)
 
 
 def _super_kmers(
-    batch: pa.RecordBatch, scheme: _Scheme, crowded: np.ndarray
+    batch: pa.RecordBatch, scheme: _Scheme, crowded: arrays.KeyIndex
 ) -> Iterator[tuple[np.ndarray, Columns]]:
     """The routes and records of a batch of documents.
 
@@ -179,12 +167,11 @@ def _super_kmers(
     """
     windows = _Windows(Texts.of(batch["text"]).words().spaced(), scheme)
     routes = windows.minimisers()
-    if (single := np.isin(routes, crowded)).any():
+    if (single := crowded.find(routes) >= 0).any():
         routes[single] = windows.hashes()[single]
-    doc_ids, variants = (batch[name].to_numpy() for name in KEY)
-    first_rows = arrays.changes(doc_ids, variants)
+    first_rows = arrays.changes(*(batch[name].to_numpy() for name in KEY))
     repeated = windows.earliest_equal() < np.arange(len(routes))
-    routes[repeated] = doc_ids.view(np.uint64)[windows.rows[repeated]]
+    routes[repeated] = 0
 
     firsts, counts = arrays.runs(arrays.changes(windows.rows, routes, repeated))
     for settled in (False, True):
@@ -192,18 +179,15 @@ def _super_kmers(
         first, count = firsts[chosen], counts[chosen]
         packed = pa.nulls(len(first)) if settled else windows.text(first, count)
         place = pick(batch, KEY, windows.rows[first]) | {"start": windows.positions(first)}
-        yield routes[first], place | {"windows": count, "packed": packed.cast(pa.binary())}
-
+        length = count + scheme.window - 1
+        yield routes[first], place | {"length": length, "content": packed.cast(pa.binary())}
 
-def _bucket_spans(bucket: pa.RecordBatch, scheme: _Scheme) -> Iterator[Columns]:
-    """The ranges of words that the repeated windows of one bucket cover."""
-    settled = bucket.filter(bucket["packed"].is_null())
-    starts = settled["start"].to_numpy()
-    ends = starts + settled["windows"].to_numpy() + scheme.window - 1
-    yield pick(settled, KEY) | {"start": starts, "end": ends}
 
-    records = bucket.drop_null().sort_by([(name, "ascending") for name in (*KEY, "start")])
-    windows = _Windows(Texts.of(records["packed"]).words(), scheme)
+def _judge(bucket: pa.RecordBatch, scheme: _Scheme) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ranges of words that repeated windows cover in the super-k-mers of one bucket."""
+    order = pc.sort_indices(bucket, [(name, "ascending") for name in PLACE]).to_numpy()
+    records = bucket.take(order)
+    windows = _Windows(Texts.of(records["content"]).words(), scheme)
     earliest = windows.earliest_equal()
     later = np.flatnonzero(earliest < np.arange(len(earliest)))
 
@@ -214,10 +198,9 @@ def _bucket_spans(bucket: pa.RecordBatch, scheme: _Scheme) -> Iterator[Columns]:
         origins[windows.rows[chosen]] + windows.positions(chosen)
         for chosen in (later, earliest[later])
     )
-    elsewhere = places != first_places
-    rows, starts = windows.rows[later[elsewhere]], places[elsewhere].astype(np.int32)
-    rows, starts, ends = arrays.merge_spans(rows, starts, starts + scheme.window)
-    yield pick(records, KEY, rows) | {"start": starts, "end": ends}
+    repeats = later[places != first_places]
+    starts = windows.positions(repeats)
+    return arrays.merge_spans(order[windows.rows[repeats]], starts, starts + scheme.window)
 
 
 def _cut_words(text: pa.Array, found: pa.Array) -> Columns:

@@ -26,9 +26,8 @@ from pyspark.sql import functions as F
 
 from haulhouse.llm.support import arrays, corpus
 from haulhouse.llm.support.corpus import KEY, Columns, pick
-from haulhouse.llm.support.parcels import exchange
 from haulhouse.llm.support.sieve import shared_features
-from haulhouse.llm.support.spans import SPAN_ROW, SPANS, Spans, spans_per_document
+from haulhouse.llm.support.spans import PASSAGE, SPANS, Spans, repeated_spans, settle_copies
 from haulhouse.llm.support.suffix_arrays import common_prefixes, suffix_array
 from haulhouse.llm.support.texts import (
     Texts,
@@ -40,16 +39,7 @@ from haulhouse.llm.support.texts import (
 
 SHARD_BYTES = 1 << 20
 
-# Without `content`, the record reports bytes that are already known to be repeats.
-_STRETCH = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "variant": pa.int64(),
-        "start": pa.int32(),
-        "length": pa.int32(),
-        "content": pa.binary(),
-    }
-)
+_PRECEDENCE = ["doc_id"]
 _RESULT = f"n_bytes long, n_removed long, n_spans long, kept_bytes binary, removed_spans {SPANS}"
 _STRINGS_PER_STRETCH = 64
 _SHARDS_PER_BUCKET = 4
@@ -157,55 +147,48 @@ def _repeated_spans(documents: DataFrame, width: int, shard_bytes: int) -> DataF
             F.collect_set(F.when(is_crowded, F.col("detail"))).alias("crowded"),
         )
     )
-    count = suspects.agg(F.sum(F.size("ordinary") + F.size("crowded"))).first()[0] or 0
-    buckets = 1 + int(count * stretch_bytes / (_SHARDS_PER_BUCKET * shard_bytes))
-    receive = partial(_bucket_spans, width=width, shard_bytes=shard_bytes)
-    spans = exchange(texts.join(suspects, "doc_id"), send, _STRETCH, buckets, receive, SPAN_ROW)
-    return spans_per_document(spans)
+    sent = F.sum(F.size("ordinary") * stretch_bytes + F.size("crowded") * strings * width)
+    buckets = 1 + int((suspects.agg(sent).first()[0] or 0) / (_SHARDS_PER_BUCKET * shard_bytes))
+    judge = partial(_judge, width=width, shard_bytes=shard_bytes)
+    return repeated_spans(texts.join(suspects, "doc_id"), send, buckets, judge, _PRECEDENCE)
 
 
 def _suspect_stretches(batch: pa.RecordBatch, width: int) -> Iterator[tuple[np.ndarray, Columns]]:
-    """The routes and records of the stretches that may be repeats.
+    """The routes and passages of the stretches that may be repeats.
 
-    Copies within the batch are settled here, so a flood of them sends its bytes once per batch. The
-    strings under a crowded anchor travel singly, each to the bucket of its own hash.
+    The strings under a crowded anchor travel singly, each to the bucket of its own hash.
     """
-    texts, doc_ids = Texts.of(batch["text"]), batch["doc_id"].to_numpy()
+    texts = Texts.of(batch["text"])
     stretches = _Stretches.of(texts, width)
 
-    def records(rows, starts, ends, content):
-        place = {"start": starts - texts.bounds[rows], "length": ends - starts}
-        return pick(batch, KEY, rows) | place | {"content": content.cast(pa.binary())}
-
-    for kind in ("ordinary", "crowded"):
-        chosen = stretches.listed_in(batch[kind])
-        starts, ends = stretches.starts[chosen], stretches.ends[chosen]
-        rows, content = stretches.rows[chosen], byte_slices(texts.data, starts, ends)
-        _, numbers, first_holders = _distinct(content, doc_ids[rows])
-        late = first_holders[numbers] < doc_ids[rows]
-        settled = arrays.merge_spans(rows[late], starts[late], ends[late])
-        yield doc_ids[settled[0]], records(*settled, pa.nulls(len(settled[0])))
-
-        rows, starts, ends = rows[~late], starts[~late], ends[~late]
-        if kind == "ordinary":
-            routes = stretches.anchors[chosen[~late]]
-            yield routes, records(rows, starts, ends, content.filter(~late))
-            continue
-        counts = ends - starts - width + 1
-        for part in arrays.portions(counts * width, SHARD_BYTES):
-            firsts = arrays.ranges(starts[part], counts[part])
-            singles = byte_slices(texts.data, firsts, firsts + width)
-            owners = np.repeat(rows[part], counts[part])
-            yield Texts.of(singles).hashes(), records(owners, firsts, firsts + width, singles)
-
-
-def _distinct(content: pa.Array, doc_ids: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct stretches, which of them each one is, and the first document of each."""
-    encoded = content.dictionary_encode()
-    numbers = encoded.indices.to_numpy()
-    first_holders = np.full(len(encoded.dictionary), np.iinfo(np.int64).max)
-    np.minimum.at(first_holders, numbers, doc_ids)
-    return encoded.dictionary, numbers, first_holders
+    def passages(chosen: np.ndarray) -> Columns:
+        rows, starts, ends = (a[chosen] for a in (stretches.rows, stretches.starts, stretches.ends))
+        return pick(batch, KEY, rows) | {
+            "start": starts - texts.bounds[rows],
+            "length": ends - starts,
+            "content": byte_slices(texts.data, starts, ends).cast(pa.binary()),
+        }
+
+    ordinary = stretches.listed_in(batch["ordinary"])
+    yield stretches.anchors[ordinary], passages(ordinary)
+
+    crowded = pa.record_batch(passages(stretches.listed_in(batch["crowded"])), PASSAGE)
+    crowded, settled = settle_copies(crowded, _PRECEDENCE)
+    yield np.flatnonzero(settled), pick(crowded.filter(settled), PASSAGE.names)
+    crowded = crowded.filter(~settled)
+    for part in arrays.portions(crowded["length"].to_numpy(), SHARD_BYTES // 8):
+        yield _single_strings(crowded[part], width)
+
+
+def _single_strings(stretches: pa.RecordBatch, width: int) -> tuple[np.ndarray, Columns]:
+    contents = Texts.of(stretches["content"])
+    rows, firsts = arrays.window_starts(contents.bounds, width)
+    strings = byte_slices(contents.data, firsts, firsts + width)
+    return Texts.of(strings).hashes(), pick(stretches, KEY, rows) | {
+        "start": stretches["start"].to_numpy()[rows] + firsts - contents.bounds[rows],
+        "length": np.full(len(rows), width),
+        "content": strings.cast(pa.binary()),
+    }
 
 
 class _Shard:
@@ -242,16 +225,14 @@ class _Shard:
         return self._first_holders[self._string_of]
 
 
-def _bucket_spans(bucket: pa.RecordBatch, width: int, shard_bytes: int) -> Iterator[Columns]:
-    """The byte ranges that the repeated strings of one bucket cover."""
-    settled, records = bucket.filter(bucket["content"].is_null()), bucket.drop_null()
-    starts = settled["start"].to_numpy()
-    yield pick(settled, KEY) | {"start": starts, "end": starts + settled["length"].to_numpy()}
-    if not len(records):
-        return
-
-    doc_ids = records["doc_id"].to_numpy()
-    distinct, numbers, holders = _distinct(records["content"], doc_ids)
+def _judge(
+    bucket: pa.RecordBatch, width: int, shard_bytes: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The byte ranges that strings of earlier documents cover in the stretches of one bucket."""
+    doc_ids, encoded = bucket["doc_id"].to_numpy(), bucket["content"].dictionary_encode()
+    distinct, numbers = encoded.dictionary, encoded.indices.to_numpy()
+    holders = np.full(len(distinct), np.iinfo(np.int64).max)
+    np.minimum.at(holders, numbers, doc_ids)
     sizes = Texts.of(distinct).sizes
     shards = [
         _Shard(Texts.of(distinct[part]), holders[part], width)
@@ -266,8 +247,7 @@ def _bucket_spans(bucket: pa.RecordBatch, width: int, shard_bytes: int) -> Itera
     late = first_holders[origins[rows] + offsets] < doc_ids[rows]
     firsts, lengths = arrays.runs(arrays.changes(rows, late))
     firsts, lengths = firsts[late[firsts]], lengths[late[firsts]]
-    starts = records["start"].to_numpy()[rows[firsts]] + offsets[firsts]
-    yield pick(records, KEY, rows[firsts]) | {"start": starts, "end": starts + lengths + width - 1}
+    return rows[firsts], offsets[firsts], offsets[firsts] + lengths + width - 1
 
 
 def _cut_bytes(text: pa.Array, found: pa.Array, whole_characters: bool) -> Columns:

@@ -7,7 +7,9 @@ shuffle as one parcel: an Arrow batch compressed with Zstandard.
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from dataclasses import dataclass, field
+from functools import partial
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -22,62 +24,107 @@ from haulhouse.llm.support.corpus import KEY, Columns, map_batches
 
 # Shared among more buckets than this, a task's records would make parcels too small to compress.
 FAN_OUT = 2048
+GATHERED_BYTES = 24 << 20
 
-_GATHERED_BYTES = 24 << 20
-_BUCKETS_PER_TASK = 16
+Batches = Iterator[pa.RecordBatch]
+Send = Callable[[Batches], Iterable[tuple[np.ndarray, Columns]]]
+Combine = Callable[[pa.RecordBatch], tuple[pa.RecordBatch, np.ndarray]]
+Receive = Callable[[pa.RecordBatch], Iterable[Columns]]
+
+_BUCKETS_PER_TASK = 32
 _PARCEL = "bucket long, parcel binary"
 
 
-def exchange(
-    documents: DataFrame,
-    send: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[np.ndarray, Columns]]],
-    record: pa.Schema,
-    buckets: int,
-    receive: Callable[[pa.RecordBatch], Iterable[Columns]],
-    schema: str,
-) -> DataFrame:
-    """Call `receive` once per bucket on all records that were sent there.
+@dataclass(frozen=True)
+class Exchange:
+    """A shuffle of records with the given schema among a number of `buckets`.
 
-    `send` turns a partition of documents into pairs of routes and records. Records with the same
-    route, any 64-bit integer, meet in one bucket. Partitions are sorted first, so a task that is
-    run again after a loss sends exactly the same parcels.
+    `combine` is applied wherever records gather on their way. It returns them with a mark on those
+    that it has settled, which need meet no others and are dealt out evenly from there on. So a key
+    that floods the input thins out at every step and never fills a worker.
 
     Beyond `FAN_OUT` buckets, records first travel to ranges of buckets and are packed anew there,
     as in a radix sort. Each range is salted over as many groups as it has buckets.
     """
-    spark = documents.sparkSession
-    tasks = max(settings.shuffle_partitions(spark), math.ceil(buckets / _BUCKETS_PER_TASK))
-    widths = [1]
-    while widths[0] * FAN_OUT < buckets:
-        widths.insert(0, widths[0] * FAN_OUT)
-    addressed = record.append(pa.field("bucket", pa.int64()))
-
-    def dispatch(batches):
-        letters = (
-            pa.record_batch({**columns, "bucket": mix(routes) % buckets}, addressed)
-            for routes, columns in send(batches)
-        )
-        return _pack(letters, widths[0])
 
-    def relay(width):
-        return lambda batches: _pack((rows for _, rows in _unpack(batches, addressed)), width)
-
-    def deliver(batches):
-        for _, parcels in groupby(_unpack(batches, addressed), itemgetter(0)):
-            yield from receive(pa.concat_batches([rows for _, rows in parcels]))
-
-    parcels = map_batches(documents.sortWithinPartitions(*KEY), dispatch, _PARCEL)
-    for width, narrower in zip(widths, widths[1:]):
-        checksum = F.xxhash64("parcel")
-        spread = parcels.repartition(tasks, "bucket", F.pmod(checksum, width))
-        parcels = map_batches(
-            spread.sortWithinPartitions("bucket", checksum), relay(narrower), _PARCEL
+    record: pa.Schema
+    buckets: int
+    combine: Combine
+    gathered_bytes: int = field(default_factory=lambda: GATHERED_BYTES)
+
+    def run(self, documents: DataFrame, send: Send, receive: Receive, schema: str) -> DataFrame:
+        """The rows that `receive` makes of each bucket's records.
+
+        `send` turns a partition of documents into pairs of routes and records. Unsettled records
+        with the same route, any 64-bit integer, reach `receive` together. Partitions are sorted
+        first, so a task that is run again after a loss sends exactly the same parcels.
+        """
+        fewest_tasks = math.ceil(self.buckets / _BUCKETS_PER_TASK)
+        tasks = max(settings.shuffle_partitions(documents.sparkSession), fewest_tasks)
+        widths = [1]
+        while widths[0] * FAN_OUT < self.buckets:
+            widths.insert(0, widths[0] * FAN_OUT)
+
+        dispatch = partial(self._dispatch, send=send, width=widths[0])
+        parcels = map_batches(documents.sortWithinPartitions(*KEY), dispatch, _PARCEL)
+        for wider, width in pairwise(widths):
+            checksum = F.xxhash64("parcel")
+            spread = parcels.repartition(tasks, "bucket", F.pmod(checksum, wider))
+            relay = partial(self._relay, wider=wider, width=width)
+            parcels = map_batches(spread.sortWithinPartitions("bucket", checksum), relay, _PARCEL)
+        arrived = parcels.repartition(tasks, "bucket").sortWithinPartitions("bucket")
+        return map_batches(arrived, partial(self._deliver, receive=receive), schema)
+
+    @property
+    def _addressed(self) -> pa.Schema:
+        return self.record.append(pa.field("bucket", pa.int64()))
+
+    def _dispatch(self, batches: Batches, send: Send, width: int) -> Iterator[Columns]:
+        records = (
+            pa.record_batch({**columns, "bucket": mix(routes) % self.buckets}, self._addressed)
+            for routes, columns in send(batches)
         )
-    arrived = parcels.repartition(tasks, "bucket").sortWithinPartitions("bucket")
-    return map_batches(arrived, deliver, schema)
-
-
-def gather(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+        return self._pack(records, self.buckets, width)
+
+    def _relay(self, batches: Batches, wider: int, width: int) -> Iterator[Columns]:
+        return self._pack((records for _, records in self._unpack(batches)), wider, width)
+
+    def _deliver(self, batches: Batches, receive: Receive) -> Iterator[Columns]:
+        for _, parcels in groupby(self._unpack(batches), itemgetter(0)):
+            portions = _gather((records for _, records in parcels), self.gathered_bytes)
+            held = next(portions)
+            for more in portions:
+                held, settled = self.combine(pa.concat_batches([held, more]))
+                yield from receive(held.filter(settled))
+                held = held.filter(~settled)
+            yield from receive(held)
+
+    def _pack(self, batches: Batches, wider: int, width: int) -> Iterator[Columns]:
+        """Parcels for ranges of `width` buckets, of records that are within `wider` ranges."""
+        compressor = zstandard.ZstdCompressor(level=1)
+        for records, settled in map(self.combine, _gather(batches, self.gathered_bytes)):
+            buckets = records["bucket"].to_numpy().copy()
+            anywhere = (mix(np.flatnonzero(settled)) % wider).view(np.int64)
+            buckets[settled] += anywhere - buckets[settled] % wider
+            records = records.set_column(len(self.record), "bucket", pa.array(buckets))
+            order = np.argsort(buckets // width, kind="stable")
+            targets = buckets[order] // width
+            firsts, sizes = runs(changes(targets))
+            parcels = [
+                compressor.compress(records.take(order[first : first + size]).serialize())
+                for first, size in zip(firsts, sizes)
+            ]
+            yield {"bucket": targets[firsts], "parcel": pa.array(parcels, pa.binary())}
+
+    def _unpack(self, batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
+        decompressor, schema = zstandard.ZstdDecompressor(), self._addressed
+        for batch in batches:
+            for bucket, parcel in zip(batch["bucket"].to_pylist(), batch["parcel"]):
+                content = pa.py_buffer(decompressor.decompress(parcel.as_buffer()))
+                yield bucket, pa.ipc.read_record_batch(content, schema)
+
+
+def _gather(batches: Batches, min_bytes: int) -> Batches:
     """Join consecutive batches until they reach a size."""
     held, size = [], 0
     for batch in batches:
@@ -88,27 +135,3 @@ def gather(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.Rec
             yield joined
     if held:
         yield pa.concat_batches(held)
-
-
-def _pack(letters: Iterable[pa.RecordBatch], width: int) -> Iterator[Columns]:
-    """One parcel per range of `width` buckets, each time enough records have gathered."""
-    compressor = zstandard.ZstdCompressor(level=1)
-    for records in gather(letters, _GATHERED_BYTES):
-        targets = records["bucket"].to_numpy() // width
-        order = np.argsort(targets, kind="stable")
-        firsts, sizes = runs(changes(targets[order]))
-        parcels = [
-            compressor.compress(records.take(order[first : first + size]).serialize())
-            for first, size in zip(firsts, sizes)
-        ]
-        yield {"bucket": targets[order[firsts]], "parcel": pa.array(parcels, pa.binary())}
-
-
-def _unpack(
-    batches: Iterable[pa.RecordBatch], record: pa.Schema
-) -> Iterator[tuple[int, pa.RecordBatch]]:
-    decompressor = zstandard.ZstdDecompressor()
-    for batch in batches:
-        for bucket, parcel in zip(batch["bucket"].to_pylist(), batch["parcel"]):
-            content = pa.py_buffer(decompressor.decompress(parcel.as_buffer()))
-            yield bucket, pa.ipc.read_record_batch(content, record)

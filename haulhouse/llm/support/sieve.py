@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from haulhouse.llm.support import arrays, corpus
 from haulhouse.llm.support.corpus import Columns, pick
-from haulhouse.llm.support.parcels import exchange, gather
+from haulhouse.llm.support.parcels import Exchange
 from haulhouse.llm.support.texts import Texts, text_batches
 
 Features = Callable[[Texts], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -21,12 +21,11 @@ _ENTRY = pa.schema(
         "check": pa.uint32(),
         "doc_id": pa.int64(),
         "detail": pa.int32(),
-        "weight": pa.int32(),
+        "weight": pa.int64(),
         "ticket": pa.int64(),
     }
 )
 _TALLY = "doc_id long, detail int, holders long, leader long, ticket long"
-_COMBINED_BYTES = 12 << 20
 
 
 def shared_features(documents: DataFrame, features: Features, expected: float) -> DataFrame:
@@ -38,52 +37,58 @@ def shared_features(documents: DataFrame, features: Features, expected: float) -
     agree on both. About one feature in ten thousand is mistaken for another, so use the result as a
     filter before exact work.
 
-    Of a feature's occurrences in one task only one goes to its bucket, with their number. The
-    others keep a ticket and get the outcome by a join, so no feature can flood a bucket.
+    Where occurrences of a feature meet on the way, only one goes on, with their number. The others
+    keep a ticket and get the outcome by a join, so no feature can flood a bucket.
     """
 
-    def occurrences(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows, hashes, details = features(Texts.of(batch["text"]))
-        found = {"hash": hashes, "detail": details.astype(np.int32)}
-        return pa.record_batch(pick(batch, ["doc_id"], rows) | found)
-
     def send(batches):
-        return map(_combine, gather(map(occurrences, text_batches(batches)), _COMBINED_BYTES))
-
-    buckets = 1 + int(expected / ENTRIES_PER_BUCKET)
-    tallies = corpus.settle(exchange(documents, send, _ENTRY, buckets, _tally, _TALLY))
+        for batch in text_batches(batches):
+            rows, hashes, details = features(Texts.of(batch["text"]))
+            entries = pick(batch, ["doc_id"], rows) | {
+                "check": hashes.astype(np.uint32),
+                "detail": details.astype(np.int32),
+                "weight": np.ones(len(rows), np.int64),
+                "ticket": np.zeros(len(rows), np.int64),
+            }
+            yield hashes, entries
+
+    exchange = Exchange(_ENTRY, 1 + int(expected / ENTRIES_PER_BUCKET), _delegate)
+    tallies = corpus.settle(exchange.run(documents, send, _tally, _TALLY))
     counted, waiting = tallies.filter("holders > 0"), tallies.filter("holders = 0")
     outcomes = counted.filter("ticket != 0").select("ticket", "holders", "leader").distinct()
     served = waiting.drop("holders", "leader").join(outcomes, "ticket")
     return counted.unionByName(served).drop("ticket")
 
 
-def _combine(occurrences: pa.RecordBatch) -> tuple[np.ndarray, Columns]:
-    """Routes and entries for occurrences that are in order of `doc_id`."""
-    hashes = occurrences["hash"].to_numpy()
-    order = np.argsort(hashes)
-    firsts, counts = arrays.runs(arrays.changes(hashes[order]))
-    weights = np.zeros(len(hashes), np.int32)
-    weights[np.minimum.reduceat(order, firsts)] = counts
-    routes = np.where(weights > 0, hashes, occurrences["doc_id"].to_numpy().view(np.uint64))
-    return routes, pick(occurrences, ["doc_id", "detail"]) | {
-        "check": hashes.astype(np.uint32),
-        "weight": weights,
-        "ticket": np.where(weights == 1, 0, hashes.view(np.int64) | 1),
-    }
-
-
-def _tally(bucket: pa.RecordBatch) -> Iterator[Columns]:
-    carried = ["doc_id", "detail", "ticket"]
-    weights, checks = bucket["weight"].to_numpy(), bucket["check"].to_numpy()
-    waiting, reporting = np.flatnonzero(weights == 0), np.flatnonzero(weights)
-    unknown = np.zeros(len(waiting), np.int64)
-    yield pick(bucket, carried, waiting) | {"holders": unknown, "leader": unknown}
-
-    order = reporting[np.argsort(checks[reporting])]
-    firsts, counts = arrays.runs(arrays.changes(checks[order]))
-    holders = np.repeat(np.add.reduceat(weights[order], firsts, dtype=np.int64), counts)
-    leaders = np.repeat(np.minimum.reduceat(bucket["doc_id"].to_numpy()[order], firsts), counts)
-    shared = holders > 1
+class _Meetings:
+    """The unsettled entries in `order` of feature, with each feature's totals beside each."""
+
+    def __init__(self, entries: pa.RecordBatch):
+        weights, doc_ids = entries["weight"].to_numpy(), entries["doc_id"].to_numpy()
+        features = (entries["bucket"].to_numpy() + 1) << 32 | entries["check"].to_numpy()
+        unsettled = np.flatnonzero(weights)
+        self.order = unsettled[np.argsort(features[unsettled])]
+        self.features = features[self.order]
+        self.firsts, self.sizes = arrays.runs(arrays.changes(self.features))
+        self.holders = np.repeat(np.add.reduceat(weights[self.order], self.firsts), self.sizes)
+        self.leaders = np.repeat(np.minimum.reduceat(doc_ids[self.order], self.firsts), self.sizes)
+
+
+def _delegate(entries: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Give each feature's whole weight to an entry of its leader, and tickets to all that met."""
+    met, columns = _Meetings(entries), pick(entries, entries.schema.names)
+    may_lead = entries["doc_id"].to_numpy()[met.order] == met.leaders
+    weights = np.zeros(len(entries), np.int64)
+    weights[np.maximum.reduceat(met.order * may_lead, met.firsts)] = met.holders[met.firsts]
+    tickets, in_company = entries["ticket"].to_numpy().copy(), np.repeat(met.sizes > 1, met.sizes)
+    tickets[met.order[in_company]] = met.features[in_company]
+    return pa.record_batch(columns | {"weight": weights, "ticket": tickets}), weights == 0
+
+
+def _tally(entries: pa.RecordBatch) -> Iterator[Columns]:
+    met = _Meetings(entries)
+    holders, leaders = np.zeros((2, len(entries)), np.int64)
+    holders[met.order], leaders[met.order] = met.holders, met.leaders
+    shared = np.flatnonzero(holders != 1)
     outcome = {"holders": holders[shared], "leader": leaders[shared]}
-    yield pick(bucket, carried, order[shared]) | outcome
+    yield pick(entries, ["doc_id", "detail", "ticket"], shared) | outcome

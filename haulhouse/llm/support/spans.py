@@ -1,30 +1,86 @@
-"""Half-open ranges of positions that are to be cut out of documents."""
+"""Passages that are compared in buckets, and the ranges that are then cut out of documents."""
 
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.llm.support import arrays
-from haulhouse.llm.support.corpus import KEY
+from haulhouse.llm.support.corpus import KEY, Columns, pick
+from haulhouse.llm.support.parcels import Exchange, Send
 from haulhouse.llm.support.texts import list_values
 
-SPAN_ROW = "doc_id long, variant long, start int, end int"
 SPANS = "array<struct<start: int, end: int>>"
 
+# A passage without `content` is settled: all of it is known to be a repeat.
+PASSAGE = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "variant": pa.int64(),
+        "start": pa.int32(),
+        "length": pa.int32(),
+        "content": pa.binary(),
+    }
+)
+PLACE = (*KEY, "start")
+_SPAN = "doc_id long, variant long, start long, end long"
 
-def spans_per_document(spans: DataFrame) -> DataFrame:
-    """Gather span rows into one list per document, `removed_spans`, which its length bounds."""
-    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
+# The row, start and end of each repeated part of some passages, counted from the passage's start.
+Judge = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
-    def unpacked(span):
+
+def repeated_spans(
+    documents: DataFrame, send: Send, buckets: int, judge: Judge, precedence: Sequence[str]
+) -> DataFrame:
+    """Send passages to buckets, judge them there, and list each document's `removed_spans`.
+
+    A passage that meets an exact copy earlier by `precedence`, the leading columns of `PLACE`, is a
+    repeat without being judged. A document's length bounds its list, whose spans may overlap.
+    """
+
+    def receive(passages: pa.RecordBatch) -> Iterator[Columns]:
+        settled, others = passages.filter(passages["content"].is_null()), passages.drop_null()
+        yield pick(settled, PLACE) | {"end": pc.add(settled["start"], settled["length"])}
+        if len(others):
+            rows, starts, ends = judge(others)
+            origins = others["start"].to_numpy()[rows]
+            yield pick(others, KEY, rows) | {"start": origins + starts, "end": origins + ends}
+
+    def unpacked(span: Column) -> Column:
         start, end = F.shiftright(span, 32), span.bitwiseAND((1 << 32) - 1)
         return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
 
-    gathered = F.transform(F.collect_set(packed), unpacked)
-    return spans.groupBy(*KEY).agg(gathered.alias("removed_spans"))
+    exchange = Exchange(PASSAGE, buckets, partial(settle_copies, precedence=precedence))
+    spans = exchange.run(documents, send, receive, _SPAN)
+    distinct = F.collect_set(F.shiftleft("start", 32) + F.col("end"))
+    return spans.groupBy(*KEY).agg(F.transform(distinct, unpacked).alias("removed_spans"))
+
+
+def settle_copies(
+    passages: pa.RecordBatch, precedence: Sequence[str]
+) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Settle the later copies of each content, keep one of equal passages, and mark the settled."""
+    contents = passages["content"].dictionary_encode().indices.fill_null(-1).to_numpy() + 1
+    copies = np.flatnonzero((contents > 0) & (np.bincount(contents)[contents] > 1))
+    keys = [contents, *(passages[name].to_numpy() for name in PLACE)]
+    copies = copies[np.lexsort([key[copies] for key in reversed(keys)])]
+    keys = [key[copies] for key in keys]
+    ranks = np.cumsum(arrays.changes(*keys[: 1 + len(precedence)]))
+
+    settled, kept = contents == 0, np.ones(len(contents), bool)
+    settled[copies] = ranks > np.maximum.accumulate(ranks * arrays.changes(keys[0]))
+    kept[copies] = arrays.changes(*keys)
+    rows, settled = np.flatnonzero(kept), settled[kept]
+    columns = {
+        name: column.take(pa.array(rows, mask=settled if name == "content" else None))
+        for name, column in zip(passages.schema.names, passages.columns)
+    }
+    return pa.record_batch(columns), settled
 
 
 @dataclass(frozen=True)

@@ -29,7 +29,7 @@ def brute_force(rows, window):
     [(20, substrings.BUCKET_BYTES), (20, 400), (3, 20_000)],
     ids=["one bucket", "crowded minimisers", "short window"],
 )
-def test_the_result_matches_brute_force(spark, window, bucket_bytes):
+def test_the_result_matches_brute_force(spark, either_route, window, bucket_bytes):
     rows = corpora.repetitive(seed=window) + corpora.odd_rows()
     documents = corpora.frame(spark, rows)
     result = substrings.remove_repeated_windows(documents, window, 4, bucket_bytes).toArrow()

@@ -36,7 +36,7 @@ def brute_force(rows, width):
     [(50, suffix_dedup.SHARD_BYTES), (50, 300), (11, 5_000)],
     ids=["one shard", "merged shards and crowded anchors", "short strings"],
 )
-def test_the_result_matches_brute_force(spark, width, shard_bytes):
+def test_the_result_matches_brute_force(spark, either_route, width, shard_bytes):
     rows = corpora.repetitive(seed=width) + corpora.odd_rows()
     documents = corpora.frame(spark, rows)
     result = suffix_dedup.remove_repeated_bytes(documents, width, False, shard_bytes).toArrow()

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from haulhouse.llm.support import arrays, corpus, parcels, sieve
+from haulhouse.llm.support import arrays, corpus, parcels, sieve, spans
 from haulhouse.llm.support.suffix_arrays import MAX_SHARD_BYTES, common_prefixes, suffix_array
 from haulhouse.llm.support.texts import Texts, text_batches
 from tests.comparing import rows_of
@@ -68,13 +68,11 @@ def test_an_oversized_shard_is_refused():
         suffix_array(np.zeros(MAX_SHARD_BYTES + 1, np.uint8))
 
 
-@pytest.mark.parametrize("fan_out", [parcels.FAN_OUT, 3], ids=["direct", "relayed"])
-def test_the_sieve_counts_and_leads_every_shared_feature(spark, monkeypatch, fan_out):
+def test_the_sieve_counts_and_leads_every_shared_feature(spark, either_route):
     def word_features(some):
         words = some.words()
         return arrays.owners_of(words.counts), words.hashes(), arrays.ranges(0, words.counts)
 
-    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
     rows = corpora.repetitive(seed=1, count=30)
     documents = corpus.identified(corpora.frame(spark, rows))
     shared = sieve.shared_features(documents, word_features, 20 * sieve.ENTRIES_PER_BUCKET)
@@ -84,3 +82,20 @@ def test_the_sieve_counts_and_leads_every_shared_feature(spark, monkeypatch, fan
     leaders = {word: at for at, _, word in sorted(found, reverse=True)}
     expected = [(at, n, holders[word], leaders[word]) for at, n, word in found if holders[word] > 1]
     assert rows_of(shared) == sorted(expected)
+
+
+def test_a_flood_of_copies_never_reaches_its_bucket(spark, monkeypatch):
+    def send(batches):
+        for batch in batches:
+            for row in range(len(batch)):
+                passage = {"start": [0], "length": [4], "content": [b"same"]}
+                yield np.zeros(1, np.int64), corpus.pick(batch, corpus.KEY, [row]) | passage
+
+    def judge(bucket):
+        assert bucket["doc_id"].to_pylist() == [0]
+        return np.zeros((3, 0), np.int64)
+
+    monkeypatch.setattr(parcels, "GATHERED_BYTES", 400)
+    documents = corpus.identified(corpora.frame(spark, [(at, "same") for at in range(1_000)]))
+    found = spans.repeated_spans(documents, send, 5, judge, precedence=["doc_id"])
+    assert rows_of(found, "doc_id") == [(at,) for at in range(1, 1_000)]
