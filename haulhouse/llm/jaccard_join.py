@@ -180,14 +180,12 @@ class _MetricJoin:
     def _measure(self, members: DataFrame, depth: int) -> DataFrame:
         """Compare large regions, slice by slice, with their pivots: add `cells` and `linked`."""
         lot = F.xxhash64("doc_id", "text", F.lit(depth))
-        slices = self._blocks(F.col("total"))
-        members = members.distinct()
-        drawn = F.min_by(F.struct(*members.columns), lot).alias("pivot")
+        sliced = members.distinct().withColumn("slice", F.pmod(lot, self._blocks(F.col("total"))))
+        drawn = F.min_by(F.struct(*_MEMBER), lot).alias("pivot")
         pivots = members.groupBy("region", F.pmod(lot, PIVOTS)).agg(drawn).select("pivot.*")
-        every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-        rows = members.withColumns({"slice": F.pmod(lot, slices), "is_pivot": F.lit(False)})
-        rows = rows.unionByName(
-            pivots.withColumn("slice", every_slice).withColumn("is_pivot", F.lit(True))
+        pivots = sliced.select("region", "slice").distinct().join(pivots, "region")
+        rows = pivots.withColumn("is_pivot", F.lit(True)).unionByName(
+            sliced.drop("total").withColumn("is_pivot", F.lit(False))
         )
         schema = (
             "region long, doc_id long, clan long, text string, size long, "
