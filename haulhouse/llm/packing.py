@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from haulhouse import settings
 from haulhouse.llm.support import arrays, corpus
 from haulhouse.llm.support.corpus import pick
 from haulhouse.llm.support.texts import Texts, byte_slices, text_batches
@@ -26,8 +27,9 @@ from haulhouse.shipping import ship_package
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 
-# Some thousands of pieces already leave almost no room unused.
-GROUP_BYTES = 64 << 20
+# The text that one task packs. The least already leaves almost no room unused.
+MIN_GROUP_BYTES = 64 << 20
+MAX_GROUP_BYTES = 1 << 30
 
 _ID = np.dtype("<u4")
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -88,7 +90,8 @@ def place_pieces(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS
 
 def packing_groups(documents: DataFrame) -> int:
     """In how many tasks to pack the pieces of these documents."""
-    return 1 + corpus.text_bytes(documents) // GROUP_BYTES
+    size, tasks = corpus.text_bytes(documents), settings.shuffle_partitions(documents.sparkSession)
+    return max(1 + size // MAX_GROUP_BYTES, min(1 + size // MIN_GROUP_BYTES, tasks))
 
 
 def pack(
