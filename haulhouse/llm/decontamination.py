@@ -89,7 +89,7 @@ def find_overlaps(
     texts = corpus.keyed(documents)
     hits = map_batches(texts, document_seeds, f"doc_id long, variant long, {seed}")
     windows = map_batches(
-        hits.join(items, "seed"),
+        materialize(hits).join(items, "seed"),
         verify,
         "doc_id long, variant long, item_id long, shift int, start int, end int",
     )
@@ -106,12 +106,15 @@ def flag_contaminated(
 
     These replace input columns of the same name. A row is judged by its own text, whatever its id.
     """
-    found = find_overlaps(documents, benchmark, family).groupBy(*KEY)
-    summary = found.agg(
-        F.count_distinct(F.struct("item_id")).alias("n_items"),
-        F.max(F.col("end") - F.col("start")).cast("long").alias("longest_overlap"),
-    )
-    return corpus.attach(documents, corpus.settle(summary)).withColumns(
+
+    def summary() -> DataFrame:
+        overlaps = find_overlaps(documents, benchmark, family)
+        return overlaps.groupBy(*KEY).agg(
+            F.count_distinct(F.struct("item_id")).alias("n_items"),
+            F.max(F.col("end") - F.col("start")).cast("long").alias("longest_overlap"),
+        )
+
+    return corpus.attach(documents, corpus.distil(documents.sparkSession, summary)).withColumns(
         {
             "contaminated": F.col("n_items").isNotNull(),
             "n_items": F.zeroifnull("n_items"),

@@ -8,7 +8,8 @@ Modeling", 2024).
 
 import json
 import os
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -47,10 +48,10 @@ def cut_pieces(
     and other columns are ignored. The tokenizer file need only exist where this is called.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        definition = documents.sparkSession.sparkContext.broadcast(file.read())
+        definition = documents.sparkSession.sparkContext.broadcast(_Definition(file.read()))
 
     def cut(batches):
-        encoder = _encoder(definition.value)
+        encoder = definition.value.encoder
         for batch in text_batches(batches):
             ids, counts = encoder.encode(batch["text"])
             ids, totals = np.insert(ids, np.cumsum(counts), end_id), counts + 1
@@ -233,16 +234,19 @@ class WordEncoder(TextEncoder):
         return ids, arrays.group_sums(counts, words.bounds)
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> TextEncoder:
-    """A worker's encoder, kept from task to task.
+@dataclass
+class _Definition:
+    """A tokenizer as JSON. Its encoder lasts in a worker for as long as tasks use the broadcast."""
 
-    A vocabulary that marks the ends of words has no use for the white space between them.
-    """
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    marks_word_ends = json.loads(definition)["model"].get("end_of_word_suffix")
-    drops_spaces = not tokenizer.encode(" \t\n\v\f\r", add_special_tokens=False).ids
-    return WordEncoder(tokenizer) if marks_word_ends and drops_spaces else TextEncoder(tokenizer)
+    text: str
+
+    @cached_property
+    def encoder(self) -> TextEncoder:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self.text)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        # A vocabulary that marks the ends of words has no use for the white space between them.
+        marks_word_ends = json.loads(self.text)["model"].get("end_of_word_suffix")
+        drops_spaces = not tokenizer.encode(" \t\n\v\f\r", add_special_tokens=False).ids
+        return (WordEncoder if marks_word_ends and drops_spaces else TextEncoder)(tokenizer)

@@ -1,6 +1,8 @@
 """The corpus tables, how a document is identified, and how work on texts is run and stored."""
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import suppress
 from uuid import uuid4
 
 import pyarrow as pa
@@ -90,6 +92,7 @@ def text_function(work: Callable[..., Columns], schema: str) -> Callable[..., Co
         names = ["text", *map(str, range(1, len(columns)))]
         batches = text_batches([pa.record_batch(list(columns), names=names)])
         results = [_typed(work(*batch.columns), target) for batch in batches]
+        _release_memory()
         return pa.concat_batches(results).to_struct_array()
 
     ship_package(SparkSession.active())
@@ -104,7 +107,8 @@ def map_batches(
     target = _arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return filter(len, (_typed(columns, target) for columns in work(batches)))
+        yield from filter(len, (_typed(columns, target) for columns in work(batches)))
+        _release_memory()
 
     ship_package(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
@@ -124,6 +128,13 @@ def map_groups(
     return groups.applyInArrow(apply, schema)
 
 
+def _release_memory() -> None:
+    """Give freed memory back to the system. Workers outlive tasks and would keep their peak."""
+    pa.default_memory_pool().release_unused()
+    with suppress(OSError, AttributeError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
+
+
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
