@@ -33,7 +33,7 @@ _ROW_BYTES = 256
 _ROUNDING_SLACK = 1e-9
 # Cells are worth making if their pairs together are at most this share of the region's.
 _WORTHWHILE = 0.75
-_MEMBER = ["region", "doc_id", "clan", "text", "size"]
+_MEMBER = ["region", "doc_id", "clan", "centrality", "text", "size"]
 _LINK = "doc_id long, other_id long"
 
 
@@ -181,14 +181,19 @@ class _MetricJoin:
         """Compare large regions, slice by slice, with their pivots: add `cells` and `linked`."""
         lot = F.xxhash64("doc_id", "text", F.lit(depth))
         sliced = members.distinct().withColumn("slice", F.pmod(lot, self._blocks(F.col("total"))))
-        drawn = F.min_by(F.struct(*_MEMBER), lot).alias("pivot")
-        pivots = members.groupBy("region", F.pmod(lot, PIVOTS)).agg(drawn).select("pivot.*")
+
+        def best(merit: Column, *draws: Column) -> DataFrame:
+            drawn = F.max_by(F.struct(*_MEMBER), merit).alias("pivot")
+            return members.groupBy("region", *draws).agg(drawn).select("pivot.*")
+
+        # Chance pivots spread over a wide region, and a central one links with most of a tight one.
+        pivots = best(lot, F.pmod(lot, PIVOTS - 1)).union(best(F.struct("centrality", lot)))
         pivots = sliced.select("region", "slice").distinct().join(pivots, "region")
         rows = pivots.withColumn("is_pivot", F.lit(True)).unionByName(
             sliced.drop("total").withColumn("is_pivot", F.lit(False))
         )
         schema = (
-            "region long, doc_id long, clan long, text string, size long, "
+            "region long, doc_id long, clan long, centrality long, text string, size long, "
             "cells array<long>, linked array<long>"
         )
         return map_groups(rows.groupBy("region", "slice"), self._measure_slice, schema)

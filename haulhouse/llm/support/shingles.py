@@ -53,6 +53,9 @@ class Similarity:
 def neighbourhoods(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows of `region` and `doc_id`, such that any two linked documents share a region.
 
+    A document's `centrality` says how common its parts are: it is greatest for the original of many
+    near copies.
+
     Each set is split into parts by hash. Linked sets differ in few shingles and so in few parts:
     they must agree on all others (Deng et al., 2015). A set that must agree on `needed` parts
     therefore shares one that is not among its `needed - 1` most common, and joins only the regions
@@ -90,11 +93,23 @@ def neighbourhoods(documents: DataFrame, similarity: Similarity) -> DataFrame:
     per_word = min(2 * _PARTS_PER_DIFFERENCE * float(spread), 1 - math.log2(ratio)) + 0.01
     expected = per_word * corpus.text_bytes(documents) / _BYTES_PER_WORD
     shared = shared_features(corpus.identified(documents), parts, expected)
-    commonest_first = Window.partitionBy("doc_id", "detail").orderBy(F.desc("holders"), "leader")
+    one_set = Window.partitionBy("doc_id", "detail")
     ranked = shared.groupBy("doc_id", "detail", "holders", "leader").count()
-    ranked = ranked.withColumn("rank", F.sum("count").over(commonest_first))
+    ranked = ranked.withColumns(
+        {
+            "rank": F.sum("count").over(one_set.orderBy(F.desc("holders"), "leader")),
+            "centrality": F.sum(F.col("count") * F.col("holders")).over(one_set),
+        }
+    )
     rare = ranked.filter(F.col("rank") >= F.floor(F.col("detail") / _SIZE_CLASSES))
-    return rare.select(F.col("leader").alias("region"), "doc_id").distinct()
+    rare = corpus.settle(rare.select("leader", "doc_id", "centrality"))
+
+    # Near copies meet under many leaders. Each leader takes its region along to its own first one,
+    # so that they are sent to few.
+    homes = rare.groupBy("doc_id").agg(F.min("leader")).toDF("leader", "home")
+    region = F.coalesce("home", "leader").alias("region")
+    members = rare.join(homes, "leader", "left").groupBy(region, "doc_id")
+    return members.agg(F.max("centrality").alias("centrality"))
 
 
 def _size_class(sizes: np.ndarray) -> np.ndarray:

@@ -67,7 +67,7 @@ def test_components_match_brute_force(spark, similarity, region_bytes):
 
 def test_pivots_alone_find_every_pair(spark, monkeypatch):
     def one_region(documents, _):
-        return documents.selectExpr("0L AS region", "doc_id")
+        return documents.selectExpr("0L AS region", "doc_id", "0L AS centrality")
 
     monkeypatch.setattr(jaccard_join, "neighbourhoods", one_region)
     rows, similarity = families(seed=7), Similarity(4, 0.85)
@@ -93,6 +93,22 @@ def test_shared_boilerplate_brings_no_documents_together(spark):
     assert neighbourhoods(corpora.frame(spark, rows), Similarity()).count() == 0
 
 
+def test_near_copies_of_one_original_are_sent_once_and_never_paired(spark, monkeypatch):
+    def no_tiles(join, members):
+        tiles = make_tiles(join, members)
+        assert tiles.isEmpty()
+        return tiles
+
+    rng, make_tiles = random.Random(9), jaccard_join._MetricJoin._tiles
+    original = corpora.prose(rng, 200)
+    rows = [(at, " ".join(corpora.edited(rng, original, 3 * (at != 150)))) for at in range(300)]
+    documents = corpora.frame(spark, rows)
+    assert neighbourhoods(documents, Similarity()).count() < 3 * len(rows)
+    monkeypatch.setattr(jaccard_join._MetricJoin, "_tiles", no_tiles)
+    roots = jaccard_join.duplicate_roots(documents, region_bytes=400_000)
+    assert rows_of(roots) == [(at, 0) for at in range(1, 300)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert jaccard_join.similarity_components(corpora.frame(spark, [])).collect() == []
 
