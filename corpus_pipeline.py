@@ -2,13 +2,18 @@
 
 Each stage takes a session, the documents that the stage before kept, and the data folder. All but
 the last return documents with the columns they were given.
+
+    spark-submit corpus_pipeline.py DATA OUTPUT
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.llm import decontamination, jaccard_join, packing, suffix_dedup, toxicity
 from haulhouse.llm.support import corpus
+from haulhouse.settings import session_builder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -69,6 +74,16 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Turn a data folder's documents into padded training sequences."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args()
+    spark = session_builder("corpus-pipeline").getOrCreate()
+    packing.assemble(run(spark, args.data)).write.parquet(args.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Ids and texts, with all other columns out of the way of an operator's result columns."""
     others = [docs[f"`{name}`"] for name in docs.columns if name != "text"]
@@ -77,3 +92,7 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 def _unwrapped(rows: DataFrame, like: DataFrame) -> DataFrame:
     return rows.select("text", "others.*").select([f"`{name}`" for name in like.columns])
+
+
+if __name__ == "__main__":
+    main()
