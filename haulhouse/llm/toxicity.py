@@ -1,14 +1,15 @@
 """Score toxicity by comparing a toxic and an ordinary Kneser-Ney language model.
 
-Both are bigram models over the words whose use differs between the classes; all other words are one
-symbol, so chance differences in them cannot drown a few insults in a long text. Both back off to
-the same pooled continuation counts, so an expression that is rare in both speaks for neither. A
-text's margin is the difference of its log-likelihoods per word, and held-back examples say which
-probability a margin stands for.
+Both are bigram models. A word is its own symbol if toxic texts clearly favour it, or else its
+longest stem that they favour; all other words are one symbol, so chance differences in them cannot
+drown a few insults in a long text. Both models back off to the same pooled continuation counts, so
+an expression that is rare in both speaks for neither. A text's margin is the difference of its
+log-likelihoods per word, and held-back examples say which probability a margin stands for.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,24 +19,30 @@ from pyspark.sql import functions as F
 from haulhouse.llm.support import arrays, corpus
 from haulhouse.llm.support.corpus import map_batches
 from haulhouse.llm.support.lookups import combine_counts
-from haulhouse.llm.support.texts import Texts, is_alphanumeric, text_batches
+from haulhouse.llm.support.shingles import Similarity
+from haulhouse.llm.support.texts import Texts, Words, is_alphanumeric, text_batches
 from haulhouse.storage.scratch import scratch_scope
 
 THRESHOLD = 0.7
 MAX_EXAMPLES = 200_000
-MAX_WORDS = 1_500
+MAX_SYMBOLS = 1_500
 DISCOUNT = 0.75
 
 _FOLDS = 3
-_MIN_DOCUMENTS = 3
+_STEM_BYTES = range(4, 9)
+_MIN_USES = 3
+_MIN_ODDS = 8
 _OTHER = 0
 
+# A text is read as if it had this many more ordinary words, lest weak evidence decide a short one.
+_PADDING_WORDS = 100
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Hashes of the `words`, the `log_ratios` of the two models, and the calibration curve."""
+    """Hashes of its `forms`, the `log_ratios` of the two models, and the calibration curve."""
 
-    words: np.ndarray
+    forms: np.ndarray
     log_ratios: np.ndarray
     margins: np.ndarray
     chances: np.ndarray
@@ -43,7 +50,7 @@ class ToxicityModel:
 
     def score(self, texts: Texts) -> np.ndarray:
         """The chance that each text is toxic. Without words, it is the share of toxic examples."""
-        bigrams, bounds = _bigrams(texts, self.words)
+        bigrams, bounds = _bigrams(texts, self.forms)
         chances = np.interp(_margins(self.log_ratios, bigrams, bounds), self.margins, self.chances)
         return np.where(np.diff(bounds) > 0, chances, self.prior)
 
@@ -52,26 +59,28 @@ def fit(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
-    max_words: int = MAX_WORDS,
+    max_symbols: int = MAX_SYMBOLS,
 ) -> ToxicityModel:
     """Learn from the documents that `labels` marks as `toxic` (1) or not (0).
 
     Of more than `max_examples` labelled ids, that many are chosen by hash. The model has at most
-    `(max_words + 1) ** 2` weights. Null ids, labels and texts teach nothing. A text counts once,
-    however many rows hold it, and is toxic if at least half of its labels say so.
+    `(max_symbols + 1) ** 2` weights. Null ids, labels and texts teach nothing. Copies and most near
+    copies count as one example, the one with the least id, or their words would all look toxic.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
-    verdicts = known.agg(F.avg(F.col("toxic").cast("int")).alias("toxic"))
+    verdicts = known.agg((F.avg(F.col("toxic").cast("int")) >= 0.5).cast("long").alias("toxic"))
     chosen = verdicts.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     labelled = documents.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")
-    distinct = labelled.groupBy("text").agg((F.avg("toxic") >= 0.5).cast("long").alias("toxic"))
+    labelled = corpus.with_fields(labelled, corpus.text_function(_family, "family long")("text"))
+    firsts = labelled.groupBy("family").agg(F.min(F.struct("doc_id", "text", "toxic")).alias("one"))
+    distinct = firsts.select("one.text", "one.toxic", F.pmod("family", _FOLDS).alias("fold"))
     with scratch_scope(documents.sparkSession):
-        examples = corpus.settle(distinct.withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS)))
-        total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-        words = _telling_words(examples, total, toxic, max_words)
-        counts = _bigram_counts(examples, words)
-        curve = _calibrate(*_held_back_margins(examples, words, counts))
-    return ToxicityModel(words, _log_ratios(counts, len(words)), *curve, _rate(toxic, total))
+        examples = corpus.settle(distinct)
+        prior = _rate(*examples.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first())
+        forms = _telling_forms(examples, max_symbols)
+        counts = _bigram_counts(examples, forms)
+        curve = _calibrate(*_held_back_margins(examples, forms, counts))
+    return ToxicityModel(forms, _log_ratios(counts, len(forms)), *curve, prior)
 
 
 def score_toxicity(
@@ -115,29 +124,55 @@ def _discounted(counts: np.ndarray, backoff: np.ndarray) -> np.ndarray:
     return kept + (1 - kept.sum(axis=-1, keepdims=True)) * backoff
 
 
-def _bigrams(texts: Texts, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word with the one before as a cell of the square table, and the texts' bounds."""
-    found = texts.lowered().words(is_alphanumeric)
-    symbols = arrays.KeyIndex.of(words).find(found.hashes()).astype(np.int64) + 1
+def _family(text: pa.Array) -> corpus.Columns:
+    """Each text's least shingle, which two texts share as often as they are similar."""
+    shingles, bounds = Similarity().shingles(Texts.of(text))
+    least = np.append(shingles.view(np.int64), 0)[bounds[:-1]]
+    return {"family": np.where(np.diff(bounds) > 0, least, 0)}
+
+
+def _forms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Which words have a stem of each length and its hashes, shortest first; last, whole words."""
+    for length in _STEM_BYTES:
+        chosen = np.flatnonzero(words.ends - words.starts >= length)
+        stems = replace(words, starts=words.starts[chosen], ends=words.starts[chosen] + length)
+        yield chosen, ~stems.hashes()
+    yield np.arange(len(words.starts)), words.hashes()
+
+
+def _bigrams(texts: Texts, forms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each symbol with the one before as a cell of the square table, and the texts' bounds."""
+    words, index = texts.lowered().words(is_alphanumeric), arrays.KeyIndex.of(forms)
+    symbols = np.full(len(words.starts), _OTHER)
+    for chosen, hashes in _forms(words):
+        numbers = index.find(hashes)
+        symbols[chosen[numbers >= 0]] = numbers[numbers >= 0] + 1
     previous = np.roll(symbols, 1)
-    previous[found.bounds[:-1][found.counts > 0]] = _OTHER
-    return previous * (len(words) + 1) + symbols, found.bounds
+    previous[words.bounds[:-1][words.counts > 0]] = _OTHER
+    return previous * (len(forms) + 1) + symbols, words.bounds
 
 
 def _margins(log_ratios: np.ndarray, cells: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     sums = arrays.group_sums(log_ratios.ravel()[cells], bounds, np.float64)
-    return np.round(sums / np.maximum(np.diff(bounds), 1), 9)
+    sums += _PADDING_WORDS * float(log_ratios[_OTHER, _OTHER])
+    return np.round(sums / (np.diff(bounds) + _PADDING_WORDS), 9)
 
 
-def _telling_words(examples: DataFrame, total: int, toxic: int, limit: int) -> np.ndarray:
-    """The words whose presence depends on the class by more than chance gives any word (G-test)."""
+def _telling_forms(examples: DataFrame, limit: int) -> np.ndarray:
+    """The words and stems that toxic texts favour by more than chance gives any form (G-test).
+
+    A use is one distinct word of one example.
+    """
 
     def batch_counts(batches):
         for batch in text_batches(batches):
-            found = Texts.of(batch["text"]).lowered().words(is_alphanumeric)
-            hashes, bounds = arrays.distinct_per_group(found.hashes(), found.bounds)
-            in_toxic = np.repeat(batch["toxic"].to_numpy(), np.diff(bounds))
-            yield {"word": hashes.view(np.int64), "toxic": in_toxic, "ordinary": 1 - in_toxic}
+            words = Texts.of(batch["text"]).lowered().words(is_alphanumeric)
+            rows, is_new = arrays.owners_of(words.counts), np.zeros(len(words.starts), bool)
+            is_new[np.unique(words.hashes() + rows.view(np.uint64), return_index=True)[1]] = True
+            toxic = batch["toxic"].to_numpy()[rows[is_new]]
+            for chosen, hashes in _forms(words.keep(is_new)):
+                uses = {"toxic": toxic[chosen], "ordinary": 1 - toxic[chosen]}
+                yield {"form": hashes.view(np.int64), **uses}
 
     def log_likelihood(*cells):
         size = sum(cells)
@@ -145,36 +180,44 @@ def _telling_words(examples: DataFrame, total: int, toxic: int, limit: int) -> n
 
     partial_counts = map_batches(
         examples,
-        lambda batches: combine_counts(batch_counts(batches), "word"),
-        "word long, toxic long, ordinary long",
+        lambda batches: combine_counts(batch_counts(batches), "form"),
+        "form long, toxic long, ordinary long",
+    )
+    toxic, ordinary = F.col("toxic"), F.col("ordinary")
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("toxic", "ordinary")]
+    uses = partial_counts.repartition("form").groupBy("form").agg(*sums)
+    uses = corpus.settle(uses.filter(toxic + ordinary >= _MIN_USES))
+    tested, all_toxic, all_ordinary = map(F.lit, map(float, uses.agg(F.count("*"), *sums).first()))
+    gain = (
+        log_likelihood(toxic, ordinary)
+        + log_likelihood(all_toxic - toxic, all_ordinary - ordinary)
+        - log_likelihood(all_toxic, all_ordinary)
     )
-    present = (F.sum("toxic"), F.sum("ordinary"))
-    overall = (F.lit(toxic), F.lit(total - toxic))
-    absent = [whole - part for whole, part in zip(overall, present)]
-    gain = log_likelihood(*present) + log_likelihood(*absent) - log_likelihood(*overall)
-    tested = partial_counts.groupBy("word").agg(gain.alias("gain"), sum(present).alias("documents"))
-    tested = corpus.settle(tested.filter(F.col("documents") >= _MIN_DOCUMENTS))
-    telling = tested.filter(F.col("gain") > math.log(1 + tested.count()))
-    strongest = telling.orderBy(F.desc("gain"), "word").limit(limit).toArrow()
-    return strongest["word"].to_numpy().view(np.uint64)
+    is_favoured = toxic * all_ordinary >= _MIN_ODDS * ordinary * all_toxic
+    strongest = uses.filter(is_favoured & (gain > F.log1p(tested))).orderBy(gain.desc(), "form")
+    return strongest.limit(limit).toArrow()["form"].to_numpy().view(np.uint64)
 
 
-def _bigram_counts(examples: DataFrame, words: np.ndarray) -> pa.Table:
-    """The `count` of each used `cell` of the table by fold, class, previous word and word."""
+def _bigram_counts(examples: DataFrame, forms: np.ndarray) -> pa.Table:
+    """The `count` of each used `cell` of the table by fold, class, previous symbol and symbol."""
 
     def batch_counts(batches):
         for batch in text_batches(batches):
-            bigrams, bounds = _bigrams(Texts.of(batch["text"]), words)
+            bigrams, bounds = _bigrams(Texts.of(batch["text"]), forms)
             tables = 2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy()
-            cells = np.repeat(tables * (len(words) + 1) ** 2, np.diff(bounds)) + bigrams
+            cells = np.repeat(tables * (len(forms) + 1) ** 2, np.diff(bounds)) + bigrams
             yield dict(zip(("cell", "count"), np.unique(cells, return_counts=True)))
 
-    counts = map_batches(examples, batch_counts, "cell long, count long")
+    counts = map_batches(
+        examples,
+        lambda batches: combine_counts(batch_counts(batches), "cell"),
+        "cell long, count long",
+    )
     return counts.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
 
 
-def _log_ratios(counts: pa.Table, words: int, without_fold: int | None = None) -> np.ndarray:
-    shape = (2, words + 1, words + 1)
+def _log_ratios(counts: pa.Table, forms: int, without_fold: int | None = None) -> np.ndarray:
+    shape = (2, forms + 1, forms + 1)
     folds, cells = np.divmod(counts["cell"].to_numpy(), math.prod(shape))
     weights = counts["count"].to_numpy() * (folds != without_fold)
     ordinary, toxic = kneser_ney(np.bincount(cells, weights, math.prod(shape)).reshape(shape))
@@ -182,19 +225,18 @@ def _log_ratios(counts: pa.Table, words: int, without_fold: int | None = None) -
 
 
 def _held_back_margins(
-    examples: DataFrame, words: np.ndarray, counts: pa.Table
+    examples: DataFrame, forms: np.ndarray, counts: pa.Table
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each example's margin under the models of the other folds, and its label."""
-    models = np.stack([_log_ratios(counts, len(words), fold) for fold in range(_FOLDS)])
+    models = [_log_ratios(counts, len(forms), fold) for fold in range(_FOLDS)]
     shared = examples.sparkSession.sparkContext.broadcast(models)
 
     def margins(batches):
         for batch in text_batches(batches):
-            bigrams, bounds = _bigrams(Texts.of(batch["text"]), words)
-            tables = np.repeat(batch["fold"].to_numpy() * shared.value[0].size, np.diff(bounds))
-            worded = np.diff(bounds) > 0
-            found = _margins(shared.value, tables + bigrams, bounds)
-            yield {"margin": found[worded], "toxic": batch["toxic"].filter(worded)}
+            for fold, log_ratios in enumerate(shared.value):
+                held_back = batch.filter(batch["fold"].to_numpy() == fold)
+                found = _margins(log_ratios, *_bigrams(Texts.of(held_back["text"]), forms))
+                yield {"margin": found, "toxic": held_back["toxic"]}
 
     scored = map_batches(examples, margins, "margin double, toxic long").toArrow()
     return scored["margin"].to_numpy(), scored["toxic"].to_numpy()

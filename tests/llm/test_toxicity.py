@@ -50,6 +50,18 @@ def test_unseen_texts_are_classified_whatever_their_length(spark, model):
     assert rows_of(scored, "doc_id", "predicted") == [(at, at % 5 == 0) for at in range(200)]
 
 
+def test_a_new_word_counts_by_its_stem_and_near_copies_teach_once(spark):
+    rng = random.Random(4)
+    rant = ["harmless", "grobble", *corpora.prose(rng, 300)]
+    texts = [corpora.prose(rng, 50) + [f"grobble{at}"] * (at % 5 == 0) for at in range(200)]
+    texts += [[*rant, f"reply{at}"] for at in range(40)]
+    marks = [(at, int(at % 5 == 0 or at >= 200)) for at in range(len(texts))]
+    documents = corpora.frame(spark, list(enumerate(map(" ".join, texts))))
+    unseen = corpora.frame(spark, [(1, "what a grobblesome day"), (2, "what a harmless day")])
+    scored = toxicity.score_toxicity(unseen, toxicity.fit(documents, labels(spark, marks)))
+    assert rows_of(scored, "doc_id", "predicted") == [(1, 1), (2, 0)]
+
+
 def test_odd_rows_get_a_score_and_stay_ordinary(spark, model):
     scored = toxicity.score_toxicity(corpora.frame(spark, corpora.odd_rows()), model).toArrow()
     assert scored.num_rows == len(corpora.odd_rows())
@@ -75,4 +87,4 @@ def test_the_job_is_accurate_on_held_out_documents(spark, large_dir):
     outcomes = rows_of(scored.join(LABELS.read(spark, large_dir), "doc_id"), "predicted", "toxic")
     caught = outcomes.count((1, 1))
     assert caught > 0.95 * sum(predicted for predicted, _ in outcomes)
-    assert caught > 0.45 * sum(toxic for _, toxic in outcomes)
+    assert caught > 0.85 * sum(toxic for _, toxic in outcomes)
