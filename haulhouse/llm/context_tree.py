@@ -5,15 +5,15 @@ each node a Krichevsky-Trofimov estimate. A node's weighted probability is half
 half the product of its children's, so the root mixes every way of pruning the tree. After training
 the model is fixed, and a byte's probability depends only on its gram: itself and its context.
 
-So the corpus is reduced to counts of grams, and the trees are weighed in Spark. Subtrees below the
-two nearest bytes are independent and spread over tasks. Only the two levels above them, at most
-65,535 nodes, are weighed in one place.
+So the corpus is reduced to counts of grams, and Spark weighs the trees from the leaves up, two
+depths at a time. A subtree of two depths has at most 65,536 grams, however large the corpus is. On
+the way back down, joins blend each gram's chances with those of its shorter contexts.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +23,14 @@ from pyspark.sql import functions as F
 
 from haulhouse.llm.support import arrays, corpus
 from haulhouse.llm.support.corpus import KEY, Columns
-from haulhouse.llm.support.lookups import HEAD_ROWS, Keys, combine_counts, sum_per_document
-from haulhouse.llm.support.texts import Texts, eight_bytes_at, text_batches
+from haulhouse.llm.support.lookups import HEAD_ROWS, count_keys, sum_per_document
+from haulhouse.llm.support.texts import Texts, eight_bytes_at
 from haulhouse.operators.joins import join_on
 
-DEPTH = 4
+DEPTH = 6
 
-_SUBTREE_DEPTH = 2
-_GRAMS_PER_GROUP = 50_000
-_COUNTED_BYTES = 2 << 20
+_DECISIONS = range(8)
+_GRAMS_PER_GROUP = 5_000
 _END_OF_TEXT = b"\n"
 _END_TOKEN = 0
 _SMALL_LOG_GAMMAS = np.array([math.inf, *(math.lgamma(half / 2) for half in range(1, 128))])
@@ -43,7 +42,7 @@ def score_texts(
     """Learn from the rows where `is_training` is true, and score every row.
 
     The model reads a text as its words, with A to Z in lower case, joined by one space and closed
-    by a line feed. `depth` is its longest context in bytes, 2 to 7. Rows are returned with `score`,
+    by a line feed. `depth` is its longest context in bytes, 0 to 7. Rows are returned with `score`,
     the log10 probability of those bytes, and `bits_per_byte`.
 
     For comparison, `base_score` is the log10 probability under an add-one unigram model of the
@@ -52,8 +51,8 @@ def score_texts(
     All these replace input columns of the same name. A null text is empty, a row is scored whatever
     its id, and a repeated row is learned from each time it occurs.
     """
-    if not _SUBTREE_DEPTH <= depth <= 7:
-        raise ValueError("depth must be from 2 to 7.")
+    if not 0 <= depth <= 7:
+        raise ValueError("depth must be from 0 to 7.")
     spark = documents.sparkSession
     baseline = corpus.distil(spark, lambda: _word_scores(documents, is_training, head_rows))
     scores = corpus.distil(spark, lambda: _tree_scores(documents, is_training, depth, head_rows))
@@ -72,14 +71,21 @@ def _tree_scores(
     documents: DataFrame, is_training: Column, depth: int, head_rows: int
 ) -> DataFrame:
     grams = partial(_grams, depth=depth)
-    table = corpus.settle(_gram_scores(_key_counts(documents, is_training, grams), depth))
+
+    def gram_scores() -> DataFrame:
+        counts = corpus.settle(count_keys(documents, grams, is_training))
+        blended = _chances(counts, depth, groups=1 + counts.count() // _GRAMS_PER_GROUP)
+        score = sum(F.log10(F.col("chance")[decision]) for decision in _DECISIONS)
+        return blended.select("key", "frequency", score.alias("score"))
+
+    table = corpus.distil(documents.sparkSession, gram_scores)
     sums = sum_per_document(documents, grams, table, ["score"], head_rows)
     code_length = -F.col("score") / math.log10(2) / F.col("n_keys")
     return sums.select(*KEY, "score", code_length.alias("bits_per_byte"))
 
 
 def _word_scores(documents: DataFrame, is_training: Column, head_rows: int) -> DataFrame:
-    counts = _key_counts(documents, is_training, _tokens)
+    counts = corpus.settle(count_keys(documents, _tokens, is_training))
     seen = F.col("trained") > 0
     total, distinct = counts.agg(F.zeroifnull(F.sum("trained")), F.count_if(seen)).first()
     chance = (F.col("trained") + 1) / (total + distinct + 1)
@@ -112,62 +118,49 @@ def _grams(texts: Texts, depth: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[whole], arrays.bounds_of(framed.sizes - depth)
 
 
-def _key_counts(documents: DataFrame, is_training: Column, keys: Keys) -> DataFrame:
-    """Each `key` of the corpus with its `frequency` in all rows and in the `trained` ones."""
+def _chances(grams: DataFrame, depth: int, groups: int) -> DataFrame:
+    """Per gram and decision, its `chance` from all depths up to `depth` and the `rest` of weight.
 
-    def batch_counts(batches):
-        for batch in text_batches(batches, _COUNTED_BYTES):
-            for learns in (True, False):
-                texts = Texts.of(batch["text"].filter(pc.equal(batch["learns"], learns)))
-                found = np.sort(keys(texts)[0].view(np.int64))
-                firsts, counts = arrays.runs(arrays.changes(found))
-                yield {"key": found[firsts], "frequency": counts, "trained": counts * learns}
-
-    partial_counts = corpus.map_batches(
-        documents.select("text", is_training.eqNullSafe(True).alias("learns")),
-        lambda batches: combine_counts(batch_counts(batches), "key"),
-        "key long, frequency long, trained long",
+    The rest goes to longer contexts. Grams that have such bring `log_below`, their share of the log
+    weighted probabilities of their nodes' children.
+    """
+    levels = min(2, depth + 1)
+    context = F.col("key").bitwiseAND((1 << 8 * depth) - 1)
+    group = F.pmod(F.hash(F.shiftright(context, 8 * (levels - 1))), groups)
+    weighed = corpus.map_groups(
+        grams.withColumn("group", group).groupBy("group"),
+        partial(_weigh_subtrees, depth=depth, levels=levels),
+        "key long, frequency long, trained long, "
+        "log_weighted array<double>, chance array<double>, rest array<double>",
     )
-    sums = (F.sum(name).alias(name) for name in ("frequency", "trained"))
-    return corpus.settle(partial_counts.repartition("key").groupBy("key").agg(*sums))
+    if levels > depth:
+        return weighed
 
+    weighed = corpus.settle(weighed).withColumn("parent", F.shiftrightunsigned("key", 8 * levels))
+    parents = weighed.groupBy(F.col("parent").alias("key")).agg(
+        *(F.sum(name).alias(name) for name in ("frequency", "trained")),
+        _per_decision("sum(log_weighted[{0}])").alias("log_below"),
+    )
+    above = _chances(parents, depth - levels, groups)
+    above = above.selectExpr("key AS parent", "chance AS given", "rest AS share")
+    return weighed.join(above, "parent").select(
+        "key",
+        "frequency",
+        _per_decision("given[{0}] + share[{0}] * chance[{0}]").alias("chance"),
+        _per_decision("share[{0}] * rest[{0}]").alias("rest"),
+    )
 
-def _gram_scores(counts: DataFrame, depth: int) -> DataFrame:
-    """Each gram's `score`: the log10 probability of its byte after its context."""
-    subtree = F.shiftrightunsigned("key", 8 * (depth - _SUBTREE_DEPTH)).bitwiseAND(0xFFFF)
-    group = F.pmod(F.hash(subtree), 1 + counts.count() // _GRAMS_PER_GROUP)
-    groups = counts.withColumn("group", group).groupBy("group")
-
-    def subtree_roots(grams: pa.RecordBatch) -> Iterator[Columns]:
-        for _, _, _, roots in _weigh_subtrees(grams, depth):
-            parents, _ = roots.parents()
-            yield vars(parents)
-
-    totals = (F.sum(name).alias(name) for name in ("zeros", "ones", "log_below"))
-    schema = "paths long, zeros long, ones long, log_below double"
-    near = corpus.map_groups(groups, subtree_roots, schema).groupBy("paths").agg(*totals).toArrow()
-    near = _Nodes(*(column.to_numpy() for column in near.sort_by("paths").columns))
-    top = counts.sparkSession.sparkContext.broadcast(near)
-
-    def scores(grams: pa.RecordBatch) -> Iterator[Columns]:
-        near_nodes = top.value
-        root_nodes, root_of = near_nodes.parents()
-        score = np.zeros(len(grams))
-        for bits, chance, node_of, roots in _weigh_subtrees(grams, depth):
-            node_of = np.searchsorted(near_nodes.paths, roots.paths >> 8)[node_of]
-            chance = near_nodes.blend(node_of, bits, chance)
-            score += np.log10(root_nodes.blend(root_of[node_of], bits, chance))
-        yield corpus.pick(grams, ["key", "frequency"]) | {"score": score}
 
-    return corpus.map_groups(groups, scores, "key long, frequency long, score double")
+def _per_decision(expression: str) -> Column:
+    return F.array(*(F.expr(expression.format(decision)) for decision in _DECISIONS))
 
 
 @dataclass(frozen=True)
 class _Nodes:
     """The tree nodes of one depth, in order of their paths.
 
-    A path is the decision, written as a 1 and the byte's earlier bits, and then the context from
-    near to far. `log_below` is the log of the product of the children's weighted probabilities.
+    A path is the byte's earlier bits and then the context from near to far. `log_below` is the log
+    of the product of the children's weighted probabilities; leaves have none.
     """
 
     paths: np.ndarray
@@ -175,54 +168,64 @@ class _Nodes:
     ones: np.ndarray
     log_below: np.ndarray | None = None
 
+    @cached_property
     def _log_estimate(self) -> np.ndarray:
         halves = _log_gamma(self.zeros + 0.5) + _log_gamma(self.ones + 0.5)
-        return halves - _log_gamma(self.zeros + self.ones + 1.0) - math.log(math.pi)
+        return halves - _log_gamma(self.zeros + self.ones + 1) - math.log(math.pi)
 
-    def _log_weighted(self) -> np.ndarray:
+    def log_weighted(self) -> np.ndarray:
         if self.log_below is None:
-            return self._log_estimate()
-        return np.logaddexp(self._log_estimate(), self.log_below) - math.log(2)
+            return self._log_estimate
+        return np.logaddexp(self._log_estimate, self.log_below) - math.log(2)
 
-    def parents(self) -> tuple["_Nodes", np.ndarray]:
-        """The nodes one level up, and each node's place among them."""
-        paths = (self.paths >> 8).astype(np.int64)
-        firsts, sizes = arrays.runs(arrays.changes(paths))
-        summed = (self.zeros, self.ones, self._log_weighted())
-        parents = _Nodes(paths[firsts], *(np.add.reduceat(values, firsts) for values in summed))
-        return parents, arrays.owners_of(sizes)
-
-    def blend(self, nodes: np.ndarray, bits: np.ndarray, below: np.ndarray | None) -> np.ndarray:
-        """The chance of each bit at its node, given its chance in the child on its path.
-
-        The node's own estimate counts by its share of the weighted probability of the training
-        data.
-        """
-        zeros, ones = self.zeros[nodes], self.ones[nodes]
-        estimate = (np.where(bits, ones, zeros) + 0.5) / (zeros + ones + 1)
+    def own_shares(self) -> np.ndarray:
+        """How much of each weighted probability comes from the node's own estimate."""
         if self.log_below is None:
-            return estimate
-        share = np.exp(-np.logaddexp(0, self.log_below - self._log_estimate()))[nodes]
-        return share * estimate + (1 - share) * below
+            return np.ones(len(self.paths))
+        return np.exp(-np.logaddexp(0, self.log_below - self._log_estimate))
+
+    def estimates(self, nodes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+        """The Krichevsky-Trofimov chance of each bit at its node."""
+        zeros, ones = self.zeros[nodes], self.ones[nodes]
+        return (np.where(bits, ones, zeros) + 0.5) / (zeros + ones + 1)
+
+    def parents(self) -> tuple["_Nodes", np.ndarray]:
+        """The nodes one depth up, and each node's place among them."""
+        firsts, sizes = arrays.runs(arrays.changes(self.paths >> 8))
+        summed = (np.add.reduceat(v, firsts) for v in (self.zeros, self.ones, self.log_weighted()))
+        return _Nodes(self.paths[firsts] >> 8, *summed), arrays.owners_of(sizes)
 
 
-def _weigh_subtrees(
-    grams: pa.RecordBatch, depth: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, _Nodes]]:
-    """Per decision: each gram's bit, its chance in its subtree, that subtree, and all roots."""
+def _weigh_subtrees(grams: pa.RecordBatch, depth: int, levels: int) -> Iterator[Columns]:
+    """Weigh `levels` depths from `depth` up. One gram of each top node reports its probability."""
     keys, trained = grams["key"].to_numpy().view(np.uint64), grams["trained"].to_numpy()
     symbols, contexts = keys >> 8 * depth, keys & (1 << 8 * depth) - 1
-    for later_bits in range(8):
-        bits = (symbols >> later_bits & 1).astype(bool)
-        paths = (symbols | 0x100) >> later_bits + 1 << 8 * depth | contexts
+    log_weighted, chance, rest = np.zeros((3, len(_DECISIONS), len(grams)))
+    for decision in _DECISIONS:
+        bits = (symbols >> decision & 1).astype(bool)
+        paths = symbols >> decision + 1 << 8 * depth | contexts
         paths, node_of = np.unique(paths, return_inverse=True)
-        nodes = _Nodes(paths, *(np.bincount(node_of, trained * side) for side in (~bits, bits)))
-        chance = nodes.blend(node_of, bits, None)
-        for _ in range(depth - _SUBTREE_DEPTH):
-            nodes, parent_of = nodes.parents()
-            node_of = parent_of[node_of]
-            chance = nodes.blend(node_of, bits, chance)
-        yield bits, chance, node_of, nodes
+        terms = [trained * ~bits, trained * bits]
+        if "log_below" in grams.schema.names:
+            terms.append(pc.list_element(grams["log_below"], decision).to_numpy())
+        nodes = _Nodes(paths, *(np.bincount(node_of, term) for term in terms))
+        rest[decision] = 1
+        for level in range(levels):
+            if level:
+                nodes, parent_of = nodes.parents()
+                node_of = parent_of[node_of]
+            share = nodes.own_shares()[node_of]
+            chance[decision] += share * (nodes.estimates(node_of, bits) - chance[decision])
+            rest[decision] *= 1 - share
+        reporters = np.empty(len(nodes.paths), np.int64)
+        reporters[node_of] = np.arange(len(grams))
+        log_weighted[decision, reporters] = nodes.log_weighted()
+
+    bounds = np.arange(len(grams) + 1) * len(_DECISIONS)
+    results = {"log_weighted": log_weighted, "chance": chance, "rest": rest}
+    yield corpus.pick(grams, ["key", "frequency", "trained"]) | {
+        name: pa.ListArray.from_arrays(bounds, values.T.ravel()) for name, values in results.items()
+    }
 
 
 def _log_gamma(values: np.ndarray) -> np.ndarray:

@@ -223,10 +223,9 @@ class WordEncoder(TextEncoder):
         unknown, held = np.flatnonzero(numbers < 0), self._known.size
         new, firsts, which = np.unique(hashes[unknown], return_index=True, return_inverse=True)
         ids, counts = super().encode(words.to_arrow(unknown[firsts]))
-        self._known.add(new)
         self._bounds[held + 1 : held + 1 + len(new)] = self._bounds[held] + np.cumsum(counts)
         self._ids += ids.tobytes()
-        numbers[unknown] = held + which
+        numbers[unknown] = self._known.add(new)[which]
 
         starts = self._bounds[numbers]
         counts = self._bounds[1:][numbers] - starts

@@ -144,15 +144,20 @@ class KeyIndex:
         index.add(keys)
         return index
 
+    @property
+    def keys(self) -> np.ndarray:
+        """The keys, by number."""
+        return self._keys[: self.size]
+
     def _home(self, keys: np.ndarray) -> np.ndarray:
         return ((keys * GOLDEN) >> (64 - self._bits)).view(np.int64)
 
     def _next(self, slots: np.ndarray) -> np.ndarray:
         return (slots + 1) & (len(self._slots) - 1)
 
-    def add(self, keys: np.ndarray) -> None:
-        """Add distinct keys that are not there yet."""
-        numbers = np.arange(self.size, self.size + len(keys), dtype=np.int32)
+    def add(self, keys: np.ndarray) -> np.ndarray:
+        """Add distinct keys that are not there yet, and return their numbers."""
+        added = numbers = np.arange(self.size, self.size + len(keys), dtype=np.int32)
         self._keys[numbers] = keys.view(np.uint64)
         self.size += len(keys)
         slots = self._home(self._keys[numbers])
@@ -161,6 +166,7 @@ class KeyIndex:
             self._slots[slots[free]] = numbers[free]
             unplaced = self._slots[slots] != numbers
             numbers, slots = numbers[unplaced], self._next(slots[unplaced])
+        return added
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Each key's number, or -1."""

@@ -2,7 +2,7 @@
 
 import ctypes
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import suppress
+from contextlib import contextmanager, suppress
 from uuid import uuid4
 
 import pyarrow as pa
@@ -38,11 +38,10 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents
 
 
-def keyed(documents: DataFrame) -> DataFrame:
-    """`doc_id`, `variant` and `text` of every row."""
-    return documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("variant"), "text"
-    )
+def keyed(documents: DataFrame, *more: Column) -> DataFrame:
+    """`doc_id`, `variant` and `text` of every row, and any further columns."""
+    key = F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("variant")
+    return documents.select(*key, "text", *more)
 
 
 def identified(documents: DataFrame) -> DataFrame:
@@ -90,10 +89,10 @@ def text_function(work: Callable[..., Columns], schema: str) -> Callable[..., Co
 
     def apply(*columns: pa.Array) -> pa.Array:
         names = ["text", *map(str, range(1, len(columns)))]
-        batches = text_batches([pa.record_batch(list(columns), names=names)])
-        results = [_typed(work(*batch.columns), target) for batch in batches]
-        _release_memory()
-        return pa.concat_batches(results).to_struct_array()
+        with _lean_memory():
+            batches = text_batches([pa.record_batch(list(columns), names=names)])
+            results = [_typed(work(*batch.columns), target) for batch in batches]
+            return pa.concat_batches(results).to_struct_array()
 
     ship_package(SparkSession.active())
     # Otherwise a filter on the result is pushed below the projection, and the work is done twice.
@@ -107,8 +106,8 @@ def map_batches(
     target = _arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from filter(len, (_typed(columns, target) for columns in work(batches)))
-        _release_memory()
+        with _lean_memory():
+            yield from filter(len, (_typed(columns, target) for columns in work(batches)))
 
     ship_package(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
@@ -128,9 +127,11 @@ def map_groups(
     return groups.applyInArrow(apply, schema)
 
 
-def _release_memory() -> None:
-    """Give freed memory back to the system. Workers outlive tasks and would keep their peak."""
-    pa.default_memory_pool().release_unused()
+@contextmanager
+def _lean_memory() -> Iterator[None]:
+    """Let Arrow and numpy share one heap, and shrink it afterwards, since workers outlive tasks."""
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield
     with suppress(OSError, AttributeError):
         ctypes.CDLL("libc.so.6").malloc_trim(0)
 

@@ -4,21 +4,27 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.llm.support import arrays, corpus
 from haulhouse.llm.support.corpus import KEY, Columns, pick
+from haulhouse.llm.support.parcels import Exchange
 from haulhouse.llm.support.texts import Texts, text_batches
 from haulhouse.storage.scratch import materialize
 
 # The 64-bit keys of some texts, one text after the other, and the bounds between the texts.
 Keys = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
 
-HEAD_ROWS = 1_000_000
+HEAD_ROWS = 2_000_000
 
 _HELD_BYTES = 16 << 20
+_HELD_KEYS = 2_000_000
+_TEXT_PER_BUCKET = 8 << 20
+_GATHERED_BYTES = 4 << 20
 _BANDS_PER_DOUBLING = 8
+_COUNT = pa.schema({"key": pa.int64(), "frequency": pa.int64(), "trained": pa.int64()})
 
 
 def combine_counts(counts: Iterable[Columns], key: str) -> Iterator[Columns]:
@@ -45,6 +51,65 @@ def combine_counts(counts: Iterable[Columns], key: str) -> Iterator[Columns]:
         yield from columns(combined(held))
 
 
+def count_keys(documents: DataFrame, keys: Keys, is_training: Column) -> DataFrame:
+    """Each `key` of the corpus with its `frequency` in all rows and in the `trained` ones."""
+
+    def send(batches):
+        held = _Counts(_HELD_KEYS)
+        for batch in text_batches(batches):
+            for learns in (True, False):
+                texts = Texts.of(batch["text"].filter(pc.equal(batch["learns"], learns)))
+                found = np.sort(keys(texts)[0])
+                firsts, counts = arrays.runs(arrays.changes(found))
+                if len(firsts) > held.room:
+                    yield from held.in_order()
+                    del held
+                    held = _Counts(max(_HELD_KEYS, len(firsts)))
+                held.add(found[firsts], counts, learns)
+        yield from held.in_order()
+
+    def add_up(counts: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+        order = np.argsort(counts["key"].to_numpy(), kind="stable")
+        firsts = np.flatnonzero(arrays.changes(counts["key"].to_numpy()[order]))
+        sums = {n: np.add.reduceat(counts[n].to_numpy()[order], firsts) for n in _COUNT.names[1:]}
+        columns = pick(counts, ["key", "bucket"], order[firsts]) | sums
+        return pa.record_batch(columns, counts.schema), np.zeros(len(firsts), bool)
+
+    def receive(counts: pa.RecordBatch) -> Iterator[Columns]:
+        yield pick(add_up(counts)[0], _COUNT.names)
+
+    marked = corpus.keyed(documents, is_training.eqNullSafe(True).alias("learns"))
+    buckets = 1 + corpus.text_bytes(documents) // _TEXT_PER_BUCKET
+    exchange = Exchange(_COUNT, buckets, add_up, _GATHERED_BYTES)
+    return exchange.run(marked, send, receive, "key long, frequency long, trained long")
+
+
+class _Counts:
+    """The frequencies and training counts of up to `capacity` keys."""
+
+    def __init__(self, capacity: int):
+        self._index = arrays.KeyIndex(capacity)
+        self._frequency, self._trained = np.zeros((2, capacity), np.int64)
+
+    @property
+    def room(self) -> int:
+        return len(self._frequency) - self._index.size
+
+    def add(self, distinct_keys: np.ndarray, counts: np.ndarray, learns: bool) -> None:
+        numbers = self._index.find(distinct_keys)
+        is_new = numbers < 0
+        numbers[is_new] = self._index.add(distinct_keys[is_new])
+        self._frequency[numbers] += counts
+        self._trained[numbers] += counts * learns
+
+    def in_order(self) -> Iterator[tuple[np.ndarray, Columns]]:
+        """Routes and records by key, an order in which they compress well."""
+        keys = self._index.keys.view(np.int64)
+        for part in np.array_split(np.argsort(keys), 32):
+            columns = (keys[part], self._frequency[part], self._trained[part])
+            yield keys[part], dict(zip(_COUNT.names, columns))
+
+
 def sum_per_document(
     documents: DataFrame, keys: Keys, table: DataFrame, values: Sequence[str], head_rows: int
 ) -> DataFrame:

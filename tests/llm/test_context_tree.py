@@ -61,7 +61,7 @@ def tokens(text):
     return [*corpora.words_of(corpora.lowered(text)), None]
 
 
-@pytest.mark.parametrize("depth, head_rows", [(4, 50), (2, 10**6), (7, 0)])
+@pytest.mark.parametrize("depth, head_rows", [(6, 50), (2, 10**6), (7, 0), (0, 9)])
 def test_scores_match_the_definition(spark, depth, head_rows):
     rows = corpora.repetitive(seed=depth, count=20) + corpora.odd_rows()[: None if depth < 7 else 4]
     training = [text for doc_id, text in rows if doc_id is not None and doc_id % 2 == 0]
