@@ -8,7 +8,7 @@ diameter, and it never adds edges or gathers a node's neighbours in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.operators.joins import join_on
+from haulhouse.operators.joins import join_on, look_up
 from haulhouse.storage.scratch import materialize
 
 
@@ -37,7 +37,8 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least of its neighbourhood."""
     lowest = _lowest_neighbours(links).withColumnRenamed("node", "root")
-    moved = join_on(links, lowest, ["root"], "left")
+    # A root may have most of the links; as a lookup, this join is broadcast or split.
+    moved = look_up(links, lowest, ["root"], "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
