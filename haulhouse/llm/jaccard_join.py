@@ -140,7 +140,8 @@ class _MetricJoin:
     def links(self, documents: DataFrame) -> DataFrame:
         """Rows of `doc_id` and a smaller `other_id`, possibly repeated."""
         worded = corpus.keyed(documents).filter(F.ltrim("text", F.lit(_WHITE_SPACE)) != "")
-        placed = neighbourhoods(documents, self.similarity).join(worded, "doc_id")
+        # Memberships grow with the corpus, however small their compressed files make them look.
+        placed = neighbourhoods(documents, self.similarity).hint("merge").join(worded, "doc_id")
         size = F.octet_length("text").cast("long") + _ROW_BYTES
         members = placed.withColumns({"clan": F.col("doc_id"), "size": size}).select(_MEMBER)
         ready, links = [], []
@@ -172,7 +173,7 @@ class _MetricJoin:
             F.sum("size").alias("total"), F.count("*").alias("members")
         )
         is_large = (F.col("total") > self.region_bytes) & (F.col("members") > 2)
-        return totals.filter(is_large).select("region", "total")
+        return corpus.settle(totals.filter(is_large).select("region", "total"))
 
     def _blocks(self, size: Column, share: float = 1.0) -> Column:
         return F.ceil(size / (share * self.region_bytes))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from haulhouse.llm.support import arrays, corpus
 from haulhouse.llm.support.sieve import shared_features
 from haulhouse.llm.support.texts import Texts
+from haulhouse.storage.scratch import materialize
 
 _SIZE_CLASSES = 32
 _SMALLEST_CLASS = 5
@@ -106,7 +107,7 @@ def neighbourhoods(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
     # Near copies meet under many leaders. Each leader takes its region along to its own first one,
     # so that they are sent to few.
-    homes = rare.groupBy("doc_id").agg(F.min("leader")).toDF("leader", "home")
+    homes = materialize(rare.groupBy("doc_id").agg(F.min("leader")).toDF("leader", "home"))
     region = F.coalesce("home", "leader").alias("region")
     members = rare.join(homes, "leader", "left").groupBy(region, "doc_id")
     return members.agg(F.max("centrality").alias("centrality"))
