@@ -45,8 +45,15 @@ def likeness(one: Column | str, other: Column | str) -> Column:
 
     It is 1 for equal texts, two empty ones included, and null if a fingerprint is null.
     """
-    compare = corpus.text_function(_likeness, "likeness double")
-    return compare(F.unhex(one), F.unhex(other))["likeness"]
+
+    def bins(digits: Column | str) -> Column:
+        return F.regexp_extract_all(F.right(digits, F.lit(4 * SKETCH_BINS)), F.lit("...."), 0)
+
+    def agree(ours: Column, theirs: Column) -> Column:
+        return F.when(F.greatest(ours, theirs) != "0000", ours == theirs)
+
+    filled = F.array_compact(F.zip_with(bins(one), bins(other), agree))
+    return 1 - F.array_size(F.array_remove(filled, True)) / F.greatest(F.size(filled), F.lit(1))
 
 
 def with_fingerprints(documents: DataFrame) -> DataFrame:
@@ -155,15 +162,3 @@ def _fingerprints(text: pa.Array) -> Columns:
     digests["sketch"] = sketches.reshape(-1, SKETCH_BINS)
     bounds = np.arange(len(text) + 1) * _FINGERPRINT.itemsize
     return {"digest": Texts(digests.view(np.uint8), bounds).to_arrow()}
-
-
-def _likeness(one: pa.Array, other: pa.Array) -> Columns:
-    blank = bytes(_FINGERPRINT.itemsize)
-    ours, theirs = (
-        Texts.of(column.fill_null(blank)).data.view(_FINGERPRINT)["sketch"]
-        for column in (one, other)
-    )
-    filled = np.count_nonzero(ours | theirs, axis=1)
-    shares = 1 - np.count_nonzero(ours != theirs, axis=1) / np.maximum(filled, 1)
-    unknown = np.asarray(one.is_null()) | np.asarray(other.is_null())
-    return {"likeness": pa.array(shares, mask=unknown)}
