@@ -9,7 +9,7 @@ was exactly one value. Of a repeated key, the last value counts.
 from collections.abc import Sequence
 from secrets import token_hex
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MARK = f"m{token_hex(6)}"
@@ -50,15 +50,15 @@ def is_valid(payload: Column | str) -> Column:
     return _entries(_parse(payload, "string"))[1].contains(_MARK).eqNullSafe(True)
 
 
-def parse_frame(payload: Column | str, fields: Sequence[str]) -> Column:
-    """Parse the named fields under "value" as text. Open the result with `frame_value`."""
-    value = ", ".join(f"`{field}`: string" for field in fields)
-    return _parse(payload, f"struct<value: struct<{value}>, {_MARK}: boolean>")
-
+def with_value(rows: DataFrame, name: str, payload: str, fields: Sequence[str]) -> DataFrame:
+    """Add a struct of the named fields under "value", as text.
 
-def frame_value(frame: Column) -> Column:
-    """The struct under "value"; null unless the payload is valid JSON with an object there."""
-    return _opened(frame)["value"]
+    It is null unless the payload is valid JSON with an object there.
+    """
+    value = ", ".join(f"`{field}`: string" for field in fields)
+    frame = _parse(payload, f"struct<value: struct<{value}>, {_MARK}: boolean>")
+    framed = rows.withColumn(name, evaluated_once(frame))
+    return framed.withColumn(name, evaluated_once(_opened(F.col(name))["value"]))
 
 
 def _tagged(payload: Column | str) -> Column:

@@ -50,8 +50,7 @@ def recency(changes: DataFrame) -> list[str]:
 
 @cache
 def _typed_fields() -> tuple[Column, ...]:
-    value = payloads.frame_value(F.col("_frame"))
-    fields = {name: value[name] for name in CHANGE_FIELDS}
+    fields = {name: F.col("_value")[name] for name in CHANGE_FIELDS}
     fields["trip_id"] = payloads.whole_number(fields["trip_id"])
     for name in TIME_FIELDS:
         fields[name] = F.timestamp_micros(payloads.whole_number(fields[name]))
@@ -60,8 +59,8 @@ def _typed_fields() -> tuple[Column, ...]:
 
 def parse_payloads(raw: DataFrame) -> DataFrame:
     """Every raw row with its payload's typed fields beside it, null where they are unreadable."""
-    frame = payloads.evaluated_once(payloads.parse_frame("raw_payload", CHANGE_FIELDS))
-    return raw.withColumn("_frame", frame).select("*", *_typed_fields()).drop("_frame")
+    opened = payloads.with_value(raw, "_value", "raw_payload", CHANGE_FIELDS)
+    return opened.select("*", *_typed_fields()).drop("_value")
 
 
 def apparent_trip_ids(raw: DataFrame) -> DataFrame:

@@ -85,6 +85,12 @@ def test_an_added_field_is_null_unless_it_has_its_type(spark):
         bronze.bronze_changes(raw, {"n": "double"})
 
 
+def test_only_plain_digits_make_an_id(changes_of):
+    others = ["+1", "1 ", "\t1", "1\n", "1.0", ".1", "1e3", "1L", "-", "--1", "1 2", "١", ""]
+    rows = [change(text) for text in ("-5", "007", *others)]
+    assert rows_of(changes_of(*rows), "trip_id") == [(-5,), (7,)]
+
+
 def test_fields_are_typed_leniently_and_text_is_untouched(changes_of):
     odd = change("7", equipment_id=" t1", operator_id=42, material_type=True, __deleted="True")
     odd |= {"load_timestamp": str(odd["load_timestamp"]), "dump_timestamp": "not set"}
