@@ -10,8 +10,6 @@ TRIPS_PER_BLOCK = "spark.haulhouse.tripsPerBlock"
 WORK_ROOT = "spark.haulhouse.workRoot"
 SINGLE_WRITER = "spark.haulhouse.singleWriter"
 
-_GLOBAL_VIEWS = "spark.sql.globalTempDatabase"
-
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where the step after it then needs a shuffle of its own.
@@ -35,22 +33,20 @@ def session_builder(app_name: str = "haulhouse") -> SparkSession.Builder:
 
 def side_session(spark: SparkSession, values: Mapping[str, str | int | bool]) -> SparkSession:
     """A session like `spark` but for some settings, so that other jobs never see those."""
-    side = spark.newSession()
-    inherited = side.conf.getAll
-    for key, value in {**spark.conf.getAll, **values}.items():
-        if inherited.get(key) != value:
-            side.conf.set(key, value)
+    side = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in values.items():
+        side.conf.set(key, value)
     return side
 
 
 def with_settings(rows: DataFrame, values: Mapping[str, str | int | bool]) -> DataFrame:
     """The same rows, or the same stream, in a `side_session`."""
     spark, view = rows.sparkSession, f"moving_{uuid4().hex}"
-    rows.createGlobalTempView(view)
+    rows.createTempView(view)
     try:
-        return side_session(spark, values).table(f"{spark.conf.get(_GLOBAL_VIEWS)}.{view}")
+        return side_session(spark, values).table(view)
     finally:
-        spark.catalog.dropGlobalTempView(view)
+        spark.catalog.dropTempView(view)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

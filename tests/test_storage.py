@@ -7,8 +7,10 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from haulhouse import settings
 from haulhouse.operators import merge
 from haulhouse.operators.following import Backlog, follow_totals
 from haulhouse.storage.files import Folder
@@ -207,6 +209,14 @@ def test_a_scope_releases_its_own_scratch_data_only(spark):
     assert lasting.exists() and not scoped.exists()
 
 
+def test_a_side_session_inherits_settings_and_keeps_its_own(spark, configure):
+    configure(settings.TRIPS_PER_BLOCK, 7)
+    moved = settings.with_settings(spark.range(3), {"spark.sql.shuffle.partitions": 1})
+    assert moved.count() == 3 and settings.trips_per_block(moved.sparkSession) == 7
+    assert settings.shuffle_partitions(moved.sparkSession) == 1
+    assert settings.shuffle_partitions(SparkSession.active()) == 8
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
