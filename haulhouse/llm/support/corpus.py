@@ -89,7 +89,7 @@ def text_function(work: Callable[..., Columns], schema: str) -> Callable[..., Co
 
     def apply(*columns: pa.Array) -> pa.Array:
         names = ["text", *map(str, range(1, len(columns)))]
-        with _lean_memory():
+        with lean_memory():
             batches = text_batches([pa.record_batch(list(columns), names=names)])
             results = [_typed(work(*batch.columns), target) for batch in batches]
             return pa.concat_batches(results).to_struct_array()
@@ -106,7 +106,7 @@ def map_batches(
     target = _arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with _lean_memory():
+        with lean_memory():
             yield from filter(len, (_typed(columns, target) for columns in work(batches)))
 
     ship_package(rows.sparkSession)
@@ -128,12 +128,17 @@ def map_groups(
 
 
 @contextmanager
-def _lean_memory() -> Iterator[None]:
+def lean_memory() -> Iterator[None]:
     """Let Arrow and numpy share one heap, and shrink it afterwards, since workers outlive tasks."""
+    usual_pool = pa.default_memory_pool()
     pa.set_memory_pool(pa.system_memory_pool())
-    yield
-    with suppress(OSError, AttributeError):
-        ctypes.CDLL("libc.so.6").malloc_trim(0)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual_pool)
+        usual_pool.release_unused()
+        with suppress(OSError, AttributeError):
+            ctypes.CDLL("libc.so.6").malloc_trim(0)
 
 
 def _arrow_schema(schema: str) -> pa.Schema:

@@ -1,6 +1,7 @@
 """Count the keys of a corpus, and sum per document what a table of any size says about them."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -119,17 +120,10 @@ def sum_per_document(
     At most `head_rows` of its most frequent rows are broadcast. They answer most lookups and hold
     every hot key. All other lookups are answered by a join.
     """
-    head = table.filter(_band() >= _lowest_head_band(table, head_rows)).select("key", *values)
-    head = head.toArrow()
-    shared = documents.sparkSession.sparkContext.broadcast(
-        (
-            arrays.KeyIndex.of(head["key"].to_numpy()),
-            {name: np.append(head[name].to_numpy(), 0.0) for name in values},
-        )
-    )
+    head = documents.sparkSession.sparkContext.broadcast(_Head(table, values, head_rows))
 
     def look_up(batches):
-        index, columns = shared.value
+        index, columns = head.value.index, head.value.columns
         for batch in text_batches(batches):
             found, bounds = keys(Texts.of(batch["text"]))
             numbers = index.find(found)
@@ -151,7 +145,31 @@ def sum_per_document(
     )
 
 
-def _band():
+class _Head:
+    """The most frequent rows of a table, commonest first so that these are found fastest.
+
+    Each of its `columns` ends with a 0, which is what the number -1 of a missing key picks.
+    """
+
+    def __init__(self, table: DataFrame, values: Sequence[str], rows: int):
+        chosen = table.filter(_band() >= _lowest_head_band(table, rows))
+        with corpus.lean_memory():
+            found = chosen.select(_band().cast("short").alias("band"), "key", *values).toArrow()
+            order = np.argsort(-found["band"].to_numpy(), kind="stable")
+            self._keys = found["key"].to_numpy()[order]
+            self.columns = {name: np.append(found[name].to_numpy()[order], 0.0) for name in values}
+            del found, order
+
+    @cached_property
+    def index(self) -> arrays.KeyIndex:
+        index = arrays.KeyIndex(len(self._keys))
+        for part in np.array_split(self._keys, 64):
+            index.add(part)
+        self._keys = index.keys
+        return index
+
+
+def _band() -> Column:
     return F.floor(F.log2(F.col("frequency") + 1) * _BANDS_PER_DOUBLING)
 
 
