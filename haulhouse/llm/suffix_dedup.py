@@ -41,6 +41,7 @@ SHARD_BYTES = 1 << 20
 
 _PRECEDENCE = ["doc_id"]
 _RESULT = f"n_bytes long, n_removed long, n_spans long, kept_bytes binary, removed_spans {SPANS}"
+_HASHED_BYTES = 1 << 16
 _STRINGS_PER_STRETCH = 64
 _SHARDS_PER_BUCKET = 4
 
@@ -94,20 +95,34 @@ class _Stretches:
     def mean_strings(cls, width: int) -> float:
         return (width - cls.anchor_bytes(width) + 2) / 2
 
+    @classmethod
+    def _anchor_changes(cls, data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The positions whose string has another anchor than the one before, and those anchors."""
+        positions, found = [], []
+        for begin in range(0, len(data) + 1, _HASHED_BYTES):
+            portion = data[begin : begin + _HASHED_BYTES + width - 1]
+            eight = np.ascontiguousarray(eight_bytes_at(portion)[:-8])
+            hashes = eight * arrays.GOLDEN
+            for offset in range(8, cls.anchor_bytes(width), 8):
+                hashes = hashes[:-8]
+                hashes ^= hashes >> 29
+                hashes += eight[offset:]
+                hashes *= arrays.GOLDEN
+            anchors = arrays.window_minima(hashes, width - cls.anchor_bytes(width) + 1)
+            changed = np.flatnonzero(arrays.changes(anchors))
+            positions.append(begin + changed)
+            found.append(anchors[changed])
+        positions, anchors = np.concatenate(positions), np.concatenate(found)
+        changed = arrays.changes(anchors)
+        return positions[changed], anchors[changed]
+
     @classmethod
     def of(cls, texts: Texts, width: int) -> "_Stretches":
-        eight = np.ascontiguousarray(eight_bytes_at(texts.data)[:-1])
-        hashes = eight * arrays.GOLDEN
-        for offset in range(8, cls.anchor_bytes(width), 8):
-            hashes = hashes[:-8]
-            hashes ^= hashes >> 29
-            hashes += eight[offset:]
-            hashes *= arrays.GOLDEN
-        anchors = arrays.window_minima(hashes, width - cls.anchor_bytes(width) + 1)
-
-        begins = arrays.changes(anchors)
-        begins[texts.bounds[texts.bounds < len(begins)]] = True
+        changed, anchors = cls._anchor_changes(texts.data, width)
+        begins = np.zeros(max(len(texts.data) - width + 1, 0), bool)
+        begins[changed] = begins[texts.bounds[texts.bounds < len(begins)]] = True
         firsts, counts = arrays.runs(begins)
+        anchors = anchors[np.searchsorted(changed, firsts, "right") - 1]
         rows = np.searchsorted(texts.bounds, firsts, "right") - 1
         counts = np.clip(texts.bounds[rows + 1] - width + 1 - firsts, 0, counts)
 
@@ -117,7 +132,7 @@ class _Stretches:
         starts = firsts[run] + _STRINGS_PER_STRETCH * arrays.ranges(0, parts)
         ends = np.minimum(starts + _STRINGS_PER_STRETCH, (firsts + counts)[run]) + width - 1
         numbers = arrays.ranges(0, np.bincount(rows[run]))
-        return cls(rows[run], numbers, arrays.mix(anchors[starts]), starts, ends)
+        return cls(rows[run], numbers, arrays.mix(anchors[run]), starts, ends)
 
     def listed_in(self, column: pa.Array) -> np.ndarray:
         """The stretches whose numbers are in their row's list."""

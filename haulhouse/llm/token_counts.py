@@ -28,6 +28,9 @@ UNKNOWN_PENALTY = 10.0
 
 _PIECE_END = ""
 
+# Nodes deeper than this are scored but not kept, so one endless word cannot fill the memory.
+_KEPT_DEPTH = 1_000
+
 
 def load_vocabulary(model_file: str) -> dict[str, float]:
     """The pieces of a SentencePiece model with their natural log probabilities.
@@ -119,17 +122,17 @@ def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "lang", "source", "n_pre_tokens", "n_tokens", "log_probability")
 
 
-class Prefix(NamedTuple):
-    """A trie node: the log probability of its `best` segmentation and of all in `total`.
-
-    `unfinished` lists the pieces under way, each as its place in the vocabulary's own trie and the
-    depth of the ancestor at which it began.
-    """
+class Scores(NamedTuple):
+    """A prefix's `best` segmentation, as log probability and `n_tokens`, and the `total` of all."""
 
     best: float
     n_tokens: int
     total: float
-    unfinished: list[tuple[dict, int]]
+
+
+# A trie node: its scores and the pieces under way, each as its place in the vocabulary's own trie
+# and the scores of the ancestor at which it began.
+_Node = tuple[Scores, list[tuple[dict, Scores]]]
 
 
 class PreTokenTrie:
@@ -144,29 +147,32 @@ class PreTokenTrie:
             place[_PIECE_END] = score
         self._unknown = min(vocabulary.values(), default=0.0) - UNKNOWN_PENALTY
         self._newest = ""
-        self._branch = [Prefix(0.0, 0, 0.0, [(self._pieces, 0)])]
+        nothing = Scores(0.0, 0, 0.0)
+        self._branch: list[_Node] = [(nothing, [(self._pieces, nothing)])]
         self.nodes_scored = 0
 
-    def insert(self, pre_token: str) -> Prefix:
-        """Score the nodes that `pre_token` adds, and return the one at which it ends."""
+    def insert(self, pre_token: str) -> Scores:
+        """Score the nodes that `pre_token` adds, and return the scores at its end."""
         shared = len(os.path.commonprefix((self._newest, pre_token)))
         del self._branch[shared + 1 :]
+        node = self._branch[-1]
         for character in pre_token[shared:]:
-            self._branch.append(self._child(character))
-        self._newest = pre_token
+            node = self._child(node, character)
+            if len(self._branch) <= _KEPT_DEPTH:
+                self._branch.append(node)
+        self._newest = pre_token[:_KEPT_DEPTH]
         self.nodes_scored += len(pre_token) - shared
-        return self._branch[-1]
+        return node[0]
 
-    def _child(self, character: str) -> Prefix:
-        branch = self._branch
-        unfinished, last_pieces = [(self._pieces, len(branch))], []
-        for place, depth in branch[-1].unfinished:
+    def _child(self, parent: _Node, character: str) -> _Node:
+        unfinished, last_pieces = [], []
+        for place, start in parent[1]:
             if place := place.get(character):
-                unfinished.append((place, depth))
+                unfinished.append((place, start))
                 if _PIECE_END in place:
-                    last_pieces.append((branch[depth], place[_PIECE_END], 1))
+                    last_pieces.append((start, place[_PIECE_END], 1))
         if _PIECE_END not in self._pieces.get(character, ()):
-            last_pieces.append((branch[-1], self._unknown, len(character.encode())))
+            last_pieces.append((parent[0], self._unknown, len(character.encode())))
 
         loss, n_tokens = min(
             [(-start.best - score, start.n_tokens + more) for start, score, more in last_pieces]
@@ -174,4 +180,5 @@ class PreTokenTrie:
         totals = [start.total + score for start, score, _ in last_pieces]
         top = max(totals)
         total = top + math.log(sum([math.exp(term - top) for term in totals]))
-        return Prefix(-loss, n_tokens, total, unfinished)
+        scores = Scores(-loss, n_tokens, total)
+        return scores, [*unfinished, (self._pieces, scores)]
