@@ -28,7 +28,6 @@ from haulhouse.operators.components import component_roots
 REGION_BYTES = 4 << 20
 PIVOTS = 8
 
-_WHITE_SPACE = " \t\n\v\f\r"
 _ROW_BYTES = 256
 _ROUNDING_SLACK = 1e-9
 # Cells are worth making if their pairs together are at most this share of the region's.
@@ -139,7 +138,7 @@ class _MetricJoin:
 
     def links(self, documents: DataFrame) -> DataFrame:
         """Rows of `doc_id` and a smaller `other_id`, possibly repeated."""
-        worded = corpus.keyed(documents).filter(F.ltrim("text", F.lit(_WHITE_SPACE)) != "")
+        worded = corpus.keyed(documents).filter(F.col("text").rlike(r"\S"))
         # Memberships grow with the corpus, however small their compressed files make them look.
         placed = neighbourhoods(documents, self.similarity).hint("merge").join(worded, "doc_id")
         size = F.octet_length("text").cast("long") + _ROW_BYTES
@@ -242,11 +241,15 @@ class _MetricJoin:
         The largest clan gets blocks of its own, which need not meet each other. Among copies and
         near copies that is nearly everyone.
         """
-        clans = members.groupBy("region", "clan").agg(F.sum("size").alias("size"))
+        clans = members.groupBy("region", "clan").agg(
+            F.sum("size").alias("size"), F.count("*").alias("members")
+        )
+        core = F.max(F.struct("size", "clan", "members"))
+        rest = {name: F.sum(name) - core[name] for name in ("size", "members")}
         layouts = clans.groupBy("region").agg(
-            F.max(F.struct("size", "clan"))["clan"].alias("core"),
-            self._blocks(F.sum("size") - F.max("size"), 0.5).alias("outer"),
-            self._blocks(F.max("size"), 0.5).alias("inner"),
+            core["clan"].alias("core"),
+            F.least(self._blocks(rest["size"], 0.5), rest["members"]).alias("outer"),
+            F.least(self._blocks(core["size"], 0.5), core["members"]).alias("inner"),
         )
         lot, outer, inner = F.xxhash64("doc_id", "text"), F.col("outer"), F.col("inner")
         in_core = F.col("clan") == F.col("core")
