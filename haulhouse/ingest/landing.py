@@ -11,8 +11,10 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from haulhouse import domain
 from haulhouse.functions.times import period_start, utc_date, utc_hour
 from haulhouse.functions.trips import is_tombstone
+from haulhouse.ingest import small_files
 from haulhouse.operators.ordered import Grouping, Scanner, sum_before
 from haulhouse.sources import inputs, schemas
+from haulhouse.storage.files import Folder
 from haulhouse.storage.scratch import work_location
 from haulhouse.streaming import runner
 
@@ -95,12 +97,40 @@ class LandingArea:
 
     def read(self) -> DataFrame:
         """The committed records, each with its `landing_hour` and `file_name`."""
+        if self._is_listed():
+            return self._load_listed(self._listing.read())
         return self._load(self.spark.read)
 
     def stream(self) -> DataFrame:
         """The same rows as `read` gives, as a stream."""
+        if self._is_listed():
+            return self._load_listed(self._listing.stream())
         return self._load(self.spark.readStream.option("maxFilesPerTrigger", self.files_per_load))
 
+    @property
+    def _listing(self) -> small_files.Listing:
+        return small_files.Listing(self.spark, f"{self.location}/listing", self.files_per_load)
+
+    def _is_listed(self) -> bool:
+        return Folder(self.spark, self.location).holds("listing")
+
+    def _lay_out(self) -> None:
+        """Give a new area of small Parquet files a listing. An area keeps its layout for life."""
+        files = Folder(self.spark, self.files)
+        files.create()
+        is_small = self.format == "parquet" and 0 < self.records_per_file <= small_files.MAX_RECORDS
+        if is_small and not files.names() and small_files.can_use(files):
+            Folder(self.spark, self._listing.location).create()
+
+    def _load_listed(self, names: DataFrame) -> DataFrame:
+        files = names.withColumn("landing_hour", self._hour_of(F.col("file_name")))
+        return small_files.read_files(files, Folder(self.spark, self.files), LANDED_RECORD)
+
+    def _hour_of(self, name: Column) -> Column:
+        labels = [F.regexp_extract(name, rf"/{level}=([-+]?\d+)/", 1) for level in _CLOCK_LEVELS]
+        clock = [label.try_cast("int") for label in labels]
+        return F.try_make_timestamp(*clock, F.lit(0), F.lit(0), F.lit("UTC"))
+
     def _writer(self, records: DataFrame) -> DataStreamWriter:
         # A folder's records meet in one task so that its files fill up. Adaptive execution splits
         # only those folders that a burst or a flood of copies has made too large for that.

@@ -1,16 +1,18 @@
 """Landing files whose names say which records they hold: topic/yyyy/MM/dd/HH/P-O.<format>.
 
 P is the topic partition and O the first offset in 20 digits, so a raw row's file name and row
-number give its place on the topic. Spark's writers choose their own file names; here they write to
-a staging folder, and tasks then move each file to its name.
+number give its place on the topic. Small Parquet files are written under their names at once.
+Others go through Spark's writers, which choose their own names, to a staging folder, and tasks then
+move each file to its name.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from posixpath import dirname
 
+import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
@@ -18,6 +20,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from haulhouse import settings
 from haulhouse.functions.times import HOUR, period_start
 from haulhouse.ingest.landing import LANDED_RECORD, LandingArea, file_name
+from haulhouse.ingest.small_files import open_store, write_named
 from haulhouse.operators.merge import append
 from haulhouse.shipping import ship_package
 from haulhouse.storage.files import Folder, OwnFolder
@@ -26,16 +29,18 @@ from haulhouse.storage.tables import Table
 from haulhouse.streaming import runner
 
 _PLACE = ["topic", "topic_partition", "record_offset"]
+_RUN = ["run", "topic_partition", "topic"]
+_FILE = [*_RUN, "hour"]
 _BY_OFFSET_RANGE = "pmod(record_offset div 1000000, 4096)"
-_NAME = r"\A[^/]+/(\d{4})/(\d\d)/(\d\d)/(\d\d)/(\d+)-(\d+)\.%s\z"
+_NAME = r"\A[^/]+/(\d{4}/\d\d/\d\d/\d\d/\d+-\d+)\.%s\z"
 _NAME_LEVELS = 6
 
 
 def origin_of(name: Column | str, extension: str = "avro") -> dict[str, Column]:
     """The `landing_hour`, `topic_partition` and `start_offset` in a file name, or nulls."""
-    *clock, partition, offset = [
-        F.regexp_extract(name, _NAME % extension, group).try_cast("bigint") for group in range(1, 7)
-    ]
+    numbers = F.replace(F.regexp_extract(name, _NAME % extension, 1), F.lit("-"), F.lit("/"))
+    parts = F.split(numbers, "/")
+    *clock, partition, offset = [F.get(parts, place).try_cast("bigint") for place in range(6)]
     hour = F.try_make_timestamp(*clock, F.lit(0), F.lit(0), F.lit("UTC"))
     return {"landing_hour": hour, "topic_partition": partition, "start_offset": offset}
 
@@ -51,25 +56,48 @@ class NamedLandingArea(LandingArea):
 
     def _writer(self, records: DataFrame) -> DataStreamWriter:
         ship_package(self.spark)
-        Folder(self.spark, self.files).create()
+        self._lay_out()
         return runner.for_each_batch(records, lambda batch, _: self._land(batch))
 
     def _land(self, batch: DataFrame) -> None:
         offsets = Table(self.spark, f"{self.location}/offsets", _BY_OFFSET_RANGE)
         landed = offsets.snapshot()
-        unseen = batch.dropDuplicates(_PLACE)
+        unseen = batch
         if landed.exists:
-            unseen = unseen.join(landed.read(landed.blocks_of(batch)), _PLACE, "anti")
-
+            unseen = batch.join(landed.read(landed.blocks_of(batch)), _PLACE, "anti")
+
+        tasks = settings.tasks_for(self.spark, batch.count())
+        tasks = tasks or self.spark.sparkContext.defaultParallelism
+        records = self._in_runs(unseen, tasks)
+        if self._is_listed():
+            place = F.row_number().over(Window.partitionBy(*_FILE).orderBy("record_offset"))
+            name = file_name(F.col("topic"), "arrived_at", "record_offset", self.format)
+            named = records.withColumn("path", F.when(place == 1, name))
+            in_order = named.sortWithinPartitions(*_FILE, "record_offset")
+            root = Folder(self.spark, self.files)
+            files = write_named(in_order.select(*batch.columns, "path"), root)
+            self._listing.add(landed.version, files)
+        else:
+            self._write_staged(records, tasks)
+        append(offsets, unseen.select(_PLACE))
+
+    def _in_runs(self, records: DataFrame, tasks: int) -> DataFrame:
+        """Each record once, with its `run` and `hour`, in the task that will write its file."""
         # A file takes one run of offsets, which bounds it without counting records in order.
         run = F.expr(f"record_offset div {self.records_per_file:d}")
-        hour = period_start("arrived_at", HOUR)
-        in_file = Window.partitionBy("topic", "topic_partition", hour, run)
-        first_offset = F.min("record_offset").over(in_file)
+        placed = records.withColumns({"run": run, "hour": period_start("arrived_at", HOUR)})
+        # Copies thin out before the shuffle, so a flood of them never piles up in one task.
+        thinned = placed.mapInArrow(_without_copies, placed.schema).repartition(tasks, *_RUN)
+        offset = F.struct("record_offset")
+        previous = F.lag(offset).over(Window.partitionBy(*_RUN).orderBy("record_offset"))
+        marked = thinned.withColumn("is_copy", previous.eqNullSafe(offset))
+        return marked.filter("NOT is_copy").drop("is_copy")
+
+    def _write_staged(self, records: DataFrame, tasks: int) -> None:
+        first_offset = F.min("record_offset").over(Window.partitionBy(*_FILE))
         name = file_name(F.col("topic"), "arrived_at", first_offset, self.format)
-        named = materialize(unseen.withColumn("name", name).withColumn("slot", F.sha2("name", 256)))
-
-        tasks = settings.shuffle_partitions(self.spark)
+        named = records.withColumn("name", name).drop("run", "hour")
+        named = materialize(named.withColumn("slot", F.sha2("name", 256)))
         in_order = named.repartition(tasks, "slot").sortWithinPartitions("slot", "record_offset")
         staging = OwnFolder(self.spark, self.location, "staging")
         try:
@@ -79,13 +107,22 @@ class NamedLandingArea(LandingArea):
             files.mapInArrow(move, files.schema).write.save(format="noop", mode="append")
         finally:
             staging.remove()
-        append(offsets, named.select(_PLACE))
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         files = reader.load(self.files, self.format, LANDED_RECORD, recursiveFileLookup=True)
         name = F.substring_index("_metadata.file_path", "/", -_NAME_LEVELS)
-        hour = origin_of(name, self.format)["landing_hour"]
-        return self._with_lineage(files, name, hour)
+        return self._with_lineage(files, name, self._hour_of(name))
+
+    def _hour_of(self, name: Column) -> Column:
+        return origin_of(name, self.format)["landing_hour"]
+
+
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first record at each place on the topic, within each batch."""
+    for batch in batches:
+        places = pa.table(batch.select(_PLACE)).append_column("row", [np.arange(len(batch))])
+        firsts = places.group_by(_PLACE, use_threads=False).aggregate([("row", "min")])
+        yield batch.take(firsts["row_min"].combine_chunks())
 
 
 @dataclass(frozen=True)
@@ -96,7 +133,7 @@ class _Mover:
     target: str
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (store, staging), (_, target) = _open(self.staging), _open(self.target)
+        (store, staging), (_, target) = open_store(self.staging), open_store(self.target)
         for batch in batches:
             for slot, name in zip(batch["slot"].to_pylist(), batch["name"].to_pylist()):
                 store.create_dir(dirname(f"{target}/{name}"))
@@ -104,10 +141,3 @@ class _Mover:
                     if file.base_name.startswith("part-"):
                         store.move(file.path, f"{target}/{name}")
             yield batch
-
-
-def _open(location: str) -> tuple[FileSystem, str]:
-    scheme, _, path = location.partition(":")
-    if scheme == "file":
-        return LocalFileSystem(), path
-    return FileSystem.from_uri(f"s3:{path}" if scheme == "s3a" else location)

@@ -34,22 +34,25 @@ def _payload(undeclared: Column) -> Column:
     return F.concat(F.lit('{"value":'), value, F.lit("}")).alias("raw_payload")
 
 
-def raw_rows(landed: DataFrame, load_time: Column) -> DataFrame:
-    """Records read straight from landing files, as JSON payloads with their lineage."""
+def _numbered(landed: DataFrame) -> DataFrame:
+    if "row_number" in landed.columns:
+        return landed
     # The sink bounds the records in a file, so numbering them in one task is safe. The same shuffle
     # gathers thousands of tiny input files into a few large ones.
     in_file = Window.partitionBy("file_name").orderBy("split_start", "place")
-    return (
-        landed.withColumn("place", F.monotonically_increasing_id())
-        .withColumn("row_number", F.row_number().over(in_file).cast("bigint"))
-        .select(
-            _payload(F.col(schemas.UNDECLARED)),
-            *_RECORD,
-            load_time.alias("ingested_at"),
-            "topic_partition",
-            "record_offset",
-            "landing_hour",
-        )
+    placed = landed.withColumn("place", F.monotonically_increasing_id())
+    return placed.withColumn("row_number", F.row_number().over(in_file).cast("bigint"))
+
+
+def raw_rows(landed: DataFrame, load_time: Column) -> DataFrame:
+    """Records read straight from landing files, as JSON payloads with their lineage."""
+    return _numbered(landed).select(
+        _payload(F.col(schemas.UNDECLARED)),
+        *_RECORD,
+        load_time.alias("ingested_at"),
+        "topic_partition",
+        "record_offset",
+        "landing_hour",
     )
 
 
@@ -156,7 +159,7 @@ def landing_offset_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Warehouse.fresh(spark).raw
     load_available(area, table)
     origin = origin_of("file_name", area.format)
-    return parse_payloads(table.read()).select(
+    return parse_payloads(table.read(), ["trip_id"]).select(
         "topic_partition",
         "record_offset",
         *_RECORD,

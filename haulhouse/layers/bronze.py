@@ -5,7 +5,7 @@ load lineage and the time at which its status began. Deletes and tombstones stop
 trip's earlier rows stay in every later layer.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,18 +49,18 @@ def recency(changes: DataFrame) -> list[str]:
 
 
 @cache
-def _typed_fields() -> tuple[Column, ...]:
+def _typed_fields() -> Mapping[str, Column]:
     fields = {name: F.col("_value")[name] for name in CHANGE_FIELDS}
     fields["trip_id"] = payloads.whole_number(fields["trip_id"])
     for name in TIME_FIELDS:
         fields[name] = F.timestamp_micros(payloads.whole_number(fields[name]))
-    return tuple(field.alias(name) for name, field in fields.items())
+    return {name: field.alias(name) for name, field in fields.items()}
 
 
-def parse_payloads(raw: DataFrame) -> DataFrame:
+def parse_payloads(raw: DataFrame, fields: Sequence[str] = CHANGE_FIELDS) -> DataFrame:
     """Every raw row with its payload's typed fields beside it, null where they are unreadable."""
-    opened = payloads.with_value(raw, "_value", "raw_payload", CHANGE_FIELDS)
-    return opened.select("*", *_typed_fields()).drop("_value")
+    opened = payloads.with_value(raw, "_value", "raw_payload", fields)
+    return opened.select("*", *[_typed_fields()[name] for name in fields]).drop("_value")
 
 
 def apparent_trip_ids(raw: DataFrame) -> DataFrame:

@@ -18,6 +18,9 @@ from haulhouse.storage.tables import LOAD_TIME, Snapshot, Table
 
 MAX_FOLDERS_PER_BLOCK = 64
 
+# Appended folders of this size are read as quickly apart as folded into one.
+LARGE_FOLDER_BYTES = 16 << 20
+
 # Up to this many blocks, a file per task and block costs less than a shuffle by block.
 FEW_BLOCKS = 16
 
@@ -148,13 +151,14 @@ def _tidied(table: Table, base: Snapshot, blocks: Collection[str]) -> Snapshot:
     """The table after folding each of these blocks that is due into one folder.
 
     A masked block is due when it has doubled, so folding adds a constant factor to what merges
-    write.
+    write. Large appends are left as they lie, or a long backlog would be copied over and over.
     """
     size_of = Folder(table.spark, table.location).size_of
 
     def is_due(first: str, *later: str) -> bool:
         if len(later) >= MAX_FOLDERS_PER_BLOCK - 1:
-            return True
+            recent = later[1 - MAX_FOLDERS_PER_BLOCK :]
+            return bool(base.key) or sum(map(size_of, recent)) < len(recent) * LARGE_FOLDER_BYTES
         return bool(base.key and later) and sum(map(size_of, later)) > size_of(first)
 
     due = [block for block in blocks if block in base.folders and is_due(*base.folders[block])]

@@ -1,11 +1,13 @@
 """Spark session settings: the ones this library reads and the ones it recommends."""
 
 from collections.abc import Mapping
+from math import ceil
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 MIN_CROWDED_ROWS = "spark.haulhouse.minCrowdedRows"
+ROWS_PER_TASK = "spark.haulhouse.rowsPerTask"
 TRIPS_PER_BLOCK = "spark.haulhouse.tripsPerBlock"
 WORK_ROOT = "spark.haulhouse.workRoot"
 SINGLE_WRITER = "spark.haulhouse.singleWriter"
@@ -54,6 +56,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int | None:
+    """How many tasks must share so many rows to sort them; None if Spark's own choice will do.
+
+    Adaptive execution never adds partitions for a window, and may merge them down to one per core.
+    """
+    wave = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    waves = ceil(row_count / int(spark.conf.get(ROWS_PER_TASK, "250000")) / wave)
+    return waves * wave if waves > 1 else None
+
+
 def min_crowded_rows(spark: SparkSession) -> int:
     """The size up to which a group is never worth splitting across tasks."""
     return int(spark.conf.get(MIN_CROWDED_ROWS, "200000"))

@@ -36,6 +36,10 @@ class Folder:
         """Whether the folder has an entry of this name."""
         return self._fs.exists(self._child(name))
 
+    def renames_in_one_step(self) -> bool:
+        """Whether a renamed folder appears whole or not at all, unlike on an object store."""
+        return self._fs.getUri().getScheme() in ("file", *_EXCLUSIVE_RENAME)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries."""
         if not self._fs.exists(self._path):
@@ -96,6 +100,11 @@ class OwnFolder(Folder):
         super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid4().hex}")
         self.create()
 
+    def hand_over(self, name: str, target: Folder) -> None:
+        """Move a finished entry into `target`, which must not have one of that name."""
+        if target.holds(name) or not self._fs.rename(self._child(name), target._child(name)):
+            raise OSError(f"{target.location}/{name} is taken or cannot be written")
+
     def remove(self) -> None:
         """Remove the folder and what was written into it."""
         self._fs.delete(self._path, True)

@@ -17,6 +17,7 @@ from haulhouse.ingest.raw import (
     landing_offset_lineage,
     load_available,
     load_raw_from_landing,
+    raw_rows,
 )
 from haulhouse.ingest.replica import Replica
 from haulhouse.sources import inputs, schemas
@@ -127,6 +128,29 @@ def test_named_files_survive_stops_and_serve_the_audits(spark, tmp_path, warehou
     assert rows_of(deleted_trips(raw), "delete_row_number", "restored") == [(2, True)]
 
 
+def test_named_files_load_without_a_file_scan_or_a_shuffle(spark, tmp_path, configure, capsys):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    records = [record(offset, change(offset)) for offset in range(90)]
+    area = landed(spark, tmp_path, records[::-1] * 2, kind=NamedLandingArea, records_per_file=3)
+    raw = raw_rows(area.read(), F.current_timestamp())
+    name = "minecdc.dispatch.haulage_trips/2025/04/01/12/0-{:020d}.parquet".format
+    expected = [(offset, name(offset // 3 * 3), offset % 3 + 1) for offset in range(90)]
+    assert sorted(rows_of(raw, "record_offset", "file_name", "row_number")) == expected
+    raw.explain()
+    assert "Exchange" not in capsys.readouterr().out and len(raw.inputFiles()) <= 2
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_named_files_hold_the_records_for_any_reader(spark, tmp_path, file_format):
+    records = [record(offset, change(offset), f"1{offset % 2}:00") for offset in range(8)]
+    deliver(tmp_path / "inbox", arrow(schemas.TOPIC_RECORD, records * 2))
+    area = NamedLandingArea(spark, str(tmp_path / "landing"), file_format, records_per_file=4)
+    area.start(FileFeed(str(tmp_path / "inbox")).records(spark)).awaitTermination()
+    stored = spark.read.load(area.files, file_format, recursiveFileLookup=True)
+    assert_same(stored.select(*schemas.TOPIC_FIELDS), frame(spark, schemas.TOPIC_RECORD, records))
+    assert len(stored.inputFiles()) == 4
+
+
 def test_every_raw_row_shows_its_place_on_the_topic(spark, messy_dir):
     topic = inputs.TOPIC.read(spark, messy_dir).distinct()
     sent = rows_of(topic, "topic_partition", "record_offset", "arrived_at", "trip_id", "__deleted")

@@ -161,6 +161,14 @@ def test_totals_follow_appends_through_compaction(spark, tmp_path, table, monkey
     assert rows_of(totals.read()) == [(1, 3, 12), (5, 3, 14)]
 
 
+def test_large_appends_are_never_copied(spark, table, monkeypatch):
+    monkeypatch.setattr(merge, "MAX_FOLDERS_PER_BLOCK", 2)
+    monkeypatch.setattr(merge, "LARGE_FOLDER_BYTES", 100)
+    for trip_id in (3, 4, 5):
+        merge.append(table, frame(spark, SCHEMA, [(trip_id, 1, None)]))
+    assert table.superseded_paths(versions_kept=1) == [] and table.read().count() == 6
+
+
 def test_the_high_water_mark_is_strict_and_open_for_an_empty_table(spark, tmp_path):
     loads = frame(spark, "ingested_at timestamp", [(at("08:00"),), (at("08:00:00.000001"),)])
     table = Table(spark, str(tmp_path / "loads"))
