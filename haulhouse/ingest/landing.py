@@ -7,9 +7,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from haulhouse import domain
-from haulhouse.functions.times import period_start, utc_date, utc_hour
+from haulhouse.functions.times import HOUR, period_number, period_start, utc_date, utc_hour
 from haulhouse.functions.trips import is_tombstone
 from haulhouse.ingest import small_files
 from haulhouse.operators.ordered import Grouping, Scanner, sum_before
@@ -28,6 +29,7 @@ LANDED_RECORD = f"{schemas.TOPIC_RECORD}, {schemas.UNDECLARED} string, topic str
 
 _CLOCK_LEVELS = ("year", "month", "day", "hour")
 _LEVELS = ("topic", *_CLOCK_LEVELS, "topic_partition")
+_NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 _LANDED = f"{LANDED_RECORD}, year int, month int, day int, hour int"
 
 
@@ -37,6 +39,17 @@ def _clock_levels(time: str) -> list[Column]:
     return [*parts, F.lpad(utc_hour(time).cast("string"), 2, "0")]
 
 
+def _labelled_folder() -> Column:
+    """A record's folder, with the labels by which Spark discovers partitions."""
+    topic = F.replace(F.url_encode(F.nullif("topic", F.lit(""))), F.lit("+"), F.lit("%20"))
+    values = [topic, *_clock_levels("arrived_at"), F.col("topic_partition").cast("string")]
+    labels = [
+        F.concat(F.lit(f"{level}="), F.coalesce(value, F.lit(_NULL_LABEL)))
+        for level, value in zip(_LEVELS, values)
+    ]
+    return F.concat_ws("/", *labels)
+
+
 def hourly_folder(topic: Column, time: str) -> Column:
     """The path topic/yyyy/MM/dd/HH for a time column, in UTC."""
     return F.concat_ws("/", topic, *_clock_levels(time))
@@ -54,6 +67,9 @@ class LandingArea:
 
     Without a `file_format` the files are Avro where Spark has its Avro package, and else Parquet.
     A stream over the area takes at most `files_per_load` files at a time.
+
+    Small Parquet files are committed by `location/listing`, and others by the log of Spark's file
+    sink. A failed attempt may leave files that neither names, so use `read` or `stream`.
     """
 
     spark: SparkSession
@@ -91,7 +107,7 @@ class LandingArea:
         as_json = F.to_json(F.struct(*others)) if others else F.lit(None).cast("string")
         defaults = {"topic": F.lit(topic), schemas.UNDECLARED: as_json}
         missing = {name: value for name, value in defaults.items() if name not in records.columns}
-        writer = self._writer(records.withColumns(missing).select(declared))
+        writer = self._writer(records.withColumns(missing).to(StructType.fromDDL(LANDED_RECORD)))
         every = f"{self.flush_seconds} seconds" if continuous else None
         return runner.start(writer, f"{self.location}/checkpoint", every)
 
@@ -132,6 +148,9 @@ class LandingArea:
         return F.try_make_timestamp(*clock, F.lit(0), F.lit(0), F.lit("UTC"))
 
     def _writer(self, records: DataFrame) -> DataStreamWriter:
+        self._lay_out()
+        if self._is_listed():
+            return runner.for_each_batch(records, self._land_listed)
         # A folder's records meet in one task so that its files fill up. Adaptive execution splits
         # only those folders that a burst or a flood of copies has made too large for that.
         return (
@@ -142,6 +161,18 @@ class LandingArea:
             .options(path=self.files, maxRecordsPerFile=self.records_per_file)
         )
 
+    def _land_listed(self, batch: DataFrame, batch_id: int) -> None:
+        folder = ("hour", "topic_partition", "topic")
+        in_order = (
+            batch.withColumn("hour", period_number("arrived_at", HOUR))
+            .hint("rebalance", *folder)
+            .sortWithinPartitions(*folder)
+            .select(*batch.columns, _labelled_folder().alias("path"))
+        )
+        root = Folder(self.spark, self.files)
+        files = small_files.write_in_folders(in_order, root, self.records_per_file)
+        self._listing.add(batch_id, files)
+
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         files = reader.format(self.format).schema(_LANDED).load(self.files)
         hour = F.expr("make_timestamp(year, month, day, hour, 0, 0, 'UTC')")

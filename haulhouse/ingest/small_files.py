@@ -94,7 +94,16 @@ def write_named(rows: DataFrame, root: Folder) -> DataFrame:
     A row with a `path` opens that file, and the rows without one that follow it go there too.
     """
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(partial(_write, root.absolute()), "file_name string")
+    return rows.mapInArrow(partial(_write, root.absolute(), None), "file_name string")
+
+
+def write_in_folders(rows: DataFrame, root: Folder, rows_per_file: int) -> DataFrame:
+    """As `write_named`, but `path` names a folder, in which adjoining rows fill new files.
+
+    No name is used twice, so a retried task never touches a file that is already listed.
+    """
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(partial(_write, root.absolute(), rows_per_file), "file_name string")
 
 
 def read_files(files: DataFrame, root: Folder, schema: str) -> DataFrame:
@@ -104,24 +113,28 @@ def read_files(files: DataFrame, root: Folder, schema: str) -> DataFrame:
     return files.mapInArrow(partial(_read, root.absolute()), columns)
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The stretches of rows that share a path, wherever the batches happen to end."""
+def _runs(batches: Iterator[pa.RecordBatch], limit: int | None) -> Iterator[pa.Table]:
+    """Stretches of up to `limit` rows that share a path, wherever the batches happen to end."""
     unfinished = []
     for batch in filter(len, batches):
         rows = pa.Table.from_batches([*unfinished, batch])
         paths = pc.fill_null_forward(rows["path"].combine_chunks())
-        starts = [0, *pc.run_end_encode(paths).run_ends.to_pylist()[:-1]]
+        spans = pairwise([0, *pc.run_end_encode(paths).run_ends.to_pylist()])
+        starts = [start for span in spans for start in range(*span, limit or len(rows))]
         yield from (rows[start:end] for start, end in pairwise(starts))
         unfinished = rows[starts[-1] :].to_batches()
     if unfinished:
         yield pa.Table.from_batches(unfinished)
 
 
-def _write(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write(
+    root: str, rows_per_file: int | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     store, top = open_store(root)
     attempt, folder, names = uuid4().hex, None, []
-    for rows in _runs(batches):
-        name = rows["path"][0].as_py()
+    for number, rows in enumerate(_runs(batches, rows_per_file)):
+        path = rows["path"][0].as_py()
+        name = f"{path}/part-{attempt}-{number:06d}.parquet" if rows_per_file else path
         if folder != dirname(f"{top}/{name}"):
             store.create_dir(folder := dirname(f"{top}/{name}"))
         content = pa.BufferOutputStream()

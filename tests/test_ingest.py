@@ -97,6 +97,26 @@ def test_input_splits_add_no_files_but_a_flood_is_spread(spark, tmp_path, config
     assert files("flood", *[records[:1] * 5_000] * 4) > 1
 
 
+def test_small_files_fill_up_and_only_committed_ones_are_read(spark, tmp_path, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    records = [record(offset, change(offset), partition=offset % 2) for offset in range(62)]
+    area = landed(spark, tmp_path, records, records_per_file=3)
+    files = list(Path(area.files).rglob("*.parquet"))
+    assert sorted(pq.read_metadata(file).num_rows for file in files) == [1] * 2 + [3] * 20
+    assert len(area.read().inputFiles()) <= 2
+
+    files[0].with_name("part-of-a-failed-attempt.parquet").write_bytes(files[0].read_bytes())
+    sent = frame(spark, schemas.TOPIC_RECORD, records)
+    assert_same(area.read().select(*sent.columns), sent)
+
+
+@pytest.mark.parametrize("sizes", [(2, 10**6), (10**6, 2)])
+def test_an_area_loses_nothing_when_its_file_size_changes(spark, tmp_path, sizes):
+    for offset, size in enumerate(sizes):
+        area = landed(spark, tmp_path, [record(offset, change())], records_per_file=size)
+    assert rows_of(area.read(), "record_offset") == [(0,), (1,)]
+
+
 def test_a_backlog_is_drained_in_bounded_loads(spark, tmp_path, warehouse):
     records = [record(offset, change()) for offset in range(10)]
     area = landed(spark, tmp_path, records, records_per_file=2, files_per_load=2)
