@@ -102,12 +102,16 @@ def rework_groups(
     blocks = base.blocks_of(touched)
     if base.paths(blocks):
         base = _tidied(table, base, blocks)
-        rows = rework(join_on(base.read(blocks), touched, touched.columns, "left_semi"))
+        # Only groups that the table holds need fetching and masking. Finding those by their keys
+        # alone spares whole stored rows a shuffle whenever the list is short enough to broadcast.
+        stored, key = base.read(blocks), touched.columns
+        held = materialize(join_on(stored.select(*key), touched, key, "left_semi").distinct())
+        rows = rework(join_on(stored, held, key, "left_semi"))
     else:
-        rows, touched = rework(None), None
+        rows, held = rework(None), None
     if blocks or properties or not base.has_columns(rows.columns):
         regroup = len(blocks) > FEW_BLOCKS
-        table.commit(base, rows, properties=properties, regroup=regroup, masking=touched)
+        table.commit(base, rows, properties=properties, regroup=regroup, masking=held)
     else:
         table.publish()
 

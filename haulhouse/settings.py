@@ -56,6 +56,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which the session broadcasts a side of a join; negative if it never does."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def tasks_for(spark: SparkSession, row_count: int) -> int | None:
     """How many tasks must share so many rows to sort them; None if Spark's own choice will do.
 

@@ -28,14 +28,26 @@ def stamped(rows: DataFrame, keys: DataFrame | None, version: int) -> DataFrame:
     return rows.withColumn(VERSION, F.lit(version).cast("long"))
 
 
+def size_of(keys: DataFrame) -> int:
+    """About how many bytes the masks of `keys` take in memory."""
+    texts = [name for name, kind in keys.dtypes if kind in ("string", "binary")]
+    fixed = F.lit(8 * (len(keys.columns) + 2))
+    row = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
+    return keys.select(F.zeroifnull(F.sum(row))).first()[0]
+
+
 def visible_rows(
-    scan: Callable[[Sequence[str]], DataFrame], stacks: Stacks, key: Sequence[str]
+    scan: Callable[[Sequence[str]], DataFrame], stacks: Stacks, key: Sequence[str], are_few: bool
 ) -> DataFrame:
-    """The rows that no mask hides, given a function that reads folders."""
+    """The rows that no mask hides, given a function that reads folders.
+
+    Masks share their files with rows, so the planner cannot see for itself that they `are_few`.
+    """
     plain, covered, covering = _roles(stacks, key)
     rows = scan(covered or plain)
     if covered:
         masks = scan(covering).filter(IS_MASK).select(*key, VERSION)
+        masks = F.broadcast(masks) if are_few else masks
         rows = rows.alias("old").join(masks.alias("mask"), F.expr(_hides(key)), "anti")
         rows = rows.union(scan(plain)) if plain else rows
     return (rows.filter(F.isnull(IS_MASK)) if key else rows).drop(*HIDDEN_COLUMNS)

@@ -16,6 +16,7 @@ import json
 import logging
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from math import inf
 from typing import Any
 from uuid import uuid4
 
@@ -55,6 +56,7 @@ class Snapshot:
 
     `key` names the columns that its masks go by. `latest_load` is the greatest load time written
     since it was last overwritten, in microseconds. A `refiled` version changed no row.
+    `mask_bytes` has the size of the masks of each write that is still in use.
     """
 
     spark: SparkSession
@@ -67,6 +69,7 @@ class Snapshot:
     key: Sequence[str] = ()
     latest_load: int | None = None
     refiled: bool = False
+    mask_bytes: Mapping[str, int] = field(default_factory=dict)
 
     @property
     def exists(self) -> bool:
@@ -92,7 +95,10 @@ class Snapshot:
 
     def read_stacks(self, stacks: Sequence[Sequence[str]]) -> DataFrame:
         """The rows in some folders that no mask in a later one of them hides."""
-        return masks.visible_rows(self.scan, stacks, self.key)
+        writes = {_write_id(path, self.block_by) for stack in stacks for path in stack[1:]}
+        size = sum(self.mask_bytes.get(write, inf) for write in writes)
+        are_few = size <= settings.broadcast_limit(self.spark)
+        return masks.visible_rows(self.scan, stacks, self.key, are_few)
 
     def scan(self, paths: Collection[str]) -> DataFrame:
         """All that some folders hold, masks too. Columns added since they were written are null."""
@@ -182,6 +188,10 @@ class Table:
         written, latest_load = self._write(stamped, base.block_by, regroup)
         for block, name in written.items():
             folders[block] = [*folders.get(block, []), name]
+        sizes = dict(base.mask_bytes)
+        for write in {_write_id(name, base.block_by) for name in written.values()}:
+            sizes[write] = 0 if masking is None else masks.size_of(masking)
+        in_use = {_write_id(name, base.block_by) for names in folders.values() for name in names}
         commit = {
             "block_by": base.block_by,
             "schema": schema.jsonValue(),
@@ -190,6 +200,7 @@ class Table:
             "key": key,
             "latest_load": max({base.latest_load, latest_load} - {None}, default=None),
             "refiled": refiled,
+            "mask_bytes": {write: size for write, size in sizes.items() if write in in_use},
         }
         try:
             self._commits.create_text(_commit_name(version), json.dumps(commit))
@@ -253,6 +264,10 @@ def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
+def _write_id(folder: str, block_by: str | None) -> str:
+    return folder.split("/")[-2 if block_by else -1]
+
+
 def _evolved(stored: StructType | None, incoming: StructType) -> StructType:
     """The stored columns followed by the new ones. A column cannot change its type."""
     columns = {column.name: column for column in stored or []}

@@ -49,6 +49,20 @@ def test_a_merge_adds_one_folder_to_the_blocks_it_touches(table):
     assert rows_of(after.read_stacks([[added]])) == [(2, 6, "d")]
 
 
+def test_many_new_groups_add_no_masks_and_no_shuffle_to_reading(table, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "100b")
+    upsert(table, (2, 6, "changed"), *[(trip_id, 1, "new") for trip_id in range(3, 10)])
+    latest = table.snapshot()
+    assert rows_of(latest.scan(latest.paths()).filter("_is_mask"), "trip_id") == [(2,)]
+    assert sorted(rows_of(latest.read(), "trip_id")) == [(n,) for n in (*range(1, 10), 11)]
+    latest.read().explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "10b")
+    latest.read().explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_a_block_is_folded_once_merges_have_outgrown_it(table):
     first = table.snapshot().paths(["0"])
     for version in range(6, 10):
