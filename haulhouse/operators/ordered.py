@@ -8,7 +8,7 @@ carried into the slices that follow. The results are the same either way.
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -95,10 +95,14 @@ class Scanner(Protocol):
 
 @dataclass(frozen=True)
 class Grouping:
-    """Grouping columns, and the hashes of the groups that are too large for one task."""
+    """Grouping columns, and the hashes of the groups that are too large for one task.
+
+    The other groups are dealt out to so many `tasks`, or to as many as Spark chooses.
+    """
 
     keys: tuple[str, ...]
     crowded: tuple[int, ...] = ()
+    tasks: int | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame, *keys: str) -> "Grouping":
@@ -109,13 +113,14 @@ class Grouping:
         """
         spark = rows.sparkSession
         total, floor = rows.count(), settings.min_crowded_rows(spark)
+        tasks = settings.tasks_for(spark, total)
         if total <= floor:
-            return cls(keys)
+            return cls(keys, tasks=tasks)
         fair_share = max(floor, total // settings.shuffle_partitions(spark))
         sizes = rows.groupBy(F.xxhash64(*keys)).count()
         crowded = sizes.filter(F.col("count") > fair_share).collect()
         logger.info("%d groups by %s exceed %d of %d rows", len(crowded), keys, fair_share, total)
-        return cls(keys, tuple(sorted(group for group, _ in crowded)))
+        return cls(keys, tuple(sorted(group for group, _ in crowded)), tasks)
 
     def apply(self, rows: DataFrame, work: Callable[[DataFrame, Scanner], DataFrame]) -> DataFrame:
         """Do `work`, which must treat each group on its own, with the scanner that suits the group.
@@ -124,9 +129,10 @@ class Grouping:
         Crowded groups stay spread out, so that its aggregations combine before they shuffle.
         """
         if not self.crowded:
-            return work(rows.repartition(*self.keys), self._scan_whole)
+            layout = (self.tasks, *self.keys) if self.tasks else self.keys
+            return work(rows.repartition(*layout), self._scan_whole)
         is_crowded = F.xxhash64(*self.keys).isin(*self.crowded)
-        ordinary = Grouping(self.keys).apply(rows.filter(~is_crowded), work)
+        ordinary = replace(self, crowded=()).apply(rows.filter(~is_crowded), work)
         return ordinary.unionByName(work(rows.filter(is_crowded), self._scan_sliced))
 
     def left_join(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulhouse import settings
 from haulhouse.functions.times import utc
 from haulhouse.layers import bronze, gold, silver
 from haulhouse.operators.joins import join_on
@@ -102,14 +103,15 @@ def silver_backfill_missed_loads(spark: SparkSession, data_dir: str) -> DataFram
     incomplete = table.read()
     silver.merge_silver(table, changes.filter(was_skipped))
 
-    repaired = changes.filter(was_skipped).select("trip_id").distinct()
+    repaired = materialize(changes.filter(was_skipped).select("trip_id").distinct())
     known_keys = join_on(incomplete, repaired, ["trip_id"], "left_semi").select(
         *silver.HISTORY_KEY, F.lit(True).alias("was_known")
     )
     history = join_on(table.read(), repaired, ["trip_id"], "left_semi")
-    return join_on(history, known_keys, silver.HISTORY_KEY, "left").select(
+    marked = join_on(history, known_keys, silver.HISTORY_KEY, "left").select(
         *silver.HISTORY_COLUMNS, F.col("was_known").isNull().alias("was_missing")
     )
+    return settings.sized_for(marked, changes.count())
 
 
 def gold_truck_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

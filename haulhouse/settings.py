@@ -27,6 +27,12 @@ RECOMMENDED = {
     "spark.ui.enabled": "false",
 }
 
+_FOR_LARGE_JOBS = {
+    # Shuffled rows take several times their compressed size in each sort that follows.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 
 def session_builder(app_name: str = "haulhouse") -> SparkSession.Builder:
     """A session builder with the recommended settings, ready for more."""
@@ -71,6 +77,15 @@ def tasks_for(spark: SparkSession, row_count: int) -> int | None:
     return waves * wave if waves > 1 else None
 
 
+def sized_for(rows: DataFrame, row_count: int) -> DataFrame:
+    """The same rows, in a session whose shuffles have enough tasks for `row_count` rows."""
+    tasks = tasks_for(rows.sparkSession, row_count)
+    if tasks is None:
+        return rows
+    partitions = {"spark.sql.shuffle.partitions": max(tasks, shuffle_partitions(rows.sparkSession))}
+    return with_settings(rows, partitions | _FOR_LARGE_JOBS)
+
+
 def min_crowded_rows(spark: SparkSession) -> int:
     """The size up to which a group is never worth splitting across tasks."""
     return int(spark.conf.get(MIN_CROWDED_ROWS, "200000"))

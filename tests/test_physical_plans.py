@@ -1,13 +1,17 @@
 """The shapes of plans on which behaviour at scale rests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from haulhouse import settings
 from haulhouse.layers import bronze, silver
 from haulhouse.operators.joins import look_up
+from haulhouse.plans.replays import silver_backfill_missed_loads
 from haulhouse.reports.production import pit_strip_ratio
 from haulhouse.sources import inputs
 from haulhouse.sources.trips import read_trips
+from tests.builders import at, change, raw_frame, raw_row, write_tables
+from tests.comparing import rows_of
 
 
 @pytest.fixture
@@ -32,6 +36,25 @@ def test_silver_needs_one_shuffle(spark, small_dir, plan_of):
     assert tree.count("Exchange") == 1
 
 
+@pytest.mark.parametrize("trips", [100, 400])
+def test_a_longer_history_takes_more_tasks_not_larger_ones(spark, configure, trips):
+    configure(settings.ROWS_PER_TASK, 20)
+    changes = bronze.bronze_changes(raw_frame(spark, *map(change, range(trips))))
+    tasks = silver.status_history(changes).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == trips and max(sizes) <= 40
+
+
+def test_a_large_backfill_is_joined_in_enough_tasks(spark, tmp_path, configure):
+    configure(settings.ROWS_PER_TASK, 5)
+    loads = [raw_row(change(n % 40), at("12:00", 7 + n % 3), row=n) for n in range(60)]
+    repaired = silver_backfill_missed_loads(spark, write_tables(tmp_path, {inputs.RAW: loads}))
+    assert settings.shuffle_partitions(repaired.sparkSession) == 12
+    known, missed = {n % 40 for n in range(0, 60, 3)}, {n % 40 for n in range(60) if n % 3}
+    expected = [(trip_id, trip_id not in known) for trip_id in sorted(missed)]
+    assert sorted(rows_of(repaired, "trip_id", "was_missing")) == expected
+
+
 def test_a_runaway_trip_costs_the_others_no_extra_shuffle(spark, messy_dir, configure, plan_of):
     configure(settings.MIN_CROWDED_ROWS, 5)
     changes = bronze.bronze_changes(inputs.RAW.read(spark, messy_dir))
