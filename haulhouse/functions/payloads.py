@@ -6,6 +6,7 @@ that no payload can forge it. The list has two entries and ends with the mark on
 was exactly one value. Of a repeated key, the last value counts.
 """
 
+import re
 from collections.abc import Sequence
 from secrets import token_hex
 
@@ -65,6 +66,20 @@ def _tagged(payload: Column | str) -> Column:
     return F.regexp_replace(payload, _JSON_STRING, f'"{_STRING_TAG}$1')
 
 
+def _tagged_for(payload: Column | str, fields: Sequence[str]) -> Column:
+    """A valid payload with at least "value", these keys and the strings they hold tagged.
+
+    Without a backslash in the text, every quote begins or ends a string and a key has just one
+    spelling, so the other strings need not be touched.
+    """
+    if not all(re.fullmatch(r"\w+", field) for field in fields):
+        return _tagged(payload)
+    text = F.regexp_replace(payload, rf'"(?:{"|".join(fields)})"\s*:\s*"', f"$0{_STRING_TAG}")
+    for key in ("value", *fields):
+        text = F.replace(text, F.lit(f'"{key}"'), F.lit(f'"{_STRING_TAG}{key}"'))
+    return F.when(F.contains(payload, F.lit("\\")), _tagged(payload)).otherwise(text)
+
+
 def parse_members(payload: Column | str) -> Column:
     """Parse a payload without a schema. Look into the result with `typed_value`."""
     return _parse(_tagged(payload), "map<string, string>")
@@ -95,10 +110,11 @@ def without_overridden(fields: Column) -> Column:
 def typed_field(payload: Column | str, field: str, among: Sequence[str] = ()) -> Column:
     """A field under "value" of a payload known to be valid, as a typed text.
 
-    Fields read `among` the same names share one parse.
+    Fields read `among` the same names share one parse. An object or array shows only its type.
     """
     names = ", ".join(f"`{_STRING_TAG}{name}`: string" for name in among or [field])
-    parsed = F.from_json(_tagged(payload), f"`{_STRING_TAG}value` struct<{names}>", _STRICT_JSON)
+    tagged = _tagged_for(payload, among or [field])
+    parsed = F.from_json(tagged, f"`{_STRING_TAG}value` struct<{names}>", _STRICT_JSON)
     return parsed[f"{_STRING_TAG}value"][_STRING_TAG + field]
 
 
