@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulhouse import settings
 from haulhouse.operators.joins import join_on, look_up
 from haulhouse.storage.files import Folder
 from haulhouse.storage.scratch import materialize
@@ -25,6 +26,7 @@ LARGE_FOLDER_BYTES = 16 << 20
 FEW_BLOCKS = 16
 
 _IS_STORED = "_is_stored"
+_ROWS = "_rows"
 
 
 def latest_per_key(
@@ -95,22 +97,26 @@ def rework_groups(
     """Replace the stored rows of some groups with `rework(those rows)`; leave the others be.
 
     `groups` holds the grouping columns, which must determine a row's block. `rework` is given None
-    when the table holds nothing in those blocks.
+    when the table holds nothing in those blocks. Give a row of `groups` for each incoming row, so
+    that the work is dealt out to enough tasks.
     """
     base = table.snapshot()
-    touched = materialize(groups.distinct()) if base.folders else groups
-    blocks = base.blocks_of(touched)
+    key, touched = groups.columns, groups.withColumn(_ROWS, F.lit(1))
+    if base.folders:
+        touched = materialize(groups.groupBy(*key).agg(F.count("*").alias(_ROWS)))
+    blocks = base.block_sizes(touched, F.col(_ROWS))
     if base.paths(blocks):
         base = _tidied(table, base, blocks)
         # Only groups that the table holds need fetching and masking. Finding those by their keys
         # alone spares whole stored rows a shuffle whenever the list is short enough to broadcast.
-        stored, key = base.read(blocks), touched.columns
+        stored = base.read(blocks)
         held = materialize(join_on(stored.select(*key), touched, key, "left_semi").distinct())
         rows = rework(join_on(stored, held, key, "left_semi"))
     else:
         rows, held = rework(None), None
     if blocks or properties or not base.has_columns(rows.columns):
         regroup = len(blocks) > FEW_BLOCKS
+        rows = settings.sized_for(rows, sum(blocks.values()) + base.stored_rows(blocks))
         table.commit(base, rows, properties=properties, regroup=regroup, masking=held)
     else:
         table.publish()

@@ -20,7 +20,7 @@ from math import inf
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -109,6 +109,16 @@ class Snapshot:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*sorted(paths))
 
+    def stored_rows(self, blocks: Collection[str] | None = None) -> int:
+        """How many rows the files of these blocks hold, hidden ones too. No column is read."""
+        paths = self.paths(blocks)
+        return self.scan(paths).count() if paths else 0
+
+    def block_sizes(self, rows: DataFrame, weight: Column) -> dict[str, int]:
+        """The summed `weight` of `rows` in each block that they belong in."""
+        block = F.expr(self.block_by or "0").cast("string")
+        return dict(rows.groupBy(block.alias(_BLOCK)).agg(F.sum(weight)).collect())
+
     def blocks_of(self, rows: DataFrame) -> list[str]:
         """The blocks that `rows` belong in."""
         block = F.expr(self.block_by or "0").cast("string")

@@ -63,6 +63,16 @@ def test_many_new_groups_add_no_masks_and_no_shuffle_to_reading(table, configure
     assert "Broadcast" not in capsys.readouterr().out
 
 
+def test_a_larger_merge_takes_more_tasks_not_larger_ones(spark, tmp_path, configure):
+    configure(settings.ROWS_PER_TASK, 25)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = Table(spark, str(tmp_path / "large"))
+    upsert(table, *[(trip_id, 1, "a") for trip_id in range(500)])
+    sizes = [size for _, size in table.read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 500 and max(sizes) <= 50
+    assert settings.shuffle_partitions(spark) == 8
+
+
 def test_a_block_is_folded_once_merges_have_outgrown_it(table):
     first = table.snapshot().paths(["0"])
     for version in range(6, 10):
