@@ -37,30 +37,43 @@ def _trips_with(column: str, value: str) -> Column:
 def _truck_figures(history: DataFrame) -> DataFrame:
     """The columns of the truck table that a group's own rows determine."""
     cycle = F.col("cycle_time_minutes")
-    trips, cycles, minutes = F.count_distinct("trip_id"), F.count(cycle), F.sum(cycle)
-    deviation = rounded_stddev(cycles, minutes, F.sum(square(cycle)))
-    hours = hours_between(F.min("load_timestamp"), F.max("dump_timestamp"))
+    # With a row per trip first, the counts of distinct trips need no second copy of every row.
+    per_trip = (
+        completed(history)
+        .groupBy(*TRUCK_GRAIN, "trip_id")
+        .agg(
+            F.bool_or(F.col("dump_type") == domain.CRUSHER).alias("to_crusher"),
+            F.bool_or(F.col("dump_type") == domain.STOCKPILE).alias("to_stockpile"),
+            F.count(cycle).alias("cycles"),
+            F.sum(cycle).alias("minutes"),
+            F.sum(square(cycle)).alias("squares"),
+            F.min(cycle).alias("shortest"),
+            F.max(cycle).alias("longest"),
+            F.min("load_timestamp").alias("first_load"),
+            F.max("dump_timestamp").alias("last_dump"),
+            F.count_if("is_anomalus_cycle_time").alias("anomalies"),
+        )
+    )
+    trips, cycles, minutes = F.count("trip_id"), F.sum("cycles"), F.sum("minutes")
+    deviation = rounded_stddev(cycles, minutes, F.sum("squares"))
+    hours = hours_between(F.min("first_load"), F.max("last_dump"))
 
     def trips_of(material: str) -> Column:
         return F.when(F.col("material_type") == material, trips).otherwise(0)
 
-    return (
-        completed(history)
-        .groupBy(*TRUCK_GRAIN)
-        .agg(
-            trips.alias("total_trips"),
-            trips_of(domain.ORE).alias("ore_trips"),
-            trips_of(domain.WASTE).alias("waste_trips"),
-            _trips_with("dump_type", domain.CRUSHER).alias("crusher_trips"),
-            _trips_with("dump_type", domain.STOCKPILE).alias("stockpile_trips"),
-            rounded_ratio(minutes, cycles).alias("avg_cycle_time_minutes"),
-            F.min(cycle).alias("min_cycle_time_minutes"),
-            F.max(cycle).alias("max_cycle_time_minutes"),
-            deviation.alias("stddev_cycle_time_minutes"),
-            rounded_ratio(trips, hours).alias("trips_per_hour"),
-            minutes.alias("total_cycle_time_minutes"),
-            F.count_if("is_anomalus_cycle_time").alias("total_anomalus_cycle_time"),
-        )
+    return per_trip.groupBy(*TRUCK_GRAIN).agg(
+        trips.alias("total_trips"),
+        trips_of(domain.ORE).alias("ore_trips"),
+        trips_of(domain.WASTE).alias("waste_trips"),
+        F.count(F.when(F.col("to_crusher"), F.col("trip_id"))).alias("crusher_trips"),
+        F.count(F.when(F.col("to_stockpile"), F.col("trip_id"))).alias("stockpile_trips"),
+        rounded_ratio(minutes, cycles).alias("avg_cycle_time_minutes"),
+        F.min("shortest").alias("min_cycle_time_minutes"),
+        F.max("longest").alias("max_cycle_time_minutes"),
+        deviation.alias("stddev_cycle_time_minutes"),
+        rounded_ratio(trips, hours).alias("trips_per_hour"),
+        minutes.alias("total_cycle_time_minutes"),
+        F.sum("anomalies").alias("total_anomalus_cycle_time"),
     )
 
 
@@ -75,11 +88,12 @@ def _with_rolling_mean(figures: DataFrame, trucks: Grouping) -> DataFrame:
         [F.asc_nulls_last(name) for name in TRUCK_GRAIN if name != "truck_id"],
         means=values_before(hundredths, ROLLING_ROWS - 1),
     )
-    total = F.expr("aggregate(means, 0L, (total, mean) -> total + mean)")
+    means = [hundredths, *[F.get("means", back) for back in range(ROLLING_ROWS - 1)]]
+    total, known = sum(map(F.zeroifnull, means)), sum(F.isnotnull(m).cast("int") for m in means)
     return (
-        scanned.withColumn("means", F.array_compact(F.array_append("means", hundredths)))
-        .withColumn(_ROLLING_MEAN, whole_quotient(total, F.size("means")) / 100)
-        .drop("means")
+        scanned.withColumns({"total": total, "known": known})
+        .withColumn(_ROLLING_MEAN, whole_quotient(F.col("total"), F.col("known")) / 100)
+        .drop("means", "total", "known")
     )
 
 

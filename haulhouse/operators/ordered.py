@@ -81,8 +81,8 @@ def values_before(column: Column, count: int) -> Scan:
     """An array of the values, nulls included, of up to `count` earlier rows, nearest first."""
 
     def fold(values: Column, window: WindowSpec) -> Column:
-        stretches = F.collect_list(values).over(window.rowsBetween(-count, -1))
-        return F.slice(F.flatten(F.reverse(stretches)), 1, count)
+        earlier = [F.lag(values, back).over(window) for back in range(1, count + 1)]
+        return F.slice(F.concat(*[F.coalesce(stretch, F.array()) for stretch in earlier]), 1, count)
 
     return Scan(F.array(column), fold, lambda near, far: F.slice(F.concat(near, far), 1, count))
 

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulhouse import settings
 from haulhouse.layers import gold
 from haulhouse.layers.bronze import AddedFields, bronze_changes, merge_bronze, rebuild_bronze
 from haulhouse.layers.quality import BRONZE_CHECKS, SILVER_CHECKS
@@ -62,7 +63,8 @@ def update(
 def rebuild_gold(warehouse: Warehouse) -> None:
     """Replace both gold tables from the stored history."""
     latest = warehouse.silver.snapshot()
-    history, receipt = latest.read(), receipt_for(warehouse.silver, latest)
+    history = settings.sized_for(latest.read(), latest.stored_rows())
+    receipt = receipt_for(warehouse.silver, latest)
     with scratch_scope(warehouse.spark):
         warehouse.gold_truck.overwrite(gold.truck_performance(history), receipt)
         warehouse.gold_material.overwrite(gold.material_performance(history), receipt)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulhouse import settings
-from haulhouse.layers import bronze, silver
+from haulhouse.layers import bronze, gold, silver
 from haulhouse.operators.joins import look_up
 from haulhouse.plans.replays import silver_backfill_missed_loads
 from haulhouse.reports.production import pit_strip_ratio
@@ -68,6 +68,13 @@ def test_copies_of_a_change_shrink_before_the_shuffle(spark, small_dir, plan_of)
     assert "WindowGroupLimit" in tree.partition("Exchange")[2]
 
 
+def test_the_truck_table_neither_copies_rows_nor_collects_lists(spark, plan_of):
+    history = silver.status_rows(bronze.bronze_changes(raw_frame(spark, change(1), change(2))))
+    assert "Expand" not in plan_of(gold._truck_figures(history))[0]
+    _, details = plan_of(gold.truck_performance(history))
+    assert "collect_list" not in details and "lambdafunction" not in details
+
+
 def test_reports_push_filters_and_columns_into_the_scan(spark, small_dir, plan_of):
     _, details = plan_of(pit_strip_ratio(spark, small_dir))
     assert "(current_status,IDLE)" in details.partition("PushedFilters")[2].splitlines()[0]
